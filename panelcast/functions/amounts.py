@@ -6,12 +6,12 @@ reversals cancel to exactly 0. They become doubles only in results and model fea
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from panelcast.functions.text import strip
-
 MONEY = "decimal(28,6)"
 SMALLEST_UNITS = 1_000_000
 AMOUNT_LIMIT = 1e15
@@ -19,8 +19,11 @@ AMOUNT_LIMIT = 1e15
 # What spreadsheets and their users write for "no value".
 MISSING_WORDS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
-NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_PLAIN_PATTERN = r"\A-?[0-9]{1,15}+(?:[.,][0-9]++)?\z"
+NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+_PADDED_NUMBER_PATTERN = rf"(?U)\A\s*+({NUMBER})\s*+\z"
+_MISSING_PATTERN = rf"(?U)\A\s*+(?:{'|'.join(MISSING_WORDS)})?\s*+\z"
+_NEGLIGIBLE = 0.1 / SMALLEST_UNITS
 
 
 def zero() -> Column:
@@ -35,23 +38,28 @@ def money_sum(amount: Column | str) -> Column:
 
 def is_missing(cell: Column) -> Column:
     """Whether a cell says that there is no amount, as opposed to holding an unreadable one."""
-    return cell.isNull() | strip(cell).isin("", *MISSING_WORDS)
+    return cell.isNull() | cell.rlike(_MISSING_PATTERN)
 
 
-def parse_amount(cell: Column) -> Column:
-    """A cell with a decimal comma or dot as a number of six places; null if it holds no number."""
-    # Nearly all cells are plain digits, and these skip the trimming and the range checks.
-    plain = cell.rlike(_PLAIN_PATTERN)
-    dotted = F.replace(cell, F.lit(","), F.lit("."))
-    return F.when(plain, dotted.try_cast(MONEY)).otherwise(_parse_any_notation(strip(dotted)))
+def number_text(cell: Column) -> Column:
+    """The number in a cell, trimmed and with a decimal dot for a comma; empty if it holds anything else."""
+    return F.regexp_extract(F.replace(cell, F.lit(","), F.lit(".")), _PADDED_NUMBER_PATTERN, 1)
 
 
-def _parse_any_notation(text: Column) -> Column:
+def to_amount(text: Column) -> Column:
+    """A :func:`number_text` rounded to six places, halves away from zero; null if it is empty or too large."""
     # The size is judged as a double first: a decimal cast would expand an exponent of any length.
     size = F.abs(text.try_cast("double"))
     just_below_limit = (size == AMOUNT_LIMIT) & text.rlike(r"\A[+-]?[0.]*+9")
-    readable = text.rlike(NUMBER_PATTERN) & ((size < AMOUNT_LIMIT) | just_below_limit)
-    return F.when(readable, F.when(size < 0.1 / SMALLEST_UNITS, zero()).otherwise(text.try_cast(MONEY)))
+    in_range = (size >= _NEGLIGIBLE) & ((size < AMOUNT_LIMIT) | just_below_limit)
+    return F.when(in_range, text.try_cast(MONEY)).when(size < _NEGLIGIBLE, zero())
+
+
+def with_amounts(rows: DataFrame, cells: Mapping[str, Column]) -> DataFrame:
+    """Add each cell's amount under the given name; null where it holds no readable number."""
+    # Two projections, so that each cell is matched once and the generated code stays small.
+    texts = rows.withColumns({name: number_text(cell) for name, cell in cells.items()})
+    return texts.withColumns({name: to_amount(F.col(name)) for name in cells})
 
 
 def drop_thousands_dots(cell: Column) -> Column:

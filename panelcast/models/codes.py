@@ -7,6 +7,7 @@ branch name in one process and broadcast the list.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,7 @@ class LabelCodes:
 
     def encode(self, series: DataFrame) -> DataFrame:
         """Add ``branch_enc`` and ``product_enc``; null for a name that has no code."""
-        products = Lookup.of(self._codes_of("product")).frame
-        return series.join(products, "product", "left").join(self._codes_of("branch"), "branch", "left")
+        return series.join(self._product_codes, "product", "left").join(self._codes_of("branch"), "branch", "left")
 
     def coverage(self, series: DataFrame) -> DataFrame:
         """Each series' codes, and a ``status`` that says which of its names are unseen."""
@@ -54,6 +54,10 @@ class LabelCodes:
         )
         return self.encode(series).select(*SERIES_KEY, "branch_enc", "product_enc", status.alias("status"))
 
+    @cached_property
+    def _product_codes(self) -> DataFrame:
+        return Lookup.of(self._codes_of("product")).frame
+
     def _codes_of(self, dimension: str) -> DataFrame:
         codes = self.table.where(F.col("dimension") == dimension)
         return codes.select(F.col("label").alias(dimension), F.col("code").alias(f"{dimension}_enc"))

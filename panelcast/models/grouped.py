@@ -26,6 +26,9 @@ PRIOR = {"lowest": 1 / 3, "middle": 1 / 3, "highest": 1 / 3, "latest": 0.0, "sea
 # The prior weighs as much as this many average rows.
 PRIOR_ROWS = 10
 
+# In training, revenue counts only up to this multiple of its largest lag.
+TARGET_LIMIT = 2
+
 
 def with_regressors(panel: Panel) -> DataFrame:
     """The featured months as doubles, with the regressors. None of them contains the month's own revenue."""
@@ -46,15 +49,18 @@ def with_regressors(panel: Panel) -> DataFrame:
 
 def fit_per_group(train: DataFrame, group: str) -> DataFrame:
     """Ridge ``coefficients`` for each group that has a training row with revenue."""
-    # Errors grow with a series' level, so a row counts inversely to its largest lag.
-    weight = F.zeroifnull(F.try_divide(F.lit(1.0), F.greatest(-F.col("lowest"), "highest")))
-    terms = [*PRIOR, "revenue"]
+    # Errors grow with a series' level, so a row counts inversely to its largest lag; and its target
+    # is held near that level, so that one spike cannot bend a small group's fit.
+    level = F.greatest(-F.col("lowest"), "highest")
+    weight = F.zeroifnull(F.try_divide(F.lit(1.0), level))
+    target = F.greatest(F.least("revenue", TARGET_LIMIT * level), -TARGET_LIMIT * level)
+    terms = [*PRIOR, "target"]
     sums = [
         F.sum(F.col("weight") * F.col(terms[row]) * F.col(terms[column]))
         for row, column in zip(*np.triu_indices(len(terms)))
     ]
     totals = (
-        train.withColumn("weight", weight)
+        train.withColumns({"weight": weight, "target": target})
         .groupBy(group)
         .agg(
             F.array(*sums).alias("sums"),

@@ -27,7 +27,7 @@ _MIN_VARIANCE = 1e-12
 def base_forecasts(branches: Panel, horizon: int = HORIZON) -> DataFrame:
     """Each node's ``base_forecast`` from its own history, and the ``variance`` of its one-step errors.
 
-    A node uses simple or seasonal smoothing, whichever has followed its history more closely.
+    A node blends simple and seasonal smoothing, each by how closely it has followed that history.
     """
     months, node = branches.months, ["depth", *PATH]
     ancestors = histories(node_months(branches).where(F.col("depth") < BRANCH_DEPTH), node, months)
@@ -35,15 +35,16 @@ def base_forecasts(branches: Panel, horizon: int = HORIZON) -> DataFrame:
 
     values, simple, seasonal = as_numbers(F.col("history")), F.col("simple"), F.col("seasonal")
     fits = [bind(values, fit_level).alias("simple")]
-    variance, forecast = simple["sse"] / max(months.length - 1, 1), simple["level"]
+    variance, forecast = simple["sse"] / max(months.length - 1, 1) + _MIN_VARIANCE, simple["level"]
     if months.length >= MIN_SEASONAL_MONTHS:
         fits.append(bind(values, fit_seasons).alias("seasonal"))
-        seasonal_variance = seasonal["sse"] / (months.length - SEASON)
-        forecast = F.when(seasonal_variance < variance, seasonal_value(seasonal, F.col("step"))).otherwise(forecast)
+        seasonal_variance = seasonal["sse"] / (months.length - SEASON) + _MIN_VARIANCE
+        seasonal_share = variance / (variance + seasonal_variance)
+        forecast = forecast + seasonal_share * (seasonal_value(seasonal, F.col("step")) - forecast)
         variance = F.least(variance, seasonal_variance)
     fitted = branches.with_series(nodes.select(*node, *fits)).checkpointed()
     return months_ahead(fitted, horizon).select(
-        *node, "date", forecast.alias("base_forecast"), (variance + _MIN_VARIANCE).alias("variance")
+        *node, "date", forecast.alias("base_forecast"), variance.alias("variance")
     )
 
 

@@ -36,31 +36,36 @@ def recursive_forecast(state: DataFrame, predict: Predictor, horizon: int = HORI
     Returns the state's own columns and, per month, ``step``, ``date``, the features that the
     prediction was made from, and the ``forecast``, which is neither clipped nor rounded.
     """
-    kept = state.drop("next_date", "month", *LAGS, "trailing_mean_3").columns
-    # The three last actuals, oldest first, followed by the forecasts made so far.
-    path = F.col("path")
-    rows = state.select(
-        *kept,
-        F.col("trailing_mean_3").alias("first_mean"),
-        F.array(*reversed(LAGS)).cast("array<double>").alias("path"),
+    kept = [*state.drop("next_date", "month", *LAGS, "trailing_mean_3").columns, "first_mean"]
+    # The columns of the three last actuals, oldest first, followed by those of the forecasts so far.
+    path = [f"value_{index}" for index in range(len(LAGS))]
+    rows = state.withColumnRenamed("trailing_mean_3", "first_mean").select(
+        *kept, *(F.col(lag).cast("double").alias(name) for lag, name in zip(reversed(LAGS), path))
     )
-    lags = {name: F.element_at(path, F.col("step") + len(LAGS) - back) for back, name in enumerate(LAGS, start=1)}
-    features: dict[str, Column] = {
-        **lags,
-        "month": F.month(F.add_months("last_date", F.col("step"))),
-        # The first mean was taken of exact amounts.
-        "trailing_mean_3": F.when(F.col("step") == 1, F.col("first_mean")).otherwise(exact_mean(*lags.values())),
-    }
-    extended = [*kept, "first_mean", F.array_append(path, F.col("prediction")).alias("path")]
     for step in range(1, horizon + 1):
-        rows = predict(rows.withColumn("step", F.lit(step)).withColumns(features)).select(*extended)
+        features = _features(F.lit(step), [F.col(name) for name in reversed(path[-len(LAGS) :])])
+        newest = f"value_{len(path)}"
+        rows = predict(rows.withColumns(features)).select(*kept, *path, F.col("prediction").alias(newest))
+        path.append(newest)
         if step % STEPS_PER_PLAN == 0 and step < horizon:
             rows = checkpointed(rows)
 
-    months = rows.select("*", F.posexplode_outer(path).alias("offset", "forecast"))
+    step, offset = F.col("step"), F.col("offset")
+    lags = [F.col("path")[offset - back] for back in range(1, len(LAGS) + 1)]
     return (
-        months.withColumn("step", F.col("offset") - len(LAGS) + 1)
-        .where(F.col("step") >= 1)
-        .withColumns({**features, "date": F.add_months("last_date", F.col("step"))})
+        rows.select(*kept, F.array(*path).alias("path"))
+        .select("*", F.posexplode_outer("path").alias("offset", "forecast"))
+        .where(offset >= len(LAGS))
+        .withColumn("step", offset - len(LAGS) + 1)
+        .withColumns({**_features(step, lags), "date": F.add_months("last_date", step)})
         .drop("path", "offset", "first_mean")
     )
+
+
+def _features(step: Column, lags: list[Column]) -> dict[str, Column]:
+    return {
+        **dict(zip(LAGS, lags)),
+        "month": F.month(F.add_months("last_date", step)),
+        # The first mean was taken of exact amounts.
+        "trailing_mean_3": F.when(step == 1, F.col("first_mean")).otherwise(exact_mean(*lags)),
+    }

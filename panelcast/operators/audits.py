@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import add
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +13,7 @@ from panelcast.functions.labels import label_name
 from panelcast.functions.text import is_blank
 from panelcast.operators import products
 from panelcast.operators.revenue import product_names
-from panelcast.operators.screening import OFFICE_COLUMNS, accepted, read_amount, revenue_columns, screen
+from panelcast.operators.screening import OFFICE_COLUMNS, accepted, read_amounts, revenue_columns, screen
 
 
 def null_counts(exports: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -73,7 +71,7 @@ def restatements(exports: DataFrame, year: int, rules: BookingRules = DEFAULT_RU
     named = products.with_product(products.with_product_key(rows), product_names(screened, rules), rules)
     first_report, amount = F.year("file_month") == year, F.col("amount")
     sums = (
-        named.withColumn("amount", read_amount(F.col(revenue_columns(exports)[year]), rules))
+        read_amounts(named, {"amount": F.col(revenue_columns(exports)[year])}, rules)
         .groupBy("branch", "product", F.make_date(F.lit(year), F.month("file_month"), F.lit(1)).alias("date"))
         .agg(
             money_sum(F.when(first_report, amount)).alias("reported"),
@@ -93,22 +91,24 @@ def restatements(exports: DataFrame, year: int, rules: BookingRules = DEFAULT_RU
 
 def control_totals(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """Per file, its rows and where every readable amount went: booked, rejected or ignored."""
-    used = reduce(add, (F.coalesce(f"amount_{back}", zero()) for back in rules.years_back))
-    unused = []
+    unused_cells = {}
     for year, name in revenue_columns(exports).items():
         booked_by = [file_year for file_year, revenue_year in rules.booked_years if revenue_year == year]
-        amount = F.coalesce(read_amount(F.col(name), rules), zero())
-        unused.append(F.when(F.year("file_month").isin(booked_by), zero()).otherwise(amount))
-    is_rejected = F.col("reason").isNotNull()
+        unused_cells[f"unused_{year}"] = F.when(F.year("file_month").isin(booked_by), None).otherwise(F.col(name))
+
+    def added_up(amounts: Iterable[str]) -> Column:
+        return sum((F.coalesce(amount, zero()) for amount in amounts), zero())
+
+    used, is_rejected = added_up(f"amount_{back}" for back in rules.years_back), F.col("reason").isNotNull()
     return (
-        screen(exports, rules)
+        read_amounts(screen(exports, rules), unused_cells, rules)
         .groupBy("source_file")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(is_rejected).alias("n_rejected"),
             money_sum(F.when(~is_rejected, used)).alias("booked_revenue"),
             money_sum(F.when(is_rejected, used)).alias("rejected_revenue"),
-            money_sum(reduce(add, unused, zero())).alias("ignored_revenue"),
+            money_sum(added_up(unused_cells)).alias("ignored_revenue"),
         )
     )
 

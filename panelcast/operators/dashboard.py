@@ -52,6 +52,11 @@ def monthly_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*by, "kind", "date").agg(value.alias("value"))
 
 
+def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows of each kind of a timeline, by branch, product and date, with their ``position``."""
+    return first_rows(rows, ["kind"], PANEL_KEY, count)
+
+
 def _scope(columns: Sequence[str]) -> Column:
     """The key of the requests that filter by exactly ``columns`` and match the row."""
     return F.struct(*((F.col(name) if name in columns else F.lit(None).cast("string")).alias(name) for name in SERIES_KEY))

@@ -38,17 +38,17 @@ class Lookup:
         local = _collect_if_small(table)
         if local is None:
             return cls(checkpointed(table), None)
-        return cls(F.broadcast(table.sparkSession.createDataFrame(local, table.schema)), local)
+        return cls(F.broadcast(table.sparkSession.createDataFrame(local)), local)
 
 
 def _collect_if_small(table: DataFrame) -> pa.Table | None:
     """All rows of ``table``, or ``None`` if there are too many or one is too long to fetch."""
-    row = F.struct(*table.columns)
-    short_row = F.when(F.octet_length(F.to_json(row)) <= SMALL_ROW_BYTES, row)
-    rows = table.select(short_row.alias("row")).limit(SMALL_ROWS + 1).toArrow().column("row")
-    if len(rows) > SMALL_ROWS or rows.null_count:
+    measured = table.withColumn("_short", F.octet_length(F.to_json(F.struct("*"))) <= SMALL_ROW_BYTES)
+    withheld = measured.withColumns({name: F.when(F.col("_short"), F.col(name)) for name in table.columns})
+    rows = withheld.limit(SMALL_ROWS + 1).toArrow()
+    if rows.num_rows > SMALL_ROWS or not all(rows["_short"].to_pylist()):
         return None
-    return pa.Table.from_arrays(rows.flatten(), names=table.columns)
+    return rows.drop_columns("_short")
 
 
 def salted_join(demand: DataFrame, supply: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:

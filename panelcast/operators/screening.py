@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_RULES, BookingRules
-from panelcast.functions.amounts import drop_thousands_dots, is_missing, parse_amount, zero
+from panelcast.functions.amounts import drop_thousands_dots, is_missing, with_amounts, zero
 from panelcast.functions.months import file_month
 from panelcast.functions.text import is_blank
 from panelcast.operators.filtering import keep_where
@@ -40,23 +41,24 @@ def screen(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame
     and one ``amount_<n>`` for the booked cell that lies n years before the file: 0 if the cell is
     missing or the file books none, null if it is unreadable.
     """
-    cells = {back: F.col(f"cell_{back}") for back in rules.years_back}
-    amounts = {back: F.col(f"amount_{back}") for back in rules.years_back}
+    cells = {f"amount_{back}": F.col(f"cell_{back}") for back in rules.years_back}
     faults = [
         ("bad_file_name", F.col("file_month").isNull(), F.col("source_file")),
         ("no_label", is_blank(F.col("categori_produk")), F.col("categori_produk")),
         ("no_branch", is_blank(F.col("nama_kantor")), F.col("nama_kantor")),
-        *(("bad_amount", amounts[back].isNull(), cells[back]) for back in rules.years_back),
+        *(("bad_amount", F.col(amount).isNull(), cell) for amount, cell in cells.items()),
     ]
     reason = bad_value = F
     for name, applies, text in faults:
         reason, bad_value = reason.when(applies, name), bad_value.when(applies, text)
+
+    dated = exports.withColumn("file_month", file_month(F.col("source_file")))
+    booked = dated.withColumns({f"cell_{back}": _booked_cell(exports, back, rules) for back in rules.years_back})
     return (
-        exports.withColumn("file_month", file_month(F.col("source_file")))
-        .withColumns({f"cell_{back}": _booked_cell(exports, back, rules) for back in cells})
-        .withColumns({f"amount_{back}": _booked_amount(cell, rules) for back, cell in cells.items()})
+        read_amounts(booked, cells, rules)
+        .withColumns({amount: F.coalesce(amount, F.when(is_missing(cell), zero())) for amount, cell in cells.items()})
         .withColumns({"reason": reason, "bad_value": bad_value})
-        .drop(*(f"cell_{back}" for back in cells))
+        .drop(*(f"cell_{back}" for back in rules.years_back))
     )
 
 
@@ -69,13 +71,11 @@ def _booked_cell(exports: DataFrame, years_back: int, rules: BookingRules) -> Co
     return cell
 
 
-def _booked_amount(cell: Column, rules: BookingRules) -> Column:
-    return F.coalesce(read_amount(cell, rules), F.when(is_missing(cell), zero()))
-
-
-def read_amount(cell: Column, rules: BookingRules) -> Column:
-    """A cell's amount in the notation that the rules allow; null if it holds none."""
-    return parse_amount(drop_thousands_dots(cell) if rules.grouped_thousands else cell)
+def read_amounts(rows: DataFrame, cells: Mapping[str, Column], rules: BookingRules) -> DataFrame:
+    """Add each cell's amount in the notation that the rules allow; null where it holds none."""
+    if rules.grouped_thousands:
+        cells = {name: drop_thousands_dots(cell) for name, cell in cells.items()}
+    return with_amounts(rows, cells)
 
 
 def booked_months(month_of_file: Column, rules: BookingRules) -> dict[int, Column]:
@@ -116,16 +116,12 @@ def amount_cells(exports: DataFrame) -> DataFrame:
         for year, name in revenue_columns(exports).items()
     ]
     cell, amount = F.col("cell"), F.col("amount")
-    return (
-        exports.select("source_row", F.inline(F.array(*cells)))
-        .where(cell.isNotNull())
-        .withColumn("amount", parse_amount(cell))
-        .withColumn("regrouped", F.when(amount.isNull(), drop_thousands_dots(cell)))
-        .select(
-            "source_row",
-            "measure_year",
-            F.when(amount.isNotNull(), "ok").when(is_missing(cell), "missing").otherwise("bad").alias("status"),
-            "amount",
-            F.coalesce(amount, parse_amount(F.col("regrouped"))).alias("grouped_amount"),
-        )
+    filled = exports.select("source_row", F.inline(F.array(*cells))).where(cell.isNotNull())
+    plain = with_amounts(filled, {"amount": cell})
+    return with_amounts(plain, {"regrouped": F.when(amount.isNull(), drop_thousands_dots(cell))}).select(
+        "source_row",
+        "measure_year",
+        F.when(amount.isNotNull(), "ok").when(is_missing(cell), "missing").otherwise("bad").alias("status"),
+        amount,
+        F.coalesce(amount, "regrouped").alias("grouped_amount"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.amounts import NUMBER_PATTERN, is_finite
+from panelcast.functions.amounts import NUMBER, is_finite
 
 FIELDS = ("date", "branch", "product", "forecast")
 
@@ -24,7 +24,7 @@ def parse_forecast_lines(lines: DataFrame) -> DataFrame:
     date, branch, product, forecast = map(F.col, FIELDS)
     typed = {
         "date": F.when(date.rlike(_DATE_PATTERN), date.try_cast("date")),
-        "forecast": F.when(forecast.rlike(NUMBER_PATTERN), forecast.try_cast("double")),
+        "forecast": F.when(forecast.rlike(rf"\A{NUMBER}\z"), forecast.try_cast("double")),
     }
     status = (
         F.when(~line.rlike(_LINE_PATTERN), "bad_shape")

@@ -9,7 +9,8 @@ from panelcast.config import DEFAULT_RULES, BookingRules
 from panelcast.operators.screening import screen
 from panelcast.plans.outputs import Outputs
 from panelcast.sources import workbooks
-from panelcast.sources.stored_table import StoredTable, empty_table
+from panelcast.sources.stored_table import StoredTable
+from panelcast.sources.versions import Versions
 from panelcast.streaming.base import StreamJob, folder_reader
 from panelcast.workspace import checkpointed, concurrently
 
@@ -26,28 +27,30 @@ class WorkbookStream(StreamJob):
     def __init__(self, outputs: Outputs, drop_folder: str, rules: BookingRules = DEFAULT_RULES):
         super().__init__(outputs, rules)
         self.drop_folder = drop_folder
+        self.batches = Versions(outputs.folder / "decoded_workbooks")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return workbooks.decode(arrivals, self.rules).records
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def add_batch() -> None:
-            decoded = workbooks.DecodedWorkbooks(self.outputs.store(f"decoded_workbooks/batch={batch_id}", batch))
-            self.outputs.quarantine(f"files/batch={batch_id}", workbooks.bad_files(decoded.files()))
+        if batch_id >= self.batches.next_number():
+            with self.batches.writing(batch_id, full=False) as path:
+                concurrently(self.spark, lambda: self._add(batch, batch_id, path), self._list_empty_files)
 
-        def list_empty_files() -> None:
-            files = workbooks.read_folder(self.spark, self.drop_folder)
-            self.outputs.quarantine("empty_files", workbooks.bad_files(workbooks.empty_files(files, self.drop_folder)))
+    def _add(self, batch: DataFrame, batch_id: int, path: str) -> None:
+        batch.write.parquet(path, mode="overwrite")
+        self.outputs.quarantine(f"files/batch={batch_id}", workbooks.bad_files(self._read(path).files()))
 
-        concurrently(self.spark, add_batch, list_empty_files)
+    def _list_empty_files(self) -> None:
+        files = workbooks.read_folder(self.spark, self.drop_folder)
+        self.outputs.quarantine("empty_files", workbooks.bad_files(workbooks.empty_files(files, self.drop_folder)))
+
+    def _read(self, *paths: str) -> workbooks.DecodedWorkbooks:
+        return workbooks.DecodedWorkbooks(self.spark.read.schema(workbooks.record_schema(self.rules)).parquet(*paths))
 
     def raw_rows(self) -> DataFrame:
         """The stored rows of all workbooks so far."""
-        records = self.prepare(empty_table(self.spark, "file_path string, content binary")).limit(0)
-        stored = self.outputs.folder / "decoded_workbooks"
-        if stored.exists():
-            records = self.spark.read.schema(records.schema).parquet(stored.path).drop("batch")
-        return workbooks.DecodedWorkbooks(records).rows()
+        return self._read(*(version.path for version in self.batches.live())).rows()
 
     def result(self) -> DataFrame:
         """What each file added to the raw table."""
