@@ -11,12 +11,13 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import HOLDOUT_START
 from panelcast.functions.amounts import as_doubles
 from panelcast.operators.features import LAGS, lagged_months
+from panelcast.operators.joins import Lookup
 from panelcast.operators.panel import Panel
 
 # The regressors, and the coefficients towards which a group with few rows is drawn: the plain
@@ -86,16 +87,23 @@ def _solve_ridge(sums: pd.Series, n_rows: pd.Series) -> pd.Series:
     return pd.Series(list(solved[:, :, 0]))
 
 
-def predict_per_group(rows: DataFrame, models: DataFrame, group: str) -> DataFrame:
-    """Add ``prediction`` and ``fitted``. A group without a model repeats last month."""
+def predict_per_group(panel: Panel, group: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+    """Fit one model per ``group`` (branch or product) before ``cutoff``, and predict every featured month.
+
+    Adds ``prediction``, ``fitted`` and ``held_out``. A group without a model repeats last month.
+    """
+    held_out = F.col("index") >= panel.months.count_before(cutoff)
+    models = fit_per_group(with_regressors(panel).where(~held_out), group)
+    # Products are few and each is a hot key; branches are many and each is small.
+    models = Lookup.of(models).frame if group == "product" else models
+
     coefficients = F.col("coefficients")
-    linear: Column = sum((coefficients[index] * F.col(name) for index, name in enumerate(PRIOR)), F.lit(0.0))
-    return rows.join(models, group, "left").withColumns(
-        {"prediction": F.coalesce(linear, "lag_1"), "fitted": coefficients.isNotNull()}
+    linear = sum((coefficients[index] * F.col(name) for index, name in enumerate(PRIOR)), F.lit(0.0))
+    return with_regressors(panel.with_series(panel.series.join(models, group, "left"))).withColumns(
+        {"prediction": F.coalesce(linear, "lag_1"), "fitted": coefficients.isNotNull(), "held_out": held_out}
     )
 
 
 def holdout_per_group(panel: Panel, group: str, cutoff: date = HOLDOUT_START) -> DataFrame:
-    """Fit one model per ``group`` (branch or product) before ``cutoff``, and predict each later month."""
-    rows, in_training = with_regressors(panel), F.col("index") < panel.months.count_before(cutoff)
-    return predict_per_group(rows.where(~in_training), fit_per_group(rows.where(in_training), group), group)
+    """The months of :func:`predict_per_group` that the models were not fitted on."""
+    return predict_per_group(panel, group, cutoff).where("held_out")

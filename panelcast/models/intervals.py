@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import HOLDOUT_START, PANEL_KEY
-from panelcast.models.grouped import fit_per_group, predict_per_group, with_regressors
+from panelcast.models.grouped import predict_per_group
 from panelcast.operators.features import LAGS
 from panelcast.operators.joins import Lookup
 from panelcast.operators.panel import Panel
@@ -22,25 +22,22 @@ def prediction_intervals(panel: Panel, coverage: float = 0.8, cutoff: date = HOL
     and large series alike. A series with gaps errs differently from a ``steady`` one, so there is a
     pair for each product and number of active lags.
     """
-    rows, in_training = with_regressors(panel), F.col("index") < panel.months.count_before(cutoff)
-    models = Lookup.of(fit_per_group(rows.where(in_training), "product")).frame
-
     n_active = sum((F.col(lag) != 0).cast("int") for lag in LAGS)
     # The median lag is not swayed by a spike; failing that the largest; failing that, errors stay absolute.
     sizes = (F.abs("middle"), F.greatest(-F.col("lowest"), "highest"))
     level = F.coalesce(*(F.nullifzero(size) for size in sizes), F.lit(1.0))
-    predicted = predict_per_group(rows, models, "product").withColumns({"n_active": n_active, "level": level})
+    predicted = predict_per_group(panel, "product", cutoff).withColumns({"n_active": n_active, "level": level})
 
     prediction, tail = F.col("prediction"), (1 - coverage) / 2
     relative_error = (F.col("revenue") - prediction) / F.col("level")
     spreads = (
-        predicted.where(in_training)
+        predicted.where(~F.col("held_out"))
         .groupBy("product", "n_active")
         .agg(F.percentile_approx(relative_error, [tail, 1 - tail], QUANTILE_ACCURACY).alias("spread"))
     )
     below, above = (F.col("spread")[index] * F.col("level") for index in (0, 1))
     return (
-        predicted.where(~in_training)
+        predicted.where("held_out")
         .join(Lookup.of(spreads).frame, ["product", "n_active"], "left")
         .select(
             *PANEL_KEY,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.amounts import ratio, zero
 from panelcast.functions.series import exact_total, total
+from panelcast.operators.joins import Lookup
 from panelcast.operators.panel import Panel
 from panelcast.workspace import checkpointed
 
@@ -46,6 +47,6 @@ def segment_branches(mixes: DataFrame, n_segments: int = 5, seed: int = 42) -> D
         assigned = clustering.setPredictionCol("segment").fit(points).transform(points)
     centres = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     distance = F.sqrt(total(F.zip_with("mix", "centre", lambda share, mean: F.pow(share - mean, 2))))
-    return assigned.join(centres, "segment").select(
+    return assigned.join(Lookup.of(centres).frame, "segment").select(
         "branch", "revenue", "top_product", "segment", distance.alias("distance")
     )

@@ -111,25 +111,3 @@ def control_totals(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> D
             money_sum(added_up(unused_cells)).alias("ignored_revenue"),
         )
     )
-
-
-def late_arrivals(dated: DataFrame, closing_day: int = 10) -> DataFrame:
-    """Per month and product, what arrived only after the books closed in the following month.
-
-    Revenue that a file supplies for an earlier year was never due at that year's close and is left out.
-    """
-    closed_on = F.date_add(F.add_months("date", 1), closing_day - 1)
-    is_late = F.col("days_late") > 0
-    return (
-        dated.where(F.col("date") == F.col("file_month"))
-        .withColumn("days_late", F.datediff(F.col("loaded_at").cast("date"), closed_on))
-        .groupBy("date", "product")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(is_late).alias("n_late"),
-            F.count_distinct(F.when(is_late, F.col("branch"))).alias("n_late_branches"),
-            money_sum(F.when(~is_late, F.col("revenue"))).alias("revenue_at_close"),
-            money_sum("revenue").alias("final_revenue"),
-            F.greatest(F.max("days_late"), F.lit(0)).alias("max_days_late"),
-        )
-    )

@@ -46,10 +46,13 @@ def filter_rows(
     return rows.where(F.col("date").between(start, end)) if start and end else rows
 
 
-def monthly_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _total() -> Column:
+    return F.coalesce(F.sum("revenue").cast("double"), F.sum("forecast")).alias("value")
+
+
+def monthly_totals(rows: DataFrame) -> DataFrame:
     """The ``value`` of each kind and month of a timeline: the two lines of the chart."""
-    value = F.coalesce(F.sum("revenue").cast("double"), F.sum("forecast"))
-    return rows.groupBy(*by, "kind", "date").agg(value.alias("value"))
+    return rows.groupBy("kind", "date").agg(_total())
 
 
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
@@ -58,22 +61,19 @@ def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def _scope(columns: Sequence[str]) -> Column:
-    """The key of the requests that filter by exactly ``columns`` and match the row."""
-    return F.struct(*((F.col(name) if name in columns else F.lit(None).cast("string")).alias(name) for name in SERIES_KEY))
+    """The key of the requests that filter by exactly ``columns`` and match the row; null stands for no filter."""
+    no_filter = F.lit(None).cast("string")
+    return F.struct(*((F.col(name) if name in columns else no_filter).alias(name) for name in SERIES_KEY))
 
 
 def _choices(requests: DataFrame) -> DataFrame:
     """Each request's ``scope`` and ``period``. Periods snap to months, so that more of them coincide."""
     start, end = F.col("start_date"), F.col("end_date")
     bounded = start.isNotNull() & end.isNotNull()
-    first_month = F.when(F.dayofmonth(start) == 1, start).otherwise(F.add_months(F.trunc(start, "month"), 1))
-    return requests.select(
-        "request_id",
-        F.struct(*(F.nullif(F.col(name), F.lit(ALL)).alias(name) for name in SERIES_KEY)).alias("scope"),
-        F.struct(F.when(bounded, first_month).alias("first"), F.when(bounded, F.trunc(end, "month")).alias("last")).alias(
-            "period"
-        ),
-    )
+    first = F.when(F.dayofmonth(start) == 1, start).otherwise(F.add_months(F.trunc(start, "month"), 1))
+    period = F.struct(F.when(bounded, first).alias("first"), F.when(bounded, F.trunc(end, "month")).alias("last"))
+    scope = F.struct(*(F.nullif(F.col(name), F.lit(ALL)).alias(name) for name in SERIES_KEY))
+    return requests.select("request_id", scope.alias("scope"), period.alias("period"))
 
 
 def _in_period() -> Column:
@@ -82,13 +82,17 @@ def _in_period() -> Column:
 
 def request_totals(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The monthly totals of a timeline for every request."""
-    scoped = rows.withColumn("scope", F.explode(F.array(*map(_scope, _SCOPES))))
+    choices = _choices(requests)
+    grouping_sets = [[*columns, "kind", "date"] for columns in _SCOPES]
     charts = (
-        monthly_totals(scoped, by=["scope"])
+        rows.groupingSets(grouping_sets, *SERIES_KEY, "kind", "date")
+        .agg(_total())
+        .select(_scope(SERIES_KEY).alias("scope"), F.struct("kind", "date", "value").alias("point"))
+        .join(choices.select("scope").distinct(), "scope", "left_semi")
         .groupBy("scope")
-        .agg(F.collect_list(F.struct("kind", "date", "value")).alias("points"))
+        .agg(F.collect_list("point").alias("points"))
     )
-    answered = salted_join(_choices(requests), charts, ["scope"], spread_by="request_id")
+    answered = salted_join(choices, charts, ["scope"], spread_by="request_id")
     return answered.select("request_id", "period", F.inline("points")).where(_in_period()).drop("period")
 
 

@@ -16,6 +16,7 @@ from panelcast.functions.amounts import ratio, zero
 from panelcast.functions.months import months_apart
 from panelcast.functions.series import exact_total, months_in, total
 from panelcast.operators.panel import Panel
+from panelcast.operators.sketches import error_bands, with_bands
 
 
 def _within(forecasts: DataFrame, panel: Panel) -> DataFrame:
@@ -53,6 +54,15 @@ def accuracy_by_step(scored: DataFrame) -> DataFrame:
     )
 
 
+def open_forecasts(current: DataFrame, valid: DataFrame, panel: Panel) -> DataFrame:
+    """The current forecasts for months after the panel, each with a range drawn from earlier errors."""
+    step = months_apart(F.col("origin_month"), F.col("date"))
+    ahead = current.where(F.col("date") > panel.months.last).select(
+        "date", *SERIES_KEY, "forecast", "run_id", step.alias("step")
+    )
+    return with_bands(ahead, error_bands(scored_entries(valid, panel)))
+
+
 def scorecard(current: DataFrame, panel: Panel, signal_limit: float = 4.5) -> DataFrame:
     """Per series, its error relative to its usual monthly change, and whether it leans to one side."""
     forecasts = (

@@ -16,6 +16,7 @@ from panelcast.config import DEFAULT_RULES, BookingRules
 from panelcast.functions.labels import label_code, label_name, standard_name
 from panelcast.functions.months import file_month
 from panelcast.functions.text import is_blank
+from panelcast.operators.filtering import keep_where
 from panelcast.operators.screening import booked_months
 
 PRODUCT_KEY = ("prod_num", "own_name")
@@ -50,8 +51,8 @@ def name_claims(screened: DataFrame, rules: BookingRules = DEFAULT_RULES) -> Dat
         screened.groupBy("source_file", "categori_produk", delivery.alias(DELIVERY))
         .agg(F.min("source_row").alias("source_row"), F.bool_or(F.col("reason").isNull()).alias("booked"))
         .withColumn("file_month", file_month(F.col("source_file")))
-        .where(month.isNotNull() & ~is_blank(label))
     )
+    labels = keep_where(labels, month.isNotNull() & ~is_blank(label))
     in_naming_year = F.year(month) == rules.naming_year
     claim = F.struct(
         (~in_naming_year).alias("fallback"),

@@ -24,9 +24,12 @@ def with_running_totals(
         group: Columns, never null, at which the sums start again.
     """
     # Range bounds come from a sample, so the cut is fixed before anything is derived from it.
-    ranged = checkpointed(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    cut = rows.repartitionByRange(*group, *order)
+    ranged = checkpointed(cut.withColumns({"_table": F.lit(0), "_range": F.spark_partition_id()}))
+    group = group or ["_table"]
     range_key = [*group, "_range"]
 
+    # This window sees one row per range, not the rows themselves.
     ranges = Window.partitionBy(*group)
     earlier_ranges = ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -42,7 +45,7 @@ def with_running_totals(
     return (
         ranged.join(offsets, range_key)
         .withColumns({name: F.col(f"_before_{name}") + F.sum(term).over(so_far) for name, term in terms.items()})
-        .drop("_range", *(f"_before_{name}" for name in terms))
+        .drop("_table", "_range", *(f"_before_{name}" for name in terms))
     )
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import Lookup
+
 # An estimated quantile is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2_000
 
@@ -37,6 +39,23 @@ def error_bands(scored: DataFrame) -> DataFrame:
     return _percentiles(scored, ["product", "step"], "error", (10, 50, 90), "n_errors")
 
 
+def with_bands(forecasts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Add to forecasts with a ``step`` the range in which four of five such actuals have fallen.
+
+    A forecast that looks farther ahead than any scored one takes the band of the longest scored
+    step, given as ``band_step``. Without any, its bounds are null.
+    """
+    by_product = bands.groupBy("product").agg(F.collect_list(F.struct("step", "p10", "p90")).alias("bands"))
+    nearest = F.array_max(F.filter("bands", lambda band: band["step"] <= F.col("step")))
+    banded = forecasts.join(Lookup.of(by_product).frame, "product", "left").withColumn("band", nearest)
+    return banded.select(
+        *forecasts.columns,
+        F.col("band.step").alias("band_step"),
+        (F.col("forecast") - F.col("band.p90")).alias("lower_bound"),
+        (F.col("forecast") - F.col("band.p10")).alias("upper_bound"),
+    )
+
+
 def active_branches(dated: DataFrame) -> DataFrame:
     """The branches that earned from a product in a month, and in the twelve months up to it.
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.config import PANEL_KEY
+from panelcast.functions.amounts import money_sum
 from panelcast.functions.text import fold_name, is_blank
 from panelcast.operators.components import connected_components
+from panelcast.operators.panel import Panel
 from panelcast.workspace import checkpointed
 
 # Marks the open place in a pattern. Folded names hold no line breaks.
@@ -40,6 +43,16 @@ def name_clusters(exports: DataFrame) -> DataFrame:
     return names.join(clusters, "cluster").drop("cluster")
 
 
+def merge_spellings(panel: Panel, clusters: DataFrame) -> DataFrame:
+    """The panel's rows with the series of each cluster of names added up under its standard name.
+
+    Names are replaced per series and not per export row, so a busy branch is no hot key here.
+    """
+    renamed = panel.series.join(clusters.select("branch", "standard_name"), "branch")
+    rows = panel.with_series(renamed.withColumn("branch", F.col("standard_name"))).rows()
+    return rows.groupBy(*PANEL_KEY).agg(money_sum("revenue").alias("revenue"), F.count("*").alias("n_spellings"))
+
+
 def _one_edit_links(sightings: DataFrame) -> DataFrame:
     """Edges that connect the folded names of a parent office that are one edit apart.
 

@@ -40,6 +40,24 @@ def year_over_year(panel: Panel) -> DataFrame:
     )
 
 
+def revenue_bridge(panel: Panel) -> DataFrame:
+    """Per product and month, the change against a year earlier, split by the series that it came from.
+
+    A series has ``started`` or ``stopped`` if it earned in only one of the two months; the others
+    have ``grown`` or ``shrunk``. The four parts lead exactly from ``prior_revenue`` to ``revenue``.
+    """
+    now, then = F.col("revenue"), earlier_revenue(YEAR)
+    cause = F.when(then == 0, "started").when(now == 0, "stopped").when(now > then, "grown").otherwise("shrunk")
+    changes = panel.by_month(skip=YEAR).withColumns({"prior": then, "change": now - then, "cause": cause})
+    parts = (
+        money_sum(F.when(F.col("cause") == name, F.col("change"))).alias(name)
+        for name in ("started", "stopped", "grown", "shrunk")
+    )
+    return changes.groupBy("product", "date").agg(
+        money_sum("prior").alias("prior_revenue"), *parts, money_sum(now).alias("revenue")
+    )
+
+
 def seasonal_indices(panel: Panel) -> DataFrame:
     """Per product and month number, revenue relative to the centred twelve-month average."""
     totals = panel.rows().groupBy("product", "date").agg(money_sum("revenue").alias("revenue"))

@@ -34,6 +34,12 @@ def cleaning_stages(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) ->
     }
 
 
+def audit_stages(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
+    """The audit of every stage, as a dry run that writes no snapshots."""
+    audits = (table_audit(table, name, expected) for name, (table, expected) in cleaning_stages(exports, rules).items())
+    return reduce(DataFrame.unionByName, audits)
+
+
 def snapshot(outputs: Outputs, stage: str, table: DataFrame, expected: Expectations) -> DataFrame:
     """Overwrite a stage's CSV snapshot and return the audit of it as read back. Raises if it is broken."""
     path = outputs.path(f"snapshots/{stage}")

@@ -22,6 +22,11 @@ def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(trends.year_over_year(load_panel(spark, data_dir)))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a product's month differs from a year earlier: series that started, stopped, grew or shrank."""
+    return as_doubles(trends.revenue_bridge(load_panel(spark, data_dir)))
+
+
 def top_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten branches that earn most in each product and year."""
     return as_doubles(leaders.top_branches(load_panel(spark, data_dir)))

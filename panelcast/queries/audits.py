@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.amounts import as_doubles
-from panelcast.operators import audits, coverage, offices, revenue, spellings
+from panelcast.operators import audits, closing, coverage, offices, revenue, spellings
+from panelcast.plans import snapshots
 from panelcast.sources import workbooks
 from panelcast.sources.tables import read_exports, read_table, use_all_cores
 
@@ -52,7 +53,17 @@ def revenue_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's revenue was still missing when the month was closed."""
-    return as_doubles(audits.late_arrivals(revenue.dated_revenue(read_exports(spark, data_dir))))
+    return as_doubles(closing.late_arrivals(revenue.dated_revenue(read_exports(spark, data_dir))))
+
+
+def month_close_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as estimated at its close, with stand-ins for the branches still awaited."""
+    return as_doubles(closing.estimate_at_close(revenue.booked_cells(read_exports(spark, data_dir))))
+
+
+def table_contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaning stage's rows, incomplete rows and repeated keys, counted without saving or failing."""
+    return snapshots.audit_stages(read_exports(spark, data_dir))
 
 
 def branch_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.amounts import as_doubles
-from panelcast.operators import products, revenue, screening
+from panelcast.operators import products, revenue, screening, spellings
 from panelcast.operators.validation import require_filled
 from panelcast.plans import datasets, snapshots
 from panelcast.plans.outputs import Outputs
 from panelcast.queries.inputs import load_panel
 from panelcast.sources.tables import read_exports, read_table
+from panelcast.workspace import concurrently
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,16 @@ def master_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return as_doubles(datasets.validated_rows(panel))
 
 
+def merged_branch_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel with misspelled branch names folded into their standard one, which closes their false gaps."""
+    panel, clusters = concurrently(
+        spark,
+        lambda: load_panel(spark, data_dir),
+        lambda: spellings.name_clusters(read_table(spark, data_dir, "export_rows")),
+    )
+    return as_doubles(spellings.merge_spellings(panel, clusters))
+
+
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with three lags, a rolling mean and calendar fields."""
     return as_doubles(datasets.validated_features(load_panel(spark, data_dir)))

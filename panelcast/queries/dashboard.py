@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.models.recursion import FORECAST_COLUMNS
@@ -18,6 +20,18 @@ def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.timeline(feature_table(load_panel(spark, data_dir)), load_current_forecasts(spark, data_dir))
 
 
+def actual_vs_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    branch: str | None = None,
+    product: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """The chart for one filter choice, by default the whole network: monthly totals of both kinds."""
+    return dashboard.monthly_totals(dashboard.filter_rows(_timeline(spark, data_dir), branch, product, start, end))
+
+
 def dashboard_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish history and current forecasts as CSV, and from those files total the months of every request."""
     outputs = Outputs(spark, output_dir)

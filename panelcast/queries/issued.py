@@ -44,6 +44,13 @@ def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.error_bands(load_scored_entries(spark, data_dir))
 
 
+def open_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts whose month is still to come, with the 80% range that past errors suggest."""
+    log = load_forecast_log(spark, data_dir)
+    current, valid = forecast_log.current_forecasts(*log), forecast_log.valid_entries(*log)
+    return forecast_accuracy.open_forecasts(current, valid, load_panel(spark, data_dir))
+
+
 def series_forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' scale-free error, and whether its forecasts are steadily too high or too low."""
     return forecast_accuracy.scorecard(load_current_forecasts(spark, data_dir), load_panel(spark, data_dir))

@@ -11,6 +11,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share their cleaning stages; these two let them share the compiled code as well.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Let Spark drop a checkpoint once nothing uses it any more, which matters for long-running streams.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state never expires here, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,9 +14,10 @@ from panelcast.functions.amounts import as_doubles
 from panelcast.models import grouped, intervals, irregular, peers, reconciliation, segments, smoothing
 from panelcast.models.codes import encode_panel
 from panelcast.models.evaluation import error_summary
-from panelcast.operators import sketches, sparsity
+from panelcast.operators import forecast_accuracy, forecast_log, sketches, sparsity
 from panelcast.operators.features import feature_table
 from panelcast.queries import analysis, methods
+from panelcast.queries.inputs import load_forecast_log
 from tests.samples import panel_from, rows_of
 
 FEW_TREES = TreeSettings(trees=3, depth=6)
@@ -202,3 +203,13 @@ def test_sketches_stay_within_their_error(spark):
         in_year = (active.date <= row.date) & (active.date > row.date.replace(year=row.date.year - 1))
         assert row.branches_month == pytest.approx(active.branch[active.date == row.date].nunique(), rel=0.03)
         assert row.branches_year == pytest.approx(active.branch[in_year].nunique(), rel=0.03)
+
+
+def test_bands_from_earlier_errors_hold_later_actuals(spark, medium_tables, medium_panel):
+    entries, runs = load_forecast_log(spark, medium_tables)
+    known = medium_panel.up_to(date(2026, 7, 1))
+    log = entries, runs.where(F.col("origin_month") <= known.months.last)
+    banded = forecast_accuracy.open_forecasts(forecast_log.current_forecasts(*log), forecast_log.valid_entries(*log), known)
+    rows = as_doubles(banded.join(medium_panel.rows(), KEY)).toPandas()
+    assert (rows.date > known.months.last).all() and not (rows.band_step > rows.step).any()
+    assert 0.7 < rows.revenue.between(rows.lower_bound, rows.upper_bound).mean() < 0.9
