@@ -27,7 +27,7 @@ from panelcast.models.boosted import (
 )
 from panelcast.operators.features import MIN_FORECAST_MONTHS, earlier_revenue, lagged_months, latest_state
 from panelcast.operators.panel import Panel
-from panelcast.sources.stored_table import empty_table
+from panelcast.sources.tables import empty_table
 from panelcast.workspace import concurrently
 
 BACKTEST_ORIGINS = (date(2025, 12, 1), date(2026, 3, 1), date(2026, 6, 1))
@@ -202,9 +202,8 @@ def permutation_importance(trees: GBTRegressionModel, test: DataFrame, mean: str
     draw = F.xxhash64(*SERIES_KEY, "date", F.lit(seed))
     cycle = Window.partitionBy(F.pmod("draw", F.lit(n_groups))).orderBy("draw")
     first = F.first("own").over(cycle.rowsBetween(Window.unboundedPreceding, 0))
-    dealt = test.select(F.col("revenue").cast("double"), draw.alias("draw"), feature_array(mean).alias("own")).withColumn(
-        "dealt", F.coalesce(F.lead("own").over(cycle), first)
-    )
+    drawn = test.select(F.col("revenue").cast("double"), draw.alias("draw"), feature_array(mean).alias("own"))
+    dealt = drawn.withColumn("dealt", F.coalesce(F.lead("own").over(cycle), first))
 
     position = F.col("position")
     mixed = F.array(

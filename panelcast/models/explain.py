@@ -73,7 +73,8 @@ def _path_credits(tree: dict[str, np.ndarray], matrix: np.ndarray) -> np.ndarray
     while (inner := tree["left"][nodes] >= 0).any():
         rows, nodes = rows[inner], nodes[inner]
         feature = tree["feature"][nodes]
-        children = np.where(matrix[rows, feature] <= tree["threshold"][nodes], tree["left"][nodes], tree["right"][nodes])
+        goes_left = matrix[rows, feature] <= tree["threshold"][nodes]
+        children = np.where(goes_left, tree["left"][nodes], tree["right"][nodes])
         credits[rows, feature] += tree["value"][children] - tree["value"][nodes]
         nodes = children
     return credits

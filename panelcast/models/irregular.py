@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT_TREES, HOLDOUT_START, HORIZON, PANEL_KEY, SERIES_KEY, TreeSettings
 from panelcast.functions.amounts import ratio
 from panelcast.functions.series import active_indexes, as_numbers, exact_total
-from panelcast.models.boosted import TRAILING_MEAN, feature_array, fit_trees, forecast_with_trees, predict, split_by_time
+from panelcast.models.boosted import (
+    TRAILING_MEAN,
+    feature_array,
+    fit_trees,
+    forecast_with_trees,
+    predict,
+    split_by_time,
+)
 from panelcast.models.recursion import FORECAST_COLUMNS, predict_trailing_mean, recursive_forecast
 from panelcast.models.smoothing import intermittent_forecast, months_ahead
 from panelcast.operators import sparsity
@@ -140,7 +147,8 @@ def cold_start_forecast(panel: Panel, horizon: int = 3) -> DataFrame:
     usual = F.coalesce("overall", F.lit(1.0))
     trust = F.col("n_examples") / (F.col("n_examples") + EXAMPLES_FOR_HALF_TRUST)
     factor = usual + F.zeroifnull(trust * (F.col("outcome") / F.col("level") - usual))
-    new = started.where(start >= n - NEW_MONTHS).withColumn("age", n - start).withColumn("mean_since_start", mean_since_start)
+    new = started.where(start >= n - NEW_MONTHS).withColumn("age", n - start)
+    new = new.withColumn("mean_since_start", mean_since_start)
     return (
         months_ahead(panel.with_series(new), horizon)
         .join(by_product, ["product", "age", "step"], "left")

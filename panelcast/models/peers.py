@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelcast.errors import PanelcastError
 from panelcast.operators.ranking import first_rows
-from panelcast.sources.stored_table import empty_table
+from panelcast.sources.tables import empty_table
 from panelcast.workspace import checkpointed
 
 SAMPLE_SIZE = 256
@@ -74,7 +74,8 @@ def _closest(pairs: DataFrame, count: int) -> DataFrame:
 def _is_good_enough(best: DataFrame, limits: DataFrame, n_wanted: int, min_recall: float) -> bool:
     """Whether every branch has its peers, and enough of the sample's are as near as its true ones."""
     is_true_neighbour = F.col("distance") <= F.col("limit") + _TOLERANCE
-    n_found, recall = best.join(limits, "branch", "left").agg(F.count("*"), F.avg(is_true_neighbour.cast("int"))).first()
+    judged = best.join(limits, "branch", "left")
+    n_found, recall = judged.agg(F.count("*"), F.avg(is_true_neighbour.cast("int"))).first()
     return n_found == n_wanted and recall >= min_recall
 
 

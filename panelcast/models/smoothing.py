@@ -30,7 +30,8 @@ def level_forecast(panel: Panel) -> DataFrame:
     """Simple exponential smoothing with each series' best weight. The forecast holds for all later months."""
     fitted = panel.series.withColumn("fit", bind(as_numbers(F.col("history")), fit_level))
     following = F.lit(panel.months.month(panel.months.length))
-    return fitted.select(*SERIES_KEY, following.alias("date"), "fit.alpha", "fit.sse", F.col("fit.level").alias("forecast"))
+    forecast = F.col("fit.level").alias("forecast")
+    return fitted.select(*SERIES_KEY, following.alias("date"), "fit.alpha", "fit.sse", forecast)
 
 
 def intermittent_forecast(profiled: DataFrame) -> DataFrame:
@@ -38,7 +39,10 @@ def intermittent_forecast(profiled: DataFrame) -> DataFrame:
     sparse = keep_where(profiled, F.col("pattern").isin(*sparsity.SPARSE_PATTERNS))
     size, interval = F.col("fit.size"), F.col("fit.interval")
     return sparse.withColumn("fit", bind(as_numbers(F.col("history")), fit_occurrences)).select(
-        *SERIES_KEY, size.alias("smoothed_size"), interval.alias("smoothed_interval"), (size / interval).alias("forecast")
+        *SERIES_KEY,
+        size.alias("smoothed_size"),
+        interval.alias("smoothed_interval"),
+        (size / interval).alias("forecast"),
     )
 
 

@@ -79,13 +79,14 @@ def scorecard(current: DataFrame, panel: Panel, signal_limit: float = 4.5) -> Da
     return (
         forecasts.join(panel.series, list(SERIES_KEY))
         .withColumn("errors", F.transform(pairs, lambda pair: pair["forecast"] - history[pair["index"]].cast("double")))
-        .withColumn("mae", total(F.transform(errors, lambda error: F.abs(error))) / F.size(errors))
+        .withColumn("absolute_total", total(F.transform(errors, lambda error: F.abs(error))))
+        .withColumn("mae", F.col("absolute_total") / F.size(errors))
         .select(
             *SERIES_KEY,
             F.size(errors).alias("n_months"),
             "mae",
             ratio(F.col("mae"), ratio(exact_total(changes), n_changes)).alias("scaled_error"),
-            ratio(total(errors), F.col("mae")).alias("tracking_signal"),
+            (F.size(errors) * ratio(total(errors), F.col("absolute_total"))).alias("tracking_signal"),
         )
         .withColumn("verdict", verdict)
     )

@@ -70,7 +70,9 @@ def concentration(panel: Panel, recent_months: int = 12) -> DataFrame:
     revenue, so_far, overall = F.col("revenue"), F.col("so_far"), F.col("so_far_total")
     earning = panel.series.select(*SERIES_KEY, exact_total(months_in(F.col("history"), recent)).alias("revenue"))
     ranked = with_running_totals(
-        checkpointed(earning).where(revenue > 0), [revenue.desc(), *SERIES_KEY], {"position": F.lit(1), "so_far": revenue}
+        checkpointed(earning).where(revenue > 0),
+        order=[revenue.desc(), *SERIES_KEY],
+        terms={"position": F.lit(1), "so_far": revenue},
     )
     tier = F.lit(LAST_TIER)
     for name, limit in reversed(TIER_LIMITS):

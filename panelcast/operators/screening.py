@@ -48,9 +48,8 @@ def screen(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame
         ("no_branch", is_blank(F.col("nama_kantor")), F.col("nama_kantor")),
         *(("bad_amount", F.col(amount).isNull(), cell) for amount, cell in cells.items()),
     ]
-    reason = bad_value = F
-    for name, applies, text in faults:
-        reason, bad_value = reason.when(applies, name), bad_value.when(applies, text)
+    reason = _first_match([(applies, F.lit(name)) for name, applies, _ in faults])
+    bad_value = _first_match([(applies, text) for _, applies, text in faults])
 
     dated = exports.withColumn("file_month", file_month(F.col("source_file")))
     booked = dated.withColumns({f"cell_{back}": _booked_cell(exports, back, rules) for back in rules.years_back})
@@ -62,6 +61,10 @@ def screen(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def _first_match(cases: list[tuple[Column, Column]]) -> Column:
+    return reduce(lambda chain, case: chain.when(*case), cases[1:], F.when(*cases[0]))
+
+
 def _booked_cell(exports: DataFrame, years_back: int, rules: BookingRules) -> Column:
     present = revenue_columns(exports)
     cell = F.lit(None).cast("string")

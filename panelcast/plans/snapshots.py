@@ -18,7 +18,9 @@ from panelcast.sources.csv_tables import read_csv, write_csv
 from panelcast.workspace import checkpointed, concurrently
 
 
-def cleaning_stages(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> dict[str, tuple[DataFrame, Expectations]]:
+def cleaning_stages(
+    exports: DataFrame, rules: BookingRules = DEFAULT_RULES
+) -> dict[str, tuple[DataFrame, Expectations]]:
     """Each stage's table and what is expected of it, by the stage's name."""
     raw = exports.withColumn("date", file_month(F.col("source_file"))).where(F.col("date").isNotNull())
     screened = screen(exports, rules)

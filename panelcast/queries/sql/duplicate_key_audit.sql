@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, revenue != 0 AND row_number() OVER (PARTITION BY date, branch, product, revenue ORDER BY source_row) > 1 AS is_copy
+    SELECT *, revenue != 0
+              AND row_number() OVER (PARTITION BY date, branch, product, revenue ORDER BY source_row) > 1 AS is_copy
     FROM exact_dated
 )
 SELECT date, branch, product, count(*) - 1 AS n_extra, count(*) FILTER (is_copy) AS n_copies,

@@ -5,7 +5,8 @@ WITH actuals AS (
     GROUP BY ALL
 )
 SELECT a.branch, a.product, actual_to_date, coalesce(sum(forecast), 0) AS forecast_rest,
-       (12 - month(last_month) - count(forecast))::INTEGER AS months_uncovered, actual_to_date + forecast_rest AS outlook,
+       (12 - month(last_month) - count(forecast))::INTEGER AS months_uncovered,
+       actual_to_date + forecast_rest AS outlook,
        prior_year, CASE WHEN prior_year > 0 THEN outlook / prior_year - 1 END AS growth
 FROM actuals a
 LEFT JOIN current_forecasts f

@@ -10,7 +10,8 @@ WITH matched AS (
 ), judged AS (
     SELECT *, CASE
         WHEN NOT fits THEN 'bad_shape'
-        WHEN NOT regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR f[1] < '0001' OR TRY_CAST(f[1] AS DATE) IS NULL
+        WHEN NOT regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR f[1] < '0001'
+             OR TRY_CAST(f[1] AS DATE) IS NULL
             THEN 'bad_date'
         WHEN f[2] = '' OR f[3] = '' THEN 'no_key'
         WHEN NOT regexp_full_match(f[4], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')

@@ -1,5 +1,6 @@
 WITH branches AS (
-    SELECT region, kcu, branch, date, sum(revenue) AS amount FROM exact_panel JOIN branch_hierarchy USING (branch) GROUP BY ALL
+    SELECT region, kcu, branch, date, sum(revenue) AS amount
+    FROM exact_panel JOIN branch_hierarchy USING (branch) GROUP BY ALL
 ), nodes AS (
     SELECT 'branch' AS level, region, kcu, branch, date, amount, (amount != 0)::BIGINT AS n_active,
            sum(amount) OVER (PARTITION BY region, kcu, date) AS parent
@@ -13,7 +14,8 @@ WITH branches AS (
            sum(sum(amount)) OVER (PARTITION BY date)
     FROM branches GROUP BY region, date
     UNION ALL
-    SELECT 'total', 'All', 'All', 'All', date, sum(amount), count(*) FILTER (amount != 0), NULL FROM branches GROUP BY date
+    SELECT 'total', 'All', 'All', 'All', date, sum(amount), count(*) FILTER (amount != 0), NULL
+    FROM branches GROUP BY date
 )
 SELECT level, region, kcu, branch, date, amount::DOUBLE AS revenue, n_active,
        amount::DOUBLE / nullif(parent, 0)::DOUBLE AS share_of_parent

@@ -11,5 +11,6 @@ WITH figures AS (
     SEMI JOIN (SELECT branch, date FROM figures GROUP BY ALL HAVING count(DISTINCT file_year) = 2) USING (branch, date)
     GROUP BY ALL
 )
-SELECT branch, product, date, earlier::DOUBLE AS reported, later::DOUBLE AS restated, (later - earlier)::DOUBLE AS difference
+SELECT branch, product, date, earlier::DOUBLE AS reported, later::DOUBLE AS restated,
+       (later - earlier)::DOUBLE AS difference
 FROM sums WHERE earlier != later

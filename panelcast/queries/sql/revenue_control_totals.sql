@@ -1,5 +1,6 @@
 WITH per_row AS (
-    SELECT source_row, sum(c.amount) FILTER (u.date IS NOT NULL) AS used, sum(c.amount) FILTER (u.date IS NULL) AS unused
+    SELECT source_row, sum(c.amount) FILTER (u.date IS NOT NULL) AS used,
+           sum(c.amount) FILTER (u.date IS NULL) AS unused
     FROM cell_amounts c LEFT JOIN used_cells u USING (source_row, measure_year)
     GROUP BY ALL
 )

@@ -6,7 +6,8 @@ WITH RECURSIVE smoothed(branch, product, last_month, y, t, level, trend, seasons
     UNION ALL
     SELECT branch, product, last_month, y, t + 1, new_level, 0.05 * (new_level - level) + 0.95 * trend,
            list_append(seasons, 0.2 * (y[t + 1] - new_level) + 0.8 * seasons[t - 11])
-    FROM (SELECT *, 0.3 * (y[t + 1] - seasons[t - 11]) + 0.7 * (level + trend) AS new_level FROM smoothed WHERE t < len(y))
+    FROM (SELECT *, 0.3 * (y[t + 1] - seasons[t - 11]) + 0.7 * (level + trend) AS new_level
+         FROM smoothed WHERE t < len(y))
 )
 SELECT (last_month + to_months(ahead::INTEGER))::DATE AS date, branch, product,
        level + ahead * trend + seasons[t - 12 + ahead] AS forecast, ahead::INTEGER AS step

@@ -34,18 +34,21 @@ class Versions:
     def live(self, before: int | None = None) -> list[Version]:
         """The newest full version and all later ones, oldest first; optionally as they stood ``before`` a number."""
         live: list[Version] = []
-        for name in reversed(self.folder.child_names()):
-            match, child = _NAME.fullmatch(name), self.folder / name
-            if match and (before is None or int(match[1]) < before) and child.is_committed():
-                live.insert(0, Version(int(match[1]), match[2] == "full", child.path))
-                if live[0].full:
-                    break
+        for version in self._newest_first(before):
+            live.insert(0, version)
+            if version.full:
+                break
         return live
 
     def next_number(self) -> int:
         """The lowest number above all committed ones."""
-        live = self.live()
-        return live[-1].number + 1 if live else 0
+        return next((version.number + 1 for version in self._newest_first()), 0)
+
+    def _newest_first(self, before: int | None = None) -> Iterator[Version]:
+        for name in reversed(self.folder.child_names()):
+            match, child = _NAME.fullmatch(name), self.folder / name
+            if match and (before is None or int(match[1]) < before) and child.is_committed():
+                yield Version(int(match[1]), match[2] == "full", child.path)
 
     def location(self, number: int, full: bool) -> Folder:
         return self.folder / f"v{number:010d}-{'full' if full else 'changes'}"

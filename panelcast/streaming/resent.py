@@ -28,7 +28,8 @@ class ResentReportStream(StreamJob):
     def __init__(self, outputs: Outputs, rules: BookingRules = DEFAULT_RULES):
         super().__init__(outputs, rules)
         self.reports = StoredTable(self.spark, outputs.path("resent_reports"), _REPORT_SCHEMA, REPORT_KEY)
-        self.current_rows = StoredTable(self.spark, outputs.path("current_rows"), SCHEMAS["resent_rows"], ["source_row"])
+        row_schema = SCHEMAS["resent_rows"]
+        self.current_rows = StoredTable(self.spark, outputs.path("current_rows"), row_schema, ["source_row"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         # A copy can come any time later, so the row numbers stay in Spark's state store for good.

@@ -50,12 +50,14 @@ class SeriesStateStream(RevenueStreamJob):
         # A series' last month only moves forward, so its stored state stands in for its history
         # unless a rename regroups that history.
         amounts = instalment.postings if instalment.renames else self._carried_forward(instalment)
-        states = touched.join(last_months(amounts.join(touched, list(SERIES_KEY), "left_semi")), list(SERIES_KEY), "left")
+        latest = last_months(amounts.join(touched, list(SERIES_KEY), "left_semi"))
+        states = touched.join(latest, list(SERIES_KEY), "left")
         change_type = F.when(F.col("last_date").isNull(), "delete").otherwise("upsert")
         self.table.merge(states.withColumn("change_type", change_type), instalment.number)
 
     def _carried_forward(self, instalment: Instalment) -> DataFrame:
-        stored = self.table.read(before=instalment.number).select("*", F.posexplode(F.array(*LAGS)).alias("back", "revenue"))
+        lags = F.posexplode(F.array(*LAGS)).alias("back", "revenue")
+        stored = self.table.read(before=instalment.number).select("*", lags)
         carried = stored.select(*SERIES_KEY, F.add_months("last_date", -F.col("back")).alias("date"), "revenue")
         return carried.unionByName(instalment.added.select(*carried.columns))
 

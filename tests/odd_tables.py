@@ -13,7 +13,10 @@ import pyarrow.parquet as pq
 from panelcast.functions.months import shift_month
 from tests.samples import EXPORT_SCHEMA, RESENT_SCHEMA, export_row, monthly_workbooks
 
-BRANCHES = ["All", "KC A", "kc  a", "KC B", ' KC "C", Blok\r\n2 ', "#KC É", "KC \U0001f600", "KC \N{FULLWIDTH TILDE}", "null"]
+BRANCHES = [
+    *("All", "KC A", "kc  a", "KC B", ' KC "C", Blok\r\n2 '),
+    *("#KC É", "KC \U0001f600", "KC \N{FULLWIDTH TILDE}", "null"),
+]
 LABELS = [
     ["1. Giro", " 01 . giro ", "+1.\tGiro Lama"],
     ["2. All"],
@@ -22,12 +25,16 @@ LABELS = [
     ["17. Tiket"],
     ["18. Tiket", "18. Tiket Laut"],
     ["21. Pospay Merchant", "23. Pindai"],
-    ["-4. v2.0, \"baru\""],
+    ['-4. v2.0, "baru"'],
     ["lain-lain", "\N{NO-BREAK SPACE}Lain-Lain", "b. ebatara", "1234567890123456789. Panjang"],
 ]
 PRODUCTS = ["GIRO", "ALL", "", "TIKET", "POSPAY MERCHANT", "LAIN-LAIN", "All", "RETIRED"]
-ODD_CELLS = [None, "", " ", "N/A", " nan ", "None", "0", "-0", ".5", "5.", "+1,25\N{NO-BREAK SPACE}", "2.5E-1", "0,0000005"]
-ODD_CELLS += ["-0,1", "-0,2", "0,3", "45", "1e2", "-", "1.234,56", "inf", "1e15", "1.5d", "1,5\n1", "\N{ARABIC-INDIC DIGIT ONE}"]
+MISSING_CELLS = [None, "", " ", "N/A", " nan ", "None"]
+UNUSUAL_NOTATIONS = ["0", "-0", ".5", "5.", "+1,25\N{NO-BREAK SPACE}", "2.5E-1", "0,0000005"]
+REVERSALS_AND_SPIKES = ["-0,1", "-0,2", "0,3", "45", "1e2"]
+UNREADABLE_CELLS = ["-", "1.234,56", "inf", "1e15", "1.5d", "1,5\n1", "\N{ARABIC-INDIC DIGIT ONE}"]
+ODD_CELLS = MISSING_CELLS + UNUSUAL_NOTATIONS + REVERSALS_AND_SPIKES + UNREADABLE_CELLS
+ODD_FORECASTS = [None, float("nan"), float("-inf"), 0.0]
 OFFICES = [("R1", "K1"), ("R1", "K2"), ("R2", "K1"), ("All", "All"), (None, "K1"), ("R1", " ")]
 MISNAMED_FILES = ["1326.xlsx", "0625.XLSX", "0125.xlsx\n", "1224.xlsx", "0127.xlsx", ""]
 FORECAST_LINES = [
@@ -60,14 +67,15 @@ def write_odd_tables(folder: Path, seed: int = 1, first: date = date(2025, 1, 1)
     draw = random.Random(seed)
     months = [shift_month(first, offset) for offset in range(n_files) if offset != 4]
     exports = _export_rows(draw, months)
+    resent_months, n_lines = [*months[-3:], shift_month(first, n_files)], len(FORECAST_LINES)
     tables = {
         "export_rows": pa.Table.from_pylist(exports, EXPORT_SCHEMA),
-        "resent_rows": pa.Table.from_pylist(_resent_rows(draw, [*months[-3:], shift_month(first, n_files)]), RESENT_SCHEMA),
+        "resent_rows": pa.Table.from_pylist(_resent_rows(draw, resent_months), RESENT_SCHEMA),
         "workbook_files": _workbook_files(exports),
         "forecast_runs": _forecast_runs(),
         "issued_forecasts": _issued_forecasts(draw),
         "forecast_lines": pa.table(
-            {"line_id": range(len(FORECAST_LINES)), "file_path": ["f.csv"] * len(FORECAST_LINES), "line_text": FORECAST_LINES}
+            {"line_id": range(n_lines), "file_path": ["f.csv"] * n_lines, "line_text": FORECAST_LINES}
         ),
         "report_requests": _report_requests(draw),
     }
@@ -77,7 +85,10 @@ def write_odd_tables(folder: Path, seed: int = 1, first: date = date(2025, 1, 1)
 
 
 def _row(draw: random.Random, number: int, month: date, branch: str | None, label: str | None, level: float) -> dict:
-    cells = [draw.choice(ODD_CELLS) if draw.random() < 0.08 else f"{level * draw.uniform(0.8, 1.2):.7f}" for _ in range(2)]
+    def cell() -> str | None:
+        return draw.choice(ODD_CELLS) if draw.random() < 0.08 else f"{level * draw.uniform(0.8, 1.2):.7f}"
+
+    cells = cell(), cell()
     region, kcu = OFFICES[-1] if branch == "null" else draw.choice(OFFICES)
     closed = datetime.combine(shift_month(month, 1), datetime.min.time()) + timedelta(days=10)
     loaded_at = closed + timedelta(seconds=draw.choice([-400_000, -1, 0, 1, 5_000_000]))
@@ -88,7 +99,8 @@ def _row(draw: random.Random, number: int, month: date, branch: str | None, labe
 def _export_rows(draw: random.Random, months: list[date]) -> list[dict]:
     numbers, rows = itertools.count(-5), []
     for branch in [*BRANCHES, None, "\t"]:
-        reported = [month for month in months[draw.choice([0, 0, 0, -2]) : draw.choice([None, None, -3])] if draw.random() < 0.97]
+        open_months = months[draw.choice([0, 0, 0, -2]) : draw.choice([None, None, -3])]
+        reported = [month for month in open_months if draw.random() < 0.97]
         for spellings in [*LABELS, [None, " "]]:
             chance, later_level = draw.choice([1, 1, 0.3, 0]), draw.choice([1, 1, 3, 0.3])
             for month in reported:
@@ -103,23 +115,25 @@ def _resent_rows(draw: random.Random, months: list[date]) -> list[dict]:
     for month, branch in itertools.product(months, ["KC A", "All", "KC New", None, " "]):
         for revision in draw.sample([1, 2, 3], draw.randrange(3)):
             for spellings in draw.sample([*LABELS, ["40. Baru"]], 4):
-                rows.append({**_row(draw, next(numbers), month, branch, draw.choice(spellings), 1), "revision": revision})
+                row = _row(draw, next(numbers), month, branch, draw.choice(spellings), 1)
+                rows.append({**row, "revision": revision})
     return rows + draw.sample(rows, len(rows) // 4)
 
 
 def _workbook_files(exports: list[dict]) -> pa.Table:
     rows = [
-        (f"raw/office {row['source_row'] % 2}/{row['source_file']}", row["nama_kantor"], row["categori_produk"], "1", "2")
+        (f"raw/kcu {row['source_row'] % 2}/{row['source_file']}", row["nama_kantor"], row["categori_produk"], "1", 2)
         for row in exports
         if row["source_file"] not in MISNAMED_FILES
     ]
-    others = ["0195.xlsx", "raw/~$25.xlsx", "raw/_old/1325.xlsx", "raw/a\nbc.xlsx", "raw/0125.XLSX", "raw/100%: x/0125.xlsx"]
+    others = ["0195.xlsx", "a/~$25.xlsx", "a/_old/1325.xlsx", "a/a\nbc.xlsx", "a/0125.XLSX", "a/100%: x/0125.xlsx"]
     files = {**monthly_workbooks(rows), **dict.fromkeys(others, b"cut off"), "raw/0225.xlsx": b""}
-    return pa.table({"file_path": list(files), "modified_at": [datetime(2026, 1, 1)] * len(files), "content": list(files.values())})
+    modified_at = [datetime(2026, 1, 1)] * len(files)
+    return pa.table({"file_path": list(files), "modified_at": modified_at, "content": list(files.values())})
 
 
 def _forecast_runs() -> pa.Table:
-    origins = [date(2026, 3, 1), date(2026, 3, 1), date(2025, 12, 15), date(2026, 6, 1), date(2026, 6, 1), date(2020, 1, 1)]
+    origins = [*[date(2026, 3, 1)] * 2, date(2025, 12, 15), *[date(2026, 6, 1)] * 2, date(2020, 1, 1)]
     return pa.table(
         {
             "run_id": [1, 2, 3, 4, 5, 6, 7],
@@ -144,7 +158,7 @@ def _issued_forecasts(draw: random.Random) -> pa.Table:
             "target_month": _some_day(draw),
             "branch": draw.choice([*BRANCHES[:5], "KC Gone", None]),
             "product": draw.choice([*PRODUCTS, None]),
-            "forecast": draw.choice([None, float("nan"), float("-inf"), 0.0, *(draw.uniform(-1, 4) for _ in range(16))]),
+            "forecast": draw.choice([*ODD_FORECASTS, *(draw.uniform(-1, 4) for _ in range(16))]),
         }
         for entry_id in range(3_000)
     ]

@@ -37,7 +37,7 @@ def trained(spark, medium_panel, tmp_path_factory):
 
 
 def test_default_settings():
-    assert (DEFAULT_TREES.trees, DEFAULT_TREES.learning_rate, DEFAULT_TREES.depth, DEFAULT_TREES.seed) == (1000, 0.05, 8, 42)
+    assert DEFAULT_TREES == TreeSettings(trees=1000, learning_rate=0.05, depth=8, seed=42)
 
 
 def test_the_model_beats_last_month_and_reports_both_errors(spark, trained):
@@ -67,11 +67,13 @@ def test_forecasts_equal_a_loop_over_single_series(trained, medium_panel, encode
 
 
 def test_reloading_changes_no_prediction(spark, tmp_path):
-    panel, codes = encode_panel(panel_from(spark, {f"KC {size}": [size * (month % 4) for month in range(26)] for size in range(9)}))
+    series = {f"KC {size}": [size * (month % 4) for month in range(26)] for size in range(9)}
+    panel, codes = encode_panel(panel_from(spark, series))
     train, test = boosted.split_by_time(panel)
     trees = boosted.fit_trees(train, INCLUSIVE_MEAN, TreeSettings(trees=2, depth=3))
     reloaded = SavedModel.save(trees, codes, str(tmp_path))
-    before, after = (boosted.predict(each, boosted.feature_array(INCLUSIVE_MEAN), test) for each in (trees, reloaded.trees))
+    features = boosted.feature_array(INCLUSIVE_MEAN)
+    before, after = (boosted.predict(each, features, test) for each in (trees, reloaded.trees))
     assert rows_of(before) == rows_of(after)
     assert rows_of(reloaded.codes.table) == rows_of(codes.table)
 
@@ -136,6 +138,7 @@ def test_tuning_chooses_the_lowest_validation_error(encoded):
 def test_only_features_in_use_have_importance(encoded):
     train, test = boosted.split_by_time(encoded)
     stump = boosted.fit_trees(train, INCLUSIVE_MEAN, TreeSettings(trees=1, depth=1))
-    importances = dict(evaluation.permutation_importance(stump, test, INCLUSIVE_MEAN).select("feature", "importance").collect())
+    by_feature = evaluation.permutation_importance(stump, test, INCLUSIVE_MEAN)
+    importances = dict(by_feature.select("feature", "importance").collect())
     assert importances.pop("rolling_mean_3") > 0.1
     assert importances == dict.fromkeys(boosted.FEATURES[:-1], 0)

@@ -16,6 +16,7 @@ from panelcast.functions.months import MonthAxis, file_month
 from panelcast.functions.text import fold_name, is_blank
 
 CELL = "cell"
+NUMBER_LIKE = st.from_regex(r" ?[+-]?[0-9]{0,17}[.,]{0,2}[0-9]{0,9}([eE][+-]?[0-9]{0,2})?", fullmatch=True)
 
 
 def cells_of(spark, texts):
@@ -43,13 +44,14 @@ def test_amounts(spark):
         "7e-999999999999": "0",
         "0" * 60 + "1": "1",
     }
-    unreadable = ["1.234,56", "-", ".", "inf", "1e15", "-1000000000000000.01", "1e999999999999", "1 2", "1.5d", "0x1", "N/A"]
+    too_large = ["1e15", "-1000000000000000.01", "1e999999999999"]
+    unreadable = ["1.234,56", "-", ".", "inf", "1 2", "1.5d", "0x1", "N/A", *too_large]
     expected = {text: Decimal(amount) for text, amount in readable.items()} | dict.fromkeys(unreadable)
     assert amounts_of(spark, expected) == expected
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.from_regex(r" ?[+-]?[0-9]{0,17}[.,]{0,2}[0-9]{0,9}([eE][+-]?[0-9]{0,2})?", fullmatch=True), min_size=40))
+@given(st.lists(NUMBER_LIKE, min_size=40))
 def test_amounts_agree_with_decimal_arithmetic(spark, texts):
     def exact(text: str) -> Decimal | None:
         text = text.strip().replace(",", ".")

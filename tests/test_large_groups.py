@@ -34,7 +34,8 @@ def test_only_tables_of_few_short_rows_are_held_in_memory(spark):
     assert joins.Lookup.of(spark.range(joins.SMALL_ROWS)).local.num_rows == joins.SMALL_ROWS
     many = joins.Lookup.of(spark.range(joins.SMALL_ROWS + 5))
     assert many.local is None and many.frame.count() == joins.SMALL_ROWS + 5
-    assert joins.Lookup.of(spark.range(1).select(F.repeat(F.lit("x"), joins.SMALL_ROW_BYTES).alias("text"))).local is None
+    one_long_row = spark.range(1).select(F.repeat(F.lit("x"), joins.SMALL_ROW_BYTES).alias("text"))
+    assert joins.Lookup.of(one_long_row).local is None
 
 
 def test_every_row_meets_every_member_once(spark):

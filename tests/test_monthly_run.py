@@ -64,7 +64,7 @@ def test_a_stopped_run_publishes_nothing_and_can_be_run_again(spark, folders, mo
 
     timeline = modes.run(spark, "full", *folders, horizon=2, settings=ONE_TREE).toPandas()
     counts = timeline.groupby("kind")[["revenue", "forecast"]].count()
-    assert counts.to_dict("index") == {"Actual": {"revenue": 15 * 26, "forecast": 0}, "Forecast": {"revenue": 0, "forecast": 15 * 2}}
+    assert list(counts.itertuples()) == [("Actual", 15 * 26, 0), ("Forecast", 0, 15 * 2)]
     assert timeline.revenue.sum() == pytest.approx(118.123457)
 
 
@@ -89,12 +89,14 @@ def test_a_month_on_the_command_line(spark, folders, capsys):
 
     assert cli.main(["datasets", *places]) == 0
     capsys.readouterr()
-    assert cli.main(["report", "--output", output, "--branch", "KC A", "--start", "2026-01-01", "--end", "2026-12-31"]) == 0
+    choice = ["--branch", "KC A", "--start", "2026-01-01", "--end", "2026-12-31"]
+    assert cli.main(["report", "--output", output, *choice]) == 0
     chart = capsys.readouterr().out.replace(" ", "")
     assert "|Actual|2026-01-01|33.0|" in chart and "|Forecast|2026-04-01|" in chart and "2025" not in chart
 
 
 def test_a_query_on_the_command_line(spark, small_tables, tmp_path):
     assert cli.main(["query", "quarantine_export_rows", "--data", small_tables, "--output", str(tmp_path)]) == 0
-    stored = (spark.read.parquet(str(tmp_path / name)) for name in ("results/quarantine_export_rows", "quarantine/export_rows"))
+    names = ("results/quarantine_export_rows", "quarantine/export_rows")
+    stored = (spark.read.parquet(str(tmp_path / name)) for name in names)
     assert len({table.count() for table in stored}) == 1

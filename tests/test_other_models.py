@@ -61,7 +61,8 @@ def test_errors_are_reported_per_group(spark, odd_tables, tmp_path):
     scored = methods.per_branch_models(spark, odd_tables, str(tmp_path)).toPandas()
     report = spark.read.csv(str(tmp_path / "reports/errors_per_branch"), header=True, multiLine=True, escape='"')
     assert np.isfinite(scored.prediction).all()
-    assert report.columns == ["branch", "n_test", "mae", "baseline_mae"] and len(report.collect()) == scored.branch.nunique()
+    assert report.columns == ["branch", "n_test", "mae", "baseline_mae"]
+    assert len(report.collect()) == scored.branch.nunique()
 
 
 def test_intervals_hold_four_in_five_and_are_not_wide(medium_panel, features):
@@ -131,7 +132,8 @@ def test_reconciliation_is_the_weighted_least_squares_solution(spark, coherent):
         for node, value, spread in zip(nodes, base, variance)
     ]
     schema = "depth int, region string, kcu string, branch string, date date, base_forecast double, variance double"
-    reconciled = rows_of(reconciliation.reconcile(spark.createDataFrame(rows, schema)).select("base_forecast", "forecast"))
+    forecasts = reconciliation.reconcile(spark.createDataFrame(rows, schema))
+    reconciled = rows_of(forecasts.select("base_forecast", "forecast"))
 
     weights = variance[:, None] ** -0.5
     expected = summing @ np.linalg.lstsq(summing * weights, base * weights[:, 0], rcond=None)[0]
@@ -165,7 +167,7 @@ def test_segments_are_settled_clusters(medium_panel):
 def test_peers_are_the_true_neighbours_even_if_a_third_share_one_mix(spark, n_branches):
     points = np.random.default_rng(1).dirichlet(np.ones(20), n_branches)
     points[: n_branches // 3] = points[0]
-    mixes = spark.createDataFrame([(f"{index:04d}", mix) for index, mix in enumerate(points.tolist())], ["branch", "mix"])
+    mixes = spark.createDataFrame([(f"{n:04d}", mix) for n, mix in enumerate(points.tolist())], ["branch", "mix"])
     rows = peers.nearest_peers(mixes).toPandas().sort_values(["branch", "distance", "peer"])
     count = min(5, n_branches - 1)
     assert list(rows.position) == list(range(1, count + 1)) * n_branches
@@ -209,7 +211,8 @@ def test_bands_from_earlier_errors_hold_later_actuals(spark, medium_tables, medi
     entries, runs = load_forecast_log(spark, medium_tables)
     known = medium_panel.up_to(date(2026, 7, 1))
     log = entries, runs.where(F.col("origin_month") <= known.months.last)
-    banded = forecast_accuracy.open_forecasts(forecast_log.current_forecasts(*log), forecast_log.valid_entries(*log), known)
+    current, valid = forecast_log.current_forecasts(*log), forecast_log.valid_entries(*log)
+    banded = forecast_accuracy.open_forecasts(current, valid, known)
     rows = as_doubles(banded.join(medium_panel.rows(), KEY)).toPandas()
     assert (rows.date > known.months.last).all() and not (rows.band_step > rows.step).any()
     assert 0.7 < rows.revenue.between(rows.lower_bound, rows.upper_bound).mean() < 0.9

@@ -70,7 +70,8 @@ def test_rules_are_parameters_and_an_absent_year_column_is_zero(spark):
     newer = spark.createDataFrame([(2, "0328.xlsx", "KC", "23. Lain", 1.5)], f"{columns}, kinerja_2028 double")
     years = ((2027, 2026), (2027, 2027), (2028, 2028))
     rules = BookingRules(years, naming_year=2027, renames=(), merges=(), grouped_thousands=True)
-    assert rows_of(revenue.monthly_revenue(union_exports(older, newer), rules).select("date", "product", "revenue")) == [
+    monthly = revenue.monthly_revenue(union_exports(older, newer), rules)
+    assert rows_of(monthly.select("date", "product", "revenue")) == [
         (date(2026, 3, 1), "EBATARA", 0),
         (date(2027, 3, 1), "EBATARA", Decimal("1234.5")),
         (date(2028, 3, 1), "EBATARA", Decimal("1.5")),

@@ -33,18 +33,22 @@ def test_on_odd_tables(spark, odd_tables, name):
     assert check(spark, name, odd_tables) > 0
 
 
-@pytest.mark.parametrize("name", ["master_panel", "training_matrix", "top_branches", "revenue_concentration", "revenue_drift"])
+@pytest.mark.parametrize(
+    "name", ["master_panel", "training_matrix", "top_branches", "revenue_concentration", "revenue_drift"]
+)
 def test_when_nothing_can_be_broadcast(spark, odd_tables, nothing_is_small, name):
     check(spark, name, odd_tables)
 
 
 @pytest.mark.parametrize("n_files", [0, 3])
-@pytest.mark.parametrize("name", ["engineered_features", "dashboard_filter_options", "lag_correlations", "level_shifts"])
+@pytest.mark.parametrize(
+    "name", ["engineered_features", "dashboard_filter_options", "lag_correlations", "level_shifts"]
+)
 def test_on_too_little_history(spark, tmp_path, name, n_files):
     check(spark, name, write_odd_tables(tmp_path, first=date(2026, 1, 1), n_files=n_files))
 
 
-@pytest.mark.parametrize("other", [{"key": ["a"], "value": [1.000001]}, {"key": ["A"], "value": [1.0]}, {"key": ["a"], "value": [1]}])
-def test_the_comparison_sees_small_differences(other):
+@pytest.mark.parametrize(("key", "value"), [("a", 1.000001), ("A", 1.0), ("a", 1)])
+def test_the_comparison_sees_small_differences(key, value):
     with pytest.raises(AssertionError):
-        assert_same_table(pa.table({"key": ["a"], "value": [1.0]}), pa.table(other))
+        assert_same_table(pa.table({"key": ["a"], "value": [1.0]}), pa.table({"key": [key], "value": [value]}))

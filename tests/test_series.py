@@ -84,7 +84,8 @@ def test_recursion_equals_a_loop_over_one_series(spark, horizon):
     # Unequal weights expose swapped lags, and the month term exposes a wrong date.
     formula = "0.5D * lag_1 + 0.25D * lag_2 - 0.125D * lag_3 - trailing_mean_3 + month"
     panel = panel_from(spark, {"KC": [9, 9, 9, 0, 12, -30]})
-    forecasts = recursive_forecast(latest_state(panel), lambda rows: rows.withColumn("prediction", F.expr(formula)), horizon)
+    state = latest_state(panel)
+    forecasts = recursive_forecast(state, lambda rows: rows.withColumn("prediction", F.expr(formula)), horizon)
 
     values, months = [0, 12, -30], [shift_month(panel.months.last, step + 1) for step in range(horizon)]
     for month in months:
