@@ -49,10 +49,15 @@ def hierarchy(dated: DataFrame) -> DataFrame:
 
 def branch_totals(dated: DataFrame) -> Panel:
     """One series per branch, summed over its products and placed under its ``region`` and ``kcu``."""
-    monthly = checkpointed(dated.groupBy("branch", "date").agg(money_sum("revenue").alias("revenue")))
-    months = MonthAxis.between(*monthly.agg(F.min("date"), F.max("date")).first())
-    placed = histories(monthly, ["branch"], months).join(hierarchy(dated).select(*PATH), "branch")
-    return Panel(checkpointed(placed), months)
+    reports = checkpointed(
+        dated.groupBy(*PATH, "file_month", "date").agg(
+            money_sum("revenue").alias("revenue"), F.min("source_row").alias("source_row")
+        )
+    )
+    months = MonthAxis.between(*reports.agg(F.min("date"), F.max("date")).first())
+    monthly = reports.groupBy("branch", "date").agg(money_sum("revenue").alias("revenue"))
+    placed = histories(monthly, ["branch"], months).join(hierarchy(reports).select(*PATH), "branch")
+    return Panel(placed, months).checkpointed()
 
 
 def path_at(depth: Column) -> list[Column]:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import PANEL_KEY, SERIES_KEY
@@ -49,12 +49,25 @@ class Panel:
         spans = monthly.groupBy("product").agg(F.min("date").alias("first_booked"), F.max("date").alias("last_booked"))
         return densify(monthly, Lookup.of(spans))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Panel:
+        """Read a saved panel; far cheaper than cleaning the exports again."""
+        stored = spark.read.parquet(path)
+        any_series = stored.select("first_month", F.size("history")).first()
+        months = MonthAxis(*any_series) if any_series else MonthAxis.between(None, None)
+        return cls(stored.drop("first_month"), months, is_checkpointed=True)
+
+    def save(self, path: str) -> None:
+        """Write the panel to a new Parquet folder."""
+        self.series.withColumn("first_month", F.lit(self.months.first)).write.parquet(path)
+
     def rows(self) -> DataFrame:
         """One row per ``branch``, ``product`` and ``date``, with its exact ``revenue``."""
         return self.by_month().select(*PANEL_KEY, "revenue")
 
     def by_month(self, skip: int = 0) -> DataFrame:
         """The series' columns plus ``index``, ``date`` and ``revenue`` of each month after the first ``skip``."""
+        # Before a plain explode Spark adds a filter on the array's size, which would compute the array twice.
         months = self.series.select("*", F.posexplode_outer("history").alias("index", "revenue"))
         return months.where(F.col("index") >= skip).withColumn("date", self.months.date_at(F.col("index")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.models.recursion import FORECAST_COLUMNS
 from panelcast.operators import dashboard
-from panelcast.operators.features import feature_table
+from panelcast.operators.features import LAGS, feature_table
 from panelcast.plans.outputs import FEATURES, FORECASTS, Outputs
 from panelcast.queries.inputs import load_current_forecasts, load_panel
 from panelcast.sources.csv_tables import write_csv
@@ -53,7 +53,9 @@ def dashboard_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pick lists of branches and products, and the default date range."""
-    history = feature_table(load_panel(spark, data_dir).checkpointed())
+    panel = load_panel(spark, data_dir)
+    # The history is dense, so its first month already holds every name.
+    history = feature_table(panel.up_to(panel.months.month(len(LAGS))).checkpointed())
     return dashboard.filter_options(history, load_current_forecasts(spark, data_dir))
 
 

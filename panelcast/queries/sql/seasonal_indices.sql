@@ -1,8 +1,8 @@
 WITH totals AS (
     SELECT product, date, t, sum(revenue) AS amount FROM exact_panel GROUP BY ALL
 ), trends AS (
-    SELECT a.product, a.date, a.amount, sum(b.amount * CASE WHEN abs(a.t - b.t) = 6 THEN 1
-           ELSE 2 END)::DOUBLE / 24 AS trend
+    SELECT a.product, a.date, a.amount,
+           sum(b.amount * CASE WHEN abs(a.t - b.t) = 6 THEN 1 ELSE 2 END)::DOUBLE / 24 AS trend
     FROM totals a JOIN totals b ON a.product = b.product AND abs(a.t - b.t) <= 6
     GROUP BY ALL HAVING count(*) = 13
 ), ratios AS (

@@ -4,8 +4,8 @@ WITH scores AS (
     FROM current_forecasts JOIN exact_panel USING (branch, product, date)
     GROUP BY branch, product
 ), changes AS (
-    SELECT branch, product, date, abs(revenue - lag(revenue) OVER (PARTITION BY branch,
-           product ORDER BY date)) AS change
+    SELECT branch, product, date,
+           abs(revenue - lag(revenue) OVER (PARTITION BY branch, product ORDER BY date)) AS change
     FROM exact_panel
 )
 SELECT branch, product, n_months, mae,

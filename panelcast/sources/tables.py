@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,3 +49,8 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+
+
+def read_parts(spark: SparkSession, schema: str | StructType, paths: Sequence[str]) -> DataFrame:
+    """Any number of Parquet folders, none included, as one table."""
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)

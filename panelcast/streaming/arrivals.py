@@ -10,6 +10,7 @@ from panelcast.operators.screening import screen
 from panelcast.plans.outputs import Outputs
 from panelcast.sources import workbooks
 from panelcast.sources.stored_table import StoredTable
+from panelcast.sources.tables import read_parts
 from panelcast.sources.versions import Versions
 from panelcast.streaming.base import StreamJob, folder_reader
 from panelcast.workspace import checkpointed, concurrently
@@ -46,7 +47,7 @@ class WorkbookStream(StreamJob):
         self.outputs.quarantine("empty_files", workbooks.bad_files(workbooks.empty_files(files, self.drop_folder)))
 
     def _read(self, *paths: str) -> workbooks.DecodedWorkbooks:
-        return workbooks.DecodedWorkbooks(self.spark.read.schema(workbooks.record_schema(self.rules)).parquet(*paths))
+        return workbooks.DecodedWorkbooks(read_parts(self.spark, workbooks.record_schema(self.rules), paths))
 
     def raw_rows(self) -> DataFrame:
         """The stored rows of all workbooks so far."""

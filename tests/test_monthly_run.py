@@ -83,6 +83,8 @@ def test_a_month_on_the_command_line(spark, folders, capsys):
     assert csv_records(Path(output, "forecast_result")) == []
 
     write_files(Path(drop), monthly_workbooks([("0326.xlsx", "KC New", "5. Wesel Baru", None, 1)]))
+    assert cli.main(["forecast", *places, "--strict"]) == 1
+    assert "cannot forecast 'KC New'" in capsys.readouterr().err
     assert cli.main(["forecast", *places, "--horizon", "1"]) == 0
     assert {record["date"] for record in csv_records(Path(output, "forecast_result"))} == {"2026-04-01"}
     assert {record["branch"] for record in csv_records(Path(output, "reports/unseen_series"))} == {"KC New"}

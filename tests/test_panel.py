@@ -64,6 +64,12 @@ def test_panel_can_be_rebuilt_from_its_non_zero_rows(panel):
     assert rows_of(Panel.from_rows(panel.rows().where("revenue != 0")).rows()) == rows_of(panel.rows())
 
 
+def test_a_saved_panel_loads_as_it_was(spark, panel, tmp_path):
+    panel.save(str(tmp_path / "panel"))
+    loaded = Panel.load(spark, str(tmp_path / "panel"))
+    assert (loaded.months, rows_of(loaded.rows())) == (panel.months, rows_of(panel.rows()))
+
+
 def test_rules_are_parameters_and_an_absent_year_column_is_zero(spark):
     columns = "source_row long, source_file string, nama_kantor string, categori_produk string"
     older = spark.createDataFrame([(1, "0327.xlsx", "KC", "23. Ebatara", "1.234,5")], f"{columns}, kinerja_2027 string")
@@ -106,9 +112,9 @@ def test_guards_fail_on_broken_tables(panel):
         validation.require_filled(rows, "features", ["revenue", "lag_1"])
     with pytest.raises(SparkRuntimeException, match="panel has a null"):
         validation.require_filled(rows.withColumn("revenue", F.nullifzero("revenue")), "panel", ["revenue"]).count()
+    with pytest.raises(SparkRuntimeException, match="panel repeats a branch, product, date"):
+        validation.require_unique(rows.union(rows.limit(1)), "panel", PANEL_KEY).count()
     for broken in (rows.union(rows.limit(1)), rows.where("date != '2025-05-01'")):
-        with pytest.raises(SparkRuntimeException, match="repeats or skips a month"):
-            validation.require_consecutive_months(broken, "panel").count()
         with pytest.raises(ValidationError, match="for 208 combinations"):
             validation.validate_dense(broken, "panel")
 
