@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.config import DEFAULT_TREES, HOLDOUT_START, HORIZON, BookingRules, TreeSettings
+from panelcast.config import DEFAULT_RULES, DEFAULT_TREES, HOLDOUT_START, HORIZON, BookingRules, TreeSettings
 from panelcast.errors import PanelcastError
 from panelcast.models.boosted import INCLUSIVE_MEAN, TRAILING_MEAN
 from panelcast.operators.dashboard import filter_rows, monthly_totals, preview
@@ -62,6 +62,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--input", required=True, help="folder with the MMYY.xlsx workbooks, at any depth")
     command.add_argument("--strict", action="store_true", help="stop at a bad file or row instead of quarantining it")
     command.add_argument("--grouped-thousands", action="store_true", help="read 1.234,56 as 1234.56")
+    command.add_argument("--year", type=int, default=DEFAULT_RULES.naming_year, help="the current year of the files")
     command.add_argument("--horizon", type=int, default=HORIZON, help="months to forecast")
     command.add_argument("--cutoff", type=date.fromisoformat, default=HOLDOUT_START, help="first holdout month")
     command.add_argument("--trees", type=int, default=DEFAULT_TREES.trees)
@@ -77,13 +78,17 @@ def _run_mode(spark: SparkSession, options: argparse.Namespace) -> None:
         options.input,
         options.output,
         options.horizon,
-        rules=BookingRules(grouped_thousands=options.grouped_thousands),
+        rules=BookingRules(grouped_thousands=options.grouped_thousands).through(options.year),
         settings=TreeSettings(options.trees, options.learning_rate, options.depth),
         cutoff=options.cutoff,
         mean=TRAILING_MEAN if options.leak_free else INCLUSIVE_MEAN,
         strict=options.strict,
     )
     published.show(SAMPLE_ROWS)
+    for name in ("files", "export_rows"):
+        path = Outputs(spark, options.output).path(f"quarantine/{name}")
+        for reason, count in spark.read.parquet(path).groupBy("reason").count().orderBy("reason").collect():
+            print(f"set aside in {path}: {count} x {reason}")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:

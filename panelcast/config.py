@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 SERIES_KEY = ("branch", "product")
@@ -47,6 +47,12 @@ class BookingRules:
     merges: tuple[ProductMerge, ...] = (ProductMerge(code=23, into_code=21, product="POSPAY MERCHANT"),)
     grouped_thousands: bool = False
 
+    def through(self, year: int) -> BookingRules:
+        """The rules for a new year: later files book their own revenue, and the last year names the products."""
+        known = max(file_year for file_year, _ in self.booked_years)
+        added = tuple((later, later) for later in range(known + 1, year + 1))
+        return replace(self, booked_years=self.booked_years + added, naming_year=year)
+
     @property
     def revenue_years(self) -> list[int]:
         """The years that have a revenue column, oldest first."""

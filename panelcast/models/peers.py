@@ -1,9 +1,10 @@
 """The nearest neighbours of every branch by product mix, without comparing all branches with each other.
 
-Random cuts through the space of mixes give each branch a signature. Sorted by it, similar branches
-lie close together, and the sorted list is searched in blocks of a fixed size, however many branches
-share one mix. Further orderings are added until an exact search for a sample of the branches shows
-that enough of the true neighbours are found.
+A branch's signature is the nearest of a few random pivot branches, followed by the sides on which it
+lies of random planes through that pivot. Sorted by signature, similar branches lie close together,
+and the sorted list is searched in blocks of a fixed size, however many branches share one mix.
+Further orderings are added until an exact search for a sample of the branches shows that enough of
+the true neighbours are found.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from panelcast.workspace import checkpointed
 SAMPLE_SIZE = 256
 ORDERINGS_PER_PASS = 8
 MAX_PASSES = 32
-SIGNATURE_BITS = 48
+MAX_PIVOTS = 64
+PLANES = 48
 BLOCK_SIZE = 256
 MAX_BLOCK_SIZE = 4_096
 ROWS_PER_TASK = 200_000
@@ -50,16 +52,18 @@ def nearest_peers(mixes: DataFrame, count: int = 5, min_recall: float = 0.96, se
     limits = checkpointed(exact.groupBy("branch").agg(F.max("distance").alias("limit")))
 
     random, block_size = np.random.default_rng(seed), max(BLOCK_SIZE, 4 * count)
+    n_pivots = min(math.ceil(n_branches / block_size), MAX_PIVOTS)
     n_tasks = math.ceil(n_branches * ORDERINGS_PER_PASS / ROWS_PER_TASK)
     for _ in range(MAX_PASSES):
-        cuts = [_random_cuts(_matrix(sample), random) for _ in range(ORDERINGS_PER_PASS)]
+        cuts = [_random_cuts(_matrix(sample), n_pivots, random) for _ in range(ORDERINGS_PER_PASS)]
         found = (
             points.mapInArrow(partial(_sign, cuts), "branch string, mix array<double>, ordering int, signature bigint")
             .repartitionByRange(n_tasks, "ordering", "signature", "branch")
             .sortWithinPartitions("ordering", "signature", "mix", "branch")
             .mapInArrow(partial(_search_blocks, block_size, count), _PAIRS)
         )
-        best = checkpointed(_closest(found.unionByName(best.drop("position")), count))
+        pairs = found.unionByName(best.drop("position")).repartition("branch").groupBy("branch", "peer")
+        best = checkpointed(_closest(pairs.agg(F.min("distance").alias("distance")), count))
         if _is_good_enough(best, limits, n_branches * count, min_recall):
             return best.select("branch", "position", "peer", "distance")
         block_size = max(block_size, min(2 * block_size, MAX_BLOCK_SIZE))
@@ -67,8 +71,7 @@ def nearest_peers(mixes: DataFrame, count: int = 5, min_recall: float = 0.96, se
 
 
 def _closest(pairs: DataFrame, count: int) -> DataFrame:
-    distinct = pairs.repartition("branch").groupBy("branch", "peer").agg(F.min("distance").alias("distance"))
-    return first_rows(distinct, ["branch"], ["distance", "peer"], count)
+    return first_rows(pairs, ["branch"], ["distance", "peer"], count)
 
 
 def _is_good_enough(best: DataFrame, limits: DataFrame, n_wanted: int, min_recall: float) -> bool:
@@ -83,21 +86,26 @@ def _matrix(points: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(points["mix"])).reshape(points.num_rows, -1)
 
 
-def _random_cuts(sample: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Hyperplanes halfway between random sample points, so that dense regions are cut most finely."""
-    one, other = sample[random.integers(len(sample), size=(2, SIGNATURE_BITS))]
-    normals = one - other + random.normal(scale=_TOLERANCE, size=one.shape)
-    return normals, np.einsum("ij,ij->i", normals, (one + other) / 2)
+def _closeness_ranks(points: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Squared distances, less a constant per point: enough to order the candidates, in one matrix product."""
+    return np.square(candidates).sum(axis=1) - 2 * points @ candidates.T
+
+
+def _random_cuts(sample: np.ndarray, n_pivots: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """One ordering's pivots and plane normals. Pivots are branches, so dense regions are cut most finely."""
+    return random.choice(sample, n_pivots, replace=False), random.normal(size=(PLANES, sample.shape[1]))
 
 
 def _sign(cuts: list[tuple[np.ndarray, np.ndarray]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each point once per ordering, with the sides of that ordering's cuts on which it lies as bits."""
-    place_values = 1 << np.arange(SIGNATURE_BITS, dtype=np.int64)
+    """Each point once per ordering, with its signature in it."""
+    place_values = 1 << np.arange(PLANES, dtype=np.int64)
     for batch in filter(len, batches):
         matrix = _matrix(batch)
-        for ordering, (normals, offsets) in enumerate(cuts):
+        for ordering, (pivots, normals) in enumerate(cuts):
+            pivot = _closeness_ranks(matrix, pivots).argmin(axis=1)
+            sides = (matrix - pivots[pivot]) @ normals.T > 0
             numbered = batch.append_column("ordering", pa.array(np.full(len(matrix), ordering, np.int32)))
-            yield numbered.append_column("signature", pa.array((matrix @ normals.T > offsets) @ place_values))
+            yield numbered.append_column("signature", pa.array((pivot << PLANES) + sides @ place_values))
 
 
 def _search_blocks(block_size: int, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +127,8 @@ def _nearest(queries: pa.RecordBatch, candidates: pa.RecordBatch, count: int) ->
     """For each query its nearest candidates: one more than ``count``, since it may be among them itself."""
     left, right = _matrix(queries), _matrix(candidates)
     n_kept = min(count + 1, len(right))
-    # A matrix product ranks the candidates; the few that are kept get their distance term by term.
-    ranking = np.square(right).sum(axis=1) - 2 * left @ right.T
-    rows, kept = np.repeat(np.arange(len(left)), n_kept), np.argpartition(ranking, n_kept - 1)[:, :n_kept].ravel()
+    rows = np.repeat(np.arange(len(left)), n_kept)
+    kept = np.argpartition(_closeness_ranks(left, right), n_kept - 1)[:, :n_kept].ravel()
     branch, peer = queries["branch"].take(rows), candidates["branch"].take(kept)
     distance = np.linalg.norm(left[rows] - right[kept], axis=1)
     return pa.record_batch({"branch": branch, "peer": peer, "distance": distance}).filter(pc.not_equal(branch, peer))

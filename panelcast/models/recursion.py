@@ -67,5 +67,5 @@ def _features(step: Column, lags: list[Column]) -> dict[str, Column]:
         **dict(zip(LAGS, lags)),
         "month": F.month(F.add_months("last_date", step)),
         # The first mean was taken of exact amounts.
-        "trailing_mean_3": F.when(step == 1, F.col("first_mean")).otherwise(exact_mean(*lags)),
+        "trailing_mean_3": F.when(step > 1, exact_mean(*lags)).otherwise(F.col("first_mean")),
     }

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from panelcast import cli
-from panelcast.config import TreeSettings
+from panelcast.config import DEFAULT_RULES, TreeSettings
 from panelcast.errors import InputError, MissingOutputError
 from panelcast.functions.amounts import as_doubles
 from panelcast.operators.features import feature_table
@@ -52,6 +52,13 @@ def test_the_lowest_path_names_a_product_before_the_lowest_row(spark, tmp_path):
     assert rows_of(published.select("product", "lag_3")) == [("FIRST", 2), ("OTHER", 1)]
 
 
+def test_a_new_year_is_booked_once_the_rules_reach_it(spark, folders):
+    write_files(Path(folders[0]), monthly_workbooks([("0127.xlsx", "KC B", "5. Wesel Kilat", 999, 7)]))
+    published = modes.run(spark, "datasets", *folders, rules=DEFAULT_RULES.through(2027))
+    renamed = published.where("product = 'WESEL KILAT' and revenue != 0")
+    assert rows_of(renamed.select("year", "month", "revenue")) == [(2025, 1, 4), (2025, 3, -1), (2027, 1, 7)]
+
+
 def test_a_stopped_run_publishes_nothing_and_can_be_run_again(spark, folders, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
