@@ -74,7 +74,7 @@ class TreeSettings:
         depth: Greatest depth of a tree.
         seed: Seed of the sample from which split points are chosen.
         bins: Split points that are tried per feature.
-        min_leaf_rows: Fewest training rows in a leaf; keeps one spike from getting a leaf of its own.
+        min_leaf_rows: Fewest training rows in a leaf: more than one spike, less than one series' history.
     """
 
     trees: int = 1000
@@ -82,7 +82,7 @@ class TreeSettings:
     depth: int = 8
     seed: int = 42
     bins: int = 256
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 10
 
 
 DEFAULT_RULES = BookingRules()

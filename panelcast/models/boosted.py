@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -68,7 +70,32 @@ def fit_trees(rows: DataFrame, mean: str, settings: TreeSettings = DEFAULT_TREES
         checkpointInterval=_TREES_PER_CHECKPOINT,
     )
     features, label = array_to_vector(feature_array(mean)), F.col("revenue").cast("double")
-    return regressor.fit(rows.select(features.alias("features"), label.alias("label")))
+    snapped = _snap_to_grid(rows, [*LAGS, mean], settings.bins)
+    return regressor.fit(snapped.select(features.alias("features"), label.alias("label")))
+
+
+def _snap_to_grid(rows: DataFrame, amounts: Sequence[str], n_points: int) -> DataFrame:
+    """Move amounts to the nearest of ``n_points`` values, evenly spaced near 0 and by equal factors far from it.
+
+    Left to itself, MLlib splits at quantiles, so everything above the last one looks alike: a series
+    a thousand times the usual size would share its leaves with merely good months. Given no more
+    distinct values than bins, it splits between all of them. The split points are still amounts,
+    so predictions take the features as they are.
+    """
+    values = [F.col(name).cast("double") for name in amounts]
+    usual, lowest, highest = rows.agg(
+        # A geometric mean: unmoved by a few giants, and unlike a sketch the same on every run.
+        F.exp(F.round(F.avg(F.log(F.abs(values[0]))), 2)),
+        F.min(F.least(*values)),
+        F.max(F.greatest(*values)),
+    ).first()
+    if usual is None or lowest == highest:
+        return rows
+    unit = usual / 2
+    step = (math.asinh(highest / unit) - math.asinh(lowest / unit)) / max(n_points - 3, 1)
+    return rows.withColumns(
+        {name: F.sinh(F.rint(F.asinh(value / unit) / step) * step) * unit for name, value in zip(amounts, values)}
+    )
 
 
 def predict(trees: GBTRegressionModel, features: Column, rows: DataFrame) -> DataFrame:

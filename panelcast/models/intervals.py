@@ -14,6 +14,9 @@ from panelcast.operators.joins import Lookup
 from panelcast.operators.panel import Panel
 from panelcast.operators.sketches import QUANTILE_ACCURACY
 
+# Errors are lopsided, so several ways of dividing the misses between the two sides are tried.
+_LOWER_TAIL_SHARES = (0.1, 0.3, 0.5, 0.7, 0.9)
+
 
 def prediction_intervals(panel: Panel, coverage: float = 0.8, cutoff: date = HOLDOUT_START) -> DataFrame:
     """Each holdout month's prediction with a range that should hold its revenue with chance ``coverage``.
@@ -28,14 +31,21 @@ def prediction_intervals(panel: Panel, coverage: float = 0.8, cutoff: date = HOL
     level = F.coalesce(*(F.nullifzero(size) for size in sizes), F.lit(1.0))
     predicted = predict_per_group(panel, "product", cutoff).withColumns({"n_active": n_active, "level": level})
 
-    prediction, tail = F.col("prediction"), (1 - coverage) / 2
+    prediction = F.col("prediction")
+    starts = [(1 - coverage) * share for share in _LOWER_TAIL_SHARES]
     relative_error = (F.col("revenue") - prediction) / F.col("level")
+    lows, highs = (
+        F.percentile_approx(relative_error, [start + shift for start in starts], QUANTILE_ACCURACY)
+        for shift in (0, coverage)
+    )
+    ranges = F.zip_with(lows, highs, lambda low, high: F.struct(high - low, low.alias("low"), high.alias("high")))
     spreads = (
         predicted.where(~F.col("held_out"))
         .groupBy("product", "n_active")
-        .agg(F.percentile_approx(relative_error, [tail, 1 - tail], QUANTILE_ACCURACY).alias("spread"))
+        .agg(F.array_min(ranges).alias("narrowest"))
+        .select("product", "n_active", "narrowest.low", "narrowest.high")
     )
-    below, above = (F.col("spread")[index] * F.col("level") for index in (0, 1))
+    below, above = F.col("low") * F.col("level"), F.col("high") * F.col("level")
     return (
         predicted.where("held_out")
         .join(Lookup.of(spreads).frame, ["product", "n_active"], "left")

@@ -63,9 +63,10 @@ def occurrence_chances(panel: Panel, cutoff: date = HOLDOUT_START) -> DataFrame:
     """The chance that a sparse series earns anything in each holdout month, from the months before it.
 
     A series is sparse if at least one and at most half of its months before ``cutoff`` are active.
-    One logistic regression serves all of them.
+    One logistic regression serves all of them. Choosing series by their training months makes
+    those months emptier than later ones will be, so its answer is averaged with the series' own rate.
     """
-    n_known = panel.months.count_before(cutoff)
+    panel, n_known = panel.checkpointed(), panel.months.count_before(cutoff)
 
     def count_on(counts: Column, amount: Column) -> Column:
         return F.array_append(counts, F.element_at(counts, -1) + (amount != 0).cast("int"))
@@ -73,13 +74,17 @@ def occurrence_chances(panel: Panel, cutoff: date = HOLDOUT_START) -> DataFrame:
     # seen[i] is the number of active months before month i.
     counted = panel.series.withColumn("seen", F.aggregate("history", F.lit([0]).cast("array<int>"), count_on))
     seen, index = F.col("seen"), F.col("index")
-    sparse = checkpointed(keep_where(counted, seen[n_known].between(1, n_known // 2)))
+    earning = panel.by_month().where(F.col("revenue") != 0)
+    branch_months = earning.groupBy("branch").agg(F.collect_set(index).alias("branch_months"))
+    sparse = checkpointed(keep_where(counted, seen[n_known].between(1, n_known // 2)).join(branch_months, "branch"))
 
     def active_between(first_back: int, last_back: int) -> Column:
         return seen[F.greatest(index - last_back + 1, F.lit(0))] - seen[F.greatest(index - first_back, F.lit(0))]
 
+    own_rate = (seen[index] + 0.5) / (index + 2)
     features = F.array(
-        F.log((seen[index] + 0.5) / (index - seen[index] + 1.5)),
+        F.log(own_rate / (1 - own_rate)),
+        ((index == 0) | F.array_contains("branch_months", index - 1)).cast("int"),
         (seen[index] == 0).cast("int"),
         *(active_between(back, back) for back in (1, 2, 3, 6, 12)),
         active_between(6, 1),
@@ -95,7 +100,7 @@ def occurrence_chances(panel: Panel, cutoff: date = HOLDOUT_START) -> DataFrame:
         return test.select(*PANEL_KEY, "active", F.lit(0.0).alias("probability"))
     train = months.where(index < n_known).select("features", F.col("active").cast("double").alias("label"))
     classifier = LogisticRegression(regParam=0.01, tol=1e-4).fit(train)
-    chance = vector_to_array(F.col("probability"))[1]
+    chance = (vector_to_array(F.col("probability"))[1] + own_rate) / 2
     return classifier.transform(test).select(*PANEL_KEY, "active", chance.alias("probability"))
 
 

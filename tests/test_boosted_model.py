@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_TREES, QUICK_TREES, TreeSettings
 from panelcast.errors import InputError, MissingOutputError
-from panelcast.functions.amounts import as_doubles
+from panelcast.functions.amounts import MONEY, as_doubles
 from panelcast.models import boosted, evaluation
-from panelcast.models.boosted import INCLUSIVE_MEAN, SavedModel
+from panelcast.models.boosted import INCLUSIVE_MEAN, TRAILING_MEAN, SavedModel
 from panelcast.models.codes import encode_panel
 from panelcast.models.explain import EFFECTS, explain_forecasts
 from panelcast.operators.features import latest_state
@@ -111,6 +111,18 @@ def test_the_leak_flatters_the_error(encoded):
     assert errors["as_reported"] < errors["as_forecasting"]
 
 
+def test_one_giant_series_does_not_spoil_the_others(encoded):
+    is_giant = (F.col("branch_enc") == 50) & (F.col("product") == "POSPAY MERCHANT")
+    grown = F.transform("history", lambda amount: ((amount + 1) * 10_000).cast(MONEY))
+    series = encoded.series.withColumn("history", F.when(is_giant, grown).otherwise(F.col("history")))
+    train, test = boosted.split_by_time(encoded.with_series(series))
+    trees = boosted.fit_trees(train, TRAILING_MEAN, FEW_TREES)
+    scored = boosted.predict(trees, boosted.feature_array(TRAILING_MEAN), test)
+    others = evaluation.error_summary(scored.where(~is_giant)).first()
+    assert others.mae < 0.8 * others.baseline_mae
+    assert scored.where(is_giant).agg(F.min("prediction")).first()[0] > 5_000
+
+
 def test_backtest_beats_carrying_the_origin_forward(encoded):
     replayed = evaluation.backtest(encoded, FEW_TREES).toPandas()
     assert len(replayed) == 3 * 3 * encoded.series.count()
