@@ -89,5 +89,5 @@ DEFAULT_RULES = BookingRules()
 DEFAULT_TREES = TreeSettings()
 
 # The same model stopped early, for answers in seconds. MLlib's first tree fits the revenue at full
-# weight and later ones only refine it, so most of the accuracy is there from the start.
+# weight and later ones only refine it, so its forecasts are usable from the start.
 QUICK_TREES = TreeSettings(trees=10)
