@@ -35,6 +35,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size_in_bytes(self) -> int:
+        """The size of all files below, or of the file at this path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def commit(self) -> None:
         """Mark the contents as complete. Readers ignore a folder until then."""
         file_system, marker = (self / COMMIT_MARKER)._resolve()
