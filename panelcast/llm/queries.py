@@ -8,7 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.errors import InputError
-from panelcast.llm import byte_bpe, decision_list, rule_ensemble, token_store
+from panelcast.llm import (
+    byte_bpe,
+    capture_index,
+    chat,
+    cross_entropy,
+    decision_list,
+    decontamination,
+    language,
+    near_duplicates,
+    rule_ensemble,
+    token_store,
+    warc,
+)
 from panelcast.llm.tables import read_documents, read_table
 from panelcast.workspace import scratch_folder
 
@@ -39,6 +51,11 @@ def stored_token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: st
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as each of its participants would be trained on it."""
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> rule_ensemble.RuleEnsemble:
     """The rule ensemble of a data folder, fitted without the quarter of its labels that is held out."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(2, 4))
@@ -52,6 +69,40 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", in_fold(2, 4).alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, index the archives, and give each page's record and its place in its URL's history."""
+    folder = scratch_folder(spark, "crawl")
+    warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/archives")
+    capture_index.build_index(spark, f"{folder}/archives", f"{folder}/index")
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    history = ["url_key", "captured_at", "position", "capture_number"]
+    return capture_index.capture_histories(spark, f"{folder}/index").select(*record, *history)
+
+
+def word_pair_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, linked where they share 80% of their word pairs."""
+    similarity = near_duplicates.Similarity(shingle_words=2)
+    return near_duplicates.duplicate_groups(read_documents(spark, data_dir), similarity)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, and whether it was among the third held out of training."""
+    model = language.train(read_table(spark, data_dir, "documents").where(~in_fold(1, 3)))
+    predictions = model.identify(read_documents(spark, data_dir))
+    return predictions.select("doc_id", in_fold(1, 3).alias("held_out"), "lang_pred", "score")
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference between the documents labelled good and the whole corpus."""
+    target = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
+    return cross_entropy.cross_entropy_difference(read_table(spark, data_dir, "documents"), target)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark passage, and where."""
+    return decontamination.flag(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> decision_list.DecisionList:
     """The decision list that the labels of a data folder teach."""
     return decision_list.learn(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
