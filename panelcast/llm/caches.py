@@ -7,14 +7,15 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-MEMO_ENTRIES = 600_000
+# A full memo of words takes about 200 MB.
+MEMO_ENTRIES = 1_200_000
 MEMO_KEY_LENGTH = 48
 
 
 class Memo(dict):
     """The results of a function of short texts, for a bounded number of them.
 
-    When it is full the newer half goes, because the frequent words of a corpus are met early.
+    When it is full the newest eighth goes, because the frequent words of a corpus are met early.
     """
 
     def __init__(self, compute: Callable[[Any], Any], max_entries: int = MEMO_ENTRIES) -> None:
@@ -25,7 +26,7 @@ class Memo(dict):
     def __missing__(self, key: Hashable) -> Any:
         value = self._compute(key)
         if len(self) >= self._max_entries:
-            for _ in range(len(self) // 2):
+            for _ in range(1 + len(self) // 8):
                 self.popitem()
         if len(key) <= MEMO_KEY_LENGTH:
             self[key] = value
