@@ -1,6 +1,8 @@
 """Byte-level BPE encoding and decoding of whole tables, without a shuffle.
 
 Every row is answered for by itself, whatever its id. A null text has no ids, and null ids give the empty text.
+What counts as a letter follows the Unicode version of the ``regex`` package. Next to a character that is newer than
+another encoder's tables, the two may cut a text differently; both encodings decode to the same text.
 """
 
 from __future__ import annotations
