@@ -72,9 +72,11 @@ class TreeSettings:
         trees: Number of boosting steps.
         learning_rate: Weight of each step after the first.
         depth: Greatest depth of a tree.
-        seed: Seed of the sample from which split points are chosen.
-        bins: Split points that are tried per feature.
+        seed: Seed of the random draws with which a model is evaluated. The fit itself draws nothing.
+        bins: The ranges into which each feature is cut; a tree can split between any two of them.
         min_leaf_rows: Fewest training rows in a leaf: more than one spike, less than one series' history.
+        tail_share: The share of the bins that is spaced by magnitude instead of by rank. With 0 all bins hold
+            equally many rows, and a series a thousand times the usual size shares its bin with merely good months.
     """
 
     trees: int = 1000
@@ -83,11 +85,12 @@ class TreeSettings:
     seed: int = 42
     bins: int = 256
     min_leaf_rows: int = 10
+    tail_share: float = 0.2
 
 
 DEFAULT_RULES = BookingRules()
 DEFAULT_TREES = TreeSettings()
 
-# The same model stopped early, for answers in seconds. MLlib's first tree fits the revenue at full
-# weight and later ones only refine it, so its forecasts are usable from the start.
-QUICK_TREES = TreeSettings(trees=10)
+# For the models that see only earlier months. Their error stops falling within this many trees; the
+# further trees of the default model mostly learn to read the target out of its inclusive rolling mean.
+LEAK_FREE_TREES = TreeSettings(trees=50)

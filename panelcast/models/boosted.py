@@ -1,27 +1,28 @@
-"""One gradient-boosted tree model for all series, trained with MLlib across the cluster."""
+"""One gradient-boosted tree model for all series: its features, its predictions and its storage."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_TREES, HOLDOUT_START, HORIZON, PANEL_KEY, TreeSettings
 from panelcast.errors import InputError, MissingOutputError
+from panelcast.models.boosting import boost
 from panelcast.models.codes import LabelCodes, is_encoded
-from panelcast.models.recursion import recursive_forecast
+from panelcast.models.recursion import forecast_rows
+from panelcast.models.trees import Tree
 from panelcast.operators.features import LAGS, MIN_FORECAST_MONTHS, lagged_months, latest_state
 from panelcast.operators.panel import Panel
 from panelcast.sources.folders import Folder
+from panelcast.sources.tables import use_all_cores
 from panelcast.sources.versions import Versions
-from panelcast.workspace import concurrently, shared_folder
+from panelcast.workspace import concurrently
 
 FEATURES = ("branch_enc", "product_enc", "month", "lag_1", "lag_2", "lag_3", "rolling_mean_3")
 
@@ -30,8 +31,37 @@ FEATURES = ("branch_enc", "product_enc", "month", "lag_1", "lag_2", "lag_3", "ro
 INCLUSIVE_MEAN = "rolling_mean_3"
 TRAILING_MEAN = "trailing_mean_3"
 
-# Trees after which boosting writes its running predictions to shared storage and drops their lineage.
-_TREES_PER_CHECKPOINT = 4
+_TREES_SCHEMA = (
+    "number bigint, feature array<bigint>, threshold array<double>, left array<bigint>, value array<double>, "
+    "n_rows bigint, last_month date"
+)
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Trees whose predictions add up, fitted on ``n_rows`` rows up to ``last_month``.
+
+    Their size follows from their settings, not from the data, so they travel with the tasks that use them.
+    """
+
+    members: tuple[Tree, ...]
+    n_rows: int
+    last_month: date
+
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        """The prediction for each row of ``FEATURES``."""
+        return sum((tree.predict(matrix) for tree in self.members), np.zeros(len(matrix)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        fitted_on = {"n_rows": self.n_rows, "last_month": self.last_month}
+        rows = [{"number": number, **tree._asdict(), **fitted_on} for number, tree in enumerate(self.members)]
+        spark.createDataFrame(pa.Table.from_pylist(rows)).write.parquet(path, mode="overwrite")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
+        table = spark.read.schema(_TREES_SCHEMA).parquet(path).toArrow().sort_by("number")
+        members = map(Tree, *(table[name].to_numpy() for name in Tree._fields))
+        return cls(tuple(members), table["n_rows"][0].as_py(), table["last_month"][0].as_py())
 
 
 def training_matrix(encoded: Panel, cutoff: date = HOLDOUT_START) -> DataFrame:
@@ -56,56 +86,39 @@ def feature_array(mean: str) -> Column:
     return F.array(*(F.col(name).cast("double") for name in (*FEATURES[:-1], mean)))
 
 
-def fit_trees(rows: DataFrame, mean: str, settings: TreeSettings = DEFAULT_TREES) -> GBTRegressionModel:
-    """Fit squared-error boosted trees that predict ``revenue``."""
-    shared_folder(rows.sparkSession)
-    regressor = GBTRegressor(
-        lossType="squared",
-        maxIter=settings.trees,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.depth,
-        seed=settings.seed,
-        maxBins=settings.bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-        checkpointInterval=_TREES_PER_CHECKPOINT,
+def fit_trees(rows: DataFrame, mean: str, settings: TreeSettings = DEFAULT_TREES) -> BoostedTrees:
+    """Fit squared-error boosted trees that predict ``revenue``. The same rows always give the same trees."""
+    examples = rows.select(feature_array(mean).alias("features"), F.col("revenue").cast("double").alias("target"))
+    fitted, (last_month,) = concurrently(
+        rows.sparkSession, lambda: boost(examples, settings), rows.agg(F.max("date")).first
     )
-    features, label = array_to_vector(feature_array(mean)), F.col("revenue").cast("double")
-    snapped = _snap_to_grid(rows, [*LAGS, mean], settings.bins)
-    return regressor.fit(snapped.select(features.alias("features"), label.alias("label")))
+    return BoostedTrees(*fitted, last_month)
 
 
-def _snap_to_grid(rows: DataFrame, amounts: Sequence[str], n_points: int) -> DataFrame:
-    """Move amounts to the nearest of ``n_points`` values, evenly spaced near 0 and by equal factors far from it.
+def predict(trees: BoostedTrees, features: Column, rows: DataFrame) -> DataFrame:
+    """Add the trees' ``prediction`` for an array of ``features``."""
 
-    Left to itself, MLlib splits at quantiles, so everything above the last one looks alike: a series
-    a thousand times the usual size would share its leaves with merely good months. Given no more
-    distinct values than bins, it splits between all of them. The split points are still amounts,
-    so predictions take the features as they are.
-    """
-    values = [F.col(name).cast("double") for name in amounts]
-    usual, lowest, highest = rows.agg(
-        # A geometric mean: unmoved by a few giants, and unlike a sketch the same on every run.
-        F.exp(F.round(F.avg(F.log(F.abs(values[0]))), 2)),
-        F.min(F.least(*values)),
-        F.max(F.greatest(*values)),
-    ).first()
-    if usual is None or lowest == highest:
-        return rows
-    unit = usual / 2
-    step = (math.asinh(highest / unit) - math.asinh(lowest / unit)) / max(n_points - 3, 1)
-    return rows.withColumns(
-        {name: F.sinh(F.rint(F.asinh(value / unit) / step) * step) * unit for name, value in zip(amounts, values)}
-    )
+    @F.pandas_udf("double")
+    def prediction(arrays: pd.Series) -> pd.Series:
+        return pd.Series(trees.predict(np.stack(arrays.to_numpy())))
 
+    return rows.withColumn("prediction", prediction(features))
 
-def predict(trees: GBTRegressionModel, features: Column, rows: DataFrame) -> DataFrame:
-    """Add the trees' ``prediction`` for an array of ``features``."""
-    return trees.transform(rows.withColumn("features", array_to_vector(features))).drop("features")
 
+def forecast_with_trees(trees: BoostedTrees, state: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecast encoded series from their latest state, feeding each prediction back as the newest lag."""
+
+    @F.pandas_udf("array<double>")
+    def forecasts(first_features: pd.Series) -> pd.Series:
+        branch, product, month, *lags, mean = np.stack(first_features.to_numpy()).T
+        path = np.empty((len(first_features), max(horizon, 0)))
+        for step in range(horizon):
+            path[:, step] = trees.predict(np.column_stack([branch, product, month, *lags, mean]))
+            month, lags = month % 12 + 1, [path[:, step], *lags[:-1]]
+            mean = sum(lags) / len(lags)
+        return pd.Series(list(path))
 
-def forecast_with_trees(trees: GBTRegressionModel, state: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """The trees' :func:`recursive_forecast` from the latest state of encoded series."""
-    return recursive_forecast(state, partial(predict, trees, feature_array(TRAILING_MEAN)), horizon)
+    return forecast_rows(use_all_cores(state, "branch").withColumn("forecasts", forecasts(feature_array(TRAILING_MEAN))))
 
 
 def require_forecastable(panel: Panel) -> None:
@@ -118,19 +131,17 @@ def require_forecastable(panel: Panel) -> None:
 class SavedModel:
     """Trees and the label codes that they were trained with, as loaded from one saved version."""
 
-    trees: GBTRegressionModel
+    trees: BoostedTrees
     codes: LabelCodes
     path: str
 
     @classmethod
-    def save(cls, trees: GBTRegressionModel, codes: LabelCodes, folder: str) -> SavedModel:
+    def save(cls, trees: BoostedTrees, codes: LabelCodes, folder: str) -> SavedModel:
         """Save both as a new version, which takes effect only once both are written, and load it back."""
         spark = codes.table.sparkSession
         versions = Versions(Folder(spark, folder))
         with versions.writing(versions.next_number(), full=True) as path:
-            concurrently(
-                spark, lambda: trees.write().overwrite().save(f"{path}/trees"), lambda: codes.save(f"{path}/codes")
-            )
+            concurrently(spark, lambda: trees.save(spark, f"{path}/trees"), lambda: codes.save(f"{path}/codes"))
         return cls.load(spark, folder)
 
     @classmethod
@@ -140,7 +151,7 @@ class SavedModel:
         if not live:
             raise MissingOutputError(f"no model is saved in {folder}; train one first")
         path = live[-1].path
-        return cls(GBTRegressionModel.load(f"{path}/trees"), LabelCodes.load(spark, f"{path}/codes"), path)
+        return cls(BoostedTrees.load(spark, f"{path}/trees"), LabelCodes.load(spark, f"{path}/codes"), path)
 
     def forecast(self, panel: Panel, horizon: int = HORIZON) -> DataFrame:
         """Forecast the series whose branch and product both have a saved code."""

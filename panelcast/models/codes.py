@@ -6,7 +6,6 @@ branch name in one process and broadcast the list.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,11 +17,8 @@ from panelcast.operators.features import featured_series
 from panelcast.operators.joins import Lookup
 from panelcast.operators.panel import Panel
 from panelcast.operators.ranking import sorted_labels
-from panelcast.workspace import checkpointed, concurrently
-
-# Boosting runs a job for every level of every tree, so tiny tasks cost more than they save.
-_MIN_SERIES_PER_TASK = 3_000
-_MAX_SERIES_PER_TASK = 100_000
+from panelcast.sources.tables import use_all_cores
+from panelcast.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -74,15 +70,7 @@ def is_encoded() -> Column:
 
 
 def encode_panel(panel: Panel) -> tuple[Panel, LabelCodes]:
-    """Fit codes on a panel and attach them to its series, which are kept for repeated reading.
-
-    MLlib samples its split points partition by partition. The series are therefore laid out by
-    their names and number alone, so that the same data always gives the same model.
-    """
+    """Fit codes on a panel and attach them to its series, which are kept for repeated reading."""
     panel = panel.checkpointed()
-    spark = panel.series.sparkSession
-    codes, n_series = concurrently(spark, lambda: LabelCodes.fit(panel), panel.series.count)
-    n_busy_cores = min(spark.sparkContext.defaultParallelism, n_series // _MIN_SERIES_PER_TASK)
-    n_tasks = max(1, n_busy_cores, math.ceil(n_series / _MAX_SERIES_PER_TASK))
-    encoded = codes.encode(panel.series).repartition(n_tasks, *SERIES_KEY).sortWithinPartitions(*SERIES_KEY)
-    return panel.with_series(encoded).checkpointed(), codes
+    codes = LabelCodes.fit(panel)
+    return panel.with_series(use_all_cores(codes.encode(panel.series), "branch")).checkpointed(), codes

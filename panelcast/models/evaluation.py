@@ -8,7 +8,6 @@ from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from panelcast.models.boosted import (
     FEATURES,
     INCLUSIVE_MEAN,
     TRAILING_MEAN,
+    BoostedTrees,
     feature_array,
     fit_trees,
     forecast_with_trees,
@@ -27,7 +27,7 @@ from panelcast.models.boosted import (
 )
 from panelcast.operators.features import MIN_FORECAST_MONTHS, earlier_revenue, lagged_months, latest_state
 from panelcast.operators.panel import Panel
-from panelcast.sources.tables import empty_table
+from panelcast.sources.tables import empty_table, use_all_cores
 from panelcast.workspace import concurrently
 
 BACKTEST_ORIGINS = (date(2025, 12, 1), date(2026, 3, 1), date(2026, 6, 1))
@@ -191,7 +191,7 @@ def tune(
     )
 
 
-def permutation_importance(trees: GBTRegressionModel, test: DataFrame, mean: str, seed: int = 0) -> DataFrame:
+def permutation_importance(trees: BoostedTrees, test: DataFrame, mean: str, seed: int = 0) -> DataFrame:
     """How much the test error rises when one feature's values are dealt out anew among the rows.
 
     Rows are hashed into small groups and into an order, and each takes the value of the next one
@@ -203,7 +203,7 @@ def permutation_importance(trees: GBTRegressionModel, test: DataFrame, mean: str
     cycle = Window.partitionBy(F.pmod("draw", F.lit(n_groups))).orderBy("draw")
     first = F.first("own").over(cycle.rowsBetween(Window.unboundedPreceding, 0))
     drawn = test.select(F.col("revenue").cast("double"), draw.alias("draw"), feature_array(mean).alias("own"))
-    dealt = drawn.withColumn("dealt", F.coalesce(F.lead("own").over(cycle), first))
+    dealt = use_all_cores(drawn.withColumn("dealt", F.coalesce(F.lead("own").over(cycle), first)), "draw")
 
     position = F.col("position")
     mixed = F.array(

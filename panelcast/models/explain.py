@@ -7,6 +7,8 @@ add up to the prediction exactly.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.config import HORIZON
 from panelcast.models.boosted import FEATURES, TRAILING_MEAN, SavedModel, feature_array
 from panelcast.models.recursion import FORECAST_COLUMNS
+from panelcast.models.trees import Tree
 from panelcast.operators.panel import Panel
 
 EFFECTS = {
@@ -27,54 +30,23 @@ EFFECTS = {
 
 def explain_forecasts(model: SavedModel, panel: Panel, horizon: int = HORIZON) -> DataFrame:
     """The model's forecasts, each as a ``base_value`` common to all plus the four ``EFFECTS``."""
-    spark = panel.series.sparkSession
-    trees = _weighted_trees(model)
-    # The model's size follows from its settings, not from the data.
-    shared = spark.sparkContext.broadcast(trees)
+    trees = model.trees.members
     members = {name: [FEATURES.index(feature) for feature in features] for name, features in EFFECTS.items()}
 
     @F.pandas_udf(", ".join(f"{name} double" for name in EFFECTS))
     def effects(features: pd.Series) -> pd.DataFrame:
         matrix = np.stack(features.to_numpy())
-        credits = sum(_path_credits(tree, matrix) for tree in shared.value)
+        credits = sum(_path_credits(tree, matrix) for tree in trees)
         return pd.DataFrame({name: credits[:, columns].sum(axis=1) for name, columns in members.items()})
 
-    base_value = F.lit(float(sum(tree["value"][0] for tree in trees)))
+    base_value = F.lit(float(sum(tree.value[0] for tree in trees)))
     explained = model.forecast(panel, horizon).withColumn("effects", effects(feature_array(TRAILING_MEAN)))
     return explained.select(*FORECAST_COLUMNS, "step", base_value.alias("base_value"), "effects.*")
 
 
-def _weighted_trees(model: SavedModel) -> list[dict[str, np.ndarray]]:
-    """Each saved tree as arrays by node number, its values multiplied by the tree's weight."""
-    nodes = (
-        model.codes.table.sparkSession.read.parquet(f"{model.path}/trees/data")
-        .select("treeID", "nodeData.*")
-        .select(
-            "treeID",
-            "id",
-            F.col("prediction").alias("value"),
-            F.col("leftChild").alias("left"),
-            F.col("rightChild").alias("right"),
-            F.col("split.featureIndex").alias("feature"),
-            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        )
-        .toArrow()
-        .to_pandas()
-        .sort_values(["treeID", "id"])
-    )
-    nodes["value"] *= np.array(model.trees.treeWeights)[nodes["treeID"]]
-    return [{name: tree[name].to_numpy() for name in tree} for _, tree in nodes.groupby("treeID")]
-
-
-def _path_credits(tree: dict[str, np.ndarray], matrix: np.ndarray) -> np.ndarray:
+def _path_credits(tree: Tree, matrix: np.ndarray) -> np.ndarray:
     """What each feature of each row earns on the way down one tree."""
-    credits = np.zeros_like(matrix)
-    rows, nodes = np.arange(len(matrix)), np.zeros(len(matrix), dtype=int)
-    while (inner := tree["left"][nodes] >= 0).any():
-        rows, nodes = rows[inner], nodes[inner]
-        feature = tree["feature"][nodes]
-        goes_left = matrix[rows, feature] <= tree["threshold"][nodes]
-        children = np.where(goes_left, tree["left"][nodes], tree["right"][nodes])
-        credits[rows, feature] += tree["value"][children] - tree["value"][nodes]
-        nodes = children
+    credits, rows = np.zeros_like(matrix), np.arange(len(matrix))
+    for nodes, children in pairwise(tree.descend(matrix)):
+        credits[rows, tree.feature[nodes]] += tree.value[children] - tree.value[nodes]
     return credits

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_TREES, HOLDOUT_START, HORIZON, PANEL_KEY, SERIES_KEY, TreeSettings
+from panelcast.errors import InputError
 from panelcast.functions.amounts import ratio
 from panelcast.functions.series import active_indexes, as_numbers, exact_total
 from panelcast.models.boosted import (
@@ -20,14 +21,16 @@ from panelcast.models.boosted import (
     predict,
     split_by_time,
 )
-from panelcast.models.recursion import FORECAST_COLUMNS, predict_trailing_mean, recursive_forecast
+from panelcast.models.recursion import FORECAST_COLUMNS
 from panelcast.models.smoothing import intermittent_forecast, months_ahead
 from panelcast.operators import sparsity
-from panelcast.operators.features import lagged_months, latest_state
+from panelcast.operators.features import LAGS, lagged_months, latest_state
 from panelcast.operators.filtering import keep_where
 from panelcast.operators.joins import Lookup
 from panelcast.operators.outliers import SPIKE_FACTOR, twice_typical
 from panelcast.operators.panel import Panel
+from panelcast.sources.csv_tables import FORECAST_SCHEMA
+from panelcast.sources.tables import empty_table
 from panelcast.workspace import checkpointed
 
 # A series is new for this many months, counting the one in which it starts.
@@ -41,13 +44,15 @@ def hybrid_forecast(encoded: Panel, settings: TreeSettings = DEFAULT_TREES, hori
     """Forecast each series by the ``method`` that suits its pattern.
 
     Regular series share boosted trees (model), sparse ones are smoothed (sparse) and empty ones stay
-    empty (zero).
+    empty (zero). Raises if there are regular series but too few months to train on.
     """
     profiled = checkpointed(sparsity.profile(encoded).select(*encoded.series.columns, "pattern"))
     regular = encoded.with_series(profiled.where(F.col("pattern").isin(*sparsity.REGULAR_PATTERNS)))
     train, state = lagged_months(regular), latest_state(regular, min_months=1)
-    if train.isEmpty():
-        modelled = recursive_forecast(state, predict_trailing_mean, horizon)
+    if regular.series.isEmpty():
+        modelled = empty_table(profiled.sparkSession, FORECAST_SCHEMA)
+    elif encoded.months.length <= len(LAGS):
+        raise InputError(f"the regular series cannot be modelled: no month has {len(LAGS)} months of history")
     else:
         modelled = forecast_with_trees(fit_trees(train, TRAILING_MEAN, settings), state, horizon)
 

@@ -31,29 +31,35 @@ def predict_trailing_mean(rows: DataFrame) -> DataFrame:
 
 
 def recursive_forecast(state: DataFrame, predict: Predictor, horizon: int = HORIZON) -> DataFrame:
-    """Forecast ``horizon`` months from each series' latest state; none if that is zero or less.
-
-    Returns the state's own columns and, per month, ``step``, ``date``, the features that the
-    prediction was made from, and the ``forecast``, which is neither clipped nor rounded.
-    """
-    kept = [*state.drop("next_date", "month", *LAGS, "trailing_mean_3").columns, "first_mean"]
+    """The :func:`forecast_rows` of ``horizon`` months from each series' latest state; none if that is zero or less."""
+    kept = ["state", "last_date", "first_mean"]
     # The columns of the three last actuals, oldest first, followed by those of the forecasts so far.
     path = [f"value_{index}" for index in range(len(LAGS))]
-    rows = state.withColumnRenamed("trailing_mean_3", "first_mean").select(
-        *kept, *(F.col(lag).cast("double").alias(name) for lag, name in zip(reversed(LAGS), path))
-    )
+    actuals = {name: F.col(lag).cast("double") for lag, name in zip(reversed(LAGS), path)}
+    rows = state.withColumns({"state": F.struct(*state.columns), "first_mean": F.col("trailing_mean_3"), **actuals})
+    carried = state.drop("last_date", "next_date", "month", *LAGS, "trailing_mean_3").columns
     for step in range(1, horizon + 1):
         features = _features(F.lit(step), [F.col(name) for name in reversed(path[-len(LAGS) :])])
         newest = f"value_{len(path)}"
-        rows = predict(rows.withColumns(features)).select(*kept, *path, F.col("prediction").alias(newest))
+        rows = predict(rows.withColumns(features)).select(*kept, *carried, *path, F.col("prediction").alias(newest))
         path.append(newest)
         if step % STEPS_PER_PLAN == 0 and step < horizon:
             rows = checkpointed(rows)
+    return forecast_rows(rows.select("state.*", F.array(*path[len(LAGS) :]).cast("array<double>").alias("forecasts")))
 
+
+def forecast_rows(state: DataFrame) -> DataFrame:
+    """One row per month of the array ``forecasts`` that each series' latest state has been given.
+
+    Returns the state's own columns and, per month, ``step``, ``date``, the features that the
+    prediction was made from, and the ``forecast``, which is neither clipped nor rounded.
+    """
+    kept = state.drop("next_date", "month", *LAGS, "trailing_mean_3", "forecasts").columns
+    path = F.concat(F.array(*reversed(LAGS)).cast("array<double>"), "forecasts")
     step, offset = F.col("step"), F.col("offset")
     lags = [F.col("path")[offset - back] for back in range(1, len(LAGS) + 1)]
     return (
-        rows.select(*kept, F.array(*path).alias("path"))
+        state.select(*kept, F.col("trailing_mean_3").alias("first_mean"), path.alias("path"))
         .select("*", F.posexplode_outer("path").alias("offset", "forecast"))
         .where(offset >= len(LAGS))
         .withColumn("step", offset - len(LAGS) + 1)

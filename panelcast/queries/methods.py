@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.config import HORIZON, PANEL_KEY, QUICK_TREES, TreeSettings
+from panelcast.config import HORIZON, LEAK_FREE_TREES, PANEL_KEY, TreeSettings
 from panelcast.models import grouped, intervals, irregular, reconciliation, smoothing
 from panelcast.models.evaluation import error_summary
 from panelcast.operators import offices, revenue, sparsity
@@ -51,7 +51,7 @@ def per_branch_models(spark: SparkSession, data_dir: str, output_dir: str | None
     return _models_per("branch", spark, data_dir, output_dir)
 
 
-def hybrid_forecast(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
+def hybrid_forecast(spark: SparkSession, data_dir: str, settings: TreeSettings = LEAK_FREE_TREES) -> DataFrame:
     """Each series by the method that suits it: shared trees, smoothing for sparse ones, zero for empty ones."""
     return irregular.hybrid_forecast(load_encoded_panel(spark, data_dir), settings)
 
@@ -61,7 +61,7 @@ def sparse_occurrence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return irregular.occurrence_chances(load_panel(spark, data_dir))
 
 
-def spike_robust_model(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
+def spike_robust_model(spark: SparkSession, data_dir: str, settings: TreeSettings = LEAK_FREE_TREES) -> DataFrame:
     """The holdout as predicted by trees that were trained with spikes capped."""
     return irregular.spike_robust_predictions(load_encoded_panel(spark, data_dir), settings)
 

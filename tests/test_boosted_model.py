@@ -6,10 +6,9 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from panelcast.config import DEFAULT_TREES, QUICK_TREES, TreeSettings
+from panelcast.config import DEFAULT_TREES, TreeSettings
 from panelcast.errors import InputError, MissingOutputError
 from panelcast.functions.amounts import MONEY, as_doubles
 from panelcast.models import boosted, evaluation
@@ -33,7 +32,7 @@ def encoded(medium_panel):
 @pytest.fixture(scope="module")
 def trained(spark, medium_panel, tmp_path_factory):
     outputs = Outputs(spark, str(tmp_path_factory.mktemp("trained")))
-    return outputs, *forecasting.train(medium_panel, outputs, QUICK_TREES)
+    return outputs, *forecasting.train(medium_panel, outputs)
 
 
 def test_default_settings():
@@ -61,7 +60,7 @@ def test_forecasts_equal_a_loop_over_single_series(trained, medium_panel, encode
         for step in range(4):
             month = (series.month + step - 1) % 12 + 1
             features = [series.branch_enc, series.product_enc, month, *values[:-4:-1], sum(values[-3:]) / 3]
-            values.append(model.trees.predict(Vectors.dense(features)))
+            values.append(model.trees.predict(np.array([features], float))[0])
         own = forecasts[(forecasts.branch == series.branch) & (forecasts["product"] == series.product)]
         assert list(own.forecast) == pytest.approx(values[3:])
 
