@@ -15,7 +15,7 @@ from panelcast.config import DEFAULT_RULES, DEFAULT_TREES, HOLDOUT_START, HORIZO
 from panelcast.errors import PanelcastError
 from panelcast.models.boosted import INCLUSIVE_MEAN, TRAILING_MEAN
 from panelcast.operators.dashboard import filter_rows, monthly_totals, preview
-from panelcast.plans import modes
+from panelcast.plans import csv_report, modes
 from panelcast.plans.outputs import Outputs
 from panelcast.queries import analysis, audits, cleaning, corrections, dashboard, issued, methods, training
 from panelcast.session import build_session
@@ -42,6 +42,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder of the published tables and the model")
         if mode == "report":
             command.set_defaults(action=_report)
+            command.add_argument(
+                "--files", nargs=2, metavar=("HISTORY", "FORECASTS"), help="read these CSV files instead"
+            )
             command.add_argument("--branch")
             command.add_argument("--product")
             command.add_argument("--start", type=date.fromisoformat, help="filters only together with --end")
@@ -92,7 +95,10 @@ def _run_mode(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    timeline = modes.run(spark, "report", None, options.output)
+    if options.files:
+        timeline = csv_report.timeline_from_files(*options.files, Outputs(spark, options.output))
+    else:
+        timeline = modes.run(spark, "report", None, options.output)
     rows = filter_rows(timeline, options.branch, options.product, options.start, options.end)
     preview(rows).orderBy("kind", "position").show(MAX_CHART_POINTS)
     monthly_totals(rows).orderBy("date", "kind").show(MAX_CHART_POINTS)

@@ -118,7 +118,8 @@ def forecast_with_trees(trees: BoostedTrees, state: DataFrame, horizon: int = HO
             mean = sum(lags) / len(lags)
         return pd.Series(list(path))
 
-    return forecast_rows(use_all_cores(state, "branch").withColumn("forecasts", forecasts(feature_array(TRAILING_MEAN))))
+    spread = use_all_cores(state, "branch")
+    return forecast_rows(spread.withColumn("forecasts", forecasts(feature_array(TRAILING_MEAN))))
 
 
 def require_forecastable(panel: Panel) -> None:

@@ -85,8 +85,9 @@ def _thresholds(low: np.ndarray, high: np.ndarray, counts: np.ndarray, settings:
     between = (high[:-1] + low[1:]) / 2
     if len(counts) <= settings.bins:
         return between
-    # A very common value, such as 0, needs only one bin.
-    by_rank = np.cumsum(np.minimum(counts, counts.sum() / settings.bins))
+    # A very common value, such as 0, counts just enough to get a bin to itself.
+    weights = np.minimum(counts, 3 * counts.sum() / settings.bins)
+    by_rank = np.cumsum(weights) - weights / 2
     usual = np.exp(np.average(np.log(np.abs(low[low != 0])), weights=counts[low != 0]))
     by_size = np.arcsinh(low / usual)
     rank_share, size_share = ((scale - scale[0]) / (scale[-1] - scale[0]) for scale in (by_rank, by_size))
@@ -130,7 +131,7 @@ class _Block:
         for node in np.flatnonzero(np.isfinite(tree.threshold)).tolist():
             if (rows := self.rows_by_node.pop(node, None)) is not None:
                 goes_right, left = self.bins[tree.feature[node]].take(rows) > int(tree.threshold[node]), tree.left[node]
-                self.rows_by_node[left], self.rows_by_node[left + 1] = rows.compress(~goes_right), rows.compress(goes_right)
+                self.rows_by_node |= {left: rows.compress(~goes_right), left + 1: rows.compress(goes_right)}
 
 
 class _SpreadBlocks:
@@ -159,7 +160,8 @@ class _SpreadBlocks:
 
 def _grow_all(rows: _Block | _SpreadBlocks, settings: TreeSettings) -> Iterator[Tree]:
     for number in range(settings.trees):
-        tree = grow_tree(rows.histograms, settings.depth, settings.min_leaf_rows, settings.learning_rate if number else 1)
+        weight = settings.learning_rate if number else 1
+        tree = grow_tree(rows.histograms, settings.depth, settings.min_leaf_rows, weight)
         rows = rows.after(tree)
         yield tree
 

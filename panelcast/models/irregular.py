@@ -68,8 +68,7 @@ def occurrence_chances(panel: Panel, cutoff: date = HOLDOUT_START) -> DataFrame:
     """The chance that a sparse series earns anything in each holdout month, from the months before it.
 
     A series is sparse if at least one and at most half of its months before ``cutoff`` are active.
-    One logistic regression serves all of them. Choosing series by their training months makes
-    those months emptier than later ones will be, so its answer is averaged with the series' own rate.
+    One logistic regression serves all of them; the series' own rate so far is one of its features.
     """
     panel, n_known = panel.checkpointed(), panel.months.count_before(cutoff)
 
@@ -105,7 +104,7 @@ def occurrence_chances(panel: Panel, cutoff: date = HOLDOUT_START) -> DataFrame:
         return test.select(*PANEL_KEY, "active", F.lit(0.0).alias("probability"))
     train = months.where(index < n_known).select("features", F.col("active").cast("double").alias("label"))
     classifier = LogisticRegression(regParam=0.01, tol=1e-4).fit(train)
-    chance = (vector_to_array(F.col("probability"))[1] + own_rate) / 2
+    chance = vector_to_array(F.col("probability"))[1]
     return classifier.transform(test).select(*PANEL_KEY, "active", chance.alias("probability"))
 
 

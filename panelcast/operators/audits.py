@@ -13,7 +13,8 @@ from panelcast.functions.labels import label_name
 from panelcast.functions.text import is_blank
 from panelcast.operators import products
 from panelcast.operators.revenue import product_names
-from panelcast.operators.screening import OFFICE_COLUMNS, accepted, read_amounts, revenue_columns, screen
+from panelcast.operators.screening import OFFICE_COLUMNS, accepted, read_amounts, screen
+from panelcast.sources.tables import revenue_columns
 
 
 def null_counts(exports: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def restatements(exports: DataFrame, year: int, rules: BookingRules = DEFAULT_RU
     """
     screened = screen(exports, rules)
     rows = accepted(screened).where(F.year("file_month").isin(year, year + 1))
-    named = products.with_product(products.with_product_key(rows), product_names(screened, rules), rules)
+    named = products.with_product(products.with_product_key(rows), product_names(screened, rules).frame, rules)
     first_report, amount = F.year("file_month") == year, F.col("amount")
     sums = (
         read_amounts(named, {"amount": F.col(revenue_columns(exports)[year])}, rules)

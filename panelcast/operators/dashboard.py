@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import ALL, PANEL_KEY, SERIES_KEY
-from panelcast.operators.joins import salted_join
+from panelcast.operators.joins import Lookup, salted_join
 from panelcast.operators.ranking import first_rows, sorted_labels
-from panelcast.workspace import checkpointed, concurrently
+from panelcast.workspace import concurrently
 
 PREVIEW_ROWS = 50
 
@@ -80,18 +79,28 @@ def _in_period() -> Column:
     return F.coalesce(F.col("date").between(F.col("period.first"), F.col("period.last")), F.lit(True))
 
 
+def _in_scopes(rows: DataFrame, scopes: Sequence[Sequence[str]]) -> DataFrame:
+    return rows.withColumn("scope", F.explode(F.array(*map(_scope, scopes))))
+
+
+def _in_requested_scopes(rows: DataFrame, scopes: Sequence[Sequence[str]], requested: Lookup) -> DataFrame:
+    """Repeat each row for those of its ``scopes`` that somebody asked for."""
+    return _in_scopes(rows, scopes).join(requested.frame, "scope", "left_semi")
+
+
 def request_totals(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The monthly totals of a timeline for every request."""
+    """The ``n_rows`` and the total ``value`` of each kind and month of a timeline that a request matches."""
     choices = _choices(requests)
-    grouping_sets = [[*columns, "kind", "date"] for columns in _SCOPES]
-    charts = (
-        rows.groupingSets(grouping_sets, *SERIES_KEY, "kind", "date")
-        .agg(_total())
-        .select(_scope(SERIES_KEY).alias("scope"), F.struct("kind", "date", "value").alias("point"))
-        .join(choices.select("scope").distinct(), "scope", "left_semi")
-        .groupBy("scope")
-        .agg(F.collect_list("point").alias("points"))
-    )
+    requested = Lookup.of(choices.select("scope").distinct())
+    measures = F.count("*").alias("n_rows"), _total()
+    named = rows.fillna("", list(SERIES_KEY))
+    if requested.local is not None:
+        totals = _in_requested_scopes(named, _SCOPES, requested).groupBy("scope", "kind", "date").agg(*measures)
+    else:
+        # Rows would meet so many scopes in a shuffle, where the widest scope is one key. They are summed first.
+        summed = named.groupingSets([[*columns, "kind", "date"] for columns in _SCOPES], *SERIES_KEY, "kind", "date")
+        totals = _in_requested_scopes(summed.agg(*measures), [SERIES_KEY], requested)
+    charts = totals.groupBy("scope").agg(F.collect_list(F.struct("kind", "date", "n_rows", "value")).alias("points"))
     answered = salted_join(choices, charts, ["scope"], spread_by="request_id")
     return answered.select("request_id", "period", F.inline("points")).where(_in_period()).drop("period")
 
@@ -100,23 +109,19 @@ def request_previews(rows: DataFrame, requests: DataFrame, count: int = PREVIEW_
     """The first ``count`` rows of each kind that every request matches, by branch, product and date.
 
     Whatever the period, only the first ``count`` rows of a scope's month can show. Those candidates
-    are found once per scope, and ranked once per distinct filter choice.
+    are found once per requested scope, and ranked once per distinct filter choice.
     """
-    valued = checkpointed(
-        rows.select("kind", *PANEL_KEY, F.coalesce(F.col("revenue").cast("double"), "forecast").alias("value"))
-    )
+    valued = rows.select("kind", *PANEL_KEY, F.coalesce(F.col("revenue").cast("double"), "forecast").alias("value"))
     choices = _choices(requests)
     distinct_choices = choices.drop("request_id").distinct()
-
-    def candidates(columns: Sequence[str]) -> DataFrame:
-        scoped = valued.withColumn("scope", _scope(columns))
-        if len(columns) == len(SERIES_KEY):
-            return scoped
-        return first_rows(scoped, [*columns, "kind", "date"], SERIES_KEY, count).drop("position")
-
-    matches = salted_join(
-        distinct_choices, reduce(DataFrame.unionByName, map(candidates, _SCOPES)), ["scope"], spread_by="period"
-    ).where(_in_period())
+    requested = Lookup.of(choices.select("scope").distinct())
+    by_month = ["scope", "kind", "date"]
+    if requested.local is not None:
+        candidates = first_rows(_in_requested_scopes(valued, _SCOPES, requested), by_month, SERIES_KEY, count)
+    else:
+        # Trimming first keeps the wide scopes from becoming hot keys of the join.
+        candidates = first_rows(_in_scopes(valued, _SCOPES), by_month, SERIES_KEY, count)
+    matches = salted_join(distinct_choices, candidates.drop("position"), ["scope"], "period").where(_in_period())
     pages = (
         first_rows(matches, ["scope", "period", "kind"], PANEL_KEY, count)
         .groupBy("scope", "period", "kind")

@@ -11,23 +11,24 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_RULES, BookingRules
 from panelcast.functions.amounts import MONEY, money_sum
-from panelcast.functions.labels import standard_code
+from panelcast.functions.labels import standard_code, standard_name
 from panelcast.functions.months import file_month
 from panelcast.functions.text import is_blank
 from panelcast.operators import products
 from panelcast.operators.filtering import keep_where
-from panelcast.operators.joins import Lookup
+from panelcast.operators.joins import Lookup, salted_join
 from panelcast.operators.panel import Panel, densify
 from panelcast.operators.screening import OFFICE_COLUMNS, accepted, screen, unpivot_years
+from panelcast.workspace import checkpointed
 
 MONTHLY_KEY = ("date", "branch", "product")
 MONTHLY_SCHEMA = f"date date, branch string, product string, revenue {MONEY}, n_rows bigint"
 
 
-def product_names(screened: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
+def product_names(screened: DataFrame, rules: BookingRules = DEFAULT_RULES) -> Lookup:
     """The standard ``product`` of each ``prod_num``, measured and ready to be joined."""
     catalogue = products.catalogue(products.name_claims(screened, rules), rules)
-    return Lookup.of(catalogue.where(F.col("prod_num").isNotNull()).select("prod_num", "product")).frame
+    return Lookup.of(catalogue.where(F.col("prod_num").isNotNull()).select("prod_num", "product"))
 
 
 def product_spans(screened: DataFrame, rules: BookingRules = DEFAULT_RULES) -> Lookup:
@@ -46,7 +47,7 @@ def standardize(exports: DataFrame, names: DataFrame, rules: BookingRules = DEFA
 
 def standardized_rows(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """The labelled rows of monthly files under their standard products, whatever their branch or amounts."""
-    return standardize(exports, product_names(screen(exports, rules), rules), rules)
+    return standardize(exports, product_names(screen(exports, rules), rules).frame, rules)
 
 
 def book(screened: DataFrame, names: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
@@ -62,22 +63,44 @@ def booked_cells(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> Dat
 def dated_revenue(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """One row per booked cell of the accepted export rows, under the standard product names."""
     screened = screen(exports, rules)
-    return book(screened, product_names(screened, rules), rules)
+    return book(screened, product_names(screened, rules).frame, rules)
 
 
-def sum_by_month(dated: DataFrame) -> DataFrame:
-    """The exact ``revenue`` and the ``n_rows`` of each date, branch and product that has rows."""
-    return dated.groupBy(*MONTHLY_KEY).agg(money_sum("revenue").alias("revenue"), F.count("*").alias("n_rows"))
+def add_up(sums: DataFrame, *key: str) -> DataFrame:
+    """The exact ``revenue`` and the ``n_rows`` by ``key``, by default by date, branch and product."""
+    return sums.groupBy(*(key or MONTHLY_KEY)).agg(
+        money_sum("revenue").alias("revenue"), F.zeroifnull(F.sum("n_rows")).alias("n_rows")
+    )
+
+
+def keyed_cells(screened: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
+    """The booked cells of the accepted rows, with their product key and an ``n_rows`` of 1."""
+    return unpivot_years(products.with_product_key(accepted(screened)), rules).withColumn("n_rows", F.lit(1))
+
+
+def sum_by_product(cells: DataFrame, names: Lookup, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
+    """Add up cells that have a product key by date, branch and the standard product from ``names``.
+
+    If the names are too large to broadcast, the cells are summed first and the join is salted: there are few
+    codes, and a shuffle on them would put whole products into single tasks.
+    """
+    if names.local is not None:
+        return add_up(products.with_product(cells, names.frame, rules))
+    sums, code = checkpointed(add_up(cells, "date", "branch", *products.PRODUCT_KEY)), F.col("prod_num")
+    coded = salted_join(sums, names.frame.select(code, "product"), ["prod_num"], spread_by="branch")
+    codeless = sums.where(code.isNull()).withColumn("product", standard_name(code, F.col("own_name"), rules))
+    return add_up(coded.unionByName(codeless))
 
 
 def monthly_revenue(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """Reported revenue per month, branch and standard product; gaps are not filled."""
-    return sum_by_month(dated_revenue(exports, rules))
+    screened = screen(exports, rules)
+    return sum_by_product(keyed_cells(screened, rules), product_names(screened, rules), rules)
 
 
 def panel_of(screened: DataFrame, spans: Lookup, rules: BookingRules = DEFAULT_RULES) -> Panel:
     """The panel of the branches in ``screened``, over the products and months of ``spans``."""
-    return densify(sum_by_month(book(screened, spans.frame, rules)), spans)
+    return densify(sum_by_product(keyed_cells(screened, rules), spans, rules), spans)
 
 
 def master_panel(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> Panel:

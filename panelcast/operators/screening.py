@@ -14,17 +14,12 @@ from panelcast.functions.amounts import drop_thousands_dots, is_missing, with_am
 from panelcast.functions.months import file_month
 from panelcast.functions.text import is_blank
 from panelcast.operators.filtering import keep_where
+from panelcast.sources.tables import revenue_columns
 
 # The exports' office columns and what the library calls them.
 OFFICE_COLUMNS = {"reg": "region", "nama_kcu": "kcu", "nama_kantor": "branch"}
 
 
-def revenue_columns(exports: DataFrame) -> dict[int, str]:
-    """The revenue columns that ``exports`` has, by year."""
-    matches = (re.fullmatch(r"kinerja_(\d{4})", name) for name in exports.columns)
-    return {int(match[1]): match[0] for match in matches if match}
-
-
 def union_exports(*layouts: DataFrame) -> DataFrame:
     """Stack exports whose year columns differ. Absent columns are null and repeated rows stay."""
     as_text = [

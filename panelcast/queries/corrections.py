@@ -14,10 +14,9 @@ from panelcast.sources.tables import read_exports, read_table
 
 
 def _correct(stored: CorrectableTable, spark: SparkSession, data_dir: str) -> DataFrame:
-    exports = read_exports(spark, data_dir)
     if not stored.table.exists():
-        stored.load(exports)
-    return stored.apply(exports, read_table(spark, data_dir, "resent_rows"))
+        stored.load(read_exports(spark, data_dir))
+    return stored.apply(read_table(spark, data_dir, "resent_rows"))
 
 
 def apply_resent_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def dashboard_report(spark: SparkSession, data_dir: str, output_dir: str | None
             lambda: write_csv(forecasts, outputs.path(FORECASTS)),
         )
     published = dashboard.timeline(outputs.published(FEATURES), outputs.published(FORECASTS))
-    return dashboard.request_totals(published, read_table(spark, data_dir, "report_requests"))
+    return dashboard.request_totals(published, read_table(spark, data_dir, "report_requests")).drop("n_rows")
 
 
 def dashboard_previews(spark: SparkSession, data_dir: str) -> DataFrame:

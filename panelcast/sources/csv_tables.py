@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.functions.amounts import MONEY
@@ -38,3 +41,10 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType, line_end:
         .options(mode="FAILFAST", enforceSchema="false", dateFormat="yyyy-MM-dd")
         .csv(path)
     )
+
+
+def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The column names and the line end of a CSV file, or of any one file of a folder; no names if all are empty."""
+    first = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()
+    line = first.value if first else ""
+    return next(csv.reader([line])), "\r\n" if line.endswith("\r") else "\n"

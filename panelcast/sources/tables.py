@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+REVENUE_COLUMN = r"kinerja_(\d{4})"
+
 EXPORT_ROWS = (
     "source_row bigint, source_file string, loaded_at timestamp_ntz, "
     "reg string, nama_kcu string, nama_kantor string, categori_produk string, "
@@ -17,6 +20,7 @@ EXPORT_ROWS = (
 SCHEMAS = {
     "export_rows": EXPORT_ROWS,
     "resent_rows": f"{EXPORT_ROWS}, revision int",
+    "rollover_rows": f"{EXPORT_ROWS}, kinerja_2027 string",
     "workbook_files": "file_path string, modified_at timestamp_ntz, content binary",
     "forecast_runs": "run_id bigint, origin_month date, horizon int, started_at timestamp_ntz, run_status string",
     "issued_forecasts": (
@@ -27,9 +31,24 @@ SCHEMAS = {
 }
 
 
+def revenue_columns(table: DataFrame) -> dict[int, str]:
+    """The revenue columns that ``table`` has, by year."""
+    matches = (re.fullmatch(REVENUE_COLUMN, name) for name in table.columns)
+    return {int(match[1]): match[0] for match in matches if match}
+
+
+def table_schema(name: str, revenue_years: Iterable[int] = ()) -> str:
+    """A table's declared schema; one of export rows has a revenue column for each of ``revenue_years`` too."""
+    declared = SCHEMAS[name]
+    wanted = [f"kinerja_{year} string" for year in sorted(revenue_years)] if declared.startswith(EXPORT_ROWS) else []
+    return ", ".join([declared, *(column for column in wanted if column not in declared)])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one input table with its declared schema, and with every further revenue column that its files have."""
+    path = f"{data_dir}/{name}.parquet"
+    years = revenue_columns(spark.read.parquet(path, mergeSchema=True)) if SCHEMAS[name].startswith(EXPORT_ROWS) else ()
+    return spark.read.schema(table_schema(name, years)).parquet(path)
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:

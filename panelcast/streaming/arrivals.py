@@ -2,49 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.config import DEFAULT_RULES, BookingRules
 from panelcast.operators.screening import screen
 from panelcast.plans.outputs import Outputs
 from panelcast.sources import workbooks
-from panelcast.sources.stored_table import StoredTable
+from panelcast.sources.files import LISTING_SCHEMA, read_files
+from panelcast.sources.stored_table import MAX_CHANGE_SETS, StoredTable
 from panelcast.sources.tables import read_parts
 from panelcast.sources.versions import Versions
 from panelcast.streaming.base import StreamJob, folder_reader
-from panelcast.workspace import checkpointed, concurrently
-
-
-def arriving_workbooks(spark: SparkSession, drop_folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of files that land below ``drop_folder``. A file should be moved there once it is complete."""
-    reader = folder_reader(spark, workbooks.BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
-    return workbooks.relative_files(reader.options(**workbooks.LISTING_OPTIONS).load(drop_folder), drop_folder)
+from panelcast.workspace import checkpointed
 
 
 class WorkbookStream(StreamJob):
-    """The raw table, to which each monthly workbook is added once. Bad files are quarantined."""
+    """The raw table, to which each monthly workbook is added once. Bad files are quarantined.
+
+    :meth:`discover` announces the new files of the drop folder in a log, and the stream follows that log, so a batch
+    touches only its own files. A file should be moved into the drop folder once it is complete.
+    """
 
-    def __init__(self, outputs: Outputs, drop_folder: str, rules: BookingRules = DEFAULT_RULES):
+    def __init__(
+        self, outputs: Outputs, drop_folder: str, rules: BookingRules = DEFAULT_RULES, files_per_batch: int = 10_000
+    ):
         super().__init__(outputs, rules)
         self.drop_folder = drop_folder
+        self.files_per_batch = files_per_batch
+        self.announced = outputs.folder / "announced_files"
         self.batches = Versions(outputs.folder / "decoded_workbooks")
 
+    def discover(self) -> None:
+        """List the drop folder and announce the files that have not been announced before."""
+        known = read_parts(self.spark, LISTING_SCHEMA, [self.announced.path] if self.announced.exists() else [])
+        new = workbooks.list_folder(self.spark, self.drop_folder).join(known, "file_path", "left_anti")
+        new = checkpointed(new.hint("rebalance"))
+        if not (self.announced.exists() and new.isEmpty()):
+            new.write.option("maxRecordsPerFile", self.files_per_batch).parquet(self.announced.path, mode="append")
+
+    def arrivals(self) -> DataFrame:
+        """Discover what is new, and return the stream of announced files for ``start`` or ``catch_up``."""
+        self.discover()
+        announcements = folder_reader(self.spark, LISTING_SCHEMA, files_per_batch=1).parquet(self.announced.path)
+        return read_files(announcements, self.drop_folder)
+
+    def watch(self, interval: str) -> list[StreamingQuery]:
+        """Keep discovering and adding workbooks every ``interval``, until both returned queries are stopped."""
+        adding = self.start(self.arrivals())
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        discovering = ticks.writeStream.foreachBatch(lambda *_: self.discover()).trigger(processingTime=interval)
+        return [discovering.start(), adding]
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return workbooks.decode(arrivals, self.rules).records
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id >= self.batches.next_number():
-            with self.batches.writing(batch_id, full=False) as path:
-                concurrently(self.spark, lambda: self._add(batch, batch_id, path), self._list_empty_files)
-
-    def _add(self, batch: DataFrame, batch_id: int, path: str) -> None:
-        batch.write.parquet(path, mode="overwrite")
-        self.outputs.quarantine(f"files/batch={batch_id}", workbooks.bad_files(self._read(path).files()))
-
-    def _list_empty_files(self) -> None:
-        files = workbooks.read_folder(self.spark, self.drop_folder)
-        self.outputs.quarantine("empty_files", workbooks.bad_files(workbooks.empty_files(files, self.drop_folder)))
+        live = self.batches.live()
+        if live and live[-1].number >= batch_id:
+            return
+        if len(live) > MAX_CHANGE_SETS:
+            with self.batches.writing(live[-1].number, full=True) as path:
+                self._read(*(version.path for version in live)).records.write.parquet(path, mode="overwrite")
+        with self.batches.writing(batch_id, full=False) as path:
+            batch.write.parquet(path, mode="overwrite")
+            self.outputs.quarantine(f"files/batch={batch_id}", workbooks.bad_files(self._read(path).files()))
 
     def _read(self, *paths: str) -> workbooks.DecodedWorkbooks:
         return workbooks.DecodedWorkbooks(read_parts(self.spark, workbooks.record_schema(self.rules), paths))

@@ -14,7 +14,7 @@ from panelcast.operators.resent import REPORT_KEY
 from panelcast.operators.screening import screen
 from panelcast.plans.outputs import Outputs
 from panelcast.sources.stored_table import StoredTable
-from panelcast.sources.tables import SCHEMAS
+from panelcast.sources.tables import table_schema
 from panelcast.streaming.base import StreamJob
 
 _REPORT_SCHEMA = (
@@ -28,7 +28,7 @@ class ResentReportStream(StreamJob):
     def __init__(self, outputs: Outputs, rules: BookingRules = DEFAULT_RULES):
         super().__init__(outputs, rules)
         self.reports = StoredTable(self.spark, outputs.path("resent_reports"), _REPORT_SCHEMA, REPORT_KEY)
-        row_schema = SCHEMAS["resent_rows"]
+        row_schema = table_schema("resent_rows", rules.revenue_years)
         self.current_rows = StoredTable(self.spark, outputs.path("current_rows"), row_schema, ["source_row"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from panelcast.functions.amounts import MONEY, as_doubles, money_sum
 from panelcast.functions.months import months_apart
 from panelcast.operators.features import LAGS, trailing_mean
 from panelcast.operators.outliers import EXTREME_REVENUE, SPIKE_FACTOR
-from panelcast.operators.revenue import MONTHLY_KEY, MONTHLY_SCHEMA
-from panelcast.plans.ledger import Instalment, add_up
+from panelcast.operators.revenue import MONTHLY_KEY, MONTHLY_SCHEMA, add_up
+from panelcast.plans.ledger import Instalment
 from panelcast.sources.stored_table import StoredTable
 from panelcast.streaming.base import RevenueStreamJob
 

@@ -25,6 +25,7 @@ EXPORT_SCHEMA = pa.schema(
         *((name, pa.string()) for name in CELL_COLUMNS),
     ]
 )
+NEW_YEAR_SCHEMA = EXPORT_SCHEMA.append(pa.field("kinerja_2027", pa.string()))
 RESENT_SCHEMA = EXPORT_SCHEMA.append(pa.field("revision", pa.int32()))
 
 # File, branch, label, and the file's two revenue cells: the year before, then its own.
@@ -46,7 +47,7 @@ WORKED_EXAMPLE = [
 
 def export_row(number: int, file: str, branch: str | None, label: str | None, before=None, own=None, **others) -> dict:
     """An export row whose two revenue cells stand in the columns of the file's year and the one before."""
-    year = 2026 if file[2:4] == "26" else 2025
+    year = {"26": 2026, "27": 2027}.get(file[2:4], 2025)
     cells = {f"kinerja_{year - 1}": before, f"kinerja_{year}": own}
     return {
         "source_row": number,

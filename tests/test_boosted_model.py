@@ -35,7 +35,8 @@ def trained(spark, medium_panel, tmp_path_factory):
     return outputs, *forecasting.train(medium_panel, outputs)
 
 
-def test_default_settings():
+def test_the_default_model_is_grown_in_full(trained):
+    assert len(trained[1].trees.members) == 1000
     assert DEFAULT_TREES == TreeSettings(trees=1000, learning_rate=0.05, depth=8, seed=42)
 
 
@@ -80,9 +81,13 @@ def test_reloading_changes_no_prediction(spark, tmp_path):
 def test_unseen_names_get_no_forecast_and_are_reported(trained, medium_panel):
     _, model, _ = trained
     known = medium_panel.series.orderBy("branch", "product").limit(1)
-    panel = medium_panel.with_series(known.union(known.withColumn("branch", F.lit("KC New")))).checkpointed()
+    branches = known.union(known.withColumn("branch", F.lit("KC New")))
+    panel = medium_panel.with_series(branches.union(branches.withColumn("product", F.lit("NEW")))).checkpointed()
     assert rows_of(model.forecast(panel, 1).select("branch")) == rows_of(known.select("branch"))
-    assert rows_of(forecasting.unseen_series(model, panel).drop("product")) == [("KC New", "unseen_branch")]
+    unseen = forecasting.unseen_series(model, panel).selectExpr("branch = 'KC New'", "product = 'NEW'", "status")
+    assert rows_of(unseen) == [
+        (False, True, "unseen_product"), (True, False, "unseen_branch"), (True, True, "unseen_both")
+    ]
 
 
 def test_effects_add_up_to_the_forecast(trained, medium_panel):

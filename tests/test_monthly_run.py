@@ -52,6 +52,16 @@ def test_the_lowest_path_names_a_product_before_the_lowest_row(spark, tmp_path):
     assert rows_of(published.select("product", "lag_3")) == [("FIRST", 2), ("OTHER", 1)]
 
 
+def test_folders_that_spark_would_hide_are_read_and_ranked_by_their_real_names(spark, tmp_path):
+    rows = [
+        ("KCU A/0126.xlsx", "KC", "1. First", 0, 1),
+        ("_late/0126.xlsx", "KC", "1. Second", 0, 2),
+        ("x:y/.deep/[1]/_er/0426.xlsx", "KC", "1. Later", 0, 4),
+    ]
+    published = modes.run(spark, "datasets", write_files(tmp_path, monthly_workbooks(rows)), None, strict=True)
+    assert rows_of(published.select("product", "lag_3", "revenue")) == [("FIRST", 3, 4)]
+
+
 def test_a_new_year_is_booked_once_the_rules_reach_it(spark, folders):
     write_files(Path(folders[0]), monthly_workbooks([("0127.xlsx", "KC B", "5. Wesel Kilat", 999, 7)]))
     published = modes.run(spark, "datasets", *folders, rules=DEFAULT_RULES.through(2027))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.config import ALL, TreeSettings
+from panelcast.errors import InputError
 from panelcast.functions.amounts import as_doubles
 from panelcast.models import grouped, intervals, irregular, peers, reconciliation, segments, smoothing
 from panelcast.models.codes import encode_panel
@@ -85,13 +86,25 @@ def test_hybrid_gives_each_pattern_its_method(encoded):
     assert len(sparse.merge(smoothing.intermittent_forecast(profiled).toPandas())) == len(sparse)
 
 
-def test_occurrence_chances_beat_the_overall_rate(medium_panel, training_months):
+def test_hybrid_refuses_regular_series_that_are_too_short_to_model(spark):
+    with pytest.raises(InputError, match="regular series cannot be modelled"):
+        irregular.hybrid_forecast(encode_panel(panel_from(spark, {"KC": [1, 2, 1]}))[0], FEW_TREES)
+    silent = irregular.hybrid_forecast(encode_panel(panel_from(spark, {"KC": [0, 0]}))[0], FEW_TREES, horizon=1)
+    assert rows_of(silent) == [(date(2024, 3, 1), "KC", "P", 0, "zero")]
+
+
+def test_occurrence_chances_beat_the_overall_rate_and_each_series_own(medium_panel, training_months):
     rows = irregular.occurrence_chances(medium_panel).toPandas()
     shares = training_months.assign(active=training_months.revenue != 0).groupby(["branch", "product"]).active.mean()
     shares = shares[(shares > 0) & (shares <= 0.5)]
     assert len(rows) == 10 * len(shares) and rows.probability.between(0, 1).all()
     assert ((rows.probability - rows.active) ** 2).mean() < 0.9 * ((shares.mean() - rows.active) ** 2).mean()
 
+    months = as_doubles(medium_panel.rows()).toPandas().sort_values(KEY).eval("earned = revenue != 0")
+    by_series = months.groupby(["branch", "product"]).earned
+    rows = rows.merge(months.assign(own_rate=(by_series.cumsum() - months.earned + 0.5) / (by_series.cumcount() + 2)))
+    assert ((rows.probability - rows.active) ** 2).mean() < ((rows.own_rate - rows.active) ** 2).mean()
+
 
 def test_capped_training_is_tested_on_true_revenue(encoded, features, training_months):
     rows = irregular.spike_robust_predictions(encoded, FEW_TREES).toPandas().merge(features[[*KEY, "revenue", "lag_1"]])

@@ -13,6 +13,7 @@ from panelcast.operators.ranking import first_rows
 from panelcast.operators.screening import screen
 from panelcast.queries import analysis, audits, cleaning, methods
 from panelcast.sources.tables import read_table
+from panelcast.workspace import checkpointed
 
 # The JVM never compiles a longer method, and then interprets it for every row.
 JIT_LIMIT_BYTES = 8_000
@@ -48,6 +49,18 @@ def test_work_per_series_needs_only_the_panels_two_shuffles(spark, small_tables,
     assert not re.search("Cartesian|NestedLoop|SortMergeJoin|SinglePartition|Python", plan)
 
 
+def test_rows_are_summed_before_they_meet_names_that_cannot_be_broadcast(
+    spark, small_tables, explain, nothing_is_small, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr(revenue, "checkpointed", lambda sums: plans.append(explain(sums)) or checkpointed(sums))
+    naming = explain(revenue.monthly_revenue(read_table(spark, small_tables, "export_rows")))
+    (summing,) = plans
+    assert re.findall(r"Exchange \w+partitioning\((\w+)#\d+, (\w+)", summing) == [("date", "branch")]
+    assert "partial_sum(revenue" in summing and "Join" not in summing
+    assert "export_rows" not in naming and re.search(r"Join \[prod_num#\d+L, _salt", naming)
+
+
 def test_naming_products_reads_three_columns(spark, small_tables, explain):
     plan = explain(cleaning.product_dictionary(spark, small_tables), "formatted")
     assert "ReadSchema: struct<source_row:bigint,source_file:string,categori_produk:string>" in plan
