@@ -94,7 +94,9 @@ class Codec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         transducer = MergeTransducer(ranks)
         self._pieces = regex.compile(pattern).findall
-        self._packed_ids = Memo(lambda piece: array("i", transducer.encode(piece.encode())).tobytes(), REMEMBERED_PIECES)
+        self._packed_ids = Memo(
+            lambda piece: array("i", transducer.encode(piece.encode())).tobytes(), REMEMBERED_PIECES
+        )
         tokens = {rank: token for token, rank in ranks.items()}
         self._unknown_id = max(tokens) + 1
         self._tokens = pa.array(

@@ -97,7 +97,9 @@ def build_index(
             captures = ({**row, "url_key": url_key(row["url"]), "payload": None} for row in scan_archive(**archive))
             while run := sorted(islice(captures, run_length), key=lambda row: [row[name] for name in ORDER]):
                 name = f"{archive['file']}@{run[0]['offset']}"
-                yield pa.RecordBatch.from_pylist([{**row, "run": name, "place": at} for at, row in enumerate(run)], RUNS)
+                yield pa.RecordBatch.from_pylist(
+                    [{**row, "run": name, "place": at} for at, row in enumerate(run)], RUNS
+                )
 
     runs = stored(archives(spark, archive_path).mapInArrow(sorted_runs, from_arrow_schema(RUNS)), "capture-runs")
     n_ranges = max(spark.sparkContext.defaultParallelism, math.ceil(runs.count() / captures_per_range))

@@ -171,8 +171,10 @@ def _verified(aligned: DataFrame, matching: Matching) -> DataFrame:
     )
     ends = F.flatten(F.array_compact(windows))
     # One-row generators keep each step from being copied into the next and recomputed for every word.
-    compared = aligned.select("doc_id", "item_id", "item_words", F.explode(F.array(F.array_compact(places))).alias("equal"))
+    compared = aligned.select(
+        "doc_id", "item_id", "item_words", F.explode(F.array(F.array_compact(places))).alias("equal")
+    )
     span = F.struct(F.array_min(ends).alias("first_word"), F.array_max(ends).alias("last_word"))
-    spans = compared.select("doc_id", "item_id", "equal", F.inline(F.array(span))).where(F.col("first_word").isNotNull())
+    spans = compared.select("doc_id", "item_id", "equal", F.inline(F.array(span))).dropna(subset="first_word")
     n_matched = F.size(F.filter(equal, lambda place: place.between(F.col("first_word"), F.col("last_word"))))
     return spans.select("doc_id", "item_id", "first_word", "last_word", n_matched.cast("long").alias("n_matched"))

@@ -6,17 +6,15 @@ Tasks reach the storage through ``pyarrow.fs``: a mounted folder, HDFS, S3 or GC
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.errors import MissingOutputError
+from panelcast.sources.files import locate
 from panelcast.sources.folders import Folder
 
 MANIFEST = "manifest"
@@ -24,14 +22,14 @@ WRITE_BUFFER_BYTES = 1 << 20
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     return file_system.open_input_file(path)
 
 
 @contextmanager
 def new_file(uri: str) -> Iterator[pa.NativeFile]:
     """A file that gets its name only when it is complete, so a lost or repeated task leaves no half of one."""
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     file_system.create_dir(folder)
@@ -55,9 +53,3 @@ def read_manifest(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def one_task_per_file(files: DataFrame) -> DataFrame:
     """Deal out the rows of a manifest, which are tiny beside the work that each stands for."""
     return files.repartitionByRange(max(1, files.count()), "file")
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Resolve a path as Hadoop prints it: with a scheme, but not escaped."""
-    scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri, re.DOTALL).groups("")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")

@@ -72,7 +72,9 @@ class Forest:
     def _labels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each tree reads the signature round from its own starting digit."""
         n_digits = self.trees * self.min_depth
-        places = (np.arange(0, n_digits, self.min_depth)[:, None] + np.arange(self.min_depth + DEEPER_LEVELS)) % n_digits
+        places = (
+            np.arange(0, n_digits, self.min_depth)[:, None] + np.arange(self.min_depth + DEEPER_LEVELS)
+        ) % n_digits
         for batch in batches:
             digits = bytes_of(batch["signature"])[1].view("<u2").reshape(-1, n_digits)[:, places]
             upper = np.moveaxis(digits[:, :, : self.min_depth], 2, 0).astype(np.uint64)

@@ -121,7 +121,9 @@ def _sketches(corpus: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    rows = corpus.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, fingerprint binary, signature binary")
+    rows = corpus.mapInArrow(
+        sketch, "doc_id long, text_key long, n_shingles long, fingerprint binary, signature binary"
+    )
     return rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns[1:])).alias("sketch")).select("doc_id", "sketch.*")
 
 

@@ -153,7 +153,9 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def _utc_text(moment: Column) -> Column:
     in_utc = F.timestamp_add("SECOND", F.unix_seconds(moment.cast("timestamp")), F.lit("1970").cast("timestamp_ntz"))
-    return F.coalesce(F.concat(F.replace(in_utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z")), F.lit(UNKNOWN_TIME))
+    return F.coalesce(
+        F.concat(F.replace(in_utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z")), F.lit(UNKNOWN_TIME)
+    )
 
 
 def _revisits(captures: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
-CLASHING = "row words part block grove seed score kept n_words text_key tie_break weight lot speaker payload ids".split()
+CLASHING = "row words part block grove seed score kept n_words text_key tie_break weight lot speaker payload".split()
 
 ODD_TEXTS = [
     None,

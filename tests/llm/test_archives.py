@@ -86,7 +86,9 @@ def test_histories_are_in_order_across_runs_and_ranges(spark, tmp_path, nothing_
     warc.write_archives(spark.createDataFrame(rows, f"{PAGES}, seen timestamp"), f"{tmp_path}/warc", "seen")
     capture_index.build_index(spark, f"{tmp_path}/warc", f"{tmp_path}/index", run_length=7, captures_per_range=20)
 
-    keys = [(capture_index.url_key(url), f"{seen:%FT%TZ}" if seen else warc.UNKNOWN_TIME, at) for at, url, _, seen in rows]
+    keys = [
+        (capture_index.url_key(url), f"{seen:%FT%TZ}" if seen else warc.UNKNOWN_TIME, at) for at, url, _, seen in rows
+    ]
     expected, so_far = [], Counter()
     for position, key in enumerate(sorted(keys), 1):
         so_far[key[0]] += 1

@@ -26,7 +26,9 @@ def test_every_participant_is_the_assistant_once(spark):
         "<s>system\nBe brief.</s>\n<s>user name=Al\nTea 🍵?</s>\n<s>assistant\nCoffee.</s>\n<s>user name=Cy\nBoth.</s>\n"
     )
     assert [trained(view) for view in (al, bo, cy)] == [["Tea 🍵?</s>"], ["Coffee.</s>"], ["Both.</s>"]]
-    assert [(view.perspective, view.n_messages, view.n_trained_chars) for view in (al, bo)] == [("Al", 4, 10), ("Bo", 4, 11)]
+    assert [(view.perspective, view.n_messages, view.n_trained_chars) for view in (al, bo)] == [
+        ("Al", 4, 10), ("Bo", 4, 11)
+    ]
 
 
 def test_nulls_repeats_ties_and_forged_markers(spark):

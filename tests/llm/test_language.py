@@ -27,7 +27,9 @@ def examples(spark):
 
 def test_gradients_equal_finite_differences():
     random, untrained = np.random.default_rng(0), ByteNetwork.untrained((2, 3), 4, 3, seed=0)
-    network = ByteNetwork(tuple(bank.astype(float) for bank in untrained.filters), untrained.dense.astype(float), np.zeros(3))
+    network = ByteNetwork(
+        tuple(bank.astype(float) for bank in untrained.filters), untrained.dense.astype(float), np.zeros(3)
+    )
     windows, classes = random.integers(97, 104, (6, 12), dtype=np.uint8), np.arange(6) % 3
 
     def loss():

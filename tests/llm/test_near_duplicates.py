@@ -55,7 +55,9 @@ def test_shingle_sets_equal_brute_force(width):
 def test_pairs_at_the_threshold_are_neighbours_and_unrelated_sets_are_not(spark, nothing_is_small):
     forest, hashes = Forest(), np.random.default_rng(0).integers(2**63, size=(1000, 50), dtype=np.uint64)
     signatures = forest.signatures([part for row in hashes for part in (row[:45], row[5:])])
-    neighbours = forest.neighbours(spark.createDataFrame(enumerate(signatures), "doc_id long, signature binary")).collect()
+    neighbours = forest.neighbours(
+        spark.createDataFrame(enumerate(signatures), "doc_id long, signature binary")
+    ).collect()
     assert {frozenset(row[:2]) for row in neighbours} == {frozenset((at, at + 1)) for at in range(0, 2000, 2)}
     assert len(neighbours) == pytest.approx(1000 * forest.trees * 0.8**forest.min_depth, rel=0.05)
     assert {row.depth for row in neighbours} == set(range(5, 14))
