@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from panelcast.functions.months import shift_month
-from tests.samples import EXPORT_SCHEMA, RESENT_SCHEMA, export_row, monthly_workbooks
+from tests.samples import EXPORT_SCHEMA, NEW_YEAR_SCHEMA, RESENT_SCHEMA, export_row, monthly_workbooks
 
 BRANCHES = [
     *("All", "KC A", "kc  a", "KC B", ' KC "C", Blok\r\n2 '),
@@ -37,6 +37,7 @@ ODD_CELLS = MISSING_CELLS + UNUSUAL_NOTATIONS + REVERSALS_AND_SPIKES + UNREADABL
 ODD_FORECASTS = [None, float("nan"), float("-inf"), 0.0]
 OFFICES = [("R1", "K1"), ("R1", "K2"), ("R2", "K1"), ("All", "All"), (None, "K1"), ("R1", " ")]
 MISNAMED_FILES = ["1326.xlsx", "0625.XLSX", "0125.xlsx\n", "1224.xlsx", "0127.xlsx", ""]
+TURN_OF_THE_YEAR = [date(2026, 2, 1), date(2026, 12, 1), date(2027, 1, 1), date(2027, 2, 1)]
 FORECAST_LINES = [
     "date,branch,product,forecast",
     "",
@@ -78,6 +79,7 @@ def write_odd_tables(folder: Path, seed: int = 1, first: date = date(2025, 1, 1)
             {"line_id": range(n_lines), "file_path": ["f.csv"] * n_lines, "line_text": FORECAST_LINES}
         ),
         "report_requests": _report_requests(draw),
+        "rollover_rows": pa.Table.from_pylist(_export_rows(draw, TURN_OF_THE_YEAR), NEW_YEAR_SCHEMA),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -124,7 +124,10 @@ def test_late_arrivals_and_the_estimate_at_the_close(ask):
         ("0226.xlsx", "A", 8, datetime(2026, 3, 1)),
         ("0226.xlsx", "B", 16, datetime(2026, 3, 12)),
     ]
-    rows = [export_row(at, file, name, "1. P", 0, cell, loaded_at=time) for at, (file, name, cell, time) in enumerate(arrivals)]
+    rows = [
+        export_row(at, file, name, "1. P", 0, cell, loaded_at=time)
+        for at, (file, name, cell, time) in enumerate(arrivals)
+    ]
     assert ask(audits.late_arrival_impact, export_rows=rows) == [
         (JAN, "P", 3, 2, 1, 1, 7, 29), (FEB, "P", 2, 1, 1, 8, 24, 2)
     ]
@@ -260,7 +263,10 @@ def test_merged_branch_panel(ask):
     spellings = [
         ("KC Abc", "K", 1), ("KC Abc", "K", 2), ("kc  abc", None, 4), ("KC Abd", "K", 8), ("KC Abe", "Other", 16)
     ]
-    rows = [export_row(at, "0126.xlsx", name, "1. P", 0, cell, nama_kcu=kcu) for at, (name, kcu, cell) in enumerate(spellings)]
+    rows = [
+        export_row(at, "0126.xlsx", name, "1. P", 0, cell, nama_kcu=kcu)
+        for at, (name, kcu, cell) in enumerate(spellings)
+    ]
     assert ask(cleaning.merged_branch_panel, export_rows=rows) == [
         ("KC Abc", "P", JAN, 15, 3), ("KC Abe", "P", JAN, 16, 1)
     ]
