@@ -16,7 +16,6 @@ from panelcast.operators.joins import Lookup, salted_join
 
 UNKNOWN_SPEAKER = "unknown"
 LAST_TURN = (1 << 63) - 1
-PART = ["conv_id", "from_turn", "shard"]
 # A stretch of turns is divided further when ties give it this many times the rows it should have.
 CROWDING = 4
 
@@ -59,17 +58,17 @@ def rotate_perspectives(
     )
     placed = _with_parts(rows, template.turns_per_part)
     in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
-    parts = placed.groupBy(*PART).agg(in_order.alias("messages"))
+    parts = placed.groupBy("part").agg(in_order.alias("messages"))
 
     speakers = rows.where(~F.col("speaker").isin(*template.system_speakers))
     participants = speakers.select("conv_id", F.col("speaker").alias("perspective")).distinct()
-    part_keys = placed.select(*PART).distinct().withColumn("spread", F.xxhash64(*PART))
-    views = parts.join(salted_join(part_keys, participants, ["conv_id"], "spread"), PART)
+    part_keys = placed.select("conv_id", "part").distinct()
+    views = parts.join(salted_join(part_keys, participants, ["conv_id"], spread_by="part"), "part")
 
     segments = F.transform("messages", lambda message: _segment(message, F.col("perspective"), template))
-    rendered = views.select(*PART, "perspective", segments.alias("segments"))
+    rendered = views.select("part", "perspective", segments.alias("segments"))
     return rendered.select(
-        *PART,
+        "part.*",
         "perspective",
         F.size("segments").alias("n_messages"),
         F.concat_ws("", "segments.text").alias("text"),
@@ -79,18 +78,18 @@ def rotate_perspectives(
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add the key of each message's part. In a crowded stretch each turn stands alone, in shards of bounded size."""
+    """Add each message's ``part``. In a crowded stretch each turn stands alone, in shards of bounded size."""
     turn = F.col("turn")
     stretched = rows.withColumn("stretch", F.coalesce(F.try_subtract(turn, F.pmod(turn, F.lit(turns_per_part))), turn))
     sizes = stretched.groupBy("conv_id", "stretch").count().where(F.col("count") > CROWDING * turns_per_part)
     crowded = Lookup.of(sizes.select("conv_id", "stretch", F.ceil(F.col("count") / turns_per_part).alias("n_shards")))
     n_shards = F.col("n_shards")
-    return stretched.join(crowded.frame, ["conv_id", "stretch"], "left").withColumns(
-        {
-            "from_turn": F.when(n_shards.isNull(), F.col("stretch")).otherwise(turn),
-            "shard": F.when(n_shards.isNull(), 0).otherwise(F.pmod(F.xxhash64("speaker", "text"), n_shards)),
-        }
+    part = F.struct(
+        "conv_id",
+        F.when(n_shards.isNull(), F.col("stretch")).otherwise(turn).alias("from_turn"),
+        F.when(n_shards.isNull(), 0).otherwise(F.pmod(F.xxhash64("speaker", "text"), n_shards)).alias("shard"),
     )
+    return stretched.join(crowded.frame, ["conv_id", "stretch"], "left").withColumn("part", part)
 
 
 def _segment(message: Column, perspective: Column, template: ChatTemplate) -> Column:
