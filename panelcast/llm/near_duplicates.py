@@ -8,6 +8,8 @@
    by a bound or compared, in tiles of bounded size that return a spanning set of links.
 
 So no number of neighbours or size of region loses a link: one is missed only if its ends share no region at all.
+The work is linear in the size of a group, except for strays that resemble it without belonging to it and that the
+bound cannot rule out. Each of those meets the whole grove, spread over the cluster in tiles.
 """
 
 from __future__ import annotations

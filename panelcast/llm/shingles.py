@@ -14,9 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelcast.llm.batches import Words, combined, offsets_of, owners_of, places_in
+from panelcast.llm.batches import Words, combined, offsets_of, owners_of, places_in, stretches
 
-COLUMNS_PER_PRODUCT = 1024
+# A shingle that more than this share of all pairs have is cheaper to count in a matrix product.
+COMMON_SHARE = 1 / 500
+SHINGLES_PER_PRODUCT = 1024
+PAIRS_PER_STEP = 1 << 21
 
 
 def hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -58,21 +61,45 @@ class ExactSets:
         return np.bincount(members[1:][members[1:] == members[:-1]] >> 32, minlength=n_pairs)
 
     def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The shingles shared by each two different texts that the masks select, as a product of 0/1 matrices."""
-        counts = np.bincount(self.shingles)
-        shared = counts > 1
-        for side in (left, right):
-            shared &= np.bincount(self.shingles[side[self.owners]], minlength=len(counts)) > 0
-        relevant = shared[self.shingles]
-        owners, columns = self.owners[relevant], offsets_of(shared)[self.shingles[relevant]]
+        """The shingles that each text of one mask shares with each text of the other.
+
+        Shingles that many of those pairs share are counted by a product of 0/1 matrices, and rare ones pair by pair.
+        """
+        (rows, in_rows), (columns, in_columns) = self._of_side(left), self._of_side(right)
+        n_shingles = self.shingles.max(initial=0) + 1
+        n_rows, n_columns = np.bincount(in_rows, minlength=n_shingles), np.bincount(in_columns, minlength=n_shingles)
         overlaps = np.zeros((left.sum(), right.sum()), np.int32)
-        for first in range(0, shared.sum(), COLUMNS_PER_PRODUCT):
-            inside = (columns >= first) & (columns < first + COLUMNS_PER_PRODUCT)
-            matrix = np.zeros((len(self.sizes), min(COLUMNS_PER_PRODUCT, shared.sum() - first)), np.float32)
-            matrix[owners[inside], columns[inside] - first] = 1
-            overlaps += (matrix[left] @ matrix[right].T).astype(np.int32)
+        is_common = n_rows * n_columns > overlaps.size * COMMON_SHARE
+
+        common = np.flatnonzero(is_common)
+        for first in range(0, len(common), SHINGLES_PER_PRODUCT):
+            chosen = common[first : first + SHINGLES_PER_PRODUCT]
+            of_rows = _incidence(rows, in_rows, left.sum(), chosen)
+            overlaps += (of_rows @ _incidence(columns, in_columns, right.sum(), chosen).T).astype(np.int32)
+
+        n_partners, first_partners = np.where(is_common, 0, n_columns)[in_rows], offsets_of(n_columns)[in_rows]
+        for start, stop in stretches(n_partners, PAIRS_PER_STEP):
+            counts = n_partners[start:stop]
+            partners = columns[np.repeat(first_partners[start:stop], counts) + places_in(counts)]
+            np.add.at(overlaps.ravel(), np.repeat(rows[start:stop], counts) * overlaps.shape[1] + partners, np.int32(1))
         return overlaps
 
+    def _of_side(self, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The owners, numbered within the mask, and the shingles of its texts, sorted by shingle."""
+        inside = side[self.owners]
+        members = np.sort(self.shingles[inside] << 32 | offsets_of(side)[self.owners[inside]])
+        return members & 0xFFFFFFFF, members >> 32
+
+
+def _incidence(owners: np.ndarray, shingles: np.ndarray, n_owners: int, chosen: np.ndarray) -> np.ndarray:
+    """Which owner has which of the ``chosen`` shingles. Both those and ``shingles`` are sorted."""
+    near = slice(*np.searchsorted(shingles, [chosen[0], chosen[-1] + 1]))
+    places = np.searchsorted(chosen, shingles[near])
+    found = chosen[places] == shingles[near]
+    matrix = np.zeros((n_owners, len(chosen)), np.float32)
+    matrix[owners[near][found], places[found]] = 1
+    return matrix
+
 
 def _counts(words: Words, width: int) -> np.ndarray:
     return np.maximum(words.lengths - (width - 1), words.lengths > 0)
