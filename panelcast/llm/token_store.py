@@ -7,7 +7,7 @@ format of ``planes``. The manifest has one row per shard, from which every posit
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -20,10 +20,11 @@ from tokenizers import Tokenizer
 
 from panelcast.llm import files
 from panelcast.llm.batches import binary_array, list_array, offsets_of, small_batches, stretches
-from panelcast.llm.caches import Memo, PerWorker
+from panelcast.llm.caches import PerWorker
 from panelcast.llm.files import new_file, open_file
 from panelcast.llm.planes import Layout, Shard, write_shard
 from panelcast.llm.tables import identified_texts
+from panelcast.llm.word_encoder import build_encoder
 from panelcast.sources.folders import Folder
 
 MANIFEST_SCHEMA = "file string, first_doc long, last_doc long, n_docs long, n_tokens long"
@@ -42,12 +43,14 @@ def write_tokens(
     Args:
         tokenizer_file: A JSON file of the ``tokenizers`` library. Only the submitting machine needs it.
         by_word: Encode each distinct word once and reuse its ids, which is several times faster. This is exact
-            for tokenizers that split at white space and drop it, and wrong for all others.
+            for tokenizers that drop white space and split there and before punctuation; others are refused.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_bytes = 2 if highest_id < 1 << 16 else 4
-    encoder = PerWorker(docs.sparkSession, _encoder, definition, by_word)
+    # Built here once only so that an unsuitable tokenizer is refused before any work is done.
+    build_encoder(definition, by_word)
+    encoder = PerWorker(docs.sparkSession, build_encoder, definition, by_word)
     folder = Folder(docs.sparkSession, path).qualified()
     end = array("I", [end_id]).tobytes()
 
@@ -108,18 +111,3 @@ def _documents(shard: Shard, shard_start: int, lowest: int, highest: int, packed
         yield pa.record_batch(
             {"doc_id": doc_ids[a:b], "start": shard_start + offsets[a:b], "n_tokens": np.diff(bounds), "ids": column}
         )
-
-
-def _encoder(definition: str, by_word: bool) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its ids as uint32 bytes."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
-
-    if not by_word:
-        return encode
-    known = Memo(encode)
-    return lambda text: b"".join(map(known.__getitem__, text.split()))

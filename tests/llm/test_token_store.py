@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import random
+import string
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +13,11 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from panelcast.errors import MissingOutputError
+from panelcast.errors import InputError, MissingOutputError
 from panelcast.llm import queries
 from panelcast.llm.planes import Layout, Shard, to_planes, write_shard
 from panelcast.llm.token_store import read_tokens, write_tokens
+from panelcast.llm.word_encoder import CLOSING_MARKS, PLAIN_LETTERS, build_encoder
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
@@ -59,6 +63,19 @@ def test_damage_is_noticed_and_spoils_only_its_block():
         Shard(pa.BufferReader(bytes(data[:-1])))
 
 
+def test_encoding_by_word_changes_no_id_or_is_refused():
+    word_level, byte_level = (
+        Path(queries.tokenizer_file(name)).read_text() for name in ("word_bpe_49k.json", "byte_bpe_50k.json")
+    )
+    with pytest.raises(InputError, match="word by word"):
+        build_encoder(byte_level, by_word=True)
+    quick, plain = build_encoder(word_level, by_word=True), build_encoder(word_level, by_word=False)
+    others = ["'s", "'", "<|endoftext|>", "\u030c", "İ", "Σ", "1", "\xa0", "\x1c", "-"]
+    pieces = [*PLAIN_LETTERS, *CLOSING_MARKS * 3, *string.whitespace * 6, *others]
+    text = "".join(random.Random(0).choices(pieces, k=200_000)).encode()
+    assert quick(text) == plain(text)
+
+
 @pytest.mark.parametrize(
     ("tokenizer", "by_word", "plane_bits"), [("word_bpe_49k.json", True, 8), ("byte_bpe_50k.json", False, 1)]
 )
