@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import whole_text
-from panelcast.operators.joins import Lookup, salted_join
+from panelcast.operators.joins import salted_join
+from panelcast.workspace import checkpointed
 
 UNKNOWN_SPEAKER = "unknown"
 LAST_TURN = (1 << 63) - 1
 # A stretch of turns is divided further when ties give it this many times the rows it should have.
 CROWDING = 4
+MAX_BROADCAST_STRETCHES = 100_000
 
 
 @dataclass(frozen=True)
@@ -82,14 +84,16 @@ def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     turn = F.col("turn")
     stretched = rows.withColumn("stretch", F.coalesce(F.try_subtract(turn, F.pmod(turn, F.lit(turns_per_part))), turn))
     sizes = stretched.groupBy("conv_id", "stretch").count().where(F.col("count") > CROWDING * turns_per_part)
-    crowded = Lookup.of(sizes.select("conv_id", "stretch", F.ceil(F.col("count") / turns_per_part).alias("n_shards")))
-    n_shards = F.col("n_shards")
+    crowded = checkpointed(sizes)
+    if crowded.count() <= MAX_BROADCAST_STRETCHES:
+        crowded = F.broadcast(crowded)
+    n_shards = F.ceil(F.col("count") / turns_per_part)
     part = F.struct(
         "conv_id",
         F.when(n_shards.isNull(), F.col("stretch")).otherwise(turn).alias("from_turn"),
         F.when(n_shards.isNull(), 0).otherwise(F.pmod(F.xxhash64("speaker", "text"), n_shards)).alias("shard"),
     )
-    return stretched.join(crowded.frame, ["conv_id", "stretch"], "left").withColumn("part", part)
+    return stretched.join(crowded, ["conv_id", "stretch"], "left").withColumn("part", part)
 
 
 def _segment(message: Column, perspective: Column, template: ChatTemplate) -> Column:

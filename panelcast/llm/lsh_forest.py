@@ -70,7 +70,7 @@ class Forest:
         return inside.union(across).where(F.col("doc_id") != F.col("other")).select("doc_id", "other", "depth")
 
     def _labels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each tree reads the signature round from its own starting digit."""
+        """Each tree reads the signature from its own starting digit on, and wraps at the end."""
         n_digits = self.trees * self.min_depth
         places = (
             np.arange(0, n_digits, self.min_depth)[:, None] + np.arange(self.min_depth + DEEPER_LEVELS)

@@ -200,7 +200,7 @@ def _page_record(page: dict[str, Any]) -> Record:
     }
     if not original:
         return Record(fields, head + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], original["captured_at"], digest),
         "WARC-Refers-To-Target-URI": quote(original["url"], safe=string.punctuation),
@@ -208,4 +208,4 @@ def _page_record(page: dict[str, Any]) -> Record:
         "X-Refers-To-Page-ID": str(original["page_id"]),
         "WARC-Truncated": "length",
     }
-    return Record(fields | reference, head)
+    return Record(fields | pointer, head)
