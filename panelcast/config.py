@@ -91,6 +91,6 @@ class TreeSettings:
 DEFAULT_RULES = BookingRules()
 DEFAULT_TREES = TreeSettings()
 
-# For the models that see only earlier months. Their error stops falling within this many trees; the
+# For the models that see only earlier months. More trees than this hardly lower their error; the
 # further trees of the default model mostly learn to read the target out of its inclusive rolling mean.
 LEAK_FREE_TREES = TreeSettings(trees=50)
