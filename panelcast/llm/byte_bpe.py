@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding of whole tables, without a shuffle.
 
 Every row is answered for by itself, whatever its id. A null text has no ids, and null ids give the empty text.
-What counts as a letter follows the Unicode version of the ``regex`` package. Next to a character that is newer than
-another encoder's tables, the two may cut a text differently; both encodings decode to the same text.
+Letters and digits are those of Unicode 16.0, as for the tiktoken library, whose ids the encoder reproduces.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,16 @@ from panelcast.llm.transducers import MergeTransducer, Utf8Stream
 
 # The pieces within which merges apply: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that the ``regex`` package knows and Unicode 16.0 does not. They are cut like other signs.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+    2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CODE_POINTS) + "]"
 IDS_PER_STEP = 4096
 IDS_PER_BATCH = 1 << 20
 REMEMBERED_PIECES = 300_000
@@ -93,7 +103,7 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         transducer = MergeTransducer(ranks)
-        self._pieces = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._packed_ids = Memo(
             lambda piece: array("i", transducer.encode(piece.encode())).tobytes(), REMEMBERED_PIECES
         )
@@ -104,7 +114,8 @@ class Codec:
         )
 
     def encode(self, batch: Sequence[str]) -> pa.ListArray:
-        packed = [b"".join(map(self._packed_ids.__getitem__, self._pieces(text))) for text in batch]
+        has_newer = pc.match_substring_regex(pa.array(batch, pa.large_string()), NEWER_CHARACTER).to_pylist()
+        packed = [b"".join(map(self._packed_ids.__getitem__, pieces)) for pieces in map(self._pieces, batch, has_newer)]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return list_array(offsets_of(np.array([len(row) // ids.itemsize for row in packed])), ids)
 
@@ -121,3 +132,9 @@ class Codec:
             yield utf8.finish()
 
         return pa.array(["".join(stream(first, stop)) for first, stop in zip(bounds, bounds[1:])], pa.string())
+
+    def _pieces(self, text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return self._pattern.findall(text)
+        as_signs = regex.sub(NEWER_CHARACTER, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(as_signs)]
