@@ -4,6 +4,10 @@ A *spaced seed* is the hash of the words under the ones of a fixed mask, such as
 zeros are ignored (Ma, Tromp and Li, "PatternHunter", 2002). The seeds of the documents are joined with those of
 the benchmark. Each hit lays an item against a document, and that alignment is then compared word by word.
 
+Wording that the benchmark repeats, such as an instruction before every question, would lay each of those items
+against each document that has it. Its seeds are *crowded*, and both sides replace them with seeds of *wide* masks,
+which take in a whole overlap. One item then answers for all that share a wide seed, and no verdict changes.
+
 Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing. Null and
 blank texts overlap with nothing. Documents and items without an id are left out; rows that share an id are all
 searched and share their verdict. Items with the same words count as one, under the lowest id.
@@ -17,10 +21,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import ODD_MULTIPLIER, Words, folded, list_array, offsets_of, small_batches
+from panelcast.llm.batches import ODD_MULTIPLIER, Words, combined, folded, list_array, offsets_of, small_batches
 from panelcast.llm.tables import identified_texts, stored
 from panelcast.operators.joins import salted_join
 
@@ -28,9 +33,14 @@ from panelcast.operators.joins import salted_join
 MIN_FILTER_BITS, MAX_FILTER_BITS = 1 << 23, 1 << 28
 FILTER_BITS_PER_SEED = 256
 FILTER_PROBES = 4
+PASS_NONE, PASS_ALL = np.zeros(1, np.uint64), ~np.zeros(1, np.uint64)
 SEEDED = "doc_id long, words array<long>, seeds array<struct<seed: long, place: long>>"
 
 
+def _ones(mask: str) -> list[int]:
+    return [at for at, mark in enumerate(mask) if mark == "1"]
+
+
 @dataclass(frozen=True)
 class Matching:
     """What counts as an overlap, and the masks that find every one.
@@ -40,18 +50,20 @@ class Matching:
             in the document. An item too short for that must appear whole.
         min_words: Shorter items are ignored, because their words meet by chance.
         masks: They are checked to hit however the substitutions are placed.
+        crowd: A seed is crowded if the benchmark has it more often than this.
     """
 
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
     masks: tuple[str, ...] = ("1011111", "1110010101")
+    crowd: int = 64
 
     def __post_init__(self) -> None:
+        if any(mask != mask.strip("0") for mask in self.masks):
+            raise ValueError("a mask must begin and end with 1")
         placements = [
-            {shift + at for at, mark in enumerate(mask) if mark == "1"}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
+            {shift + at for at in _ones(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)
         ]
         for replaced in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(replaced) for placement in placements):
@@ -59,20 +71,32 @@ class Matching:
         if min(map(len, self.masks)) > self.min_words:
             raise ValueError(f"no mask fits into {self.min_words} words")
 
+    def wide_masks(self) -> list[str]:
+        """One mask for each way in which the equal words of an overlap can lie, those of short items included."""
+        needed = self.window - self.substitutions
+        spreads = ((0, *rest) for rest in combinations(range(1, self.window), needed - 1))
+        masks = ["".join(str(int(at in ones)) for at in range(ones[-1] + 1)) for ones in spreads]
+        return masks + ["1" * length for length in range(self.min_words, needed)]
+
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per place where a document overlaps an item of ``benchmark`` (``item_id``, ``text``).
 
     The columns are ``doc_id``, ``item_id``, the document's ``first_word`` and ``last_word`` of the overlap, counted
-    from 0, and ``n_matched``, the words between them that equal the item's.
+    from 0, and ``n_matched``, the words between them that equal the item's. An overlap that consists of crowded
+    wording alone is not listed for every item and place, but at least once for each document that has it.
     """
-    item_texts = identified_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    distinct_items = _seeded(item_texts, matching).groupBy("words", "seeds").agg(F.min("doc_id").alias("item_id"))
-    long_items = distinct_items.where(F.size("words") >= matching.min_words)
-    items = stored(long_items.withColumn("item_key", F.xxhash64("words")), "benchmark")
+    items = _distinct_items(benchmark, matching, PASS_NONE)
     item_seeds = items.select("item_key", F.inline("seeds")).withColumnRenamed("place", "item_place")
-
-    suspects = _seeded(identified_texts(docs), matching, _bloom_filter(item_seeds))
+    crowds = item_seeds.groupBy("seed").count().where(F.col("count") > matching.crowd).select("seed")
+    crowded, sought = PASS_NONE, item_seeds.select("seed")
+    if not crowds.isEmpty():
+        crowded = _bloom_filter(crowds)
+        item_seeds = _one_item_per_crowd(_distinct_items(benchmark, matching, crowded), matching)
+        # The replaced seeds stay sought, because they tell a document where to lay the wide masks.
+        sought = sought.union(item_seeds.select("seed"))
+
+    suspects = _seeded(identified_texts(docs), matching, crowded, _bloom_filter(sought))
     suspects = stored(suspects.withColumn("doc_key", F.xxhash64("words")), "suspects")
     document = ["doc_id", "doc_key"]
     hits = salted_join(suspects.select(*document, F.inline("seeds")), item_seeds, ["seed"], "doc_id")
@@ -101,19 +125,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return identified.join(leaked, identified["doc_id"] == leaked["doc_id"], "left_anti")
 
 
-def _seeded(corpus: DataFrame, matching: Matching, bloom_filter: np.ndarray | None = None) -> DataFrame:
-    """The hashed ``words`` and the ``seeds`` of each text that has any; with a filter, only seeds that pass it."""
-    shared_filter = corpus.sparkSession.sparkContext.broadcast(bloom_filter)
+def _distinct_items(benchmark: DataFrame, matching: Matching, crowded: np.ndarray) -> DataFrame:
+    """``item_id``, ``item_key``, ``words`` and ``seeds`` of each wording that is long enough to be sought."""
+    item_texts = identified_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+    seeded = _seeded(item_texts, matching, crowded, PASS_ALL).where(F.size("words") >= matching.min_words)
+    items = seeded.groupBy("words", "seeds").agg(F.min("doc_id").alias("item_id"))
+    return stored(items.withColumn("item_key", F.xxhash64("words")), "benchmark")
+
+
+def _one_item_per_crowd(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``seed`` with its ``item_key`` and ``item_place``. One that is still crowded keeps its shortest item.
+
+    Such a seed is wide. A hit on it is an overlap with all its items, or else only with the one that it covers whole.
+    """
+    places = items.select(F.size("words").alias("n_words"), "item_id", "item_key", F.inline("seeds"))
+    shortest = F.min(F.struct("n_words", "item_id", "item_key", "place")).alias("shortest")
+    shared = places.groupBy("seed").agg(shortest, F.count("*").alias("n")).where(F.col("n") > matching.crowd)
+    chosen = places.join(shared, "seed", "left_anti").unionByName(shared.select("seed", "shortest.*"))
+    return stored(chosen.select("seed", "item_key", F.col("place").alias("item_place")), "benchmark-seeds")
+
+
+def _seeded(corpus: DataFrame, matching: Matching, crowded: np.ndarray, sought: np.ndarray) -> DataFrame:
+    """The hashed ``words`` and the ``seeds`` of each text that has any seed which passes the filter ``sought``."""
+    filters = corpus.sparkSession.sparkContext.broadcast((crowded, sought))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words.of(folded(batch["text"]))
             hashes = words.hashes()
-            found = [_seeds(hashes, words.offsets, mask, shared_filter.value) for mask in matching.masks]
-            owners, places, seeds = (np.concatenate(parts) for parts in zip(*found))
+            owners, places, seeds = np.hstack([*_seeds(hashes, words.offsets, matching, *filters.value)])
             order = np.argsort(owners, kind="stable")
             rows, counts = np.unique(owners, return_counts=True)
-            pairs = pa.StructArray.from_arrays([seeds[order].view(np.int64), places[order]], ["seed", "place"])
+            pairs = pa.StructArray.from_arrays([seeds[order], places[order]], ["seed", "place"])
             columns = {
                 "doc_id": batch["doc_id"].take(rows),
                 "words": list_array(words.offsets, hashes.view(np.int64)).take(rows),
@@ -125,25 +168,51 @@ def _seeded(corpus: DataFrame, matching: Matching, bloom_filter: np.ndarray | No
 
 
 def _seeds(
-    hashes: np.ndarray, offsets: np.ndarray, mask: str, bloom_filter: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the place in it and the value of every seed of one mask."""
-    starts = np.arange(len(hashes) - len(mask) + 1)
-    seeds = np.full(len(starts), int(mask, 2), np.uint64)
-    for shift in (at for at, mark in enumerate(mask) if mark == "1"):
-        seeds *= ODD_MULTIPLIER
-        seeds ^= hashes[shift : shift + len(starts)]
-    for probe in range(FILTER_PROBES if bloom_filter is not None else 0):
+    hashes: np.ndarray, offsets: np.ndarray, matching: Matching, crowded: np.ndarray, sought: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each mask, three rows: the text, the place in it and the value of its seeds."""
+    padded = np.pad(hashes, (0, max(matching.window, *map(len, matching.masks))))
+    everywhere = np.arange(len(hashes))
+
+    def under(mask: str, where: slice | np.ndarray) -> np.ndarray:
+        starts = everywhere[where]
+        seeds = np.full(len(starts), xxhash.xxh3_64_intdigest(mask.encode()), np.uint64)
+        for shift in _ones(mask):
+            seeds *= ODD_MULTIPLIER
+            seeds ^= padded[shift:][where]
+        passed = _passing(seeds, sought)
+        starts, seeds = starts[passed], seeds[passed].view(np.int64)
+        owners = np.searchsorted(offsets, starts, side="right") - 1
+        return np.stack([owners, starts - offsets[owners], seeds])[:, starts + len(mask) <= offsets[owners + 1]]
+
+    reaches_crowd = np.zeros(len(hashes), bool)
+    for mask in matching.masks:
+        owners, places, seeds = found = under(mask, slice(len(hashes)))
+        hot = _passing(seeds.astype(np.uint64), crowded)
+        for back in range(matching.window - len(mask) + 1):
+            reaches_crowd[offsets[owners[hot]] + np.maximum(places[hot] - back, 0)] = True
+        yield np.delete(found, hot, axis=1)
+
+    wide_starts = np.flatnonzero(reaches_crowd)
+    for mask in matching.wide_masks() if len(wide_starts) else ():
+        found = under(mask, wide_starts)
+        owners, _, seeds = found.astype(np.uint64)
+        first_in_text = np.unique(combined(owners, seeds), return_index=True)[1]
+        yield found[:, first_in_text]
+
+
+def _passing(seeds: np.ndarray, bloom_filter: np.ndarray) -> np.ndarray:
+    """The places of the seeds that pass a filter."""
+    places = np.arange(len(seeds))
+    for probe in range(FILTER_PROBES):
         bit = ((seeds >> 32) + probe * (seeds & 0xFFFFFFFF)) & (64 * len(bloom_filter) - 1)
         passed = np.flatnonzero(bloom_filter[bit >> 6] >> (bit & 63) & 1)
-        starts, seeds = starts[passed], seeds[passed]
-    owners = np.searchsorted(offsets, starts, side="right") - 1
-    whole = starts + len(mask) <= offsets[owners + 1]
-    return owners[whole], (starts - offsets[owners])[whole], seeds[whole]
+        places, seeds = places[passed], seeds[passed]
+    return places
 
 
 def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
-    """A filter that every benchmark seed passes, so that nearly all seeds of the corpus are never shuffled."""
+    """A filter that each of these seeds passes, and nearly no other: most seeds of the corpus are never shuffled."""
     wanted = 1 << (FILTER_BITS_PER_SEED * item_seeds.count()).bit_length()
     n_bits = min(max(wanted, MIN_FILTER_BITS), MAX_FILTER_BITS)
     high, low = F.shiftrightunsigned("seed", 32), F.col("seed").bitwiseAND(0xFFFFFFFF)
@@ -162,7 +231,11 @@ def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
 def _verified(aligned: DataFrame, matching: Matching) -> DataFrame:
     """Compare each item with the words it was laid against, and keep the windows with enough equal words."""
     shift, item, equal = F.col("shift"), F.col("item_words"), F.col("equal")
-    places = F.transform(item, lambda word, at: F.when(word == F.get("words", (shift + at).cast("int")), shift + at))
+    # Only the words under the item travel on, so an alignment costs the same in a document of any length.
+    covered = F.slice("words", (F.greatest(shift, F.lit(0)) + 1).cast("int"), F.size(item))
+    aligned = aligned.select("doc_id", "item_id", item, shift, F.explode(F.array(covered)).alias("covered"))
+    overhang = F.least(shift, F.lit(0)).cast("int")
+    places = F.transform(item, lambda word, at: F.when(word == F.get("covered", overhang + at), shift + at))
     needed = F.least(F.size(item), F.lit(matching.window - matching.substitutions))
     windows = F.zip_with(
         equal,
