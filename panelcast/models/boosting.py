@@ -182,4 +182,7 @@ def _blocks(rows: DataFrame, cuts: Sequence[np.ndarray], unit: float, n_blocks:
         packed = np.frombuffer(b"".join(part for (part,) in parts), record)
         return [_Block(packed["bins"].T.copy(), packed["residual"].copy(), 1 + max(map(len, cuts)))]
 
-    return rows.mapInArrow(pack, "packed binary").repartition(n_blocks).rdd.mapPartitions(unpack)
+    # Rows are dealt by their content. A task that is repeated after a loss may meet them in another order, and
+    # dealing by position would then give some to two blocks and others to none.
+    dealt = rows.repartition(n_blocks, "features", "target")
+    return dealt.mapInArrow(pack, "packed binary").rdd.mapPartitions(unpack)

@@ -52,6 +52,17 @@ def test_one_outlier_does_not_coarsen_the_usual_values(spark):
     assert 0 < cuts[0] < 0.3 and cuts[-1] > 3
 
 
+def test_a_row_reaches_the_same_block_in_whatever_order_it_is_read(spark):
+    def blocks(values: np.ndarray) -> list[list[float]]:
+        dealt = boosting._blocks(examples(spark, values[:, None], values), [np.array([150.0])], unit=1.0, n_blocks=3)
+        return [sorted(block.residuals) for block in dealt.collect()]
+
+    values = np.arange(300.0)
+    in_order = blocks(values)
+    assert in_order == blocks(values[::-1])
+    assert sorted(sum(in_order, [])) == values.tolist() and min(map(len, in_order)) > 50
+
+
 def test_forecasts_are_the_same_bits_however_the_rows_are_divided(spark, monkeypatch):
     amounts = np.random.default_rng(0).lognormal(size=(13_000, 8)).round(2)
     panel, _ = encode_panel(panel_from(spark, {f"KC {number}": row for number, row in enumerate(amounts.tolist())}))
