@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,12 +30,18 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if not context.master.startswith("local"):
             raise PanelcastError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="panelcast-")
+        path = _temporary_folder().name
     if not in_use:
         context.setCheckpointDir(path)
     return Folder(spark, path)
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="panelcast-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared space that lasts until the application ends."""
     return shared_folder(spark).make_temporary_child(f"{purpose}-{uuid.uuid4().hex}").path
