@@ -6,7 +6,8 @@ the benchmark. Each hit lays an item against a document, and that alignment is t
 
 Wording that the benchmark repeats, such as an instruction before every question, would lay each of those items
 against each document that has it. Its seeds are *crowded*, and both sides replace them with seeds of *wide* masks,
-which take in a whole overlap. One item then answers for all that share a wide seed, and no verdict changes.
+which take in a whole overlap. A wide seed that is still crowded is *common*, and the stretch of a document that
+such seeds cover is a *passage*. Each distinct passage is compared with the items once, for all documents that have it.
 
 Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing. Null and
 blank texts overlap with nothing. Documents and items without an id are left out; rows that share an id are all
@@ -15,17 +16,29 @@ searched and share their verdict. Items with the same words count as one, under
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import ODD_MULTIPLIER, Words, combined, folded, list_array, offsets_of, small_batches
+from panelcast.llm.batches import (
+    ODD_MULTIPLIER,
+    Words,
+    combined,
+    folded,
+    list_array,
+    offsets_of,
+    places_in,
+    small_batches,
+)
 from panelcast.llm.tables import identified_texts, stored
 from panelcast.operators.joins import salted_join
 
@@ -34,7 +47,10 @@ MIN_FILTER_BITS, MAX_FILTER_BITS = 1 << 23, 1 << 28
 FILTER_BITS_PER_SEED = 256
 FILTER_PROBES = 4
 PASS_NONE, PASS_ALL = np.zeros(1, np.uint64), ~np.zeros(1, np.uint64)
-SEEDED = "doc_id long, words array<long>, seeds array<struct<seed: long, place: long>>"
+SEEDED = (
+    "doc_id long, words array<long>, seeds array<struct<seed: long, place: long>>,"
+    " passages array<struct<start: long, text: string>>"
+)
 
 
 def _ones(mask: str) -> list[int]:
@@ -71,6 +87,10 @@ class Matching:
         if min(map(len, self.masks)) > self.min_words:
             raise ValueError(f"no mask fits into {self.min_words} words")
 
+    def needed(self, n_words: int) -> int:
+        """How many equal words make an overlap with an item of this length."""
+        return min(n_words, self.window - self.substitutions)
+
     def wide_masks(self) -> list[str]:
         """One mask for each way in which the equal words of an overlap can lie, those of short items included."""
         needed = self.window - self.substitutions
@@ -79,81 +99,160 @@ class Matching:
         return masks + ["1" * length for length in range(self.min_words, needed)]
 
 
+class _Sieve(NamedTuple):
+    """Which seeds a text gives.
+
+    Attributes:
+        sought, crowded, common: Filters of the seeds to keep, to replace with wide ones, and to join into passages.
+        reach: Common seeds that start this far apart cannot lie in one item, so a passage may end between them.
+    """
+
+    sought: np.ndarray = PASS_ALL
+    crowded: np.ndarray = PASS_NONE
+    common: np.ndarray = PASS_NONE
+    reach: int = sys.maxsize
+
+
+class _Search(NamedTuple):
+    """The seeded ``items`` and ``suspects``, the ``common`` seeds if any, and the ``direct`` overlaps of the others."""
+
+    items: DataFrame
+    suspects: DataFrame
+    common: DataFrame | None
+    direct: DataFrame
+
+
 def overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per place where a document overlaps an item of ``benchmark`` (``item_id``, ``text``).
 
     The columns are ``doc_id``, ``item_id``, the document's ``first_word`` and ``last_word`` of the overlap, counted
-    from 0, and ``n_matched``, the words between them that equal the item's. An overlap that consists of crowded
-    wording alone is not listed for every item and place, but at least once for each document that has it.
+    from 0, and ``n_matched``, the words between them that equal the item's. Wording that many items share gives a row
+    for each of them; ``flag`` and ``drop_contaminated`` do without that list.
     """
-    items = _distinct_items(benchmark, matching, PASS_NONE)
-    item_seeds = items.select("item_key", F.inline("seeds")).withColumnRenamed("place", "item_place")
-    crowds = item_seeds.groupBy("seed").count().where(F.col("count") > matching.crowd).select("seed")
-    crowded, sought = PASS_NONE, item_seeds.select("seed")
-    if not crowds.isEmpty():
-        crowded = _bloom_filter(crowds)
-        item_seeds = _one_item_per_crowd(_distinct_items(benchmark, matching, crowded), matching)
-        # The replaced seeds stay sought, because they tell a document where to lay the wide masks.
-        sought = sought.union(item_seeds.select("seed"))
-
-    suspects = _seeded(identified_texts(docs), matching, crowded, _bloom_filter(sought))
-    suspects = stored(suspects.withColumn("doc_key", F.xxhash64("words")), "suspects")
-    document = ["doc_id", "doc_key"]
-    hits = salted_join(suspects.select(*document, F.inline("seeds")), item_seeds, ["seed"], "doc_id")
-    alignments = hits.select(*document, "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
-    item_words = items.select("item_key", "item_id", F.col("words").alias("item_words"))
-    aligned = salted_join(alignments, item_words, ["item_key"], "doc_id").join(suspects.drop("seeds"), document)
-    return _verified(aligned, matching).distinct()
+    items = _distinct_items(_seeded_items(benchmark, matching, _Sieve()))
+    return _all_overlaps(identified_texts(docs), items, matching)
 
 
 def flag(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, the ``n_items`` it overlaps, and its longest overlap, if any."""
-    longest = F.struct("n_matched", "item_id", "first_word", "last_word")
-    found = (
-        overlaps(docs, benchmark, matching)
-        .groupBy("doc_id")
-        .agg(F.count_distinct("item_id").alias("n_items"), F.max(longest).alias("longest"))
-    )
+    search = _search(docs, benchmark, matching)
+    if search.common is None:
+        found = search.direct.groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_items"), _longest())
+    else:
+        found = _totals_with_passages(search, matching)
     verdicts = identified_texts(docs).select("doc_id").join(found, "doc_id", "left").fillna(0, "n_items")
     return verdicts.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "longest.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs`` that overlap no item, with their columns unchanged."""
-    leaked = stored(overlaps(docs, benchmark, matching).select("doc_id").distinct(), "contaminated")
+    search = _search(docs, benchmark, matching)
+    leaked = search.direct.select("doc_id")
+    if search.common is not None:
+        # A hit on a wide seed is a whole overlap, whichever items have the seed.
+        seeds = search.suspects.select("doc_id", F.inline("seeds"))
+        leaked = leaked.union(seeds.join(search.common, "seed", "left_semi").select("doc_id"))
+    leaked = stored(leaked.distinct(), "contaminated")
     identified = docs.where(F.col("doc_id").isNotNull())
     return identified.join(leaked, identified["doc_id"] == leaked["doc_id"], "left_anti")
 
 
-def _distinct_items(benchmark: DataFrame, matching: Matching, crowded: np.ndarray) -> DataFrame:
-    """``item_id``, ``item_key``, ``words`` and ``seeds`` of each wording that is long enough to be sought."""
+def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> _Search:
+    """Seed both sides, and lay documents against items by all seeds but the common ones."""
+    items = _distinct_items(_seeded_items(benchmark, matching, _Sieve()))
+    item_seeds = sought = _item_seeds(items)
+    sieve, common, crowds = _Sieve(), None, _crowds(item_seeds, matching)
+    if not crowds.isEmpty():
+        sieve = sieve._replace(crowded=_bloom_filter(crowds))
+        widened = _item_seeds(_distinct_items(_seeded_items(benchmark, matching, sieve)))
+        common = stored(_crowds(widened, matching), "common-seeds")
+        sieve = sieve._replace(common=_bloom_filter(common))
+        passages = _seeded_items(benchmark, matching, sieve).select(F.inline("passages"))
+        sieve = sieve._replace(reach=passages.agg(F.max(F.size(F.split("text", " ")))).first()[0] or 0)
+        # The replaced seeds stay sought, because they tell a document where to lay the wide masks.
+        item_seeds, sought = widened.join(common, "seed", "left_anti"), sought.union(widened)
+    suspects = _suspects(identified_texts(docs), matching, sieve._replace(sought=_bloom_filter(sought)))
+    return _Search(items, suspects, common, _compared(suspects, items, item_seeds, matching))
+
+
+def _totals_with_passages(search: _Search, matching: Matching) -> DataFrame:
+    """``n_items`` and the ``longest`` overlap of each ``doc_id``, over its direct overlaps and those of its passages.
+
+    An overlap that reaches beyond a passage has a seed that is not common, so it is among the direct ones in full.
+    The items are counted once for each *mix*, the set of passages that a document has.
+    """
+    quotes = search.suspects.select("doc_id", F.inline("passages")).withColumn("passage", F.xxhash64("text"))
+    passages = quotes.select(F.col("passage").alias("doc_id"), "text").distinct()
+    found = _all_overlaps(passages, search.items, matching).withColumnRenamed("doc_id", "passage")
+    members, direct = stored(found, "passage-overlaps"), stored(search.direct, "direct-overlaps")
+
+    mixes = quotes.groupBy("doc_id").agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+    mixes = stored(mixes.withColumn("mix", F.xxhash64("passages")), "mixes")
+    contents = mixes.select("mix", F.explode("passages").alias("passage")).distinct()
+    mix_items = salted_join(contents, members, ["passage"], "mix").select("mix", "item_id").distinct()
+    shared = mixes.join(mix_items.groupBy("mix").count(), "mix").select("doc_id", "count")
+    others = direct.join(mixes, "doc_id", "left").join(mix_items, ["mix", "item_id"], "left_anti")
+    counts = shared.union(others.groupBy("doc_id").agg(F.count_distinct("item_id")))
+
+    best = members.groupBy("passage").agg(_longest()).select("passage", "longest.*")
+    in_document = {end: F.col(end) + F.col("start") for end in ("first_word", "last_word")}
+    quoted = quotes.join(best, "passage").withColumns(in_document).select(direct.columns)
+    longest = direct.union(quoted).groupBy("doc_id").agg(_longest())
+    return counts.groupBy("doc_id").agg(F.sum("count").alias("n_items")).join(longest, "doc_id")
+
+
+def _longest() -> Column:
+    return F.max(F.struct("n_matched", "item_id", "first_word", "last_word")).alias("longest")
+
+
+def _all_overlaps(corpus: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    item_seeds = _item_seeds(items)
+    return _compared(_suspects(corpus, matching, _Sieve(_bloom_filter(item_seeds))), items, item_seeds, matching)
+
+
+def _compared(suspects: DataFrame, items: DataFrame, item_seeds: DataFrame, matching: Matching) -> DataFrame:
+    """The overlaps to which the hits on ``item_seeds`` lead."""
+    document = ["doc_id", "doc_key"]
+    hits = salted_join(suspects.select(*document, F.inline("seeds")), item_seeds, ["seed"], "doc_id")
+    alignments = hits.select(*document, "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+    item_words = items.select("item_key", "item_id", F.col("words").alias("item_words"))
+    aligned = salted_join(alignments, item_words, ["item_key"], "doc_id")
+    return _verified(aligned.join(suspects.select(*document, "words"), document), matching).distinct()
+
+
+def _suspects(corpus: DataFrame, matching: Matching, sieve: _Sieve) -> DataFrame:
+    return stored(_seeded(corpus, matching, sieve).withColumn("doc_key", F.xxhash64("words")), "suspects")
+
+
+def _seeded_items(benchmark: DataFrame, matching: Matching, sieve: _Sieve) -> DataFrame:
+    """The items that are long enough to be sought."""
     item_texts = identified_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    seeded = _seeded(item_texts, matching, crowded, PASS_ALL).where(F.size("words") >= matching.min_words)
+    return _seeded(item_texts, matching, sieve, as_items=True).where(F.size("words") >= matching.min_words)
+
+
+def _distinct_items(seeded: DataFrame) -> DataFrame:
+    """``item_id``, ``item_key``, ``words`` and ``seeds`` of each wording."""
     items = seeded.groupBy("words", "seeds").agg(F.min("doc_id").alias("item_id"))
     return stored(items.withColumn("item_key", F.xxhash64("words")), "benchmark")
 
 
-def _one_item_per_crowd(items: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``seed`` with its ``item_key`` and ``item_place``. One that is still crowded keeps its shortest item.
+def _item_seeds(items: DataFrame) -> DataFrame:
+    return items.select("item_key", F.inline("seeds")).withColumnRenamed("place", "item_place")
 
-    Such a seed is wide. A hit on it is an overlap with all its items, or else only with the one that it covers whole.
-    """
-    places = items.select(F.size("words").alias("n_words"), "item_id", "item_key", F.inline("seeds"))
-    shortest = F.min(F.struct("n_words", "item_id", "item_key", "place")).alias("shortest")
-    shared = places.groupBy("seed").agg(shortest, F.count("*").alias("n")).where(F.col("n") > matching.crowd)
-    chosen = places.join(shared, "seed", "left_anti").unionByName(shared.select("seed", "shortest.*"))
-    return stored(chosen.select("seed", "item_key", F.col("place").alias("item_place")), "benchmark-seeds")
+
+def _crowds(item_seeds: DataFrame, matching: Matching) -> DataFrame:
+    return item_seeds.groupBy("seed").count().where(F.col("count") > matching.crowd).select("seed")
 
 
-def _seeded(corpus: DataFrame, matching: Matching, crowded: np.ndarray, sought: np.ndarray) -> DataFrame:
-    """The hashed ``words`` and the ``seeds`` of each text that has any seed which passes the filter ``sought``."""
-    filters = corpus.sparkSession.sparkContext.broadcast((crowded, sought))
+def _seeded(corpus: DataFrame, matching: Matching, sieve: _Sieve, as_items: bool = False) -> DataFrame:
+    """The hashed ``words``, the ``seeds`` and the ``passages`` of each text that has any seed which is sought."""
+    shared = corpus.sparkSession.sparkContext.broadcast(sieve)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words.of(folded(batch["text"]))
             hashes = words.hashes()
-            owners, places, seeds = np.hstack([*_seeds(hashes, words.offsets, matching, *filters.value)])
+            (owners, places, seeds), spans = _seeds(hashes, words.offsets, matching, shared.value, as_items)
             order = np.argsort(owners, kind="stable")
             rows, counts = np.unique(owners, return_counts=True)
             pairs = pa.StructArray.from_arrays([seeds[order], places[order]], ["seed", "place"])
@@ -161,6 +260,7 @@ def _seeded(corpus: DataFrame, matching: Matching, crowded: np.ndarray, sought:
                 "doc_id": batch["doc_id"].take(rows),
                 "words": list_array(words.offsets, hashes.view(np.int64)).take(rows),
                 "seeds": list_array(offsets_of(counts), pairs),
+                "passages": _passages(words, spans, shared.value.reach).take(rows),
             }
             yield pa.record_batch(columns)
 
@@ -168,37 +268,57 @@ def _seeded(corpus: DataFrame, matching: Matching, crowded: np.ndarray, sought:
 
 
 def _seeds(
-    hashes: np.ndarray, offsets: np.ndarray, matching: Matching, crowded: np.ndarray, sought: np.ndarray
-) -> Iterator[np.ndarray]:
-    """For each mask, three rows: the text, the place in it and the value of its seeds."""
+    hashes: np.ndarray, offsets: np.ndarray, matching: Matching, sieve: _Sieve, as_items: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text, place and value of the seeds as three rows, and the span of the widest common seed from each word."""
     padded = np.pad(hashes, (0, max(matching.window, *map(len, matching.masks))))
     everywhere = np.arange(len(hashes))
 
-    def under(mask: str, where: slice | np.ndarray) -> np.ndarray:
+    def under(mask: str, where: slice | np.ndarray, wide: bool = False) -> np.ndarray:
         starts = everywhere[where]
-        seeds = np.full(len(starts), xxhash.xxh3_64_intdigest(mask.encode()), np.uint64)
+        seeds = np.full(len(starts), xxhash.xxh3_64_intdigest(mask.encode(), int(wide)), np.uint64)
         for shift in _ones(mask):
             seeds *= ODD_MULTIPLIER
             seeds ^= padded[shift:][where]
-        passed = _passing(seeds, sought)
+        passed = _passing(seeds, sieve.sought)
         starts, seeds = starts[passed], seeds[passed].view(np.int64)
         owners = np.searchsorted(offsets, starts, side="right") - 1
         return np.stack([owners, starts - offsets[owners], seeds])[:, starts + len(mask) <= offsets[owners + 1]]
 
-    reaches_crowd = np.zeros(len(hashes), bool)
+    kept, reaches_crowd = [], np.zeros(len(hashes), bool)
     for mask in matching.masks:
         owners, places, seeds = found = under(mask, slice(len(hashes)))
-        hot = _passing(seeds.astype(np.uint64), crowded)
+        hot = _passing(seeds.astype(np.uint64), sieve.crowded)
         for back in range(matching.window - len(mask) + 1):
             reaches_crowd[offsets[owners[hot]] + np.maximum(places[hot] - back, 0)] = True
-        yield np.delete(found, hot, axis=1)
-
-    wide_starts = np.flatnonzero(reaches_crowd)
-    for mask in matching.wide_masks() if len(wide_starts) else ():
-        found = under(mask, wide_starts)
-        owners, _, seeds = found.astype(np.uint64)
-        first_in_text = np.unique(combined(owners, seeds), return_index=True)[1]
-        yield found[:, first_in_text]
+        kept.append(np.delete(found, hot, axis=1))
+
+    wide_starts, spans = np.flatnonzero(reaches_crowd), np.zeros(len(hashes), np.int32)
+    needed = np.array([matching.needed(n_words) for n_words in np.diff(offsets)]) if as_items else None
+    for mask in sorted(matching.wide_masks(), key=len) if len(wide_starts) else ():
+        found = under(mask, wide_starts, wide=True)
+        if as_items:
+            found = found[:, needed[found[0]] == mask.count("1")]
+        hot = _passing(found[2].astype(np.uint64), sieve.common)
+        owners, places, seeds = common = found[:, hot]
+        spans[offsets[owners] + places] = len(mask)
+        # The spans hold every place of a common seed, so a text need list the seed itself only once.
+        once = np.unique(combined(owners.astype(np.uint64), seeds.astype(np.uint64)), return_index=True)[1]
+        kept += [np.delete(found, hot, axis=1), common[:, once]]
+    return np.hstack(kept), spans
+
+
+def _passages(words: Words, spans: np.ndarray, reach: int) -> pa.ListArray:
+    """For each text, the ``start`` and ``text`` of each run of common seeds, with any words between them."""
+    starts = np.flatnonzero(spans)
+    owners = np.searchsorted(words.offsets, starts, side="right") - 1
+    heads = np.flatnonzero((np.diff(owners, prepend=-1) > 0) | (np.diff(starts, prepend=0) >= reach))
+    firsts, owners = starts[heads], owners[heads]
+    lengths = np.maximum.reduceat(starts + spans[starts], heads) - firsts
+    covered = words.vocabulary.take(words.codes[np.repeat(firsts, lengths) + places_in(lengths)])
+    texts = pc.binary_join(list_array(offsets_of(lengths), covered), " ")
+    passages = pa.StructArray.from_arrays([firsts - words.offsets[owners], texts], ["start", "text"])
+    return list_array(offsets_of(np.bincount(owners, minlength=len(words.lengths))), passages)
 
 
 def _passing(seeds: np.ndarray, bloom_filter: np.ndarray) -> np.ndarray:
