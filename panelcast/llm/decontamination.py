@@ -16,6 +16,7 @@ searched and share their verdict. Items with the same words count as one, under
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,6 +43,8 @@ from panelcast.llm.batches import (
 from panelcast.llm.tables import identified_texts, stored
 from panelcast.operators.joins import salted_join
 
+logger = logging.getLogger(__name__)
+
 # The Bloom filter takes 1 to 32 MiB whatever the benchmark's size. A fuller filter only lets more seeds reach the join.
 MIN_FILTER_BITS, MAX_FILTER_BITS = 1 << 23, 1 << 28
 FILTER_BITS_PER_SEED = 256
@@ -63,40 +66,42 @@ class Matching:
 
     Attributes:
         window, substitutions: An overlap is ``window`` words of an item of which at most ``substitutions`` differ
-            in the document. An item too short for that must appear whole.
-        min_words: Shorter items are ignored, because their words meet by chance.
-        masks: They are checked to hit however the substitutions are placed.
+            in the document. A shorter item is compared whole, with substitutions in proportion: by default one in
+            8 to 11 words and two in 12. Words beyond the document's ends count as differing.
+        min_words: Shorter items are not sought, because their words meet by chance. A warning says how many they are.
+        masks: They are checked to hit however the substitutions are placed, in items of every length.
         crowd: A seed is crowded if the benchmark has it more often than this.
     """
 
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
-    masks: tuple[str, ...] = ("1011111", "1110010101")
+    masks: tuple[str, ...] = ("1011111", "1110010101", "1111101", "11100111")
     crowd: int = 64
 
     def __post_init__(self) -> None:
         if any(mask != mask.strip("0") for mask in self.masks):
             raise ValueError("a mask must begin and end with 1")
-        placements = [
-            {shift + at for at in _ones(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"no mask survives substitutions at {replaced} of {self.window} words")
-        if min(map(len, self.masks)) > self.min_words:
-            raise ValueError(f"no mask fits into {self.min_words} words")
+        for length in reversed(self._lengths()):
+            placements = [
+                {shift + at for at in _ones(mask)} for mask in self.masks for shift in range(length - len(mask) + 1)
+            ]
+            for replaced in combinations(range(length), length - self.needed(length)):
+                if not any(placement.isdisjoint(replaced) for placement in placements):
+                    raise ValueError(f"no mask survives substitutions at {replaced} of {length} words")
 
     def needed(self, n_words: int) -> int:
         """How many equal words make an overlap with an item of this length."""
-        return min(n_words, self.window - self.substitutions)
+        length = min(n_words, self.window)
+        return length - min(self.substitutions, self.substitutions * (length + 1) // self.window)
 
     def wide_masks(self) -> list[str]:
         """One mask for each way in which the equal words of an overlap can lie, those of short items included."""
-        needed = self.window - self.substitutions
-        spreads = ((0, *rest) for rest in combinations(range(1, self.window), needed - 1))
-        masks = ["".join(str(int(at in ones)) for at in range(ones[-1] + 1)) for ones in spreads]
-        return masks + ["1" * length for length in range(self.min_words, needed)]
+        spreads = {(0, *rest) for n in self._lengths() for rest in combinations(range(1, n), self.needed(n) - 1)}
+        return ["".join(str(int(at in ones)) for at in range(ones[-1] + 1)) for ones in sorted(spreads)]
+
+    def _lengths(self) -> range:
+        return range(min(self.min_words, self.window), self.window + 1)
 
 
 class _Sieve(NamedTuple):
@@ -129,7 +134,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matchin
     from 0, and ``n_matched``, the words between them that equal the item's. Wording that many items share gives a row
     for each of them; ``flag`` and ``drop_contaminated`` do without that list.
     """
-    items = _distinct_items(_seeded_items(benchmark, matching, _Sieve()))
+    items = _sought_items(benchmark, matching)
     return _all_overlaps(identified_texts(docs), items, matching)
 
 
@@ -159,7 +164,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> _Search:
     """Seed both sides, and lay documents against items by all seeds but the common ones."""
-    items = _distinct_items(_seeded_items(benchmark, matching, _Sieve()))
+    items = _sought_items(benchmark, matching)
     item_seeds = sought = _item_seeds(items)
     sieve, common, crowds = _Sieve(), None, _crowds(item_seeds, matching)
     if not crowds.isEmpty():
@@ -224,6 +229,15 @@ def _suspects(corpus: DataFrame, matching: Matching, sieve: _Sieve) -> DataFrame
     return stored(_seeded(corpus, matching, sieve).withColumn("doc_key", F.xxhash64("words")), "suspects")
 
 
+def _sought_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The distinct items with their plain seeds. Those that are too short are counted in a warning."""
+    items = _distinct_items(_seeded_items(benchmark, matching, _Sieve()))
+    n_given = benchmark.where(F.col("item_id").isNotNull()).count()
+    if n_short := n_given - (items.agg(F.sum("n_rows")).first()[0] or 0):
+        logger.warning("%d of %d benchmark items are not sought: under %d words", n_short, n_given, matching.min_words)
+    return items
+
+
 def _seeded_items(benchmark: DataFrame, matching: Matching, sieve: _Sieve) -> DataFrame:
     """The items that are long enough to be sought."""
     item_texts = identified_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
@@ -231,8 +245,8 @@ def _seeded_items(benchmark: DataFrame, matching: Matching, sieve: _Sieve) -> Da
 
 
 def _distinct_items(seeded: DataFrame) -> DataFrame:
-    """``item_id``, ``item_key``, ``words`` and ``seeds`` of each wording."""
-    items = seeded.groupBy("words", "seeds").agg(F.min("doc_id").alias("item_id"))
+    """``item_id``, ``item_key``, ``words`` and ``seeds`` of each wording, and the ``n_rows`` that have it."""
+    items = seeded.groupBy("words", "seeds").agg(F.min("doc_id").alias("item_id"), F.count("*").alias("n_rows"))
     return stored(items.withColumn("item_key", F.xxhash64("words")), "benchmark")
 
 
@@ -356,7 +370,8 @@ def _verified(aligned: DataFrame, matching: Matching) -> DataFrame:
     aligned = aligned.select("doc_id", "item_id", item, shift, F.explode(F.array(covered)).alias("covered"))
     overhang = F.least(shift, F.lit(0)).cast("int")
     places = F.transform(item, lambda word, at: F.when(word == F.get("covered", overhang + at), shift + at))
-    needed = F.least(F.size(item), F.lit(matching.window - matching.substitutions))
+    by_length = F.lit([matching.needed(n_words) for n_words in range(matching.window + 1)])
+    needed = F.get(by_length, F.least(F.size(item), F.lit(matching.window)))
     windows = F.zip_with(
         equal,
         F.slice(equal, needed, F.size(equal)),
