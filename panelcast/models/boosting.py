@@ -4,8 +4,7 @@ Split points come from exact counts over all rows, not from a sample. Spark deal
 block sums its residuals per node and bin, and the trees are grown from the totals. Residuals are whole numbers of a
 tiny unit, so those totals are the same however the rows are divided and in whatever order the blocks report.
 
-With several blocks, each level of each tree is one Spark job, as in MLlib. Rows that fit into one block have no
-totals to exchange, so that block's task grows all trees without the thousands of jobs. Both give the same bits.
+Each level of each tree is one Spark job, as in MLlib, over at least as many blocks as the cluster has cores.
 """
 
 from __future__ import annotations
@@ -31,6 +30,8 @@ from panelcast.workspace import concurrently, shared_folder
 # About 25 MB of binned rows.
 ROWS_PER_BLOCK = 1_000_000
 TREES_PER_CHECKPOINT = 20
+# About this many histograms are added up in one place. Each further step of the sum costs a shuffle per tree level.
+BLOCKS_PER_SUM = 32
 
 # Values are counted in cells of this many to each doubling, which bounds the counts that are fetched.
 _CELLS_PER_DOUBLING = 512
@@ -47,16 +48,13 @@ def boost(rows: DataFrame, settings: TreeSettings) -> tuple[tuple[Tree, ...], in
     if not n_rows:
         raise InputError("there are no rows to train on")
     unit = 2.0 ** (math.frexp(total or Decimal(1))[1] - _TOTAL_BITS)
-    blocks = _blocks(rows, cuts, unit, math.ceil(n_rows / ROWS_PER_BLOCK))
-    if blocks.getNumPartitions() == 1:
-        grown = blocks.flatMap(lambda block: _grow_all(block, settings)).collect()
-    else:
-        shared_folder(rows.sparkSession)
-        spread = _SpreadBlocks(blocks)
-        try:
-            grown = list(_grow_all(spread, settings))
-        finally:
-            spread.release()
+    n_blocks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_BLOCK))
+    shared_folder(rows.sparkSession)
+    spread = _SpreadBlocks(_blocks(rows, cuts, unit, n_blocks))
+    try:
+        grown = list(_grow_all(spread, settings))
+    finally:
+        spread.release()
 
     amounts = np.array([np.pad(each, (0, settings.bins - len(each)), constant_values=np.inf) for each in cuts])
 
@@ -140,9 +138,10 @@ class _SpreadBlocks:
     def __init__(self, blocks: RDD) -> None:
         self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
         self._n_trees = 0
+        self._sum_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), BLOCKS_PER_SUM)))
 
     def histograms(self, tree: Tree, nodes: np.ndarray) -> np.ndarray:
-        totals = self._cached[-1].map(lambda block: block.histograms(tree, nodes)).treeReduce(add, depth=3)
+        totals = self._cached[-1].map(lambda block: block.histograms(tree, nodes)).treeReduce(add, self._sum_depth)
         self.release(keep=1)
         return totals
 
@@ -158,7 +157,7 @@ class _SpreadBlocks:
             self._cached.pop(0).unpersist()
 
 
-def _grow_all(rows: _Block | _SpreadBlocks, settings: TreeSettings) -> Iterator[Tree]:
+def _grow_all(rows: _SpreadBlocks, settings: TreeSettings) -> Iterator[Tree]:
     for number in range(settings.trees):
         weight = settings.learning_rate if number else 1
         tree = grow_tree(rows.histograms, settings.depth, settings.min_leaf_rows, weight)

@@ -63,10 +63,21 @@ def test_a_row_reaches_the_same_block_in_whatever_order_it_is_read(spark):
     assert sorted(sum(in_order, [])) == values.tolist() and min(map(len, in_order)) > 50
 
 
+@pytest.mark.parametrize("n_rows", [1, 300], ids=["empty blocks", "filled blocks"])
+def test_a_small_fit_is_spread_over_all_cores(spark, monkeypatch, n_rows):
+    spread, widths = boosting._SpreadBlocks, []
+    monkeypatch.setattr(boosting, "_SpreadBlocks", lambda rdd: widths.append(rdd.getNumPartitions()) or spread(rdd))
+    values = 1.0 + np.arange(n_rows) % 2
+    trees, _ = boosting.boost(examples(spark, values[:, None], values), TreeSettings(trees=2, depth=2))
+    assert widths == [spark.sparkContext.defaultParallelism]
+    np.testing.assert_allclose(sum(tree.predict(values[:, None]) for tree in trees), values)
+
+
 def test_forecasts_are_the_same_bits_however_the_rows_are_divided(spark, monkeypatch):
     amounts = np.random.default_rng(0).lognormal(size=(13_000, 8)).round(2)
     panel, _ = encode_panel(panel_from(spark, {f"KC {number}": row for number, row in enumerate(amounts.tolist())}))
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
 
     def forecasts(n_tasks: int) -> pa.Table:
         monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 5 * len(amounts) // n_tasks)
