@@ -1,7 +1,7 @@
 """Training examples from multi-party dialogues: each dialogue once from the point of view of every participant.
 
 In a participant's view their own messages are the assistant's, and the only ones trained on; everyone else is a
-user with a name. All of it is native Spark SQL, and the texts are shuffled once.
+user with a name. All of it is native Spark SQL, and the texts of a dialogue that is not cut are shuffled once.
 """
 
 from __future__ import annotations
@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.tables import whole_text
 from panelcast.operators.joins import salted_join
+from panelcast.operators.ranking import with_running_totals
 from panelcast.workspace import checkpointed
 
 UNKNOWN_SPEAKER = "unknown"
 LAST_TURN = (1 << 63) - 1
-# A stretch of turns is divided further when ties give it this many times the rows it should have.
-CROWDING = 4
-MAX_BROADCAST_STRETCHES = 100_000
+MAX_BROADCAST_DIALOGUES = 100_000
 
 
 @dataclass(frozen=True)
@@ -28,7 +27,7 @@ class ChatTemplate:
 
     Attributes:
         system_speakers: Speakers who instruct and take no part. They keep the role ``system`` in every view.
-        turns_per_part: A dialogue is cut at each multiple of this turn number, so that no example is unbounded.
+        turns_per_part: A dialogue with more messages than this is cut into parts of this many, whatever their turns.
     """
 
     start: str = "<|im_start|>"
@@ -42,9 +41,12 @@ def rotate_perspectives(
 ) -> DataFrame:
     """One row per part of a dialogue and participant of that dialogue, from ``conv_id``, ``turn``, speaker, ``text``.
 
-    The columns are ``conv_id``; ``from_turn`` and ``shard``, which order the parts; ``perspective``; ``n_messages``;
-    the rendered ``text``; ``loss_spans``, each a ``start`` and an exclusive ``end`` in code points around one of
-    the participant's messages and its end marker; and ``n_trained_chars``, their total length.
+    The columns are ``conv_id``; ``from_turn``, the part's first own turn; ``shard``, its number from 0;
+    ``perspective``; ``n_messages``; the rendered ``text``; ``loss_spans``, each a ``start`` and an exclusive ``end`` in
+    code points around one of the participant's messages and its end marker; and ``n_trained_chars``, their total.
+
+    A later part opens with all earlier system messages and with the message that its own first one answers. These
+    count in ``n_messages`` but are not trained on there, so every message is trained on once.
 
     A null text is empty, a null or blank speaker is ``unknown``, and a null turn comes last. Messages of one turn
     are in an order that their content fixes, and repeated rows count once. Rows without ``conv_id`` are left out. A
@@ -58,9 +60,10 @@ def rotate_perspectives(
         F.when(name == "", UNKNOWN_SPEAKER).otherwise(name).alias("speaker"),
         whole_text().alias("text"),
     )
-    placed = _with_parts(rows, template.turns_per_part)
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
-    parts = placed.groupBy("part").agg(in_order.alias("messages"))
+    placed = _with_parts(rows, template)
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text", "own")))
+    from_turn = F.min(F.when(F.col("own"), F.col("turn")))
+    parts = placed.groupBy("part").agg(in_order.alias("messages"), from_turn.alias("from_turn"))
 
     speakers = rows.where(~F.col("speaker").isin(*template.system_speakers))
     participants = speakers.select("conv_id", F.col("speaker").alias("perspective")).distinct()
@@ -68,9 +71,11 @@ def rotate_perspectives(
     views = parts.join(salted_join(part_keys, participants, ["conv_id"], spread_by="part"), "part")
 
     segments = F.transform("messages", lambda message: _segment(message, F.col("perspective"), template))
-    rendered = views.select("part", "perspective", segments.alias("segments"))
+    rendered = views.select("part", "from_turn", "perspective", segments.alias("segments"))
     return rendered.select(
-        "part.*",
+        "part.conv_id",
+        "from_turn",
+        "part.shard",
         "perspective",
         F.size("segments").alias("n_messages"),
         F.concat_ws("", "segments.text").alias("text"),
@@ -79,21 +84,28 @@ def rotate_perspectives(
     )
 
 
-def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each message's ``part``. In a crowded stretch each turn stands alone, in shards of bounded size."""
-    turn = F.col("turn")
-    stretched = rows.withColumn("stretch", F.coalesce(F.try_subtract(turn, F.pmod(turn, F.lit(turns_per_part))), turn))
-    sizes = stretched.groupBy("conv_id", "stretch").count().where(F.col("count") > CROWDING * turns_per_part)
-    crowded = checkpointed(sizes)
-    if crowded.count() <= MAX_BROADCAST_STRETCHES:
-        crowded = F.broadcast(crowded)
-    n_shards = F.ceil(F.col("count") / turns_per_part)
-    part = F.struct(
-        "conv_id",
-        F.when(n_shards.isNull(), F.col("stretch")).otherwise(turn).alias("from_turn"),
-        F.when(n_shards.isNull(), 0).otherwise(F.pmod(F.xxhash64("speaker", "text"), n_shards)).alias("shard"),
-    )
-    return stretched.join(crowded, ["conv_id", "stretch"], "left").withColumn("part", part)
+def _with_parts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each message with the ``part`` that has it as its ``own``, and again with each that repeats it as context."""
+
+    def placed(messages: DataFrame, shard: Column, own: Column) -> DataFrame:
+        part = F.struct("conv_id", shard.cast("long").alias("shard"))
+        return messages.select(*rows.columns, part.alias("part"), own.alias("own"))
+
+    turns_per_part = template.turns_per_part
+    long_ids = checkpointed(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
+    n_long = long_ids.count()
+    if not n_long:
+        return placed(rows, F.lit(0), F.lit(True))
+    if n_long <= MAX_BROADCAST_DIALOGUES:
+        long_ids = F.broadcast(long_ids)
+    short, long = rows.join(long_ids, "conv_id", "left_anti"), rows.join(long_ids, "conv_id", "left_semi").distinct()
+
+    ranked = with_running_totals(long, ["turn", "speaker", "text"], {"rank": F.lit(1)}, group=["conv_id"])
+    rank = F.col("rank")
+    home, following, last = (F.floor((at - 1) / turns_per_part) for at in (rank, rank + 1, F.col("rank_total")))
+    until = F.when(F.col("speaker").isin(*template.system_speakers), last).otherwise(F.least(following, last))
+    repeated = ranked.withColumn("shard", F.explode(F.sequence(home, until)))
+    return placed(short, F.lit(0), F.lit(True)).union(placed(repeated, F.col("shard"), F.col("shard") == home))
 
 
 def _segment(message: Column, perspective: Column, template: ChatTemplate) -> Column:
@@ -107,7 +119,7 @@ def _segment(message: Column, perspective: Column, template: ChatTemplate) -> Co
     body = F.concat(_without_markers(message["text"], template), F.lit(template.end))
     return F.struct(
         F.concat(F.lit(template.start), role, F.lit("\n"), body, F.lit("\n")).alias("text"),
-        F.when(speaker == perspective, F.length(body)).otherwise(0).alias("n_trained"),
+        F.when((speaker == perspective) & message["own"], F.length(body)).otherwise(0).alias("n_trained"),
     )
 
 

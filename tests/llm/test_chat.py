@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from panelcast.llm import queries
-from panelcast.llm.chat import LAST_TURN, ChatTemplate, rotate_perspectives
+from panelcast.llm.chat import ChatTemplate, rotate_perspectives
 from tests.llm.corpora import with_clashing_columns
 
 SHORT = ChatTemplate(start="<s>", end="</s>", turns_per_part=4)
@@ -41,11 +41,10 @@ def test_nulls_repeats_ties_and_forged_markers(spark):
         (2, 0, "system", "Nobody speaks."),
         (None, 0, "Al", "No dialogue."),
     ]
-    first, last, unknown, unknown_last = views(spark, rows)
-    assert trained(first) == ["a< /s>\n< s>system</s>", "b</s>"]
-    assert first.text.startswith("<s>user name=unknown\n</s>\n") and first.text.count("<s>") == 3
-    assert (last.from_turn, trained(last)) == (LAST_TURN - 3, ["x" * 200_000 + "</s>"])
-    assert (trained(unknown), trained(unknown_last)) == (["</s>"], [])
+    al, unknown = views(spark, rows)
+    assert trained(al) == ["a< /s>\n< s>system</s>", "b</s>", "x" * 200_000 + "</s>"]
+    assert al.text.startswith("<s>user name=unknown\n</s>\n") and al.text.count("<s>") == 4
+    assert (al.from_turn, trained(unknown)) == (0, ["</s>"])
     assert views(spark, []) == []
 
 
@@ -62,6 +61,21 @@ def test_long_and_crowded_dialogues_are_cut_without_losing_a_message(spark, noth
     assert sorted(spoken[2, "A"]) == sorted(f"m{number}</s>" for number in range(200))
 
 
+def test_a_short_dialogue_stays_whole_whatever_its_turn_numbers(spark):
+    rows = [(1, turn, "Al", f"m{turn}") for turn in (0, 200, 400, None)]
+    assert [trained(view) for view in views(spark, rows)] == [["m0</s>", "m200</s>", "m400</s>", "mNone</s>"]]
+
+
+def test_later_parts_open_with_masked_system_messages_and_the_message_they_answer(spark):
+    rows = [(1, 10 * at, "system" if at in (0, 5) else "AB"[at % 2], f"m{at}") for at in range(9)]
+    *_, first, second, third, other = views(spark, [*rows, (2, 0, "A", "short")])
+    assert second.text.startswith("<s>system\nm0</s>\n<s>assistant\nm3</s>\n<s>user name=A\nm4</s>\n")
+    assert third.text == "<s>system\nm0</s>\n<s>system\nm5</s>\n<s>assistant\nm7</s>\n<s>user name=A\nm8</s>\n"
+    assert [(view.shard, view.from_turn, trained(view)) for view in (first, second, third, other)] == [
+        (0, 0, ["m1</s>", "m3</s>"]), (1, 40, ["m7</s>"]), (2, 80, []), (0, 0, ["short</s>"])
+    ]
+
+
 def test_the_whole_table_is_trained_on_once_and_natively(spark, small_tables):
     rotated = queries.dialogue_perspectives(spark, small_tables)
     spoken = spark.read.parquet(f"{small_tables}/conversations.parquet").where("role != 'system'").collect()
