@@ -72,6 +72,8 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--learning-rate", type=float, default=DEFAULT_TREES.learning_rate)
     command.add_argument("--depth", type=int, default=DEFAULT_TREES.depth)
     command.add_argument("--leak-free", action="store_true", help="train with the trailing mean of the three lags")
+    command.add_argument("--parallelism", type=int, help="blocks to train in; changes the time, not the model")
+    command.add_argument("--resume", action="store_true", help="continue from the trees that a stopped run saved")
 
 
 def _run_mode(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,6 +88,8 @@ def _run_mode(spark: SparkSession, options: argparse.Namespace) -> None:
         cutoff=options.cutoff,
         mean=TRAILING_MEAN if options.leak_free else INCLUSIVE_MEAN,
         strict=options.strict,
+        parallelism=options.parallelism,
+        resume=options.resume,
     )
     published.show(SAMPLE_ROWS)
     for name in ("files", "export_rows"):

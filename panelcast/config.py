@@ -17,6 +17,9 @@ HOLDOUT_START = date(2026, 1, 1)
 # Months that a forecast looks ahead.
 HORIZON = 10
 
+# Bounds the histograms that one pass over the training rows fills.
+MAX_TREES_PER_WAVE = 8
+
 
 @dataclass(frozen=True)
 class ProductMerge:
@@ -77,6 +80,8 @@ class TreeSettings:
         min_leaf_rows: Fewest training rows in a leaf: more than one spike, less than one series' history.
         tail_share: The share of the bins that is spaced by magnitude instead of by rank. With 0 all bins hold
             equally many rows, and a series a thousand times the usual size shares its bin with merely good months.
+        wave_weight: Trees grow in overlapping waves, each of as many as have this weight together, and at least one.
+            With 0 every tree is finished before the next begins, at one pass over the rows for each of its levels.
     """
 
     trees: int = 1000
@@ -86,6 +91,11 @@ class TreeSettings:
     bins: int = 256
     min_leaf_rows: int = 10
     tail_share: float = 0.2
+    wave_weight: float = 0.4
+
+    @property
+    def trees_per_wave(self) -> int:
+        return min(max(round(self.wave_weight / (self.learning_rate or 1)), 1), MAX_TREES_PER_WAVE)
 
 
 DEFAULT_RULES = BookingRules()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_TREES, HOLDOUT_START, HORIZON, PANEL_KEY, TreeSettings
 from panelcast.errors import InputError, MissingOutputError
-from panelcast.models.boosting import boost
+from panelcast.models.boosting import Execution, boost
 from panelcast.models.codes import LabelCodes, is_encoded
 from panelcast.models.recursion import forecast_rows
 from panelcast.models.trees import Tree
@@ -31,15 +31,13 @@ FEATURES = ("branch_enc", "product_enc", "month", "lag_1", "lag_2", "lag_3", "ro
 INCLUSIVE_MEAN = "rolling_mean_3"
 TRAILING_MEAN = "trailing_mean_3"
 
-_TREES_SCHEMA = (
-    "number bigint, feature array<bigint>, threshold array<double>, left array<bigint>, value array<double>, "
-    "n_rows bigint, last_month date"
-)
+TREE_COLUMNS = "number bigint, feature array<bigint>, threshold array<double>, left array<bigint>, value array<double>"
+_FITTED_ON = {"n_rows": "bigint", "last_month": "date", "n_blocks": "bigint"}
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Trees whose predictions add up, fitted on ``n_rows`` rows up to ``last_month``.
+    """Trees whose predictions add up, fitted on ``n_rows`` rows up to ``last_month``, in ``n_blocks`` blocks.
 
     Their size follows from their settings, not from the data, so they travel with the tasks that use them.
     """
@@ -47,21 +45,23 @@ class BoostedTrees:
     members: tuple[Tree, ...]
     n_rows: int
     last_month: date
+    n_blocks: int
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The prediction for each row of ``FEATURES``."""
         return sum((tree.predict(matrix) for tree in self.members), np.zeros(len(matrix)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        fitted_on = {"n_rows": self.n_rows, "last_month": self.last_month}
+        fitted_on = {name: getattr(self, name) for name in _FITTED_ON}
         rows = [{"number": number, **tree._asdict(), **fitted_on} for number, tree in enumerate(self.members)]
         spark.createDataFrame(pa.Table.from_pylist(rows)).write.parquet(path, mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
-        table = spark.read.schema(_TREES_SCHEMA).parquet(path).toArrow().sort_by("number")
+        schema = ", ".join([TREE_COLUMNS, *map(" ".join, _FITTED_ON.items())])
+        table = spark.read.schema(schema).parquet(path).toArrow().sort_by("number")
         members = map(Tree, *(table[name].to_numpy() for name in Tree._fields))
-        return cls(tuple(members), table["n_rows"][0].as_py(), table["last_month"][0].as_py())
+        return cls(tuple(members), *(table[name][0].as_py() for name in _FITTED_ON))
 
 
 def training_matrix(encoded: Panel, cutoff: date = HOLDOUT_START) -> DataFrame:
@@ -86,13 +86,15 @@ def feature_array(mean: str) -> Column:
     return F.array(*(F.col(name).cast("double") for name in (*FEATURES[:-1], mean)))
 
 
-def fit_trees(rows: DataFrame, mean: str, settings: TreeSettings = DEFAULT_TREES) -> BoostedTrees:
+def fit_trees(
+    rows: DataFrame, mean: str, settings: TreeSettings = DEFAULT_TREES, execution: Execution = Execution()
+) -> BoostedTrees:
     """Fit squared-error boosted trees that predict ``revenue``. The same rows always give the same trees."""
     examples = rows.select(feature_array(mean).alias("features"), F.col("revenue").cast("double").alias("target"))
-    fitted, (last_month,) = concurrently(
-        rows.sparkSession, lambda: boost(examples, settings), rows.agg(F.max("date")).first
+    fit, (last_month,) = concurrently(
+        rows.sparkSession, lambda: boost(examples, settings, execution), rows.agg(F.max("date")).first
     )
-    return BoostedTrees(*fitted, last_month)
+    return BoostedTrees(fit.finished, fit.n_rows, last_month, fit.n_blocks)
 
 
 def predict(trees: BoostedTrees, features: Column, rows: DataFrame) -> DataFrame:

@@ -4,65 +4,141 @@ Split points come from exact counts over all rows, not from a sample. Spark deal
 block sums its residuals per node and bin, and the trees are grown from the totals. Residuals are whole numbers of a
 tiny unit, so those totals are the same however the rows are divided and in whatever order the blocks report.
 
-Each level of each tree is one Spark job, as in MLlib, over at least as many blocks as the cluster has cores.
+Growing one tree after another would take a pass over the rows, which is a Spark job, for each level of each tree.
+Here the trees grow in overlapping *waves*. One pass finds the roots of a new wave, the next level of every wave
+before it, and the leaf values of the oldest, so 1000 trees of depth 8 take about 140 passes instead of 8000:
+
+- A tree's *splits* are chosen on what the trees before it leave, counting unfinished ones as far as they have grown.
+- Its *leaf values* are fitted last, to exactly what the finished trees before it leave. As in plain boosting, no tree
+  raises the training error, and the first n trees are the model that a fit of n trees gives.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from decimal import Decimal
-from operator import add
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import TreeSettings
 from panelcast.errors import InputError
-from panelcast.models.trees import Tree, grow_tree
+from panelcast.models.blocks import SpreadBlocks, block_count, deal
+from panelcast.models.trees import Sapling, SplitRule, Tree, with_fitted_leaves
 from panelcast.workspace import concurrently, shared_folder
 
-# About 25 MB of binned rows.
-ROWS_PER_BLOCK = 1_000_000
-TREES_PER_CHECKPOINT = 20
-# About this many histograms are added up in one place. Each further step of the sum costs a shuffle per tree level.
-BLOCKS_PER_SUM = 32
-
 # Values are counted in cells of this many to each doubling, which bounds the counts that are fetched.
 _CELLS_PER_DOUBLING = 512
 # The absolute targets add up to about two to this power of units, so that any sum of residuals is exact in a double.
 _TOTAL_BITS = 47
 
 
-def boost(rows: DataFrame, settings: TreeSettings) -> tuple[tuple[Tree, ...], int]:
-    """Fit trees to all ``rows``, an array of ``features`` and a ``target``, and return them with the row count."""
+@dataclass(frozen=True)
+class Fit:
+    """A fit between two passes, or at its end. Continuing from any such state gives the same trees.
+
+    Attributes:
+        n_rows, rows_digest: What identifies the training rows, in whatever order.
+        n_blocks: How many ways the rows were divided. It has no effect on the trees.
+        finished: The trees that are final.
+        waves: The unfinished trees, oldest first.
+    """
+
+    settings: TreeSettings
+    n_rows: int
+    rows_digest: str
+    n_blocks: int
+    finished: tuple[Tree, ...] = ()
+    waves: tuple[tuple[Sapling, ...], ...] = ()
+
+    @property
+    def saplings(self) -> list[Sapling]:
+        return [sapling for wave in self.waves for sapling in wave]
+
+
+@dataclass(frozen=True)
+class Execution:
+    """How a fit is carried out. None of this changes a tree.
+
+    Attributes:
+        parallelism: The fewest blocks into which the rows are dealt; by default as many as the cluster has cores.
+        start: An earlier state to continue from. It must stem from the same rows and settings.
+        pause_at: End early, with the wave that finishes this many trees.
+        on_progress: Called after every pass that finishes trees.
+    """
+
+    parallelism: int | None = None
+    start: Fit | None = None
+    pause_at: int | None = None
+    on_progress: Callable[[Fit], None] | None = None
+
+
+def boost(rows: DataFrame, settings: TreeSettings, execution: Execution = Execution()) -> Fit:
+    """Fit trees to all ``rows``, an array of ``features`` and a ``target``."""
+    spark = rows.sparkSession
     size = F.sum(F.abs(F.col("target").cast("decimal(38, 6)")))
-    (n_rows, total), cuts = concurrently(
-        rows.sparkSession, rows.agg(F.count("*"), size).first, lambda: split_points(rows, settings)
+    digest = F.sum(F.xxhash64("features", "target").cast("decimal(38, 0)")).cast("string")
+    (n_rows, total, rows_digest), cuts = concurrently(
+        spark, rows.agg(F.count("*"), size, digest).first, lambda: split_points(rows, settings)
     )
     if not n_rows:
         raise InputError("there are no rows to train on")
-    unit = 2.0 ** (math.frexp(total or Decimal(1))[1] - _TOTAL_BITS)
-    n_blocks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_BLOCK))
-    shared_folder(rows.sparkSession)
-    spread = _SpreadBlocks(_blocks(rows, cuts, unit, n_blocks))
-    try:
-        grown = list(_grow_all(spread, settings))
-    finally:
-        spread.release()
+    fit = Fit(settings, n_rows, rows_digest, block_count(spark, n_rows, execution.parallelism))
+    if execution.start is not None:
+        fit = _continued(execution.start, fit)
 
-    amounts = np.array([np.pad(each, (0, settings.bins - len(each)), constant_values=np.inf) for each in cuts])
+    unit = 2.0 ** (math.frexp(total or Decimal(1))[1] - _TOTAL_BITS)
+    rule = SplitRule([len(each) + 1 for each in cuts], settings.depth, settings.min_leaf_rows)
+    upper_ends = np.concatenate([np.r_[each, np.inf] for each in cuts])
 
     def in_amounts(tree: Tree) -> Tree:
-        bins = np.minimum(tree.threshold, settings.bins - 1).astype(int)
-        return tree._replace(threshold=amounts[tree.feature, bins], value=tree.value * unit)
-
-    return tuple(map(in_amounts, grown)), n_rows
+        cells = np.minimum(tree.threshold, len(upper_ends) - 1).astype(int)
+        return tree._replace(threshold=upper_ends[cells], value=tree.value * unit)
+
+    shared_folder(spark)
+    with SpreadBlocks(deal(rows, cuts, unit, fit.n_blocks, fit.finished, fit.saplings)) as blocks:
+        harvest: list[Tree] = []
+        while len(fit.finished) < min(settings.trees, execution.pause_at or settings.trees):
+            fit, harvest = _one_pass(_with_new_wave(fit), harvest, blocks, rule)
+            fit = replace(fit, finished=fit.finished + tuple(map(in_amounts, harvest)))
+            if harvest and execution.on_progress:
+                execution.on_progress(fit)
+    return fit
+
+
+def _continued(start: Fit, fresh: Fit) -> Fit:
+    if start.settings != fresh.settings:
+        raise InputError(f"the saved trees were grown with other settings: {start.settings}")
+    if (start.n_rows, start.rows_digest) != (fresh.n_rows, fresh.rows_digest):
+        raise InputError(f"the saved trees were grown from other training rows: {start.n_rows}, now {fresh.n_rows}")
+    return replace(start, n_blocks=fresh.n_blocks)
+
+
+def _with_new_wave(fit: Fit) -> Fit:
+    """Start the next wave, if one may start. The first tree, which has full weight, always grows alone."""
+    settings, n_started = fit.settings, len(fit.finished) + len(fit.saplings)
+    if n_started >= settings.trees or (fit.waves and not (fit.finished and settings.wave_weight)):
+        return fit
+    size = settings.trees_per_wave - n_started % settings.trees_per_wave if n_started else 1
+    return replace(fit, waves=(*fit.waves, (Sapling.seed(),) * min(size, settings.trees - n_started)))
+
+
+def _one_pass(fit: Fit, harvested: list[Tree], blocks: SpreadBlocks, rule: SplitRule) -> tuple[Fit, list[Tree]]:
+    """Grow every wave by a level. If the oldest is ripe, take it out and return its trees, in cells and units."""
+    weight = fit.settings.learning_rate if fit.finished else 1
+    is_ripe = not any(len(sapling.buds) for sapling in fit.waves[0])
+    ripe, growing = ([sapling.tree for sapling in fit.waves[0]], fit.waves[1:]) if is_ripe else ([], fit.waves)
+    tables = blocks.next_sums(harvested, fit.saplings, len(ripe))
+    histograms = iter(tables[len(ripe) :])
+    waves = tuple(
+        tuple(sapling.grown(next(histograms), rule, weight, choice) for choice, sapling in enumerate(wave))
+        for wave in growing
+    )
+    return replace(fit, waves=waves), with_fitted_leaves(ripe, tables, weight)
 
 
 def split_points(rows: DataFrame, settings: TreeSettings) -> list[np.ndarray]:
@@ -91,97 +167,3 @@ def _thresholds(low: np.ndarray, high: np.ndarray, counts: np.ndarray, settings:
     rank_share, size_share = ((scale - scale[0]) / (scale[-1] - scale[0]) for scale in (by_rank, by_size))
     place = rank_share + settings.tail_share * (size_share - rank_share)
     return between[np.diff(np.minimum(place * settings.bins, settings.bins - 1).astype(int)) > 0]
-
-
-@dataclass
-class _Block:
-    """Binned rows, one row of ``bins`` per feature, and what the trees so far leave of their targets."""
-
-    bins: np.ndarray
-    residuals: np.ndarray
-    n_bins: int
-    rows_by_node: dict[int, np.ndarray] = field(default_factory=dict)
-
-    def histograms(self, tree: Tree, nodes: np.ndarray) -> np.ndarray:
-        self._route(tree)
-        members = [self.rows_by_node[node] for node in nodes]
-        rows = np.concatenate(members) if nodes[0] else slice(None)
-        starts = np.repeat(np.arange(len(nodes)) * self.n_bins, [len(each) for each in members])
-        residuals, size = self.residuals[rows], len(nodes) * self.n_bins
-        totals = np.empty((2, len(nodes), len(self.bins), self.n_bins))
-        for feature, column in enumerate(self.bins):
-            cells = starts + column[rows]
-            totals[0, :, feature] = np.bincount(cells, minlength=size).reshape(len(nodes), -1)
-            totals[1, :, feature] = np.bincount(cells, residuals, size).reshape(len(nodes), -1)
-        return totals
-
-    def after(self, tree: Tree) -> _Block:
-        """The block with the tree's predictions taken off its residuals."""
-        self._route(tree)
-        predictions = np.empty_like(self.residuals)
-        for leaf, rows in self.rows_by_node.items():
-            predictions[rows] = tree.value[leaf]
-        return _Block(self.bins, self.residuals - predictions, self.n_bins)
-
-    def _route(self, tree: Tree) -> None:
-        """Move the rows down to the present leaves of the tree that is being grown."""
-        self.rows_by_node = self.rows_by_node or {0: np.arange(len(self.residuals))}
-        for node in np.flatnonzero(np.isfinite(tree.threshold)).tolist():
-            if (rows := self.rows_by_node.pop(node, None)) is not None:
-                goes_right, left = self.bins[tree.feature[node]].take(rows) > int(tree.threshold[node]), tree.left[node]
-                self.rows_by_node |= {left: rows.compress(~goes_right), left + 1: rows.compress(goes_right)}
-
-
-class _SpreadBlocks:
-    """Blocks cached across the cluster, with the methods of one. A lost block is rebuilt from the last checkpoint."""
-
-    def __init__(self, blocks: RDD) -> None:
-        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-        self._n_trees = 0
-        self._sum_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), BLOCKS_PER_SUM)))
-
-    def histograms(self, tree: Tree, nodes: np.ndarray) -> np.ndarray:
-        totals = self._cached[-1].map(lambda block: block.histograms(tree, nodes)).treeReduce(add, self._sum_depth)
-        self.release(keep=1)
-        return totals
-
-    def after(self, tree: Tree) -> _SpreadBlocks:
-        self._cached.append(self._cached[-1].map(lambda block: block.after(tree)).persist(StorageLevel.MEMORY_AND_DISK))
-        self._n_trees += 1
-        if self._n_trees % TREES_PER_CHECKPOINT == 0:
-            self._cached[-1].checkpoint()
-        return self
-
-    def release(self, keep: int = 0) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
-
-
-def _grow_all(rows: _SpreadBlocks, settings: TreeSettings) -> Iterator[Tree]:
-    for number in range(settings.trees):
-        weight = settings.learning_rate if number else 1
-        tree = grow_tree(rows.histograms, settings.depth, settings.min_leaf_rows, weight)
-        rows = rows.after(tree)
-        yield tree
-
-
-def _blocks(rows: DataFrame, cuts: Sequence[np.ndarray], unit: float, n_blocks: int) -> RDD:
-    """One block per partition. They are an RDD because boosting updates them, as arrays, once for every tree."""
-    record = np.dtype([("bins", np.uint16, (len(cuts),)), ("residual", np.float64)])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = batch["features"].flatten().to_numpy().reshape(-1, len(cuts)).T
-            packed = np.empty(len(batch), record)
-            packed["bins"] = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, columns)])
-            packed["residual"] = np.rint(batch["target"].to_numpy() / unit)
-            yield pa.record_batch({"packed": [packed.tobytes()]})
-
-    def unpack(parts: Iterator[tuple[bytes]]) -> list[_Block]:
-        packed = np.frombuffer(b"".join(part for (part,) in parts), record)
-        return [_Block(packed["bins"].T.copy(), packed["residual"].copy(), 1 + max(map(len, cuts)))]
-
-    # Rows are dealt by their content. A task that is repeated after a loss may meet them in another order, and
-    # dealing by position would then give some to two blocks and others to none.
-    dealt = rows.repartition(n_blocks, "features", "target")
-    return dealt.mapInArrow(pack, "packed binary").rdd.mapPartitions(unpack)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,6 +124,47 @@ def leakage_comparison(
     return by_variant.select("variant", "n_train", "n_test", "mae", "baseline_mae")
 
 
+def learning_curve(trees: BoostedTrees, train: DataFrame, test: DataFrame, mean: str = INCLUSIVE_MEAN) -> DataFrame:
+    """The errors of a model's first ``n_trees`` trees, for every such number; it shows how many are worth their time.
+
+    ``train_rmse`` and ``test_mae`` are scored with the rolling ``mean`` of the training, and ``forecasting_mae``
+    with the trailing one. ``n_train``, ``n_test`` and ``baseline_mae`` are the same in every row.
+    """
+    n_train, (n_test, baseline_mae) = concurrently(
+        train.sparkSession, train.count, test.agg(F.count("*"), mae_of("lag_1")).first
+    )
+    losses = [
+        _losses_by_tree(trees, train, mean, power=2).withColumnRenamed("loss", "train"),
+        _losses_by_tree(trees, test, mean, power=1).withColumnRenamed("loss", "test"),
+        _losses_by_tree(trees, test, TRAILING_MEAN, power=1).withColumnRenamed("loss", "forecasting"),
+    ]
+    by_tree = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), losses)
+    return by_tree.groupBy("n_trees").agg(
+        F.lit(n_train).cast("bigint").alias("n_train"),
+        F.lit(n_test).cast("bigint").alias("n_test"),
+        F.sqrt(F.sum("train") / n_train).alias("train_rmse"),
+        (F.sum("test") / n_test).alias("test_mae"),
+        (F.sum("forecasting") / n_test).alias("forecasting_mae"),
+        F.lit(baseline_mae).alias("baseline_mae"),
+    )
+
+
+def _losses_by_tree(trees: BoostedTrees, rows: DataFrame, mean: str, power: int) -> DataFrame:
+    """Per batch of rows and ``n_trees``, the ``loss``: the sum of the absolute errors to a ``power``."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = batch["features"].flatten().to_numpy().reshape(-1, len(FEATURES))
+            errors, losses = batch["revenue"].to_numpy().copy(), np.empty(len(trees.members))
+            for at, tree in enumerate(trees.members):
+                errors -= tree.predict(matrix)
+                losses[at] = (np.abs(errors) ** power).sum()
+            yield pa.record_batch({"n_trees": np.arange(len(losses), dtype=np.int32) + 1, "loss": losses})
+
+    examples = rows.select(feature_array(mean).alias("features"), F.col("revenue").cast("double"))
+    return examples.mapInArrow(score, "n_trees int, loss double")
+
+
 def backtest(
     encoded: Panel, settings: TreeSettings = DEFAULT_TREES, origins: Sequence[date] = BACKTEST_ORIGINS, horizon: int = 3
 ) -> DataFrame:

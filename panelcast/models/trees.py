@@ -1,8 +1,8 @@
-"""Regression trees as arrays, and how one is grown from histograms of residuals."""
+"""Regression trees as arrays, and how they are grown from sums of residuals."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -35,42 +35,91 @@ class Tree(NamedTuple):
         *_, leaves = self.descend(matrix)
         return self.value[leaves]
 
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.left == np.arange(len(self.left)))
 
-# For some nodes of an unfinished tree: the row counts and the residual sums, each by node, feature and bin.
-Histograms = Callable[[Tree, np.ndarray], np.ndarray]
 
+class Sapling(NamedTuple):
+    """A tree that is still growing. It is *ripe* once it has no ``buds``, the leaves that may yet be split.
 
-def grow_tree(histograms: Histograms, depth: int, min_leaf_rows: int, weight: float) -> Tree:
-    """The least-squares tree of the residuals, with bins for thresholds and its values weighted and rounded.
-
-    A level takes one call of ``histograms``, for the smaller child of each split; its sibling is the parent's rest.
+    Its thresholds are *cells*: the bins of all features, numbered through. Its values are provisional.
     """
-    size = 2 ** (depth + 1) - 1
-    tree = Tree(np.zeros(size, np.int64), np.full(size, np.inf), np.arange(size), np.zeros(size))
-    nodes, n_nodes = np.zeros(1, np.int64), 1
-    running = histograms(tree, nodes).cumsum(axis=3)
-    tree.value[0] = running[1, 0, 0, -1] / running[0, 0, 0, -1]
-    for level in range(depth):
-        gains = _gains(*running, min_leaf_rows).reshape(len(nodes), -1)
+
+    tree: Tree
+    buds: np.ndarray
+    level: int
+
+    @classmethod
+    def seed(cls) -> Sapling:
+        root = np.zeros(1, np.int64)
+        return cls(Tree(root, np.full(1, np.inf), root, np.zeros(1)), root, 0)
+
+    def grown(self, histogram: np.ndarray, rule: SplitRule, weight: float, choice: int = 0) -> Sapling:
+        """The sapling with each bud split where that saves the most squared error.
+
+        Args:
+            histogram: The row counts and the residual sums, each by bud and cell.
+            choice: A root is split on the feature of this rank, so that trees which start together differ.
+        """
+        if not len(self.buds):
+            return self
+        running = histogram.cumsum(axis=2)
+        whole = running[:, :, rule.n_bins[0] - 1, None].copy()
+        running -= whole * rule.feature_of_cell
+        gains = _gains(*running, *whole, rule.min_leaf_rows)
+        if not self.level:
+            gains *= rule.feature_of_cell == rule.ranked_feature(gains[0], choice)
         (splitting,) = np.nonzero(gains.max(axis=1) > 0)
-        features, bins = np.divmod(gains.argmax(axis=1)[splitting], running.shape[3])
-        parents, lefts = nodes[splitting], n_nodes + 2 * np.arange(len(splitting))
-        tree.feature[parents], tree.threshold[parents], tree.left[parents] = features, bins, lefts
-        left = running[:, splitting, features, bins]
-        right = running[:, splitting, 0, -1] - left
-        tree.value[lefts], tree.value[lefts + 1] = left[1] / left[0], right[1] / right[0]
-        n_nodes += 2 * len(splitting)
-        if not len(splitting) or level == depth - 1:
-            break
-        smaller, larger = lefts + (right[0] < left[0]), lefts + (right[0] >= left[0])
-        counted = histograms(tree, smaller).cumsum(axis=3)
-        nodes, running = np.r_[smaller, larger], np.concatenate([counted, running[:, splitting] - counted], axis=1)
-    return Tree(*(column[:n_nodes].copy() for column in tree._replace(value=np.rint(weight * tree.value))))
-
-
-def _gains(n_left: np.ndarray, sum_left: np.ndarray, min_leaf_rows: int) -> np.ndarray:
-    """How much squared error a split after each bin would save, up to a factor per node; 0 if a side is too small."""
-    n_all, sum_all = n_left[:, :1, -1:], sum_left[:, :1, -1:]
+        cells = gains.argmax(axis=1)[splitting]
+        left = running[:, splitting, cells]
+        n_rows, sums = np.stack([left, whole[:, splitting, 0] - left], axis=2).reshape(2, -1)
+
+        children = len(self.tree.left) + np.arange(len(n_rows))
+        added = (np.zeros_like(children), np.full(len(children), np.inf), children, np.rint(weight * (sums / n_rows)))
+        tree, parents = Tree(*map(np.concatenate, zip(self.tree, added))), self.buds[splitting]
+        tree.feature[parents], tree.threshold[parents] = rule.feature_of_cell[cells], cells
+        tree.left[parents] = children[::2]
+        can_split = (n_rows >= 2 * rule.min_leaf_rows) & (self.level + 1 < rule.depth)
+        return Sapling(tree, children[can_split], self.level + 1)
+
+
+class SplitRule:
+    """Where trees may split: the number of bins of each feature, the greatest depth and the smallest leaf."""
+
+    def __init__(self, n_bins: Sequence[int], depth: int, min_leaf_rows: int) -> None:
+        self.n_bins, self.depth, self.min_leaf_rows = n_bins, depth, min_leaf_rows
+        self.feature_of_cell = np.repeat(np.arange(len(n_bins)), n_bins)
+        self.first_cells = np.cumsum(n_bins) - n_bins
+
+    def ranked_feature(self, gains: np.ndarray, rank: int) -> int:
+        """The feature whose best cell has this rank, counting round and round those that gain anything."""
+        best = np.maximum.reduceat(gains, self.first_cells)
+        return np.argsort(-best, kind="stable")[rank % max(1, np.count_nonzero(best))]
+
+
+def with_fitted_leaves(ripe: Sequence[Tree], tables: Sequence[np.ndarray], weight: float) -> list[Tree]:
+    """Give each tree in turn the weighted mean, per node, of what all trees before it leave of the targets.
+
+    Args:
+        tables: For each tree, row counts and residual sums by leaf: first of the whole leaf, then of the rows that
+            it shares with each leaf of each earlier tree. The residuals are net of those trees' provisional values.
+    """
+    fitted, corrections = [], np.zeros(1)
+    for tree, (n_shared, sums) in zip(ripe, tables):
+        totals, leaves = np.zeros((len(tree.left), 2)), tree.leaves()
+        totals[leaves] = np.column_stack([n_shared[:, 0], sums[:, 0] - (n_shared * corrections).sum(axis=1)])
+        (parents,) = np.nonzero(np.isfinite(tree.threshold))
+        while totals[0, 0] < n_shared[:, 0].sum():
+            totals[parents] = totals[tree.left[parents]] + totals[tree.left[parents] + 1]
+        fitted.append(tree._replace(value=np.rint(weight * (totals[:, 1] / totals[:, 0]))))
+        corrections = np.r_[corrections, (fitted[-1].value - tree.value)[leaves]]
+    return fitted
+
+
+def _gains(
+    n_left: np.ndarray, sum_left: np.ndarray, n_all: np.ndarray, sum_all: np.ndarray, min_leaf_rows: int
+) -> np.ndarray:
+    """How much squared error a split after each cell would save, up to a factor per node; 0 if a side is too small."""
     balance = n_left * (n_all - n_left)
-    allowed = (balance >= min_leaf_rows * (n_all - min_leaf_rows)) & (n_all >= 2 * min_leaf_rows)
+    allowed = (balance >= np.maximum(min_leaf_rows * (n_all - min_leaf_rows), 1)) & (n_all >= 2 * min_leaf_rows)
     return np.square(sum_left - n_left * (sum_all / n_all)) * allowed / np.maximum(balance, 1)

@@ -2,6 +2,7 @@
 
     master_data/  engineered_data/  forecast_result/    published CSV tables
     model/                                              saved models, one version per training run
+    training_progress/                                  the trees of the latest fit so far
     reports/<name>/                                     error measures and unseen series, as CSV
     quarantine/<name>/                                  what could not be loaded, with the reason
 """
@@ -22,6 +23,7 @@ MASTER = "master_data"
 FEATURES = "engineered_data"
 FORECASTS = "forecast_result"
 MODEL = "model"
+PROGRESS = "training_progress"
 
 _PUBLISHED_SCHEMAS = {MASTER: MASTER_SCHEMA, FEATURES: FEATURE_SCHEMA, FORECASTS: FORECAST_SCHEMA}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports it for the files below."""
         file_system, path = self._resolve()
@@ -40,6 +45,20 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Overwrite a small file in this folder."""
+        file_system, path = (self / name)._resolve()
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str | None:
+        """A small file of this folder, or ``None`` if there is none of that name."""
+        file_system, path = (self / name)._resolve()
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def commit(self) -> None:
         """Mark the contents as complete. Readers ignore a folder until then."""
         file_system, marker = (self / COMMIT_MARKER)._resolve()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import TreeSettings
 from panelcast.errors import InputError
-from panelcast.models import boosted, boosting
+from panelcast.models import blocks, boosted, boosting
 from panelcast.models.codes import encode_panel
 from panelcast.operators.features import latest_state
 from tests.samples import panel_from
@@ -19,6 +21,16 @@ def examples(spark, features, target):
     return spark.createDataFrame(pa.table({"features": list(features), "target": target}))
 
 
+def noisy_product():
+    random = np.random.default_rng(0)
+    features = random.integers(-10, 10, (300, 3)) / 4
+    return features, features[:, 0] * features[:, 1] + random.normal(size=300)
+
+
+def as_lists(trees):
+    return [[column.tolist() for column in tree] for tree in trees]
+
+
 def plain_tree(features, residuals, depth, min_leaf_rows):
     """The fitted values of the greedy least-squares tree, by trying every split."""
     fitted = np.full(len(residuals), residuals.mean())
@@ -32,19 +44,101 @@ def plain_tree(features, residuals, depth, min_leaf_rows):
 
 
 def test_boosting_equals_trying_every_split(spark):
-    random, settings = np.random.default_rng(0), TreeSettings(trees=6, learning_rate=0.3, depth=4, min_leaf_rows=7)
-    features = random.integers(-10, 10, (300, 3)) / 4
-    target = features[:, 0] * features[:, 1] + random.normal(size=300)
+    features, target = noisy_product()
+    settings = TreeSettings(trees=6, learning_rate=0.3, depth=4, min_leaf_rows=7, wave_weight=0)
     expected = np.zeros(300)
     for weight in [1] + [settings.learning_rate] * 5:
         expected += weight * plain_tree(features, target - expected, settings.depth, settings.min_leaf_rows)
-    trees, n_rows = boosting.boost(examples(spark, features, target), settings)
-    assert n_rows == 300
-    np.testing.assert_allclose(sum(tree.predict(features) for tree in trees), expected, atol=1e-8)
+    fit = boosting.boost(examples(spark, features, target), settings)
+    assert fit.n_rows == 300
+    np.testing.assert_allclose(sum(tree.predict(features) for tree in fit.finished), expected, atol=1e-8)
     with pytest.raises(InputError, match="no rows"):
         boosting.boost(examples(spark, features, target).limit(0), settings)
 
 
+def plain_waves(features, target, settings):
+    """The fitted values of each tree when the trees grow in waves, by trying every split on the rows themselves."""
+    rate, least = settings.learning_rate, settings.min_leaf_rows
+
+    def best_split(rows, residuals, column):
+        """The squared error that the best split of some rows leaves, and its two sides."""
+        splits = [(rows & (column <= value), rows & (column > value)) for value in np.unique(column)]
+        splits = [sides for sides in splits if min(map(np.sum, sides)) >= least]
+        errors = [sum(residuals[side].var() * side.sum() for side in sides) for sides in splits]
+        return (min(errors), splits[np.argmin(errors)]) if splits else (np.inf, ())
+
+    fitted, waves = [plain_tree(features, target, settings.depth, least)], []
+    while len(fitted) < settings.trees:
+        started = len(fitted) + sum(map(len, waves))
+        if size := min(settings.trees_per_wave - started % settings.trees_per_wave, settings.trees - started):
+            everything = np.ones(len(target), bool)
+            waves.append([{"level": 0, "leaves": [everything], "values": 0 * target} for _ in range(size)])
+        residuals, ripe = target - sum(fitted), waves[0] if waves[0][0]["level"] == settings.depth else []
+        for wave in waves:
+            for rank, tree in enumerate(wave):
+                seen, residuals, leaves = residuals, residuals - tree["values"], []
+                for rows in tree["leaves"]:
+                    ranked = sorted((best_split(rows, seen, column) for column in features.T), key=lambda pair: pair[0])
+                    _, sides = (0, ()) if wave is ripe else ranked[0 if tree["level"] else rank % len(ranked)]
+                    leaves += sides or [rows]
+                    for side in sides:
+                        tree["values"][side] = rate * seen[side].mean()
+                tree.update(level=tree["level"] + 1, leaves=leaves)
+        for tree in waves.pop(0) if ripe else []:
+            fitted.append(sum(rate * (target - sum(fitted))[rows].mean() * rows for rows in tree["leaves"]))
+    return fitted
+
+
+def test_waves_equal_trying_every_split_and_no_tree_raises_the_error(spark):
+    features, target = noisy_product()
+    settings = TreeSettings(trees=22, learning_rate=0.1, depth=3, min_leaf_rows=7)
+    fitted = [tree.predict(features) for tree in boosting.boost(examples(spark, features, target), settings).finished]
+    np.testing.assert_allclose(fitted, plain_waves(features, target, settings), atol=1e-8)
+    assert (np.diff(np.square(target - np.cumsum(fitted, axis=0)).sum(axis=1)) < 0).all()
+
+
+def test_a_fit_takes_far_fewer_passes_than_trees_and_fits_as_well_as_plain_boosting(spark, monkeypatch):
+    features, target = noisy_product()
+    passes, next_sums = [], blocks.SpreadBlocks.next_sums
+    monkeypatch.setattr(blocks.SpreadBlocks, "next_sums", lambda *given: passes.append(1) or next_sums(*given))
+    settings = TreeSettings(trees=120, depth=4)
+    trees = boosting.boost(examples(spark, features, target), settings).finished
+    assert len(trees) == 120 and len(passes) <= 120 / 8 + 2 * (settings.depth + 1)
+
+    plain = np.zeros(len(target))
+    for weight in [1] + [settings.learning_rate] * 119:
+        plain += weight * plain_tree(features, target - plain, settings.depth, settings.min_leaf_rows)
+    assert np.std(target - sum(tree.predict(features) for tree in trees)) < 1.1 * np.std(target - plain)
+
+
+def test_a_shorter_fit_is_a_prefix_and_a_paused_one_ends_the_same(spark):
+    rows, settings = examples(spark, *noisy_product()), TreeSettings(trees=40, depth=3)
+    whole = as_lists(boosting.boost(rows, settings).finished)
+    assert as_lists(boosting.boost(rows, replace(settings, trees=11)).finished) == whole[:11]
+    paused = boosting.boost(rows, settings, boosting.Execution(pause_at=10))
+    assert len(paused.finished) == 16 and len(paused.saplings) == 24
+    assert as_lists(boosting.boost(rows, settings, boosting.Execution(parallelism=3, start=paused)).finished) == whole
+
+
+def test_sums_that_are_added_up_on_the_executors_give_the_same_trees(spark, monkeypatch):
+    rows, settings = examples(spark, *noisy_product()), TreeSettings(trees=9, depth=2)
+    direct = boosting.boost(rows, settings)
+    monkeypatch.setattr(blocks, "BLOCKS_PER_SUM", 2)
+    in_steps = boosting.boost(rows, settings, boosting.Execution(parallelism=5))
+    assert in_steps.n_blocks == 5 and as_lists(in_steps.finished) == as_lists(direct.finished)
+
+
+def test_blocks_that_are_lost_are_rebuilt(spark, monkeypatch):
+    def lose_cached_blocks(_):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+
+    rows, settings = examples(spark, *noisy_product()), TreeSettings(trees=32, depth=2)
+    monkeypatch.setattr(blocks, "PASSES_PER_CHECKPOINT", 4)
+    disturbed = boosting.boost(rows, settings, boosting.Execution(on_progress=lose_cached_blocks))
+    assert as_lists(disturbed.finished) == as_lists(boosting.boost(rows, settings).finished)
+
+
 def test_one_outlier_does_not_coarsen_the_usual_values(spark):
     values = np.r_[np.zeros(5000), np.linspace(0.3, 3, 5000), 1e12]
     (cuts,) = boosting.split_points(examples(spark, values[:, None], values), TreeSettings())
@@ -53,22 +147,22 @@ def test_one_outlier_does_not_coarsen_the_usual_values(spark):
 
 
 def test_a_row_reaches_the_same_block_in_whatever_order_it_is_read(spark):
-    def blocks(values: np.ndarray) -> list[list[float]]:
-        dealt = boosting._blocks(examples(spark, values[:, None], values), [np.array([150.0])], unit=1.0, n_blocks=3)
+    def contents(values: np.ndarray) -> list[list[float]]:
+        dealt = blocks.deal(examples(spark, values[:, None], values), [np.array([150.0])], unit=1.0, n_blocks=3)
         return [sorted(block.residuals) for block in dealt.collect()]
 
     values = np.arange(300.0)
-    in_order = blocks(values)
-    assert in_order == blocks(values[::-1])
+    in_order = contents(values)
+    assert in_order == contents(values[::-1])
     assert sorted(sum(in_order, [])) == values.tolist() and min(map(len, in_order)) > 50
 
 
 @pytest.mark.parametrize("n_rows", [1, 300], ids=["empty blocks", "filled blocks"])
 def test_a_small_fit_is_spread_over_all_cores(spark, monkeypatch, n_rows):
-    spread, widths = boosting._SpreadBlocks, []
-    monkeypatch.setattr(boosting, "_SpreadBlocks", lambda rdd: widths.append(rdd.getNumPartitions()) or spread(rdd))
+    spread, widths = boosting.SpreadBlocks, []
+    monkeypatch.setattr(boosting, "SpreadBlocks", lambda rdd: widths.append(rdd.getNumPartitions()) or spread(rdd))
     values = 1.0 + np.arange(n_rows) % 2
-    trees, _ = boosting.boost(examples(spark, values[:, None], values), TreeSettings(trees=2, depth=2))
+    trees = boosting.boost(examples(spark, values[:, None], values), TreeSettings(trees=2, depth=2)).finished
     assert widths == [spark.sparkContext.defaultParallelism]
     np.testing.assert_allclose(sum(tree.predict(values[:, None]) for tree in trees), values)
 
@@ -76,11 +170,11 @@ def test_a_small_fit_is_spread_over_all_cores(spark, monkeypatch, n_rows):
 def test_forecasts_are_the_same_bits_however_the_rows_are_divided(spark, monkeypatch):
     amounts = np.random.default_rng(0).lognormal(size=(13_000, 8)).round(2)
     panel, _ = encode_panel(panel_from(spark, {f"KC {number}": row for number, row in enumerate(amounts.tolist())}))
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(blocks, "PASSES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
 
     def forecasts(n_tasks: int) -> pa.Table:
-        monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 5 * len(amounts) // n_tasks)
+        monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 5 * len(amounts) // n_tasks)
         divided = panel.with_series(panel.series.repartition(n_tasks + 1, F.hash("branch", F.lit(n_tasks))))
         trees = boosted.fit_trees(
             boosted.training_matrix(divided), boosted.INCLUSIVE_MEAN, TreeSettings(trees=4, depth=4)
