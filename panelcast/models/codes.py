@@ -42,7 +42,8 @@ class LabelCodes:
 
     def encode(self, series: DataFrame) -> DataFrame:
         """Add ``branch_enc`` and ``product_enc``; null for a name that has no code."""
-        return series.join(self._product_codes, "product", "left").join(self._codes_of("branch"), "branch", "left")
+        with_product_code = self._product_codes.attach(series, ["product"], spread_by="branch")
+        return with_product_code.join(self._codes_of("branch"), "branch", "left")
 
     def coverage(self, series: DataFrame) -> DataFrame:
         """Each series' codes, and a ``status`` that says which of its names are unseen."""
@@ -56,8 +57,8 @@ class LabelCodes:
         return self.encode(series).select(*SERIES_KEY, "branch_enc", "product_enc", status.alias("status"))
 
     @cached_property
-    def _product_codes(self) -> DataFrame:
-        return Lookup.of(self._codes_of("product")).frame
+    def _product_codes(self) -> Lookup:
+        return Lookup.of(self._codes_of("product"))
 
     def _codes_of(self, dimension: str) -> DataFrame:
         codes = self.table.where(F.col("dimension") == dimension)

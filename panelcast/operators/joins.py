@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.workspace import checkpointed
@@ -25,8 +25,7 @@ class Lookup:
     """A table that is usually tiny, such as the product list, computed once and measured.
 
     Attributes:
-        frame: The table, ready to be joined: marked for broadcast if it proved small, otherwise
-            checkpointed and left to a shuffle join, whose hot keys adaptive execution splits.
+        frame: The table: marked for broadcast if it proved small, otherwise checkpointed.
         local: The same rows in memory if it proved small, otherwise ``None``.
     """
 
@@ -40,6 +39,18 @@ class Lookup:
             return cls(checkpointed(table), None)
         return cls(F.broadcast(table.sparkSession.createDataFrame(local)), local)
 
+    def attach(
+        self, rows: DataFrame, on: Sequence[str], spread_by: Column | str, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Left-join the table, or some of its ``columns``, to ``rows``, however few and hot the keys are.
+
+        A small table is broadcast. Any other is met in a :func:`salted_join`, never in a shuffle on the key alone.
+        """
+        table = self.frame if columns is None else self.frame.select(*on, *columns)
+        if self.local is not None:
+            return rows.join(table, list(on), "left")
+        return salted_join(rows, table, on, spread_by, "left")
+
 
 def _collect_if_small(table: DataFrame) -> pa.Table | None:
     """All rows of ``table``, or ``None`` if there are too many or one is too long to fetch."""
@@ -51,16 +62,18 @@ def _collect_if_small(table: DataFrame) -> pa.Table | None:
     return rows.drop_columns("_short")
 
 
-def salted_join(demand: DataFrame, supply: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner join in which the ``demand`` rows of one key are spread over many tasks.
+def salted_join(
+    demand: DataFrame, supply: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join in which the ``demand`` rows of one key, null included, are spread over many tasks.
 
-    Meant for joins that multiply their input, where a key can be hot in the output although its
-    input is too small for adaptive execution to split. ``supply`` is copied only to the salts
-    that a key really uses, so the copies never outnumber the result.
+    Meant for keys that are all hot, and for joins that multiply their input; adaptive execution splits
+    neither. ``supply`` is copied only to the salts that a key really uses, so the copies never outnumber
+    the result. Finding those salts reads the key and ``spread_by`` of ``demand`` a second time.
     """
     salted = demand.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = supply.join(salted.select(*on, "_salt").distinct(), list(on))
-    return salted.join(copies, [*on, "_salt"]).drop("_salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def with_every_member(rows: DataFrame, members: DataFrame) -> DataFrame:

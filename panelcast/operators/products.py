@@ -17,6 +17,7 @@ from panelcast.functions.labels import label_code, label_name, standard_name
 from panelcast.functions.months import file_month
 from panelcast.functions.text import is_blank
 from panelcast.operators.filtering import keep_where
+from panelcast.operators.joins import Lookup
 from panelcast.operators.screening import booked_months
 
 PRODUCT_KEY = ("prod_num", "own_name")
@@ -93,12 +94,19 @@ def catalogue(claims: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFra
 
 
 def with_product(
-    keyed: DataFrame, names: DataFrame, rules: BookingRules = DEFAULT_RULES, also: Sequence[str] = ()
+    keyed: DataFrame,
+    names: Lookup,
+    rules: BookingRules = DEFAULT_RULES,
+    also: Sequence[str] = (),
+    spread_by: Sequence[str] = ("source_file", "source_row"),
 ) -> DataFrame:
     """Add ``product`` to rows that have a product key.
 
-    ``names`` maps ``prod_num`` to ``product``; its columns listed in ``also`` are added as well.
+    Args:
+        names: Maps ``prod_num`` to ``product``; its columns listed in ``also`` are added as well.
+        spread_by: Columns that tell the rows of one product apart, by which they are divided among tasks if the
+            names cannot be broadcast.
     """
-    coded = names.where(F.col("prod_num").isNotNull()).select("prod_num", "product", *also)
+    named = names.attach(keyed, ["prod_num"], F.struct(*spread_by), ["product", *also])
     codeless = standard_name(F.col("prod_num"), F.col("own_name"), rules)
-    return keyed.join(coded, "prod_num", "left").withColumn("product", F.coalesce("product", codeless))
+    return named.withColumn("product", F.coalesce("product", codeless))

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_RULES, BookingRules
 from panelcast.functions.amounts import MONEY, money_sum
-from panelcast.functions.labels import standard_code, standard_name
+from panelcast.functions.labels import standard_code
 from panelcast.functions.months import file_month
 from panelcast.functions.text import is_blank
 from panelcast.operators import products
 from panelcast.operators.filtering import keep_where
-from panelcast.operators.joins import Lookup, salted_join
+from panelcast.operators.joins import Lookup
 from panelcast.operators.panel import Panel, densify
 from panelcast.operators.screening import OFFICE_COLUMNS, accepted, screen, unpivot_years
 from panelcast.workspace import checkpointed
@@ -36,7 +36,7 @@ def product_spans(screened: DataFrame, rules: BookingRules = DEFAULT_RULES) -> L
     return Lookup.of(products.catalogue(products.name_claims(screened, rules), rules).drop("claim"))
 
 
-def standardize(exports: DataFrame, names: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
+def standardize(exports: DataFrame, names: Lookup, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """The labelled rows of monthly files with their ``date``, merged code and the product from ``names``."""
     dated = exports.withColumn("date", file_month(F.col("source_file")))
     labelled = keep_where(dated, F.col("date").isNotNull() & ~is_blank(F.col("categori_produk")))
@@ -47,10 +47,10 @@ def standardize(exports: DataFrame, names: DataFrame, rules: BookingRules = DEFA
 
 def standardized_rows(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """The labelled rows of monthly files under their standard products, whatever their branch or amounts."""
-    return standardize(exports, product_names(screen(exports, rules), rules).frame, rules)
+    return standardize(exports, product_names(screen(exports, rules), rules), rules)
 
 
-def book(screened: DataFrame, names: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
+def book(screened: DataFrame, names: Lookup, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """The booked cells of the accepted rows, with ``date``, ``revenue`` and the product from ``names``."""
     return unpivot_years(products.with_product(products.with_product_key(accepted(screened)), names, rules), rules)
 
@@ -63,7 +63,7 @@ def booked_cells(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> Dat
 def dated_revenue(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """One row per booked cell of the accepted export rows, under the standard product names."""
     screened = screen(exports, rules)
-    return book(screened, product_names(screened, rules).frame, rules)
+    return book(screened, product_names(screened, rules), rules)
 
 
 def add_up(sums: DataFrame, *key: str) -> DataFrame:
@@ -81,15 +81,12 @@ def keyed_cells(screened: DataFrame, rules: BookingRules = DEFAULT_RULES) -> Dat
 def sum_by_product(cells: DataFrame, names: Lookup, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """Add up cells that have a product key by date, branch and the standard product from ``names``.
 
-    If the names are too large to broadcast, the cells are summed first and the join is salted: there are few
-    codes, and a shuffle on them would put whole products into single tasks.
+    If the names are too large to broadcast, the cells are summed first, so that only the sums are shuffled.
     """
     if names.local is not None:
         return add_up(products.with_product(cells, names.frame, rules))
-    sums, code = checkpointed(add_up(cells, "date", "branch", *products.PRODUCT_KEY)), F.col("prod_num")
-    coded = salted_join(sums, names.frame.select(code, "product"), ["prod_num"], spread_by="branch")
-    codeless = sums.where(code.isNull()).withColumn("product", standard_name(code, F.col("own_name"), rules))
-    return add_up(coded.unionByName(codeless))
+    sums = checkpointed(add_up(cells, "date", "branch", *products.PRODUCT_KEY))
+    return add_up(products.with_product(sums, names, rules, spread_by=["date", "branch"]))
 
 
 def monthly_revenue(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:

@@ -25,11 +25,11 @@ def cleaning_stages(
     raw = exports.withColumn("date", file_month(F.col("source_file"))).where(F.col("date").isNotNull())
     screened = screen(exports, rules)
     spans = product_spans(screened, rules)
-    dated = book(screened, spans.frame, rules).select("source_row", "source_file", *PANEL_KEY, "revenue")
+    dated = book(screened, spans, rules).select("source_row", "source_file", *PANEL_KEY, "revenue")
     panel = panel_of(screened, spans, rules).checkpointed()
     return {
         "01_raw_data": (raw, Expectations(filled=["date"], not_empty=True)),
-        "02_product_mapping": (standardize(exports, spans.frame, rules), Expectations(filled=["product"])),
+        "02_product_mapping": (standardize(exports, spans, rules), Expectations(filled=["product"])),
         "03_revenue_assignment": (dated, Expectations(filled=["revenue"])),
         "04_master_data": (panel.rows(), Expectations(filled=[*PANEL_KEY, "revenue"], key=PANEL_KEY)),
         "05_engineered_data": (feature_table(panel), Expectations(filled=FEATURE_TABLE_COLUMNS)),

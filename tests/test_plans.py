@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators import products, revenue
+from panelcast.operators.joins import Lookup
 from panelcast.operators.ranking import first_rows
 from panelcast.operators.screening import screen
+from panelcast.plans.ledger import RevenueLedger
 from panelcast.queries import analysis, audits, cleaning, methods
 from panelcast.sources.tables import read_table
 from panelcast.workspace import checkpointed
@@ -61,6 +63,41 @@ def test_rows_are_summed_before_they_meet_names_that_cannot_be_broadcast(
     assert "export_rows" not in naming and re.search(r"Join \[prod_num#\d+L, _salt", naming)
 
 
+def assert_rows_meet_their_product_salted(plan: str) -> None:
+    """Only the names themselves and the distinct salts may be shuffled on the code alone."""
+    assert re.search(r"Join \[prod_num#\d+L, _salt#\d+L\].*LeftOuter", plan)
+    for below in re.findall(r"Exchange hashpartitioning\(prod_num#\d+L, \d+\).*\n((?:.*(?:Project|Filter) .*\n)*.*)", plan):
+        assert re.search(r"HashAggregate\(keys=\[prod_num#\d+L, _salt#\d+L\]|Scan ExistingRDD\[prod_num", below), below
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        cleaning.standardize_products,
+        cleaning.dated_revenue_rows,
+        audits.duplicate_key_audit,
+        audits.restated_prior_year,
+        audits.product_mapping_audit,
+    ],
+)
+def test_no_export_row_is_shuffled_on_its_product_alone(spark, small_tables, explain, nothing_is_small, query):
+    assert_rows_meet_their_product_salted(explain(query(spark, small_tables)))
+
+
+def test_no_posting_is_shuffled_on_its_product_alone(spark, small_tables, explain, nothing_is_small, tmp_path):
+    screened = screen(read_table(spark, small_tables, "export_rows"))
+    assert_rows_meet_their_product_salted(explain(RevenueLedger(spark, str(tmp_path)).post(screened, 0).added))
+
+
+def test_one_product_and_the_rows_without_a_code_spread_over_all_tasks(spark, nothing_is_small):
+    code = F.when(F.col("id") % 3 > 0, F.col("id") % 3)
+    rows = spark.range(9_000).select(F.col("id").alias("source_row"), code.alias("prod_num"), F.lit("OWN").alias("own_name"))
+    names = Lookup.of(spark.createDataFrame([(1, "GIRO"), (None, "OTHER")], "prod_num bigint, product string"))
+    named = products.with_product(rows, names, spread_by=["source_row"])
+    shares = named.groupBy("product", F.spark_partition_id()).count().toPandas().groupby("product")["count"]
+    assert shares.sum().to_dict() == {"GIRO": 3_000, "OWN": 6_000} and (shares.max() < shares.sum() / 4).all()
+
+
 def test_naming_products_reads_three_columns(spark, small_tables, explain):
     plan = explain(cleaning.product_dictionary(spark, small_tables), "formatted")
     assert "ReadSchema: struct<source_row:bigint,source_file:string,categori_produk:string>" in plan
