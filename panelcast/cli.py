@@ -15,7 +15,7 @@ from panelcast.config import DEFAULT_RULES, DEFAULT_TREES, HOLDOUT_START, HORIZO
 from panelcast.errors import PanelcastError
 from panelcast.models.boosted import INCLUSIVE_MEAN, TRAILING_MEAN
 from panelcast.operators.dashboard import filter_rows, monthly_totals, preview
-from panelcast.plans import csv_report, modes
+from panelcast.plans import csv_report, datasets, modes, published_audit
 from panelcast.plans.outputs import Outputs
 from panelcast.queries import analysis, audits, cleaning, corrections, dashboard, issued, methods, training
 from panelcast.session import build_session
@@ -53,6 +53,12 @@ def build_parser() -> argparse.ArgumentParser:
             command.set_defaults(action=_run_mode)
             _add_run_options(command)
 
+    audit = commands.add_parser("audit", help="list the figures of published panel files that no longer hold")
+    audit.set_defaults(action=_audit)
+    audit.add_argument("--published", required=True, help="a panel CSV file, or a folder of them")
+    audit.add_argument("--output", required=True, help="the findings are stored in its reports/outdated_figures")
+    _add_input_options(audit)
+
     query = commands.add_parser("query", help="answer a ready-made query over a folder of input tables")
     query.set_defaults(action=_run_query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of %(choices)s")
@@ -61,11 +67,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_run_options(command: argparse.ArgumentParser) -> None:
+def _add_input_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--input", required=True, help="folder with the MMYY.xlsx workbooks, at any depth")
     command.add_argument("--strict", action="store_true", help="stop at a bad file or row instead of quarantining it")
     command.add_argument("--grouped-thousands", action="store_true", help="read 1.234,56 as 1234.56")
     command.add_argument("--year", type=int, default=DEFAULT_RULES.naming_year, help="the current year of the files")
+
+
+def _rules(options: argparse.Namespace) -> BookingRules:
+    return BookingRules(grouped_thousands=options.grouped_thousands).through(options.year)
+
+
+def _add_run_options(command: argparse.ArgumentParser) -> None:
+    _add_input_options(command)
     command.add_argument("--horizon", type=int, default=HORIZON, help="months to forecast")
     command.add_argument("--cutoff", type=date.fromisoformat, default=HOLDOUT_START, help="first holdout month")
     command.add_argument("--trees", type=int, default=DEFAULT_TREES.trees)
@@ -83,7 +97,7 @@ def _run_mode(spark: SparkSession, options: argparse.Namespace) -> None:
         options.input,
         options.output,
         options.horizon,
-        rules=BookingRules(grouped_thousands=options.grouped_thousands).through(options.year),
+        rules=_rules(options),
         settings=TreeSettings(options.trees, options.learning_rate, options.depth),
         cutoff=options.cutoff,
         mean=TRAILING_MEAN if options.leak_free else INCLUSIVE_MEAN,
@@ -108,6 +122,13 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     monthly_totals(rows).orderBy("date", "kind").show(MAX_CHART_POINTS)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    outputs = Outputs(spark, options.output)
+    panel = datasets.panel_from_workbooks(options.input, outputs, _rules(options), options.strict)
+    findings = outputs.report("outdated_figures", published_audit.outdated_figures(options.published, panel))
+    findings.groupBy("file_path", "status").count().orderBy("file_path", "status").show(MAX_CHART_POINTS, False)
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = ready_made_queries()[options.name]
     stores = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}

@@ -2,45 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
-from panelcast.config import PANEL_KEY
 from panelcast.errors import InputError
 from panelcast.operators import dashboard
 from panelcast.plans.outputs import Outputs
-from panelcast.sources.csv_tables import read_csv, read_header
-from panelcast.sources.folders import Folder
 from panelcast.sources.forecast_lines import parse_forecast_lines
+from panelcast.sources.text_files import TextFiles
 from panelcast.workspace import checkpointed
 
-_HISTORY_TYPES = {"date": DateType(), "branch": StringType(), "product": StringType(), "revenue": DecimalType(34, 12)}
+_HISTORY_SCHEMA = "date date, branch string, product string, revenue decimal(34, 12)"
 
 
 def timeline_from_files(history_path: str, forecast_path: str, outputs: Outputs) -> DataFrame:
-    """History and forecasts, each a CSV file or a folder of them, as one timeline.
+    """History and forecasts, each a CSV file or a folder of them under any names and at any depth, as one timeline.
 
-    Forecast lines are ``date,branch,product,forecast`` and count for their date's month. Each is judged by itself;
-    the broken ones are quarantined as ``forecast_file_lines``.
+    Each history file has a header with at least ``date``, ``branch``, ``product`` and ``revenue``, in any order.
+    Forecast lines are ``date,branch,product,forecast``. Each is judged by itself; the broken ones are quarantined as
+    ``forecast_file_lines``. Rows of both kinds count for their date's month.
     """
-    spark = outputs.spark
-    for path in (history_path, forecast_path):
-        if not Folder(spark, path).exists():
-            raise InputError(f"{path} does not exist")
-    history = read_history(spark, history_path)
-    text = spark.read.text(forecast_path, recursiveFileLookup=True)
-    lines = checkpointed(parse_forecast_lines(text.select("_metadata.file_path", F.col("value").alias("line_text"))))
-    is_ok = F.col("status") == "ok"
+    history_files, forecast_files = (TextFiles.at(outputs.spark, path) for path in (history_path, forecast_path))
+    if not history_files.n_files:
+        raise InputError(f"there is no history in {history_path}")
+    history = history_files.table(_HISTORY_SCHEMA)
+    lines, is_ok = checkpointed(parse_forecast_lines(forecast_files.lines())), F.col("status") == "ok"
     outputs.quarantine("forecast_file_lines", lines.where(~is_ok).select("file_path", "line_text", "status"))
-    return dashboard.timeline(history, lines.where(is_ok).withColumn("date", F.trunc("date", "month")))
-
-
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """``branch``, ``product``, ``date`` and ``revenue`` from files that share a header with at least those columns."""
-    header, line_end = read_header(spark, path)
-    if absent := [name for name in _HISTORY_TYPES if name not in header]:
-        raise InputError(f"the history in {path} lacks the columns {', '.join(absent)}")
-    schema = StructType([StructField(name, _HISTORY_TYPES.get(name, StringType())) for name in header])
-    rows = read_csv(spark, path, schema, line_end).withColumn("date", F.trunc("date", "month"))
-    return rows.select(*PANEL_KEY, "revenue")
+    return dashboard.timeline(history, lines.where(is_ok)).withColumn("date", F.trunc("date", "month"))

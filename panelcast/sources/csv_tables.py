@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,18 +31,11 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.write.options(**_DIALECT, lineSep="\n").csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, line_end: str = "\n") -> DataFrame:
-    """Read a CSV file or folder of parts. A header or a value that does not fit the schema is an error."""
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read what :func:`write_csv` wrote. A header or a value that does not fit the schema is an error."""
     return (
         spark.read.schema(schema)
-        .options(**_DIALECT, lineSep=line_end, multiLine="true", nullValue=_NULL_SPELLING)
+        .options(**_DIALECT, lineSep="\n", multiLine="true", nullValue=_NULL_SPELLING)
         .options(mode="FAILFAST", enforceSchema="false", dateFormat="yyyy-MM-dd")
         .csv(path)
     )
-
-
-def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line end of a CSV file, or of any one file of a folder; no names if all are empty."""
-    first = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()
-    line = first.value if first else ""
-    return next(csv.reader([line])), "\r\n" if line.endswith("\r") else "\n"

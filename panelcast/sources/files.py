@@ -34,33 +34,36 @@ def locate(uri: str) -> tuple[FileSystem, str]:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path``, relative to ``folder``, and ``n_bytes`` of every file below it, at any depth.
 
-    The folders of the second level are dealt out among the tasks, and each is listed with all that it holds.
+    The folders of the first two levels are dealt out among the tasks, level by level; each of the second is then
+    listed with all that it holds.
     """
     uri = Folder(spark, folder).qualified()
 
-    def descend(levels: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace each folder, an entry without a size, by the entries some levels or all the way below it."""
+    def descend(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each folder, an entry without a size, by the entries just below it or by all files below it."""
         file_system, root = locate(uri)
 
-        def below(path: str, levels: int | None) -> Iterator[dict]:
-            for entry in file_system.get_file_info(FileSelector(f"{root}/{path}", recursive=levels is None)):
-                relative = entry.path[len(root) :].lstrip("/")
-                if entry.is_file:
-                    yield {"file_path": relative, "n_bytes": entry.size}
-                elif entry.type == FileType.Directory and levels:
-                    yield from below(relative, levels - 1) if levels > 1 else [{"file_path": relative}]
+        def below(path: str) -> Iterator[dict]:
+            for entry in file_system.get_file_info(FileSelector(f"{root}/{path}", recursive=recursive)):
+                if entry.is_file or (entry.type == FileType.Directory and not recursive):
+                    yield {"file_path": entry.path[len(root) :].lstrip("/"), "n_bytes": entry.size}
 
         for batch in batches:
             yield batch.drop_null().cast(_ENTRIES)
             for path in batch["file_path"].filter(batch["n_bytes"].is_null()).to_pylist():
-                yield pa.RecordBatch.from_pylist(list(below(path, levels)), _ENTRIES)
-
-    top = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("file_path"), F.lit(None).cast("long").alias("n_bytes")
-    )
-    upper = top.mapInArrow(partial(descend, 2), LISTING_SCHEMA)
-    dealt = upper.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return dealt.mapInArrow(partial(descend, None), LISTING_SCHEMA)
+                yield pa.RecordBatch.from_pylist(list(below(path)), _ENTRIES)
+
+    entries = one_entry(spark, "", None)
+    for _ in range(2):
+        listed = entries.mapInArrow(partial(descend, False), LISTING_SCHEMA)
+        entries = listed.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return entries.mapInArrow(partial(descend, True), LISTING_SCHEMA)
+
+
+def one_entry(spark: SparkSession, file_path: str, n_bytes: int | None) -> DataFrame:
+    """A listing of one row."""
+    row = spark.range(1, numPartitions=1)
+    return row.select(F.lit(file_path).alias("file_path"), F.lit(n_bytes).cast("long").alias("n_bytes"))
 
 
 def read_files(listed: DataFrame, folder: str, total_bytes: int = 0) -> DataFrame:

@@ -7,10 +7,11 @@ from datetime import date
 import pytest
 
 from panelcast.errors import InputError
-from panelcast.operators.dashboard import request_totals
+from panelcast.operators.dashboard import monthly_totals, request_totals
 from panelcast.plans.csv_report import timeline_from_files
+from panelcast.plans.published_audit import outdated_figures
 from panelcast.sources.tables import SCHEMAS
-from tests.samples import rows_of, write_files
+from tests.samples import panel_from, rows_of, write_files
 
 NAME = ' KC "A",\r\nÉ\n '
 FORECASTS = {
@@ -48,3 +49,40 @@ def test_missing_files_and_columns_are_named(tmp_path, outputs):
         timeline_from_files(f"{folder}/history.csv", f"{folder}/nowhere", outputs)
     with pytest.raises(InputError, match="lacks the columns product, revenue"):
         timeline_from_files(f"{folder}/history.csv", f"{folder}/forecasts", outputs)
+
+
+def test_files_count_on_both_sides_whatever_their_name_and_depth(tmp_path, outputs):
+    names = ["a.csv", "_b.csv", "sub/c.csv", ".old/deep/er/d [1].txt"]
+    headers = ["date,branch,product,revenue\n2026-01-01,KC,GIRO,{}", "revenue,product,branch,date\n{},GIRO,KC,2026-01-01"]
+    history = {f"history/{name}": headers[at % 2].format(2**at).encode() for at, name in enumerate(names)}
+    forecasts = {f"forecasts/{name}": f"2026-02-01,KC,GIRO,{2**at}".encode() for at, name in enumerate(names)}
+    folder = write_files(tmp_path, history | forecasts)
+
+    def totals(below: str) -> list[float]:
+        timeline = timeline_from_files(f"{folder}/history{below}", f"{folder}/forecasts{below}", outputs)
+        return [value for *_, value in rows_of(monthly_totals(timeline))]
+
+    assert (totals(""), totals("/_b.csv"), totals(f"/{names[3]}")) == ([15, 15], [2, 2], [8, 8])
+
+
+def test_published_figures_that_no_longer_hold_are_listed(spark, tmp_path):
+    quoted = '"' + NAME.replace('"', '""') + '"'
+    files = {
+        "_early.csv": f"branch,product,date,revenue\n{quoted},P,2024-01-01,1.0000004\nKC Gone,P,2024-01-01,0\n",
+        "a/.b/late [2].txt": (
+            f"revenue,date,product,branch\r\n2.5,2024-02-01,P,{quoted}\r\n2,2024-02-01,P,{quoted}\r\n"
+            f"3,2024-03-01,P,{quoted}\r\n,2024-02-01,P,KC B\r\n6.000001,2024-03-01,P,KC B"
+        ),
+        "header.csv": "date,revenue,product,branch",
+    }
+    folder = write_files(tmp_path, {name: text.encode() for name, text in files.items()})
+    panel = panel_from(spark, {NAME: [1, 2, 3, 4], "KC B": [0, 5, 6, 7]})
+    assert rows_of(outdated_figures(folder, panel).drop("product")) == [
+        ("_early.csv", "KC B", date(2024, 1, 1), "missing", None, 0),
+        ("_early.csv", "KC Gone", date(2024, 1, 1), "obsolete", 0, None),
+        ("a/.b/late [2].txt", NAME, date(2024, 2, 1), "changed", 2.5, 2),
+        ("a/.b/late [2].txt", "KC B", date(2024, 2, 1), "changed", None, 5),
+        ("a/.b/late [2].txt", "KC B", date(2024, 3, 1), "changed", 6.000001, 6),
+    ]
+    assert outdated_figures(f"{folder}/header.csv", panel).isEmpty()
+    assert {name: (tmp_path / name).read_bytes().decode() for name in files} == files
