@@ -84,7 +84,7 @@ def sum_by_product(cells: DataFrame, names: Lookup, rules: BookingRules = DEFAUL
     If the names are too large to broadcast, the cells are summed first, so that only the sums are shuffled.
     """
     if names.local is not None:
-        return add_up(products.with_product(cells, names.frame, rules))
+        return add_up(products.with_product(cells, names, rules))
     sums = checkpointed(add_up(cells, "date", "branch", *products.PRODUCT_KEY))
     return add_up(products.with_product(sums, names, rules, spread_by=["date", "branch"]))
 

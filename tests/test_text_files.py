@@ -45,6 +45,7 @@ def test_any_cut_gives_the_records_and_lines_of_a_plain_reader(spark, tmp_path,
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_files, "PIECE_BYTES", 1 << 12)
+    monkeypatch.setattr(text_files, "BYTES_PER_TASK", 1 << 12)
     folder = write_files(tmp_path, {"all.csv": b"number,name\n" + b'1,"two\nlines"\n' * 3_000})
     shares = rows_of(TextFiles.at(spark, f"{folder}/all.csv").table(SCHEMA).groupBy(F.spark_partition_id()).count())
     assert sum(count for _, count in shares) == 3_000 and max(count for _, count in shares) < 1_500
