@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -66,6 +66,18 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
+def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the joined code points of some texts."""
+    offsets = offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)))
+    return offsets, np.frombuffer("".join(texts).encode("utf-32-le"), "<i4")
+
+
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    encoded = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One 64-bit hash for each ordered pair of hashes."""
     mixed = (first * ODD_MULTIPLIER + second) * ODD_MULTIPLIER
@@ -108,5 +120,4 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash in place of each code, equal for equal words in any batch."""
-        distinct = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
+        return hashes_of(self.vocabulary)[self.codes]

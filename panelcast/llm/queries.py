@@ -12,13 +12,16 @@ from panelcast.llm import (
     byte_bpe,
     capture_index,
     chat,
+    collocations,
     cross_entropy,
     decision_list,
     decontamination,
     language,
     near_duplicates,
     rule_ensemble,
+    spelling,
     token_store,
+    url_filter,
     warc,
 )
 from panelcast.llm.tables import read_documents, read_table
@@ -27,6 +30,11 @@ from panelcast.workspace import scratch_folder
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
+PHRASES_PER_LANGUAGE = 2000
+
+# The sites that the crawl's policy names, each as a host and the start of a path.
+ALLOWED_SITES = ("org/", "com/fr/")
+BLOCKED_SITES = ("example.org/es/", "example.org/en/1", "com/de/")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -128,3 +136,19 @@ def digest_columns() -> list[Column]:
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the longest site rule that fits it, else by the list of unwanted pages."""
+    rules = [*url_filter.site_rules(ALLOWED_SITES, BLOCKED_SITES), *url_filter.unwanted_pages()]
+    return url_filter.UrlFilter(rules).judge(read_table(spark, data_dir, "pages"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents with the commoner spelling that it is a variant of, if any."""
+    return spelling.group_variants(spelling.word_occurrences(read_documents(spark, data_dir)))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two to four words that hold together best in each language."""
+    return collocations.collocations(read_documents(spark, data_dir), top=PHRASES_PER_LANGUAGE)
