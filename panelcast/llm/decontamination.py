@@ -9,9 +9,12 @@ against each document that has it. Its seeds are *crowded*, and both sides repla
 which take in a whole overlap. A wide seed that is still crowded is *common*, and the stretch of a document that
 such seeds cover is a *passage*. Each distinct passage is compared with the items once, for all documents that have it.
 
-Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing. Null and
-blank texts overlap with nothing. Documents and items without an id are left out; rows that share an id are all
-searched and share their verdict. Items with the same words count as one, under the lowest id.
+An item that is too short for the masks has one seed, the hash of all its words, and is found wherever they stand.
+
+Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing. In scripts that
+are written without spaces, each character is a word. Null and blank texts overlap with nothing, and one text must fit
+in a task. Documents and items without an id are left out; rows that share an id are all searched and share their
+verdict. Items with the same words count as one, under the lowest id. Further columns are ignored.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.batches import (
     ODD_MULTIPLIER,
     Words,
+    bytes_of,
     combined,
     folded,
     list_array,
@@ -55,6 +59,21 @@ SEEDED = (
     " passages array<struct<start: long, text: string>>"
 )
 
+# The scripts that put no spaces between words. In UTF-8 all their characters start with a byte from 0xE0 on.
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Khmer", "Lao", "Myanmar", "Thai")
+# Items with fewer words than this occur in many texts by chance, which is worth a warning.
+TELLING_WORDS = 4
+
+_UNSPACED_CHARACTER = "[" + "".join(rf"\p{{{script}}}" for script in UNSPACED_SCRIPTS) + r"]\pM*"
+_PLAIN, _WIDE, _WHOLE = range(3)
+
+
+def _words(texts: pa.Array) -> Words:
+    plain = folded(texts)
+    if bytes_of(plain)[1].max(initial=0) >= 0xE0:
+        plain = pc.replace_substring_regex(plain, _UNSPACED_CHARACTER, r" \0 ")
+    return Words.of(plain)
+
 
 def _ones(mask: str) -> list[int]:
     return [at for at, mark in enumerate(mask) if mark == "1"]
@@ -68,7 +87,7 @@ class Matching:
         window, substitutions: An overlap is ``window`` words of an item of which at most ``substitutions`` differ
             in the document. A shorter item is compared whole, with substitutions in proportion: by default one in
             8 to 11 words and two in 12. Words beyond the document's ends count as differing.
-        min_words: Shorter items are not sought, because their words meet by chance. A warning says how many they are.
+        min_words: Shorter items allow no substitution.
         masks: They are checked to hit however the substitutions are placed, in items of every length.
         crowd: A seed is crowded if the benchmark has it more often than this.
     """
@@ -93,6 +112,8 @@ class Matching:
     def needed(self, n_words: int) -> int:
         """How many equal words make an overlap with an item of this length."""
         length = min(n_words, self.window)
+        if length in self.short_lengths():
+            return length
         return length - min(self.substitutions, self.substitutions * (length + 1) // self.window)
 
     def wide_masks(self) -> list[str]:
@@ -100,8 +121,12 @@ class Matching:
         spreads = {(0, *rest) for n in self._lengths() for rest in combinations(range(1, n), self.needed(n) - 1)}
         return ["".join(str(int(at in ones)) for at in range(ones[-1] + 1)) for ones in sorted(spreads)]
 
+    def short_lengths(self) -> range:
+        """The lengths of the items that are sought word for word."""
+        return range(1, min(self.min_words, self.window))
+
     def _lengths(self) -> range:
-        return range(min(self.min_words, self.window), self.window + 1)
+        return range(self.short_lengths().stop, self.window + 1)
 
 
 class _Sieve(NamedTuple):
@@ -110,12 +135,14 @@ class _Sieve(NamedTuple):
     Attributes:
         sought, crowded, common: Filters of the seeds to keep, to replace with wide ones, and to join into passages.
         reach: Common seeds that start this far apart cannot lie in one item, so a passage may end between them.
+        short_lengths: The lengths of which the benchmark has short items.
     """
 
     sought: np.ndarray = PASS_ALL
     crowded: np.ndarray = PASS_NONE
     common: np.ndarray = PASS_NONE
     reach: int = sys.maxsize
+    short_lengths: tuple[int, ...] = ()
 
 
 class _Search(NamedTuple):
@@ -139,7 +166,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matchin
 
 
 def flag(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, the ``n_items`` it overlaps, and its longest overlap, if any."""
+    """Per row: ``doc_id``, ``contaminated``, the ``n_items`` it overlaps, and its longest overlap, if any.
+
+    Of equally long overlaps, that with the highest ``item_id`` is given, and of those the last in the document.
+    """
     search = _search(docs, benchmark, matching)
     if search.common is None:
         found = search.direct.groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_items"), _longest())
@@ -176,7 +206,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> _Searc
         sieve = sieve._replace(reach=passages.agg(F.max(F.size(F.split("text", " ")))).first()[0] or 0)
         # The replaced seeds stay sought, because they tell a document where to lay the wide masks.
         item_seeds, sought = widened.join(common, "seed", "left_anti"), sought.union(widened)
-    suspects = _suspects(identified_texts(docs), matching, sieve._replace(sought=_bloom_filter(sought)))
+    suspects = _suspects(identified_texts(docs), items, matching, sieve._replace(sought=_bloom_filter(sought)))
     return _Search(items, suspects, common, _compared(suspects, items, item_seeds, matching))
 
 
@@ -212,7 +242,8 @@ def _longest() -> Column:
 
 def _all_overlaps(corpus: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     item_seeds = _item_seeds(items)
-    return _compared(_suspects(corpus, matching, _Sieve(_bloom_filter(item_seeds))), items, item_seeds, matching)
+    suspects = _suspects(corpus, items, matching, _Sieve(_bloom_filter(item_seeds)))
+    return _compared(suspects, items, item_seeds, matching)
 
 
 def _compared(suspects: DataFrame, items: DataFrame, item_seeds: DataFrame, matching: Matching) -> DataFrame:
@@ -225,28 +256,29 @@ def _compared(suspects: DataFrame, items: DataFrame, item_seeds: DataFrame, matc
     return _verified(aligned.join(suspects.select(*document, "words"), document), matching).distinct()
 
 
-def _suspects(corpus: DataFrame, matching: Matching, sieve: _Sieve) -> DataFrame:
-    return stored(_seeded(corpus, matching, sieve).withColumn("doc_key", F.xxhash64("words")), "suspects")
+def _suspects(corpus: DataFrame, items: DataFrame, matching: Matching, sieve: _Sieve) -> DataFrame:
+    length = F.size("words")
+    (lengths,) = items.where(length < matching.short_lengths().stop).agg(F.collect_set(length)).first()
+    seeded = _seeded(corpus, matching, sieve._replace(short_lengths=tuple(sorted(lengths))))
+    return stored(seeded.withColumn("doc_key", F.xxhash64("words")), "suspects")
 
 
 def _sought_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The distinct items with their plain seeds. Those that are too short are counted in a warning."""
+    """The distinct items with their plain seeds."""
     items = _distinct_items(_seeded_items(benchmark, matching, _Sieve()))
-    n_given = benchmark.where(F.col("item_id").isNotNull()).count()
-    if n_short := n_given - (items.agg(F.sum("n_rows")).first()[0] or 0):
-        logger.warning("%d of %d benchmark items are not sought: under %d words", n_short, n_given, matching.min_words)
+    if n_tiny := items.where(F.size("words") < TELLING_WORDS).count():
+        logger.warning("%d benchmark items have under %d words and may flag texts by chance", n_tiny, TELLING_WORDS)
     return items
 
 
 def _seeded_items(benchmark: DataFrame, matching: Matching, sieve: _Sieve) -> DataFrame:
-    """The items that are long enough to be sought."""
     item_texts = identified_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    return _seeded(item_texts, matching, sieve, as_items=True).where(F.size("words") >= matching.min_words)
+    return _seeded(item_texts, matching, sieve, as_items=True)
 
 
 def _distinct_items(seeded: DataFrame) -> DataFrame:
-    """``item_id``, ``item_key``, ``words`` and ``seeds`` of each wording, and the ``n_rows`` that have it."""
-    items = seeded.groupBy("words", "seeds").agg(F.min("doc_id").alias("item_id"), F.count("*").alias("n_rows"))
+    """``item_id``, ``item_key``, ``words`` and ``seeds`` of each wording."""
+    items = seeded.groupBy("words", "seeds").agg(F.min("doc_id").alias("item_id"))
     return stored(items.withColumn("item_key", F.xxhash64("words")), "benchmark")
 
 
@@ -264,7 +296,7 @@ def _seeded(corpus: DataFrame, matching: Matching, sieve: _Sieve, as_items: bool
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words = Words.of(folded(batch["text"]))
+            words = _words(batch["text"])
             hashes = words.hashes()
             (owners, places, seeds), spans = _seeds(hashes, words.offsets, matching, shared.value, as_items)
             order = np.argsort(owners, kind="stable")
@@ -288,9 +320,9 @@ def _seeds(
     padded = np.pad(hashes, (0, max(matching.window, *map(len, matching.masks))))
     everywhere = np.arange(len(hashes))
 
-    def under(mask: str, where: slice | np.ndarray, wide: bool = False) -> np.ndarray:
+    def under(mask: str, where: slice | np.ndarray, kind: int = _PLAIN) -> np.ndarray:
         starts = everywhere[where]
-        seeds = np.full(len(starts), xxhash.xxh3_64_intdigest(mask.encode(), int(wide)), np.uint64)
+        seeds = np.full(len(starts), xxhash.xxh3_64_intdigest(mask.encode(), kind), np.uint64)
         for shift in _ones(mask):
             seeds *= ODD_MULTIPLIER
             seeds ^= padded[shift:][where]
@@ -307,10 +339,14 @@ def _seeds(
             reaches_crowd[offsets[owners[hot]] + np.maximum(places[hot] - back, 0)] = True
         kept.append(np.delete(found, hot, axis=1))
 
+    for length in matching.short_lengths() if as_items else sieve.short_lengths:
+        whole = offsets[:-1][np.diff(offsets) == length] if as_items else slice(len(hashes))
+        kept.append(under("1" * length, whole, _WHOLE))
+
     wide_starts, spans = np.flatnonzero(reaches_crowd), np.zeros(len(hashes), np.int32)
     needed = np.array([matching.needed(n_words) for n_words in np.diff(offsets)]) if as_items else None
     for mask in sorted(matching.wide_masks(), key=len) if len(wide_starts) else ():
-        found = under(mask, wide_starts, wide=True)
+        found = under(mask, wide_starts, _WIDE)
         if as_items:
             found = found[:, needed[found[0]] == mask.count("1")]
         hot = _passing(found[2].astype(np.uint64), sieve.common)
