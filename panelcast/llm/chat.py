@@ -27,31 +27,36 @@ class ChatTemplate:
 
     Attributes:
         system_speakers: Speakers who instruct and take no part. They keep the role ``system`` in every view.
-        turns_per_part: A dialogue with more messages than this is cut into parts of this many, whatever their turns.
+        turns_per_part: The most messages that one row renders, which keeps any dialogue from filling a task.
+        standalone_parts: Make each part of a longer dialogue an example by itself instead of a piece of the whole.
     """
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
     system_speakers: tuple[str, ...] = ("system",)
-    turns_per_part: int = 128
+    turns_per_part: int = 512
+    standalone_parts: bool = False
 
 
 def rotate_perspectives(
     messages: DataFrame, speaker_column: str = "role", template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """One row per part of a dialogue and participant of that dialogue, from ``conv_id``, ``turn``, speaker, ``text``.
+    """Every whole dialogue as each of its participants sees it, from ``conv_id``, ``turn``, speaker and ``text``.
 
-    The columns are ``conv_id``; ``from_turn``, the part's first own turn; ``shard``, its number from 0;
+    The columns are ``conv_id``; ``from_turn``, the row's first turn, null if it has only null turns; ``shard``;
     ``perspective``; ``n_messages``; the rendered ``text``; ``loss_spans``, each a ``start`` and an exclusive ``end`` in
     code points around one of the participant's messages and its end marker; and ``n_trained_chars``, their total.
 
-    A later part opens with all earlier system messages and with the message that its own first one answers. These
-    count in ``n_messages`` but are not trained on there, so every message is trained on once.
+    A view is one row with ``shard`` 0, unless its dialogue exceeds ``turns_per_part``. It then comes in parts whose
+    texts, joined in the order of ``shard``, are exactly the whole view; their spans count from their own start.
+
+    With ``standalone_parts``, a later part instead opens with all earlier system messages and with the message that
+    its first one answers, none of them trained on there, and is rendered only for those who speak in it.
 
     A null text is empty, a null or blank speaker is ``unknown``, and a null turn comes last. Messages of one turn
     are in an order that their content fixes, and repeated rows count once. Rows without ``conv_id`` are left out. A
     dialogue with only system messages has no participant and so no rows. Markers inside texts and names are broken
-    up with a space, so that no message can forge a turn.
+    up with a space, so that no message can forge a turn. Further columns are ignored, and one part must fit in a task.
     """
     name = F.trim(F.regexp_replace(whole_text(speaker_column), r"(?U)\s+", " "))
     rows = messages.where(F.col("conv_id").isNotNull()).select(
@@ -62,13 +67,16 @@ def rotate_perspectives(
     )
     placed = _with_parts(rows, template)
     in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text", "own")))
-    from_turn = F.min(F.when(F.col("own"), F.col("turn")))
+    from_turn = F.nullif(F.min(F.when(F.col("own"), F.col("turn"))), F.lit(LAST_TURN))
     parts = placed.groupBy("part").agg(in_order.alias("messages"), from_turn.alias("from_turn"))
 
-    speakers = rows.where(~F.col("speaker").isin(*template.system_speakers))
-    participants = speakers.select("conv_id", F.col("speaker").alias("perspective")).distinct()
-    part_keys = placed.select("conv_id", "part").distinct()
-    views = parts.join(salted_join(part_keys, participants, ["conv_id"], spread_by="part"), "part")
+    speaks, perspective = ~F.col("speaker").isin(*template.system_speakers), F.col("speaker").alias("perspective")
+    if template.standalone_parts:
+        viewers = placed.where(speaks & F.col("own")).select("part", perspective).distinct()
+    else:
+        participants = rows.where(speaks).select("conv_id", perspective).distinct()
+        viewers = salted_join(placed.select("conv_id", "part").distinct(), participants, ["conv_id"], spread_by="part")
+    views = parts.join(viewers, "part")
 
     segments = F.transform("messages", lambda message: _segment(message, F.col("perspective"), template))
     rendered = views.select("part", "from_turn", "perspective", segments.alias("segments"))
@@ -104,7 +112,7 @@ def _with_parts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     rank = F.col("rank")
     home, following, last = (F.floor((at - 1) / turns_per_part) for at in (rank, rank + 1, F.col("rank_total")))
     until = F.when(F.col("speaker").isin(*template.system_speakers), last).otherwise(F.least(following, last))
-    repeated = ranked.withColumn("shard", F.explode(F.sequence(home, until)))
+    repeated = ranked.withColumn("shard", F.explode(F.sequence(home, until if template.standalone_parts else home)))
     return placed(short, F.lit(0), F.lit(True)).union(placed(repeated, F.col("shard"), F.col("shard") == home))
 
 

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import random
+from dataclasses import replace
+from itertools import groupby
+
+import pytest
+
 from panelcast.llm import queries
 from panelcast.llm.chat import ChatTemplate, rotate_perspectives
 from tests.llm.corpora import with_clashing_columns
@@ -9,10 +15,10 @@ from tests.llm.corpora import with_clashing_columns
 SHORT = ChatTemplate(start="<s>", end="</s>", turns_per_part=4)
 
 
-def views(spark, rows):
+def views(spark, rows, template=SHORT):
     messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    rotated = rotate_perspectives(with_clashing_columns(messages), template=SHORT)
-    return sorted(rotated.collect(), key=lambda row: (row.conv_id, row.perspective, row.from_turn, row.shard))
+    rotated = rotate_perspectives(with_clashing_columns(messages), template=template)
+    return sorted(rotated.collect(), key=lambda row: (row.conv_id, row.perspective, row.shard))
 
 
 def trained(view):
@@ -66,13 +72,46 @@ def test_a_short_dialogue_stays_whole_whatever_its_turn_numbers(spark):
     assert [trained(view) for view in views(spark, rows)] == [["m0</s>", "m200</s>", "m400</s>", "mNone</s>"]]
 
 
-def test_later_parts_open_with_masked_system_messages_and_the_message_they_answer(spark):
-    rows = [(1, 10 * at, "system" if at in (0, 5) else "AB"[at % 2], f"m{at}") for at in range(9)]
-    *_, first, second, third, other = views(spark, [*rows, (2, 0, "A", "short")])
+def plain_view(messages, perspective):
+    """The text and the loss spans of a whole dialogue, message by message."""
+    text, spans = "", []
+    for _, _, speaker, said in sorted(messages):
+        text += "<s>" + {perspective: "assistant", "system": "system"}.get(speaker, f"user name={speaker}") + "\n"
+        spans += [(len(text), len(f"{text}{said}</s>"))] * (speaker == perspective)
+        text += f"{said}</s>\n"
+    return text, spans
+
+
+@pytest.mark.parametrize("turns_per_part", [7, ChatTemplate.turns_per_part])
+def test_joined_parts_equal_the_plain_rendering_of_whole_dialogues(spark, turns_per_part):
+    draw = random.Random(0)
+    dialogues = {
+        length: [(length, 3 * turn, draw.choice(["system", *"ABCD"]), "🍵" * (turn % 3)) for turn in range(length)]
+        for length in (1, 7, 8, 129, 600)
+    }
+    parts = views(spark, sum(dialogues.values(), []), replace(SHORT, turns_per_part=turns_per_part))
+    joined = {}
+    for (length, perspective), own in groupby(parts, lambda part: (part.conv_id, part.perspective)):
+        text, spans = "", []
+        for part in own:
+            spans += [(len(text) + span.start, len(text) + span.end) for span in part.loss_spans]
+            text += part.text
+        assert part.shard == (length - 1) // turns_per_part
+        joined[length, perspective] = text, spans
+    assert joined == {
+        (length, speaker): plain_view(messages, speaker)
+        for length, messages in dialogues.items()
+        for speaker in {message[2] for message in messages} - {"system"}
+    }
+
+
+def test_standalone_parts_open_with_masked_context_and_have_something_to_train_on(spark):
+    rows = [(1, 10 * at if at < 8 else None, "system" if at in (0, 5) else "AB"[at % 2], f"m{at}") for at in range(9)]
+    *_, third, first, second, other = views(spark, [*rows, (2, 0, "A", "short")], replace(SHORT, standalone_parts=True))
     assert second.text.startswith("<s>system\nm0</s>\n<s>assistant\nm3</s>\n<s>user name=A\nm4</s>\n")
-    assert third.text == "<s>system\nm0</s>\n<s>system\nm5</s>\n<s>assistant\nm7</s>\n<s>user name=A\nm8</s>\n"
+    assert third.text == "<s>system\nm0</s>\n<s>system\nm5</s>\n<s>user name=B\nm7</s>\n<s>assistant\nm8</s>\n"
     assert [(view.shard, view.from_turn, trained(view)) for view in (first, second, third, other)] == [
-        (0, 0, ["m1</s>", "m3</s>"]), (1, 40, ["m7</s>"]), (2, 80, []), (0, 0, ["short</s>"])
+        (0, 0, ["m1</s>", "m3</s>"]), (1, 40, ["m7</s>"]), (2, None, ["m8</s>"]), (0, 0, ["short</s>"])
     ]
 
 
