@@ -1,7 +1,8 @@
 """Language identification with a convolutional network over fixed-length windows of bytes.
 
-The network is trained on a bounded sample and travels with the tasks. Each text is cut into overlapping windows
-from its first byte to its last, and their predictions are averaged by how many letters each holds.
+Each text is cut into overlapping windows from its first byte to its last. The network is trained on windows drawn from
+the whole texts of a bounded sample of rows, and travels with the tasks. A text's prediction is the average of all its
+windows', by how many letters each holds. Further columns are ignored, and one text must fit in a task.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.errors import InputError
-from panelcast.llm.batches import bytes_of, folded, owners_of, places_in, small_batches
-from panelcast.llm.byte_network import ByteNetwork
+from panelcast.llm.batches import binary_array, bytes_of, folded, offsets_of, owners_of, places_in, small_batches
+from panelcast.llm.byte_network import WINDOWS_PER_STEP, ByteNetwork
 from panelcast.llm.sampling import OVERDRAW, draw
 from panelcast.llm.tables import texts, whole_text
 from panelcast.operators.joins import Lookup
@@ -35,13 +36,11 @@ class NetworkSettings:
 
     Attributes:
         max_examples: The bound on the sample of labelled documents, shared equally among the languages.
-        example_chars: The length of the passage, from anywhere in it, that each of them gives to the sample.
         window: The bytes in a window.
         widths, filters: The widths of the filters, and how many there are of each width.
     """
 
     max_examples: int = 12_000
-    example_chars: int = 512
     window: int = 96
     widths: tuple[int, ...] = (2, 3, 5)
     filters: int = 16
@@ -90,7 +89,8 @@ def train(labelled: DataFrame, settings: NetworkSettings = NetworkSettings()) ->
     languages = tuple(encoded.dictionary.to_pylist())
     network = ByteNetwork.untrained(settings.widths, settings.filters, len(languages), settings.seed)
     if languages:
-        windows, owners = windows_of(sample["passage"].combine_chunks(), settings)
+        offsets, data = bytes_of(sample["windows"].combine_chunks())
+        windows, owners = data.reshape(-1, settings.window), owners_of(np.diff(offsets) // settings.window)
         network.train(windows, encoded.indices.to_numpy()[owners], settings.steps, settings.rate, settings.seed)
     return LanguageModel(languages, network, settings)
 
@@ -112,8 +112,30 @@ def windows_of(batch: pa.Array, settings: NetworkSettings) -> tuple[np.ndarray,
     return windows, owners
 
 
+def drawn_windows(batch: pa.Array, n_draws: np.ndarray, phases: np.ndarray, settings: NetworkSettings) -> pa.Array:
+    """For each text, the joined bytes of all its windows, or of ``n_draws`` spread evenly from its start to its end.
+
+    With ``phases`` uniform from 0 to 1, all windows of a text are equally likely to be drawn.
+    """
+    windows, owners = windows_of(batch, settings)
+    n_windows = np.bincount(owners)
+    counts = np.minimum(n_draws, n_windows)
+    rows = owners_of(counts)
+    places = (places_in(counts) * n_windows[rows] + (phases * n_windows).astype(np.int64)[rows]) // counts[rows]
+    return binary_array(settings.window * offsets_of(counts), windows[offsets_of(n_windows)[rows] + places])
+
+
 def _balanced_sample(labelled: DataFrame, settings: NetworkSettings) -> pa.Table:
-    """``lang`` and ``passage`` of at most ``max_examples`` rows, chosen and ordered by their content alone."""
+    """``lang`` and ``windows`` of at most ``max_examples`` rows, chosen and ordered by their content alone.
+
+    The executors draw from each whole text its share of the windows that the training steps consume.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            windows = drawn_windows(batch["text"], batch["n_draws"].to_numpy(), batch["phase"].to_numpy(), settings)
+            yield batch.select(["lang", "lot"]).append_column("windows", windows)
+
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     usable = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).withColumn("lot", draw("text"))
     sizes = Lookup.of(usable.groupBy("lang").agg(F.count("*").alias("n_rows"), F.min("lot").alias("lowest_lot")))
@@ -121,8 +143,9 @@ def _balanced_sample(labelled: DataFrame, settings: NetworkSettings) -> pa.Table
         raise InputError("lang has too many different values to be a language")
     quota = settings.max_examples // max(1, sizes.local.num_rows)
     share = F.greatest(OVERDRAW * quota / F.col("n_rows"), "lowest_lot")
-    slack = F.greatest(F.length("text") - settings.example_chars, F.lit(0))
-    passage = F.substring("text", 1 + F.pmod(F.hash("text"), slack + 1), settings.example_chars).alias("passage")
-    drawn = usable.join(sizes.frame, "lang").where(F.col("lot") <= share).select("lang", "lot", passage).distinct()
+    draws_per_language = settings.steps * WINDOWS_PER_STEP / max(1, sizes.local.num_rows)
+    draws = {"n_draws": F.ceil(draws_per_language / F.least("n_rows", F.lit(quota))), "phase": draw("lot")}
+    chosen = usable.join(sizes.frame, "lang").where(F.col("lot") <= share).withColumns(draws)
+    drawn = chosen.mapInArrow(cut, "lang string, lot double, windows binary").distinct()
     order = [("lang", "ascending"), ("position", "ascending")]
-    return first_rows(drawn, ["lang"], ["lot", "passage"], quota).toArrow().sort_by(order)
+    return first_rows(drawn, ["lang"], ["lot", "windows"], quota).toArrow().sort_by(order)

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -60,6 +63,51 @@ def test_whole_texts_decide_and_letterless_ones_are_undetermined(spark, examples
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 <= row.score <= 1 for row in found)
 
 
+def test_every_window_of_a_text_is_drawn_equally_often():
+    settings, text = language.NetworkSettings(window=2, widths=(1,)), "aabbccddeeffgghhiijj"
+    drawn = language.drawn_windows(pa.array([text] * 10), np.full(10, 3), np.arange(10) / 10 + 0.05, settings)
+    assert Counter(b"".join(drawn.to_pylist()).decode()) == Counter(text * 3)
+    assert language.drawn_windows(pa.array([text]), np.array([99]), np.array([0.9]), settings)[0].as_py() == text.encode()
+
+
+def test_training_reaches_what_only_the_end_of_a_long_text_holds(spark):
+    opening = prose(0, 1500, "mno pqr")
+    model = language.train(labelled(spark, [(opening + prose(1, 200, SYLLABLES[name]), name) for name in SYLLABLES]), QUICK)
+    found = model.identify(documents(spark, [(0, prose(2, 50, SYLLABLES[name])) for name in SYLLABLES])).collect()
+    assert [row.lang_pred for row in found] == list(SYLLABLES) and all(row.score > 0.9 for row in found)
+
+
+def test_predictions_equal_a_plain_convolution_over_the_whole_text(spark, examples):
+    model = language.train(examples, QUICK)
+    network, size = model.network, QUICK.window
+
+    def plain_chances(text):
+        data, votes = re.sub(rb"[^a-z]", b" ", text.lower().encode()), 0
+        for start in range(0, max(len(data) - 4, 1), size - 4):
+            window = data[start : start + size].ljust(size)
+            pooled = [
+                np.max([sum(bank[at, window[place + at]] for at in range(len(bank))) for place in places], axis=0)
+                for bank in network.filters
+                for places in [range(size - len(bank) + 1)]
+            ]
+            odds = np.exp((np.maximum(np.concatenate(pooled), 0) @ network.dense + network.bias).astype(float))
+            votes += odds / odds.sum() * (1 + size - window.count(b" "))
+        return votes / votes.sum()
+
+    texts = [prose(at, 1 + 9 * at, "abc fed ghi cba") for at in range(8)]
+    for text, row in zip(texts, model.identify(documents(spark, enumerate(texts))).collect()):
+        chances = plain_chances(text)
+        assert (row.lang_pred, row.score) == (model.languages[chances.argmax()], pytest.approx(chances.max(), abs=1e-4))
+
+
+def test_held_out_labels_change_no_prediction(spark, small_tables, tmp_path):
+    relabelled = F.when(queries.in_fold(1, 3), "other").otherwise(F.col("lang"))
+    docs = read_table(spark, small_tables, "documents").withColumn("lang", relabelled)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    given, changed = (queries.document_languages(spark, folder).collect() for folder in (small_tables, str(tmp_path)))
+    assert sorted(given) == sorted(changed)
+
+
 def test_training_does_not_depend_on_the_order_of_rows(examples):
     first, second = (language.train(rows, QUICK) for rows in (examples, examples.repartition(5)))
     assert all(map(np.array_equal, first.network.weights, second.network.weights))
