@@ -10,10 +10,10 @@ from panelcast.config import DEFAULT_RULES, BookingRules
 from panelcast.operators.screening import screen
 from panelcast.plans.outputs import Outputs
 from panelcast.sources import workbooks
+from panelcast.sources.append_log import AppendLog
 from panelcast.sources.files import LISTING_SCHEMA, read_files
-from panelcast.sources.stored_table import MAX_CHANGE_SETS, StoredTable
+from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_parts
-from panelcast.sources.versions import Versions
 from panelcast.streaming.base import StreamJob, folder_reader
 from panelcast.workspace import checkpointed
 
@@ -32,7 +32,7 @@ class WorkbookStream(StreamJob):
         self.drop_folder = drop_folder
         self.files_per_batch = files_per_batch
         self.announced = outputs.folder / "announced_files"
-        self.batches = Versions(outputs.folder / "decoded_workbooks")
+        self.batches = AppendLog(outputs.folder / "decoded_workbooks", workbooks.record_schema(rules))
 
     def discover(self) -> None:
         """List the drop folder and announce the files that have not been announced before."""
@@ -59,22 +59,16 @@ class WorkbookStream(StreamJob):
         return workbooks.decode(arrivals, self.rules).records
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        live = self.batches.live()
-        if live and live[-1].number >= batch_id:
+        if batch_id < self.batches.next_number():
             return
-        if len(live) > MAX_CHANGE_SETS:
-            with self.batches.writing(live[-1].number, full=True) as path:
-                self._read(*(version.path for version in live)).records.write.parquet(path, mode="overwrite")
-        with self.batches.writing(batch_id, full=False) as path:
+        with self.batches.writing(batch_id) as path:
             batch.write.parquet(path, mode="overwrite")
-            self.outputs.quarantine(f"files/batch={batch_id}", workbooks.bad_files(self._read(path).files()))
-
-    def _read(self, *paths: str) -> workbooks.DecodedWorkbooks:
-        return workbooks.DecodedWorkbooks(read_parts(self.spark, workbooks.record_schema(self.rules), paths))
+            stored = workbooks.DecodedWorkbooks(read_parts(self.spark, self.batches.schema, [path]))
+            self.outputs.quarantine(f"files/batch={batch_id}", workbooks.bad_files(stored.files()))
 
     def raw_rows(self) -> DataFrame:
         """The stored rows of all workbooks so far."""
-        return self._read(*(version.path for version in self.batches.live())).rows()
+        return workbooks.DecodedWorkbooks(self.batches.read()).rows()
 
     def result(self) -> DataFrame:
         """What each file added to the raw table."""

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from panelcast import workspace
 from panelcast.errors import PanelcastError
-from panelcast.sources import stored_table
+from panelcast.sources import append_log, stored_table
 from panelcast.sources.csv_tables import FORECAST_SCHEMA, MASTER_SCHEMA, read_csv, write_csv
+from panelcast.sources.folders import Folder
 from panelcast.sources.stored_table import StoredTable
 from tests.samples import rows_of
+from tests.stops import stop_before_commit
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -100,3 +102,17 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(PanelcastError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_an_append_log_merges_in_tiers_and_survives_a_stop_in_a_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(append_log, "PARTS_PER_TIER", 3)
+    log = append_log.AppendLog(Folder(spark, str(tmp_path)), "id bigint")
+    for number in range(14):
+        batch = spark.range(number, number + 1, numPartitions=1)
+        if number == 9:
+            with stop_before_commit("-t2"):
+                log.append(batch)
+            assert log.read().count() == 9
+        log.append(batch)
+    assert log.live() == [(0, 8, 2), (9, 11, 1), (12, 12, 0), (13, 13, 0)]
+    assert rows_of(log.read()) == [(number,) for number in range(14)]
