@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 SERIES_KEY = ("branch", "product")
@@ -56,6 +57,15 @@ class BookingRules:
         added = tuple((later, later) for later in range(known + 1, year + 1))
         return replace(self, booked_years=self.booked_years + added, naming_year=year)
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> BookingRules:
+        fields = json.loads(text)
+        pairs = {name: tuple(map(tuple, fields[name])) for name in ("booked_years", "renames")}
+        return cls(**fields | pairs | {"merges": tuple(ProductMerge(**merge) for merge in fields["merges"])})
+
     @property
     def revenue_years(self) -> list[int]:
         """The years that have a revenue column, oldest first."""

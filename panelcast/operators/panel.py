@@ -115,14 +115,15 @@ def with_all_products(branches: DataFrame, spans: Lookup) -> DataFrame:
     return branches.withColumn("product", F.explode(F.lit(names.to_pylist()).cast("array<string>")))
 
 
-def densify(monthly: DataFrame, spans: Lookup) -> Panel:
+def densify(monthly: DataFrame, spans: Lookup, months: MonthAxis | None = None) -> Panel:
     """Give every branch of ``monthly`` every product and every month, with 0 where it has no row.
 
     Args:
         monthly: Revenue, unique by branch, product and date.
         spans: The products, each with its ``first_booked`` and ``last_booked`` month.
+        months: The months wanted, by default all. A row of another month only makes its branch known.
     """
-    months = month_axis(spans)
+    months = months or month_axis(spans)
     if spans.local is None:
         reported = checkpointed(histories(monthly, SERIES_KEY, months))
         grid = with_all_products(reported.select("branch").distinct(), spans)

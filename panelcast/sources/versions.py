@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from panelcast.sources.folders import Folder
 
 _NAME = re.compile(r"v(\d+)-(changes|full)")
+_NOTE = "_note"
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,11 @@ class Versions:
         """The lowest number above all committed ones."""
         return next((version.number + 1 for version in self._newest_first()), 0)
 
+    def note(self) -> str | None:
+        """The newest text that a writer has left with a live version."""
+        notes = (Folder(self.folder.spark, version.path).read_text(_NOTE) for version in reversed(self.live()))
+        return next(filter(None, notes), None)
+
     def _newest_first(self, before: int | None = None) -> Iterator[Version]:
         for name in reversed(self.folder.child_names()):
             match, child = _NAME.fullmatch(name), self.folder / name
@@ -54,8 +60,10 @@ class Versions:
         return self.folder / f"v{number:010d}-{'full' if full else 'changes'}"
 
     @contextmanager
-    def writing(self, number: int, full: bool) -> Iterator[str]:
-        """Yield the path of a version, and commit it if the block ends without an error."""
+    def writing(self, number: int, full: bool, note: str | None = None) -> Iterator[str]:
+        """Yield the path of a version, and commit it with its ``note`` if the block ends without an error."""
         target = self.location(number, full)
         yield target.path
+        if note:
+            target.write_text(_NOTE, note)
         target.commit()
