@@ -21,10 +21,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import Words, combined, hashes_of, list_array, offsets_of, owners_of, places_in, small_batches
+from panelcast.llm.parcels import PARCELS, Post
 from panelcast.llm.tables import stored
 
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]+"
@@ -37,6 +39,9 @@ DRAWS_PER_GROUP = 4096
 
 _END = "."
 _TRUNK = -1
+_SUFFIX = pa.schema(
+    {"group": pa.int32(), "n_shared": pa.int8(), "count": pa.int32(), "lang": pa.string(), "suffix": pa.string()}
+)
 
 
 class _Suffixes:
@@ -106,9 +111,9 @@ class Layout:
         groups[is_root] = n_mixed + _packed(size[is_root], budget)
         return cls(prefixes[in_trunk | is_root], groups[in_trunk | is_root], n_mixed)
 
-    @property
-    def n_groups(self) -> int:
-        return max(self.n_mixed, int(self.groups.max(initial=0)) + 1)
+    def post(self) -> Post:
+        """The delivery of suffixes to the groups."""
+        return Post(_SUFFIX, "group", max(self.n_mixed, int(self.groups.max(initial=0)) + 1))
 
     def place(self, prefix_hashes: Iterator[np.ndarray], n_suffixes: int) -> tuple[np.ndarray, np.ndarray]:
         """The group of each suffix, and how many of its words lie in the trunk."""
@@ -129,29 +134,31 @@ def phrase_counts(corpus: DataFrame, depth: int, min_count: int, budget: int) ->
 
     ``corpus`` has ``lang`` and ``text``, neither null. The empty phrase, the tree's root, counts all words.
     """
+    layout = Layout.of(corpus, depth, budget)
+    post = layout.post()
 
-    def count(suffixes: pa.Table) -> pa.Table:
-        return _subtree_counts(suffixes.combine_chunks(), depth, min_count)
+    def count(parcels: pa.Table) -> pa.Table:
+        return _subtree_counts(post.unpack(parcels), depth, min_count)
 
-    layout = Layout.of(corpus, depth, budget)
-    groups = grouped_suffixes(corpus, depth, layout).repartition(layout.n_groups, "group").groupBy("group")
+    groups = post.deliver(suffix_parcels(corpus, depth, layout))
     nodes = groups.applyInArrow(count, "lang string, phrase string, count long")
     return nodes.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 
 
-def grouped_suffixes(corpus: DataFrame, depth: int, layout: Layout) -> DataFrame:
-    """Each batch's distinct ``lang`` and ``suffix`` with its ``count``, its ``group`` and its ``n_shared`` words."""
-    shared = corpus.sparkSession.sparkContext.broadcast(layout)
+def suffix_parcels(corpus: DataFrame, depth: int, layout: Layout) -> DataFrame:
+    """Each batch's distinct suffixes with their counts, packed for their groups."""
+    shared, post = corpus.sparkSession.sparkContext.broadcast(layout), layout.post()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             suffixes = _Suffixes(batch, depth)
             chosen, counts = suffixes.distinct()
-            groups, n_shared = shared.value.place(suffixes.prefix_hashes(chosen), len(chosen))
-            texts = {"lang": suffixes.langs.dictionary.take(suffixes.lang_codes[chosen]), "suffix": suffixes.texts(chosen)}
-            yield pa.record_batch({"group": groups, "n_shared": n_shared, "count": counts, **texts})
+            placed = shared.value.place(suffixes.prefix_hashes(chosen), len(chosen))
+            langs = suffixes.langs.dictionary.take(suffixes.lang_codes[chosen])
+            records = pa.record_batch([*placed, counts, langs, suffixes.texts(chosen)], names=_SUFFIX.names)
+            yield from post.pack(records, TaskContext.get().partitionId()).to_batches()
 
-    return corpus.mapInArrow(deal, "group int, n_shared byte, count long, lang string, suffix string")
+    return corpus.mapInArrow(deal, PARCELS)
 
 
 def _prefix_sizes(corpus: DataFrame, depth: int, weight: int) -> DataFrame:
@@ -180,11 +187,11 @@ def _packed(sizes: np.ndarray, budget: int) -> np.ndarray:
     return groups
 
 
-def _subtree_counts(suffixes: pa.Table, depth: int, min_count: int) -> pa.Table:
+def _subtree_counts(suffixes: pa.RecordBatch, depth: int, min_count: int) -> pa.Table:
     """The nodes of a group's subtrees that are frequent, and its share of the trunk's."""
-    words = Words.of(suffixes["suffix"].chunk(0))
+    words = Words.of(suffixes["suffix"])
     paths = np.full((1 + depth, len(suffixes)), -1, np.int32)
-    paths[0] = suffixes["lang"].chunk(0).dictionary_encode().indices.to_numpy()
+    paths[0] = suffixes["lang"].dictionary_encode().indices.to_numpy()
     paths[1 + places_in(words.lengths), owners_of(words.lengths)] = words.codes
     leaves = np.lexsort(paths[::-1])
     agree = np.logical_and.accumulate(paths[:, leaves[1:]] == paths[:, leaves[:-1]], axis=0)
@@ -193,7 +200,7 @@ def _subtree_counts(suffixes: pa.Table, depth: int, min_count: int) -> pa.Table:
     leaf_counts, n_shared, levels = suffixes["count"].to_numpy()[leaves], suffixes["n_shared"].to_numpy(), []
     for length in range(depth + 1):
         (firsts,) = np.nonzero(branching_depths < length)
-        totals, examples = np.add.reduceat(leaf_counts, firsts), leaves[firsts]
+        totals, examples = np.add.reduceat(leaf_counts, firsts, dtype=np.int64), leaves[firsts]
         wanted = (words.lengths[examples] >= length) & ((totals >= min_count) | (n_shared[examples] >= length))
         examples = examples[wanted]
         phrases = _joined(words, words.offsets[examples], np.full(len(examples), length))
