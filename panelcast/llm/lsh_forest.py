@@ -3,21 +3,26 @@
 After Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search" (2005). Each tree labels a
 document with its own sequence of MinHash digits. Sorting the labels puts every document beside the one with which
 it shares the longest prefix: a deep one where documents are dense, a shallow one where they are sparse.
+
+A *region* is a node of a tree, the documents whose labels share a prefix. Its depth adapts: it is the shallowest node,
+from the forest's least depth down, that is not crowded.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import bytes_of, combined
 from panelcast.llm.tables import stored
+from panelcast.operators.joins import salted_join
 from panelcast.operators.ranking import first_rows
 
 # Below its region, a label goes on for eight levels of one byte each, which make one sortable number.
@@ -27,22 +32,32 @@ ORDER = ("region", "path", "doc_id")
 LABELS = "region long, path long, doc_id long"
 NEIGHBOURS = f"{LABELS}, other long, depth long"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Forest:
-    """The shape of the forest. A *region* holds the documents whose labels agree to ``min_depth`` in one tree."""
+    """The shape of the forest, and the ``capacity`` of a region beside its largest group of known duplicates."""
 
     trees: int = 32
     min_depth: int = 5
+    capacity: int = 2048
     seed: int = 0
 
-    def miss_probability(self, similarity: float) -> float:
-        """The chance that two sets this similar share no region. By default it is 3 in a million at 0.8."""
-        return (1 - similarity**self.min_depth) ** self.trees
+    @property
+    def n_digits(self) -> int:
+        return self.trees * self.min_depth
+
+    def miss_probability(self, similarity: float, depth: int | None = None) -> float:
+        """The chance that two sets this similar share no region, if all of theirs lie at the least or a given depth.
+
+        By default that is 3 in a million at 0.8, and 3 in a thousand at depth 8. More trees lower it.
+        """
+        return (1 - similarity ** (depth or self.min_depth)) ** self.trees
 
     def signatures(self, sets: Sequence[np.ndarray]) -> list[bytes]:
         """Sixteen bits of each of the ``trees * min_depth`` MinHash values of each set of hashes."""
-        shape = (2, self.trees * self.min_depth, 1)
+        shape = (2, self.n_digits, 1)
         factors, shifts = np.random.default_rng(self.seed).integers(1 << 32, size=shape, dtype=np.uint32) | 1
 
         def signature(hashes: np.ndarray) -> bytes:
@@ -56,27 +71,60 @@ class Forest:
         return [signature(hashes) for hashes in sets]
 
     def neighbours(self, signed: DataFrame) -> DataFrame:
-        """The pairs ``doc_id``, ``other`` that are adjacent within a region, and the ``depth`` of their common prefix.
+        """The pairs ``doc_id``, ``other`` adjacent below the least depth, and the ``depth`` of their common prefix.
 
         ``signed`` has ``doc_id`` and ``signature``. The pairs chain every region together, yet a document is in at
         most two per tree. The orders are cut into ranges, so a region of any size is spread over tasks; the ends of
         the ranges then meet in a second, small pass.
         """
         labels = signed.select("doc_id", "signature").mapInArrow(self._labels, LABELS)
-        ranges = labels.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+        # Equal labels lie in another order in each tree, so that a large group does not hang on one chain.
+        order = ["region", "path", F.xxhash64("region", "doc_id"), "doc_id"]
+        ranges = labels.repartitionByRange(*order).sortWithinPartitions(*order)
         inside = stored(ranges.mapInArrow(self._adjacent, NEIGHBOURS), "forest")
-        ends = inside.where(F.col("other").isNull()).select(*ORDER).repartition("region").sortWithinPartitions(*ORDER)
+        ends = inside.where(F.col("other").isNull()).select(*ORDER).repartition("region").sortWithinPartitions(*order)
         across = stored(ends.mapInArrow(self._adjacent, NEIGHBOURS), "forest-seams")
         return inside.union(across).where(F.col("doc_id") != F.col("other")).select("doc_id", "other", "depth")
 
+    def regions(self, signed: DataFrame) -> DataFrame:
+        """The rows of ``signed`` (``doc_id``, ``signature``, ``part``) once for each ``region`` with several parts.
+
+        A part is a set of documents that are known to belong together. Each row gets its region's largest part,
+        ``main_part``, and the size of that, ``n_main``. A region is crowded if more than ``capacity`` other documents
+        are in it; those descend to a longer prefix, and only those.
+        """
+        pending = signed.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
+        columns, depth, settled = pending.columns, self.min_depth, []
+        is_crowded = F.col("n_rest") > self.capacity
+        while True:
+            placed = pending.withColumn("region", self._prefix(depth))
+            sizes = placed.groupBy("region", "part").count().groupBy("region").agg(
+                F.max(F.struct("count", "part"))["part"].alias("main_part"),
+                F.max("count").alias("n_main"),
+                (F.sum("count") - F.max("count")).alias("n_rest"),
+            )
+            split = stored(sizes.where(F.col("n_rest") > 0), "regions")
+            sized = salted_join(placed, split, ["region"], "doc_id")
+            settled.append(sized.where(~is_crowded).drop("tree", "n_rest"))
+            if split.where(is_crowded).isEmpty():
+                logger.info("the deepest regions of the forest lie at depth %d", depth)
+                return reduce(DataFrame.union, settled)
+            pending = stored(sized.where(is_crowded).select(*columns), "crowded-regions")
+            depth = min(depth + max(depth // 4, 1), max(self.n_digits, depth + 2))
+
+    def _prefix(self, depth: int) -> Column:
+        """A hash of the ``tree`` and its label's first digits. Beyond the signature, each digit is a drawn bit."""
+        first_byte = 2 * self.min_depth * F.col("tree") + 1
+        digits = F.substring(F.concat("signature", "signature"), first_byte, 2 * min(depth, self.n_digits))
+        drawn = F.pmod(F.xxhash64("tree", "doc_id"), F.lit(2 ** max(depth - self.n_digits, 0)))
+        return F.xxhash64("tree", F.lit(depth), digits, drawn)
+
     def _labels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each tree reads the signature from its own starting digit on, and wraps at the end."""
-        n_digits = self.trees * self.min_depth
-        places = (
-            np.arange(0, n_digits, self.min_depth)[:, None] + np.arange(self.min_depth + DEEPER_LEVELS)
-        ) % n_digits
+        starts = np.arange(0, self.n_digits, self.min_depth)
+        places = (starts[:, None] + np.arange(self.min_depth + DEEPER_LEVELS)) % self.n_digits
         for batch in batches:
-            digits = bytes_of(batch["signature"])[1].view("<u2").reshape(-1, n_digits)[:, places]
+            digits = bytes_of(batch["signature"])[1].view("<u2").reshape(-1, self.n_digits)[:, places]
             upper = np.moveaxis(digits[:, :, : self.min_depth], 2, 0).astype(np.uint64)
             region = reduce(combined, upper, np.arange(self.trees, dtype=np.uint64))
             path = digits[:, :, self.min_depth :].astype(np.uint8, order="C").view(">i8").astype(np.int64)

@@ -3,19 +3,19 @@
 1. Documents with equal shingle sets collapse into the one with the lowest id.
 2. Each of those is compared with its longest-prefix neighbours in the forest. That joins most of a group, however
    large, with a few comparisons per document.
-3. The search then rises to the forest's least depth, but only in *groves*, the sets of documents that regions
-   connect, which are still in several parts. There every two documents of different parts are either ruled out
-   by a bound or compared, in tiles of bounded size that return a spanning set of links.
+3. The search then rises to the forest's *regions*, each as shallow as its crowd allows. Within a region, documents
+   that are not yet joined are screened by their sketches, and only the texts of those that pass are fetched and
+   compared, in tiles of bounded size that return a spanning set of links.
 
-So no number of neighbours or size of region loses a link: one is missed only if its ends share no region at all.
-The work is linear in the size of a group, except for strays that resemble it without belonging to it and that the
-bound cannot rule out. Each of those meets the whole grove, spread over the cluster in tiles.
+A region's capacity bounds the work per document and tree, so the whole is linear in the corpus. No link is false. One
+is missed if its ends share no region (:meth:`Forest.miss_probability`) or, as rarely, fail the screen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +24,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import SLICE_BYTES, owners_of, small_batches, stretches
+from panelcast.llm.batches import SLICE_BYTES, small_batches, stretches
 from panelcast.llm.graphs import LINKS, components, stars
 from panelcast.llm.lsh_forest import Forest, nearest
 from panelcast.llm.shingles import ExactSets, hashed_sets
+from panelcast.llm.sketches import SKETCH_COLUMNS, Sketches, parity_bitmap
 from panelcast.llm.tables import identified_texts, stored, whole_text
 from panelcast.operators.joins import salted_join
 
 ROWS_PER_STRIP = 256
 IDENTITY = ["doc_id", "text_key"]
 
+_TILES = "tile long, doc_id long, part long, is_row boolean, is_column boolean"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -61,7 +64,8 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id reachable by links) and ``kept``.
 
     A null or blank text has no shingles and is linked with nothing. Rows without an id are left out. Rows that
-    share an id are one document, whose text is the one of them with the highest hash.
+    share an id are one document, whose text is the one of them with the highest hash. Further columns are ignored,
+    and two texts must fit in a task.
     """
     return _groups(docs, similarity).drop("text_key")
 
@@ -84,11 +88,10 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     distinct_sets = worded.groupBy("fingerprint", "signature").agg(F.min("doc_id").alias("doc_id"))
 
     neighbours = similarity.forest.neighbours(distinct_sets)
-    groves = components(neighbours).toDF("doc_id", "grove")
-    groves = groves.union(groves.select("grove", "grove").distinct())
-    wanted = groves.join(sketches.select(*IDENTITY, "n_shingles"), "doc_id")
-    weight = F.greatest(F.octet_length("text"), F.lit(similarity.block_bytes // similarity.block_docs))
-    members = stored(corpus.join(wanted, IDENTITY).dropDuplicates(IDENTITY).withColumn("weight", weight), "groves")
+    met = neighbours.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
+    wanted = sketches.join(met, "doc_id", "left_semi").select(*IDENTITY, *SKETCH_COLUMNS)
+    members = corpus.join(wanted, IDENTITY).dropDuplicates(IDENTITY).withColumn("n_bytes", F.octet_length("text"))
+    members = stored(members, "neighbours")
 
     parts = components(stored(_confirmed(nearest(neighbours, similarity.neighbours), members, similarity), "links"))
     remaining = _links_between_parts(members, parts, similarity)
@@ -109,7 +112,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketches(corpus: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per id: the size of its shingle set, a 128-bit fingerprint of the set, and its MinHash signature."""
+    """Per id: the size of its shingle set, a 128-bit fingerprint of the set, its signature and its parity."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -120,17 +123,23 @@ def _sketches(corpus: DataFrame, similarity: Similarity) -> DataFrame:
                     "n_shingles": [len(hashes) for hashes in sets],
                     "fingerprint": [xxhash.xxh3_128_digest(hashes) for hashes in sets],
                     "signature": similarity.forest.signatures(sets),
+                    "parity": [parity_bitmap(hashes) for hashes in sets],
                 }
             )
 
     rows = corpus.mapInArrow(
-        sketch, "doc_id long, text_key long, n_shingles long, fingerprint binary, signature binary"
+        sketch, "doc_id long, text_key long, n_shingles long, fingerprint binary, signature binary, parity binary"
     )
     return rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns[1:])).alias("sketch")).select("doc_id", "sketch.*")
 
 
 def _confirmed(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are similar enough by their full sets."""
+    """The pairs that are similar enough by their full sets. Only those that pass the screen fetch their texts."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, others = (Sketches.of(pa.RecordBatch.from_struct_array(sketches)) for sketches in batch.columns[2:])
+            yield batch.select(["doc_id", "other"]).filter(own.may_reach(others, similarity.percent))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,93 +150,66 @@ def _confirmed(pairs: DataFrame, members: DataFrame, similarity: Similarity) ->
                 similar = similarity.reached(sets.paired_overlaps(), *sets.sizes.reshape(2, -1))
                 yield rows.select(["doc_id", "other"]).filter(similar)
 
-    texts = members.select("doc_id", "text")
-    return pairs.join(texts, "doc_id").join(texts.toDF("other", "other_text"), "other").mapInArrow(confirm, LINKS)
+    def with_both(ends: DataFrame, name: str) -> DataFrame:
+        values = members.withColumn("sketch", F.struct(*SKETCH_COLUMNS)).select("doc_id", name)
+        return ends.join(values, "doc_id").join(values.toDF("other", f"other_{name}"), "other")
+
+    screened = with_both(pairs, "sketch").mapInArrow(screen, LINKS)
+    return with_both(screened, "text").mapInArrow(confirm, LINKS)
 
 
 def _links_between_parts(members: DataFrame, parts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links to join all parts of a grove between which there is one."""
-    placed = members.join(parts, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
-    split_groves = (
-        placed.groupBy("grove")
-        .agg(
-            (F.min("part") < F.max("part")).alias("is_split"),
-            (F.sum("weight") > 2 * similarity.block_bytes).alias("crowded"),
-            F.min("n_shingles").alias("smallest_set"),
-        )
-        .where("is_split")
-    )
-    narrow = placed.select("doc_id", "grove", "part", "weight", "n_shingles")
-    undecided = stored(salted_join(narrow, split_groves, ["grove"], "doc_id"), "undecided")
-    texts = members.select("doc_id", "text")
-    if not (crowds := undecided.where("crowded")).isEmpty():
-        undecided = stored(undecided.where("not crowded").union(_within_reach(crowds, texts, similarity)), "in-reach")
+    """Enough links to join all parts between which a region has one."""
 
     def compare(tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_tile_links(tile, similarity)])
 
-    tiled = _with_tiles(undecided, similarity).join(texts, "doc_id")
-    copies = tiled.select("grove", "part", "block", "text", F.inline("tiles"))
-    return copies.groupBy("grove", "row_block", "column_block").applyInArrow(compare, LINKS)
-
-
-def _within_reach(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents of large groves that could be linked to another part at all.
-
-    Only shingles that also occur in another part can add to such a link. Counting them takes linear work, and
-    rules out documents that merely share boilerplate, and the strays around a large group.
-    """
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            sets = hashed_sets(batch["text"], similarity.shingle_words)
-            rows = batch.drop_columns("text").take(owners_of(np.array([len(hashes) for hashes in sets])))
-            yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+    signed = members.join(parts, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+    regions = similarity.forest.regions(stored(signed.select("doc_id", "part", "n_bytes", *SKETCH_COLUMNS), "parts"))
+    copies = _tiles(regions, similarity).join(members.select("doc_id", "text"), "doc_id")
+    return copies.groupBy("tile").applyInArrow(compare, LINKS)
 
-    key = ["grove", "shingle"]
-    with_texts = crowds.select("doc_id", "grove", "part").join(texts, "doc_id")
-    shingles = with_texts.mapInArrow(list_shingles, "doc_id long, grove long, part long, shingle long")
-    shared = shingles.groupBy(*key).agg((F.min("part") < F.max("part")).alias("is_shared")).where("is_shared")
-    counts = salted_join(shingles, shared, key, "doc_id").groupBy("doc_id").agg(F.count("*").alias("n_shared"))
-    best_case = similarity.reached(F.col("n_shared"), F.col("n_shingles"), F.greatest("n_shared", "smallest_set"))
-    return crowds.join(counts, "doc_id").where(best_case).select(*crowds.columns)
 
+def _tiles(regions: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that pass the screen with one of another part, in tiles. Trees that find the same tile share it.
 
-def _with_tiles(undecided: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each document a ``block`` of its grove, and the ``tiles`` in which that block meets the others.
-
-    The largest part has blocks of its own, which come last and need not meet each other.
+    The largest part of a region may be of any size. It is cut into blocks, and the others meet each block.
     """
 
-    def n_blocks(weight: Column) -> Column:
-        return F.ceil(weight / similarity.block_bytes)
-
-    part_weights = undecided.groupBy("grove", "part").agg(F.sum("weight").alias("weight"))
-    layouts = part_weights.groupBy("grove").agg(
-        F.max(F.struct("weight", "part"))["part"].alias("main_part"),
-        n_blocks(F.max("weight")).alias("n_main"),
-        n_blocks(F.sum("weight") - F.max("weight")).alias("n_rest"),
-    )
-    n_main, n_rest, block, lot = F.col("n_main"), F.col("n_rest"), F.col("block"), F.hash("doc_id")
-    in_main = F.col("part") == F.col("main_part")
-    met = F.sequence(F.lit(0), n_rest + F.when(in_main, 0).otherwise(n_main) - 1)
-
-    def tile(other: Column) -> Column:
-        return F.struct(F.least(block, other).alias("row_block"), F.greatest(block, other).alias("column_block"))
-
-    return (
-        salted_join(undecided, layouts.where(n_rest > 0), ["grove"], "doc_id")
-        .withColumn("block", F.when(in_main, n_rest + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_rest)))
-        .select("doc_id", "grove", "part", "block", F.transform(met, tile).alias("tiles"))
-    )
+    def screen(block: pa.Table) -> pa.Table:
+        return _screened_tiles(block.sort_by("doc_id").combine_chunks().to_batches()[0], similarity)
+
+    n_blocks, in_main = F.ceil(F.col("n_main") / similarity.block_docs), F.col("part") == F.col("main_part")
+    blocks = F.when(in_main, F.array(F.pmod(F.hash("doc_id"), n_blocks))).otherwise(F.sequence(F.lit(0), n_blocks - 1))
+    dealt = regions.withColumns({"in_main": in_main, "block": F.explode(blocks)}).drop("main_part", "n_main")
+    return dealt.groupBy("region", "block").applyInArrow(screen, _TILES).distinct()
+
+
+def _screened_tiles(block: pa.RecordBatch, similarity: Similarity) -> pa.Table:
+    ids, part, sketches = block["doc_id"].to_numpy(), block["part"].to_numpy(), Sketches.of(block)
+    passed = np.zeros((len(block), len(block)), bool)
+    for row in np.flatnonzero(~block["in_main"].to_numpy(zero_copy_only=False)):
+        passed[row] = sketches.row(row).may_reach(sketches, similarity.percent) & (part != part[row])
+    passed |= passed.T
+    (involved,) = np.nonzero(passed.any(axis=1))
+    sides = [involved[slice(*ends)] for ends in stretches(block["n_bytes"].to_numpy()[involved], similarity.block_bytes)]
+
+    tiles = [np.empty((4, 0), np.int64)]
+    for rows, columns in combinations_with_replacement(sides, 2):
+        between = passed[np.ix_(rows, columns)]
+        marks = np.zeros((2, len(block)), np.int64)
+        marks[0, rows], marks[1, columns] = between.any(axis=1), between.any(axis=0)
+        (places,) = np.nonzero(marks.any(axis=0))
+        name = xxhash.xxh3_64_intdigest(np.vstack([ids[places], marks[:, places]]).tobytes()) >> 1
+        tiles.append(np.vstack([np.full(len(places), name), places, marks[:, places]]))
+    names, places, is_row, is_column = np.hstack(tiles)
+    columns = {"doc_id": ids[places], "part": part[places], "is_row": is_row > 0, "is_column": is_column > 0}
+    return pa.table({"tile": names, **columns})
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.RecordBatch:
-    part, block = tile["part"].to_numpy(), tile["block"].to_numpy()
-    left, right = (block == tile[name][0].as_py() for name in ("row_block", "column_block"))
+    part, left, right = (tile[name].to_numpy() for name in ("part", "is_row", "is_column"))
     links = stars(part[:0], part[:0])
-    if part.min() == part.max():
-        return links
     sets = ExactSets.of(tile["text"].combine_chunks(), similarity.shingle_words)
     overlaps = sets.overlaps(left, right)
     for first in range(0, len(overlaps), ROWS_PER_STRIP):

@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.llm import graphs, queries
+from panelcast.llm import graphs, near_duplicates, queries
 from panelcast.llm.lsh_forest import Forest
 from panelcast.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups
 from panelcast.llm.shingles import ExactSets, hashed_sets
@@ -75,7 +76,7 @@ def test_a_region_over_many_tasks_is_one_chain(spark, nothing_is_small, monkeypa
 @pytest.mark.parametrize(
     "similarity",
     [Similarity(), Similarity(2, block_bytes=20_000, block_docs=20), Similarity(2, neighbours=0, block_docs=100)],
-    ids=["default", "small tiles", "tiles alone"],
+    ids=["default", "small tiles", "regions alone"],
 )
 def test_groups_equal_brute_force(spark, similarity):
     rows = hard_corpus()
@@ -83,6 +84,36 @@ def test_groups_equal_brute_force(spark, similarity):
     assert sorted(map(tuple, found)) == brute_force(rows, similarity.shingle_words)
 
 
+def stock_pages(count):
+    """Texts of 20 out of 40 stock phrases: all alike, and no two near duplicates."""
+    chance, phrases = random.Random(0), [prose(at, 8) for at in range(40)]
+    return [" ".join(chance.sample(phrases, 20)) for _ in range(count)]
+
+
+def test_only_crowded_regions_descend_and_a_known_group_is_no_crowd(spark):
+    forest, sets = Forest(trees=4, min_depth=2, capacity=30), hashed_sets(pa.array(stock_pages(400)), 2)
+    rows = [(at, at, signature) for at, signature in enumerate(forest.signatures(sets))]
+    rows += [(1000 + at, 1000 + max(at - 90, 0), b"%016d" % at) for at in range(100)]
+    rows += [(2000 + at, 2000 + at, b"the same in full") for at in range(100)]
+    regions = forest.regions(spark.createDataFrame(rows, "doc_id long, part long, signature binary"))
+    sizes = regions.groupBy("region", "n_main").agg(F.count("*").alias("n"), F.min("doc_id").alias("lowest")).collect()
+    assert max(row.n - row.n_main for row in sizes) <= 30
+    assert {(row.n, row.n_main) for row in sizes if row.lowest == 1000} >= {(100, 91)}
+    assert sum(row.n for row in sizes if row.lowest >= 2000) == 4 * 100
+
+
+def test_alike_pages_move_no_texts_and_their_near_copies_are_found_deep_in_the_forest(spark, monkeypatch, caplog):
+    pages, moved, tiles = stock_pages(3000), [], near_duplicates._tiles
+    copies = [edited(page, range(5, 160, 30), "e") for page in pages[:100]]
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *given: moved.append(tiles(*given)) or moved[-1])
+    with caplog.at_level("INFO", "panelcast.llm"):
+        similarity = Similarity(2, forest=Forest(capacity=32), neighbours=0)
+        groups = duplicate_groups(documents(spark, enumerate(pages + copies)), similarity).where("not kept")
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {3000 + at: at for at in range(100)}
+    assert caplog.records[-1].args[0] > Forest.min_depth
+    assert {row.doc_id for row in moved[0].collect()} == {*range(100), *range(3000, 3100)}
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     rows = [(5, "a b c d"), (2, "a b c d e"), (2, "a b c d e"), (7, "p q r"), (8, "p q r s"), (None, "no id")]
     docs = documents(spark, [*rows, (10, None), (11, None), (12, "one text"), (12, "another")])
