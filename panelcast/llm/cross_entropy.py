@@ -8,6 +8,8 @@ to the size of the target. All n-grams of all documents are counted, and neither
    one leaves it only once, and sends them to the *shards* that own their hashes.
 2. A shard adds up the counts and answers each block with the totals, in the order in which they were asked for.
 3. The block scores its documents. A document's own counts are left out, so none is rewarded for predicting itself.
+
+Requests and answers travel as :mod:`parcels`, so the rows that a block or a shard sends are bounded.
 """
 
 from __future__ import annotations
@@ -15,9 +17,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +30,12 @@ from panelcast.llm.batches import (
     binary_array,
     bytes_of,
     combined,
-    folded,
     offsets_of,
     owners_of,
     places_in,
     small_batches,
 )
+from panelcast.llm.parcels import PARCELS, Post
 from panelcast.llm.tables import identified_texts
 
 # An n-gram is known by its shard and five more bytes of its hash. Shards multiply with the corpus, so at any size
@@ -41,6 +45,10 @@ KEY_BYTES = 5
 EMPTY, BOUNDARY = np.uint64(0), np.uint64(0xB0D1CE5EED5CA1E5)
 SCORES = "doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double"
 
+_ANSWER = pa.schema({"block": pa.int32(), "shard": pa.int32(), "counts": pa.binary()})
+_REQUEST = _ANSWER.append(pa.field("keys", pa.binary()))
+_SIGN = r"[^\pL\pM\pN\x20\x09-\x0D]"
+
 
 @dataclass(frozen=True)
 class NgramSettings:
@@ -48,13 +56,14 @@ class NgramSettings:
 
     Attributes:
         order: The longest n-gram.
-        prior: Each order is ``(count + prior * lower order) / (count of the context + prior)``. Below the
-            unigrams lies the uniform distribution over the shared vocabulary.
+        prior: Each order is ``(count + prior * lower order) / (count of the context + prior)``, and the unigrams add
+            one for every word of the shared vocabulary. Scaling cannot undo that the background has seen more rare
+            n-grams than the target; a strong prior keeps that from deciding the scores.
         block_bytes: The text in a block. It affects only speed and memory.
     """
 
     order: int = 2
-    prior: float = 100.0
+    prior: float = 10_000.0
     block_bytes: int = 4 << 20
 
 
@@ -65,34 +74,46 @@ def cross_entropy_difference(
 
     ``score`` is the target's entropy less the background's: the lower, the more the document is like the target.
     The background is all of ``docs``; the target is those whose ``doc_id`` is in ``target_ids``. Tokens are runs of
-    letters and digits in lower case, and then an end mark, which is all that a null or blank text has. Rows without
-    an id are left out, and repeated rows are separate documents. With an empty target every score is 0.
+    letters and digits in lower case, single signs, and an end mark, which is all that a null or blank text has. Rows
+    without an id are left out, and repeated rows are separate documents. With an empty target every score is 0.
+    Further columns are ignored, and one text must fit in a task.
     """
     corpus = identified_texts(docs)
     n_bytes = corpus.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / settings.block_bytes)
     vocabulary_size = _count_words(corpus) + 1
+    to_shards, to_blocks = Post(_REQUEST, "shard", n_blocks), Post(_ANSWER, "block", n_blocks)
 
     def ask(rows: pa.Table) -> pa.Table:
-        return _Block(rows, settings.order).requests(rows["block"][0].as_py(), n_shards=n_blocks)
+        number = rows["block"][0].as_py()
+        return to_shards.pack(_Block(rows, settings.order).requests(number, n_shards=n_blocks), number)
+
+    def answer(requests: pa.Table) -> pa.Table:
+        return to_blocks.pack(_answer(to_shards.unpack(requests)), requests["address"][0].as_py())
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        totals = _unpack_counts(answers.sort_by("shard")["counts"])
+        totals = _unpack_counts(to_blocks.unpack(answers).sort_by("shard")["counts"])
         return _Block(rows, settings.order).scores(totals, vocabulary_size, settings.prior)
 
     marks = target_ids.select(F.col("doc_id").cast("long"), F.lit(None).cast("string").alias("text")).dropna("all")
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
-    asking, scoring = (corpus.union(marks.distinct()).withColumn("block", block).groupBy("block") for _ in range(2))
-    requests = asking.applyInArrow(ask, "block long, shard long, keys binary, counts binary")
-    answers = requests.groupBy("shard").applyInArrow(_answer, "block long, shard long, counts binary")
-    scores = scoring.cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
+    asking, scoring = (
+        corpus.union(marks.distinct()).withColumn("block", block).repartition(n_blocks, "block").groupBy("block")
+        for _ in range(2)
+    )
+    answers = to_shards.deliver(asking.applyInArrow(ask, PARCELS)).applyInArrow(answer, PARCELS)
+    scores = scoring.cogroup(to_blocks.deliver(answers)).applyInArrow(score, SCORES)
     return scores.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
+def _tokens(texts: pa.Array) -> Words:
+    return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _SIGN, r" \0 "))
+
+
 def _count_words(corpus: DataFrame) -> int:
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield pa.record_batch({"word": Words.of(folded(batch["text"])).vocabulary})
+            yield pa.record_batch({"word": _tokens(batch["text"]).vocabulary})
 
     return corpus.mapInArrow(distinct_words, "word string").where(F.col("word") != "").distinct().count()
 
@@ -104,7 +125,7 @@ class _Block:
         documents = rows.filter(rows["text"].is_valid())
         self.doc_ids = documents["doc_id"].to_numpy()
         self.in_target = np.isin(self.doc_ids, rows["doc_id"].filter(rows["text"].is_null()).to_numpy())
-        words = Words.of(folded(documents["text"].combine_chunks()))
+        words = _tokens(documents["text"].combine_chunks())
         self.n_tokens = words.lengths + 1
         self.owners = owners_of(self.n_tokens).astype(np.int32)
         self.firsts = offsets_of(self.n_tokens)[:-1]
@@ -117,7 +138,7 @@ class _Block:
         self.keys, places = np.unique(np.concatenate([[EMPTY], *grams]), return_inverse=True)
         self.grams = places[1:].astype(np.int32).reshape(order, -1)
 
-    def requests(self, block: int, n_shards: int) -> pa.Table:
+    def requests(self, block: int, n_shards: int) -> pa.RecordBatch:
         """One row per shard, with the keys that it owns and their target and background counts in this block."""
         models = (self.grams[:, self.in_target[self.owners]], self.grams)
         counts = np.stack([np.bincount(grams.ravel(), minlength=len(self.keys)) for grams in models], axis=1)
@@ -126,8 +147,7 @@ class _Block:
         shards, sizes = np.unique(high_bits * n_shards >> 64 - 8 * KEY_BYTES, return_counts=True)
         bounds = offsets_of(sizes)
         keys = binary_array(KEY_BYTES * bounds, self.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
-        columns = {"block": np.full(len(shards), block), "shard": shards, "keys": keys}
-        return pa.table({**columns, "counts": _pack_counts(bounds, counts)})
+        return pa.record_batch([np.full(len(shards), block), shards, _pack_counts(bounds, counts), keys], _REQUEST.names)
 
     def scores(self, totals: np.ndarray, vocabulary_size: int, prior: float) -> pa.Table:
         """Score the documents, given the corpus-wide target and background count of each of ``keys``."""
@@ -139,9 +159,9 @@ class _Block:
             scale, is_member = (sizes[0] / np.maximum(size, 1))[self.owners], member[self.owners]
             n_documents = totals[self.grams[0, self.firsts + self.n_tokens - 1], model] - member
             chances, context = 1 / vocabulary_size, size[self.owners]
-            for grams, own in zip(self.grams, own_counts):
+            for grams, own, weight in zip(self.grams, own_counts, chain([vocabulary_size], repeat(prior))):
                 counts = totals[grams, model] - is_member * own
-                chances = (scale * counts + prior * chances) / (scale * context + prior)
+                chances = (scale * counts + weight * chances) / (scale * context + weight)
                 context = self._before(counts, n_documents)
             entropies.append(np.bincount(self.owners, -np.log2(chances), len(self.doc_ids)) / self.n_tokens)
         names = ["doc_id", "in_target", "n_tokens", "target_entropy", "background_entropy"]
@@ -159,9 +179,9 @@ class _Block:
         return counts.astype(np.int32)[places]
 
 
-def _answer(requests: pa.Table) -> pa.Table:
+def _answer(requests: pa.RecordBatch) -> pa.RecordBatch:
     """Replace the counts of each request by their sums over all requests to this shard."""
-    bounds, data = bytes_of(requests["keys"].combine_chunks())
+    bounds, data = bytes_of(requests["keys"])
     keys = np.pad(data.reshape(-1, KEY_BYTES), ((0, 0), (0, 8 - KEY_BYTES))).view("<u8").ravel()
     places = np.unique(keys, return_inverse=True)[1]
     totals = np.stack([np.bincount(places, counts) for counts in _unpack_counts(requests["counts"]).T], axis=1)
@@ -178,8 +198,8 @@ def _pack_counts(bounds: np.ndarray, counts: np.ndarray) -> pa.Array:
     return binary_array(offsets[2 * bounds], data)
 
 
-def _unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:
-    data = bytes_of(packed.combine_chunks())[1]
+def _unpack_counts(packed: pa.Array) -> np.ndarray:
+    data = bytes_of(packed)[1]
     offsets = np.r_[0, np.flatnonzero(data < 0x80) + 1]
     digits = (data & 0x7F).astype(np.int64) << 7 * places_in(np.diff(offsets))
     return np.add.reduceat(digits, offsets[:-1]).reshape(-1, 2)

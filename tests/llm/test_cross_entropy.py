@@ -5,9 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+import regex
 
-from panelcast.llm import queries
+from panelcast.llm import parcels, queries
 from panelcast.llm.batches import folded
 from panelcast.llm.cross_entropy import NgramSettings, cross_entropy_difference
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -21,7 +23,8 @@ def ids(spark, values):
 
 def brute_force(rows, target, order, prior):
     """Train both models anew for each document, on all the others."""
-    tokens = [[*text.encode().split(), MARK] for text in folded(pa.array([text or "" for _, text in rows])).to_pylist()]
+    texts = pc.utf8_lower(pa.array([text or "" for _, text in rows])).to_pylist()
+    tokens = [[*regex.findall(r"[\pL\pM\pN]+|[^ \t-\r]", text), MARK] for text in texts]
     n_words = len({token for each in tokens for token in each})
 
     def events(each):
@@ -42,8 +45,8 @@ def brute_force(rows, target, order, prior):
                 contexts[context] += count
             for step in events(tokens[at]):
                 chance = 1 / n_words
-                for event in step:
-                    chance = (scale * seen[event] + prior * chance) / (scale * contexts[event[0]] + prior)
+                for event, weight in zip(step, [n_words] + [prior] * order):
+                    chance = (scale * seen[event] + weight * chance) / (scale * contexts[event[0]] + weight)
                 bits -= math.log2(chance)
             entropies.append(bits / len(tokens[at]))
         results.append((doc_id, doc_id in target, len(tokens[at]), *entropies, entropies[0] - entropies[1]))
@@ -55,7 +58,8 @@ def test_folding_keeps_letters_and_digits():
 
 
 @pytest.mark.parametrize(("order", "block_bytes"), [(1, 10**6), (2, 1000), (3, 20_000)])
-def test_scores_equal_those_of_models_trained_without_the_document(spark, order, block_bytes):
+def test_scores_equal_those_of_models_trained_without_the_document(spark, monkeypatch, order, block_bytes):
+    monkeypatch.setattr(parcels, "FAN_OUT", 16)
     texts = [*ODD_TEXTS, prose(99, 8000, "ba ko"), *(prose(at, 80, "ba ko mi") for at in range(12))]
     rows, target = [*enumerate(texts), (14, texts[14])], {0, 3, 10, 13, 14, 15}
     settings = NgramSettings(order, prior=5.0, block_bytes=block_bytes)
@@ -81,3 +85,11 @@ def test_every_given_document_gets_a_finite_score(spark, small_tables):
     scores = queries.target_likeness(spark, small_tables).toArrow()
     assert scores.num_rows == spark.read.parquet(f"{small_tables}/documents.parquet").count()
     assert np.isfinite(scores["score"]).all()
+
+
+def test_documents_labelled_bad_score_above_good_ones_that_the_target_lacks(spark, medium_tables):
+    docs, labels = (spark.read.parquet(f"{medium_tables}/{name}.parquet") for name in ("documents", "labels"))
+    scores = cross_entropy_difference(docs, labels.where("quality = 1 and doc_id % 2 = 0")).where("not in_target")
+    judged = scores.join(labels, "doc_id").toPandas()
+    bad, good = (judged.score[judged.quality == quality].to_numpy() for quality in (0, 1))
+    assert (bad[:, None] > good).mean() > 0.9 and abs(good.mean()) < 0.25
