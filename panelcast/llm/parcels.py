@@ -16,6 +16,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
+from panelcast.llm.batches import binary_array, bytes_of, offsets_of
+
 PARCELS = "address long, parcel binary"
 FAN_OUT = 512
 
@@ -43,9 +45,24 @@ class Post:
 
     def unpack(self, parcels: pa.Table) -> pa.RecordBatch:
         """The records of some parcels."""
-        contents = map(zstandard.ZstdDecompressor().decompress, parcels["parcel"].to_pylist())
-        batches = [pa.ipc.read_record_batch(pa.py_buffer(content), self.schema) for content in contents]
-        return pa.concat_batches(batches)
+        heads, texts = [], {name: [] for name in self._text_columns()}
+        head_schema = pa.schema({field.name: pa.int32() if field.name in texts else field.type for field in self.schema})
+        for content in map(zstandard.ZstdDecompressor().decompress, parcels["parcel"].to_pylist()):
+            sizes, reader = np.frombuffer(content, "<i8", len(texts)), pa.BufferReader(content)
+            reader.seek(sizes.nbytes)
+            heads.append(pa.ipc.read_record_batch(pa.ipc.read_message(reader), head_schema))
+            for pieces, size in zip(texts.values(), sizes.tolist()):
+                pieces.append(reader.read(size))
+        head = pa.concat_batches(heads)
+        columns = dict(zip(head_schema.names, head.columns))
+        for name, pieces in texts.items():
+            values = binary_array(offsets_of(head[name].to_numpy()), np.frombuffer(b"".join(pieces), np.uint8))
+            columns[name] = values.view(self.schema.field(name).type)
+        return pa.record_batch(columns)
+
+    def _text_columns(self) -> list[str]:
+        """These travel as lengths and bytes, because Arrow's offsets hardly compress."""
+        return [field.name for field in self.schema if field.type in (pa.string(), pa.binary())]
 
     def _spans(self) -> list[int]:
         """How many destinations a parcel is for, in each shuffle."""
@@ -68,7 +85,15 @@ class Post:
         ranges = records[self.to].to_numpy() // span
         order = np.argsort(ranges, kind="stable")
         records, compress = records.take(order).cast(self.schema), zstandard.ZstdCompressor(level=1).compress
-        addressed, starts, sizes = np.unique(ranges[order], return_index=True, return_counts=True)
-        contents = [compress(records.slice(start, size).serialize()) for start, size in zip(starts, sizes)]
+        texts = {name: bytes_of(records[name]) for name in self._text_columns()}
+        lengths = {name: np.diff(offsets).astype(np.int32) for name, (offsets, _) in texts.items()}
+        head = pa.record_batch(dict(zip(self.schema.names, records.columns)) | lengths)
+
+        def parcel(start: int, stop: int) -> bytes:
+            pieces = [data[offsets[start] : offsets[stop]] for offsets, data in texts.values()]
+            return compress(b"".join([np.array(list(map(len, pieces)), "<i8"), head[start:stop].serialize(), *pieces]))
+
+        addressed, starts = np.unique(ranges[order], return_index=True)
+        contents = [parcel(*ends) for ends in pairwise([*starts.tolist(), len(records)])]
         addresses = addressed.astype(np.int64) * span + sender % span
         return pa.table({"address": addresses, "parcel": pa.array(contents, pa.binary())})
