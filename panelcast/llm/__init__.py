@@ -4,4 +4,5 @@ A *documents* table has ``doc_id`` and ``text``. Every operator reads whole text
 empty, ignores further columns whatever their names, and gives an empty result for an empty table.
 Operators that judge each row by itself answer for every row, with null or repeated ids too. Those that
 relate rows to each other need an id: they leave out rows without one and say how they treat repeated ones.
+A text is never divided among tasks, so the longest one must fit in the memory of one.
 """

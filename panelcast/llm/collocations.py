@@ -97,4 +97,4 @@ def _scored(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     )
     score = F.call_function("div", 2 * FULL_SCORE * _exact("a"), _exact("l") + _exact("r"))
     weakest = F.min(F.struct(score.alias("score"), cut, "l", "r"))
-    return by_cut.groupBy("lang", "phrase", "a").agg(weakest.alias("weakest")).select("lang", "phrase", "a", "weakest.*")
+    return by_cut.groupBy(*candidates.columns).agg(weakest.alias("weakest")).select(*candidates.columns, "weakest.*")

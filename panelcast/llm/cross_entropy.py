@@ -147,7 +147,8 @@ class _Block:
         shards, sizes = np.unique(high_bits * n_shards >> 64 - 8 * KEY_BYTES, return_counts=True)
         bounds = offsets_of(sizes)
         keys = binary_array(KEY_BYTES * bounds, self.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
-        return pa.record_batch([np.full(len(shards), block), shards, _pack_counts(bounds, counts), keys], _REQUEST.names)
+        columns = [np.full(len(shards), block), shards, _pack_counts(bounds, counts), keys]
+        return pa.record_batch(columns, _REQUEST.names)
 
     def scores(self, totals: np.ndarray, vocabulary_size: int, prior: float) -> pa.Table:
         """Score the documents, given the corpus-wide target and background count of each of ``keys``."""

@@ -7,6 +7,7 @@ from the rest. Counting is done by Spark aggregations, and the list runs as one
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ BINS_PER_DOUBLING = 32
 
 Rule = tuple[Condition, ...]
 
+logger = logging.getLogger(__name__)
+
 
 def base_failed() -> Column:
     """The gate before the learned rules: too short, or mostly repeats."""
@@ -81,6 +84,7 @@ def learn(
     Args:
         labels: ``doc_id`` and ``quality``, 0 for a document to reject and 1 for one to keep.
         max_examples: The bound on the sample of labelled documents that the rules are learned from.
+        max_rules, max_conditions: Bounds that keep the list and each rule readable. Reaching one is logged.
         min_support, min_precision: Learning ends at the first rule that covers fewer bad examples than
             ``min_support``, or a lower share of them than ``min_precision``.
     """
@@ -96,6 +100,8 @@ def learn(
             break
         rules.append(rule)
         remaining = remaining.where(~all_of(rule))
+    if len(rules) == max_rules or max_conditions in map(len, rules):
+        logger.warning("learning reached its bound of %d rules or of %d conditions", max_rules, max_conditions)
     return DecisionList(tuple(rules))
 
 

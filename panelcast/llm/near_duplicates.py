@@ -46,7 +46,8 @@ class Similarity:
         shingle_words: The words in a shingle.
         percent: The least Jaccard similarity of two linked documents. Below 80, use a shallower or wider forest.
         neighbours: How many longest-prefix neighbours each document is compared with first. Affects only speed.
-        block_bytes, block_docs: The text, and the documents, on one side of a tile. They affect only speed and memory.
+        block_bytes: The text on one side of a tile. Affects only speed and memory.
+        block_docs: How many documents of a region's largest group one task screens. Likewise.
     """
 
     shingle_words: int = 5
@@ -192,7 +193,8 @@ def _screened_tiles(block: pa.RecordBatch, similarity: Similarity) -> pa.Table:
         passed[row] = sketches.row(row).may_reach(sketches, similarity.percent) & (part != part[row])
     passed |= passed.T
     (involved,) = np.nonzero(passed.any(axis=1))
-    sides = [involved[slice(*ends)] for ends in stretches(block["n_bytes"].to_numpy()[involved], similarity.block_bytes)]
+    n_bytes = block["n_bytes"].to_numpy()[involved]
+    sides = [involved[start:stop] for start, stop in stretches(n_bytes, similarity.block_bytes)]
 
     tiles = [np.empty((4, 0), np.int64)]
     for rows, columns in combinations_with_replacement(sides, 2):

@@ -46,7 +46,7 @@ class Post:
     def unpack(self, parcels: pa.Table) -> pa.RecordBatch:
         """The records of some parcels."""
         heads, texts = [], {name: [] for name in self._text_columns()}
-        head_schema = pa.schema({field.name: pa.int32() if field.name in texts else field.type for field in self.schema})
+        head_schema = pa.schema(dict(zip(self.schema.names, self.schema.types)) | dict.fromkeys(texts, pa.int32()))
         for content in map(zstandard.ZstdDecompressor().decompress, parcels["parcel"].to_pylist()):
             sizes, reader = np.frombuffer(content, "<i8", len(texts)), pa.BufferReader(content)
             reader.seek(sizes.nbytes)

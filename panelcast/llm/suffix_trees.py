@@ -9,7 +9,7 @@ text. The tree is partitioned *vertically*:
 3. Each group receives its suffixes, equal ones of a batch as one, and builds its subtrees as ERA does: the leaves in
    order, and the depth at which each branches off the one before. A node's count is the total of its leaves.
 
-A subtree holds every occurrence of its phrases, so rare ones end there. Only the trunk's counts are added up afterwards.
+A subtree holds every occurrence of its phrases, so rare ones end there. Only the trunk's counts are summed later.
 """
 
 from __future__ import annotations
@@ -25,7 +25,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import Words, combined, hashes_of, list_array, offsets_of, owners_of, places_in, small_batches
+from panelcast.llm.batches import (
+    Words,
+    combined,
+    hashes_of,
+    list_array,
+    offsets_of,
+    owners_of,
+    places_in,
+    small_batches,
+)
 from panelcast.llm.parcels import PARCELS, Post
 from panelcast.llm.tables import stored
 
@@ -130,7 +139,7 @@ class Layout:
 
 
 def phrase_counts(corpus: DataFrame, depth: int, min_count: int, budget: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``count`` of all phrases of up to ``depth`` words that occur ``min_count`` times or more.
+    """``lang``, ``phrase`` and ``count`` of each phrase of up to ``depth`` words with ``min_count`` or more.
 
     ``corpus`` has ``lang`` and ``text``, neither null. The empty phrase, the tree's root, counts all words.
     """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 from collections import Counter
 from datetime import datetime, timezone
+from hashlib import sha1
 
 import duckdb
 import pyarrow as pa
@@ -113,3 +114,15 @@ def test_archived_captures_equal_sql(spark, tmp_path, rows):
         expected = pa.table(connection.sql(ARCHIVED_RECORDS))
     captures = queries.archived_captures(spark, str(tmp_path))
     assert_same_table(captures.select(*expected.column_names).toArrow(), expected)
+
+
+def test_archived_captures_equal_plain_python(spark, tmp_path):
+    bodies = [None, "", "é" * 499, "é" * 500, "x" * 999, prose(0, 400)]
+    pages = [(at, f"https://example.org/{at % 4}", bodies[at % len(bodies)]) for at in range(20)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for at, _, html in pages:
+        payload, last = (html or "").encode(), max(other for other, _, same in pages if same == html)
+        record = ("revisit", last) if len(payload) >= 1000 and at < last else ("response", None)
+        expected.append((at, len(payload), sha1(payload).hexdigest(), *record))
+    assert sorted(row[:5] for row in queries.archived_captures(spark, str(tmp_path)).collect()) == expected

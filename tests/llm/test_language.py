@@ -67,12 +67,13 @@ def test_every_window_of_a_text_is_drawn_equally_often():
     settings, text = language.NetworkSettings(window=2, widths=(1,)), "aabbccddeeffgghhiijj"
     drawn = language.drawn_windows(pa.array([text] * 10), np.full(10, 3), np.arange(10) / 10 + 0.05, settings)
     assert Counter(b"".join(drawn.to_pylist()).decode()) == Counter(text * 3)
-    assert language.drawn_windows(pa.array([text]), np.array([99]), np.array([0.9]), settings)[0].as_py() == text.encode()
+    whole = language.drawn_windows(pa.array([text]), np.array([99]), np.array([0.9]), settings)
+    assert whole.to_pylist() == [text.encode()]
 
 
 def test_training_reaches_what_only_the_end_of_a_long_text_holds(spark):
-    opening = prose(0, 1500, "mno pqr")
-    model = language.train(labelled(spark, [(opening + prose(1, 200, SYLLABLES[name]), name) for name in SYLLABLES]), QUICK)
+    rows = [(prose(0, 1500, "mno pqr") + prose(1, 200, SYLLABLES[name]), name) for name in SYLLABLES]
+    model = language.train(labelled(spark, rows), QUICK)
     found = model.identify(documents(spark, [(0, prose(2, 50, SYLLABLES[name])) for name in SYLLABLES])).collect()
     assert [row.lang_pred for row in found] == list(SYLLABLES) and all(row.score > 0.9 for row in found)
 

@@ -53,6 +53,13 @@ def test_an_empty_table_stays_empty(spark, data_dir, name, stage):
     assert stored(stage(spark, documents(spark, []), data_dir), name).collect() == []
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_later_stages_treat_null_and_empty_texts_alike(spark, data_dir, name, stage):
+    docs = documents(spark, enumerate([None, "", None, prose(0, 80)]))
+    kept = sorted(row.doc_id for row in stage(spark, docs, data_dir).collect())
+    assert kept == [0, 1, 2, 3] or (name, kept) == ("quality_classifier", [3])
+
+
 def test_a_run_encodes_the_good_documents(spark, data_dir):
     encoded = corpus_pipeline.run(spark, data_dir).where(F.size("ids") == F.col("n_tokens"))
     assert sorted(row.doc_id for row in encoded.collect()) == [at for at in range(240) if at % 6 > 1]

@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from panelcast.llm import decision_list, queries, rule_ensemble
@@ -11,7 +15,7 @@ from panelcast.llm.lasso import fit_lasso_logistic, sigmoid
 from panelcast.llm.sampling import labelled_statistics
 from panelcast.llm.sql import TEXT_COUNTS
 from panelcast.llm.tables import read_table
-from panelcast.llm.text_stats import FEATURES, Condition, measured
+from panelcast.llm.text_stats import FEATURES, RATIOS, Condition, measured
 from tests.comparison import assert_same_table
 from tests.llm.corpora import ODD_TEXTS, documents, labelled_corpus, prose
 
@@ -131,3 +135,62 @@ def test_held_out_accuracy_on_the_given_tables(spark, medium_tables):
     held_out = scores.join(read_table(spark, medium_tables, "labels"), "doc_id")
     recalls = held_out.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect()
     assert len(recalls) == 2 and all(recall > 0.9 for _, recall in recalls)
+
+
+def plain_statistics(text):
+    words = [word.decode() for word in (text or "").encode().split()]
+    lines, letters = [line for line in (text or "").split("\n") if line.encode().split()], "".join(words)
+    windows = list(zip(words, words[1:], words[2:]))
+    times = Counter(windows)
+    classes = {"n_non_letters": r"\PL", "n_capitals": r"\p{Lu}", "n_digits": r"\pN", "n_symbols": "[#*$%&|<>]"}
+    counts = {name: len(regex.findall(pattern, letters)) for name, pattern in classes.items()} | {
+        "n_words": len(words),
+        "n_distinct_words": len(set(words)),
+        "word_chars": len(letters),
+        "n_lines": len(lines),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len({at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(3)}),
+    }
+    return counts | {name: counts[part] / max(counts[whole], 1) for name, (part, whole) in RATIOS.items()}
+
+
+def meets(statistics, rule):
+    return all((statistics[each.feature] > each.threshold) == each.above for each in rule)
+
+
+def test_verdicts_and_scores_of_the_given_documents_equal_plain_python(spark, medium_tables):
+    rules, model = queries.quality_rules(spark, medium_tables).rules, queries.quality_model(spark, medium_tables)
+    judged = queries.quality_verdicts(spark, medium_tables).join(queries.quality_scores(spark, medium_tables), "doc_id")
+    docs = read_table(spark, medium_tables, "documents")
+    rows = judged.join(docs, "doc_id").collect()
+    assert rules and model.rules and len(rows) == docs.count()
+    for row in rows:
+        plain = plain_statistics(row.text)
+        assert all(row[name] == plain[name] for name in plain.keys() & row.asDict().keys())
+        passes_gate = plain["n_words"] >= 50 and 2 * plain["n_repeat_words"] <= plain["n_words"]
+        assert row.kept == (passes_gate and not any(meets(plain, rule) for rule in rules))
+        log_odds = model.intercept + sum(weight for rule, weight in model.rules if meets(plain, rule))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+def test_a_rule_grows_by_the_condition_that_trying_every_threshold_finds(spark):
+    random = np.random.default_rng(0)
+    features = random.integers(1, 20, (400, len(FEATURES))).astype(float)
+    bad = ((features[:, 2] > 12) & (features[:, 5] <= 9)) ^ (random.random(400) < 0.05)
+    examples = spark.createDataFrame(pa.table({"good": ~bad, **dict(zip(FEATURES, features.T))}))
+    covered, rule = np.ones(400, bool), decision_list._grow(examples, max_conditions=2)
+    for condition in rule:
+        sides = [covered & ((column > cut) == above) for column in features.T for cut in range(20) for above in (0, 1)]
+        sides = [side for side in sides if bad[side].any()]
+        gains = [bad[side].sum() * np.log2(bad[side].mean() / bad[covered].mean()) for side in sides]
+        covered = covered & ((features[:, FEATURES.index(condition.feature)] > condition.threshold) == condition.above)
+        assert (covered == sides[np.argmax(gains)]).all()
+    assert len(rule) == 2
+
+
+def test_held_out_labels_change_no_score(spark, small_tables, tmp_path):
+    flipped = F.when(queries.in_fold(2, 4), 1 - F.col("quality")).otherwise(F.col("quality"))
+    read_table(spark, small_tables, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, small_tables, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    given, changed = (queries.quality_scores(spark, folder).collect() for folder in (small_tables, str(tmp_path)))
+    assert sorted(given) == sorted(changed)

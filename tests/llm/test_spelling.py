@@ -36,7 +36,8 @@ def plain_variants(words, min_length=5, min_count=3):
     counts = {word: n for word, n in Counter(words).items() if len(word) >= min_length and n >= min_count}
     letters, near = {"", *"".join(counts)}, {}
     for word in counts:
-        edits = (word[:at] + new + word[at + gone :] for at in range(len(word) + 1) for new in letters for gone in (0, 1))
+        ways = product(range(len(word) + 1), letters, (0, 1))
+        edits = (word[:at] + new + word[at + gone :] for at, new, gone in ways)
         near[word] = {edit for edit in edits if edit in counts} - {word}
     best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
     forms = {word: other for word, other in best.items() if counts[other] >= 2 * counts[word]}

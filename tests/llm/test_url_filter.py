@@ -90,7 +90,7 @@ def test_the_longest_site_wins_on_odd_urls(spark):
 
 
 def test_unwanted_pages_are_blocked_and_lookalikes_stay(spark):
-    unwanted = [None, "x://www.spam-farm.example/a", "x://ads.example", "x://a.example/b/login?c", "x://a.example/b.zip"]
+    unwanted = [None, "x://m.spam-farm.example/", "x://ads.example", "x://a.example/b/login?c", "x://a.example/b.zip"]
     wanted = ["x://roads.example/spam-recipes", "x://a.example/logins", "x://a.zip", "x://a.example/a.json"]
     kept = UrlFilter(unwanted_pages()).keep(pages(spark, unwanted + wanted)).orderBy("page_id")
     assert [row.url for row in kept.collect()] == wanted
