@@ -165,7 +165,7 @@ def deal(
     finished: Sequence[Tree] = (),
     saplings: Sequence[Sapling] = (),
 ) -> RDD:
-    """One block per partition, with the ``finished`` trees taken off its targets and its rows placed in ``saplings``."""
+    """One block per partition, with the ``finished`` trees taken off its targets and its rows in the ``saplings``."""
     *first_cells, n_cells = np.cumsum([0, *(len(each) + 1 for each in cuts)]).tolist()
     if n_cells > np.iinfo(np.uint16).max:
         raise ValueError(f"the features have {n_cells} bins in all; lower the number of bins")

@@ -122,7 +122,8 @@ class TextFiles:
                             table = pa.table(read(piece, row))
                         except (ValueError, csv.Error) as error:
                             raise InputError(f"{root}/{row['file_path']} cannot be read: {error}") from None
-                        yield from table.add_column(0, "file_path", pa.repeat(row["file_path"], len(table))).to_batches()
+                        paths = pa.repeat(row["file_path"], len(table))
+                        yield from table.add_column(0, "file_path", paths).to_batches()
 
         return pieces.repartition(self.n_tasks, "file_path", "start").mapInArrow(run, f"file_path string, {columns}")
 

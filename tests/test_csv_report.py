@@ -53,8 +53,11 @@ def test_missing_files_and_columns_are_named(tmp_path, outputs):
 
 def test_files_count_on_both_sides_whatever_their_name_and_depth(tmp_path, outputs):
     names = ["a.csv", "_b.csv", "sub/c.csv", ".old/deep/er/d [1].txt"]
-    headers = ["date,branch,product,revenue\n2026-01-01,KC,GIRO,{}", "revenue,product,branch,date\n{},GIRO,KC,2026-01-01"]
-    history = {f"history/{name}": headers[at % 2].format(2**at).encode() for at, name in enumerate(names)}
+    layouts = [
+        "date,branch,product,revenue\n2026-01-01,KC,GIRO,{}",
+        "revenue,product,branch,date\n{},GIRO,KC,2026-01-01",
+    ]
+    history = {f"history/{name}": layouts[at % 2].format(2**at).encode() for at, name in enumerate(names)}
     forecasts = {f"forecasts/{name}": f"2026-02-01,KC,GIRO,{2**at}".encode() for at, name in enumerate(names)}
     folder = write_files(tmp_path, history | forecasts)
 

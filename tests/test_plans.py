@@ -66,7 +66,8 @@ def test_rows_are_summed_before_they_meet_names_that_cannot_be_broadcast(
 def assert_rows_meet_their_product_salted(plan: str) -> None:
     """Only the names themselves and the distinct salts may be shuffled on the code alone."""
     assert re.search(r"Join \[prod_num#\d+L, _salt#\d+L\].*LeftOuter", plan)
-    for below in re.findall(r"Exchange hashpartitioning\(prod_num#\d+L, \d+\).*\n((?:.*(?:Project|Filter) .*\n)*.*)", plan):
+    on_code_alone = r"Exchange hashpartitioning\(prod_num#\d+L, \d+\).*\n((?:.*(?:Project|Filter) .*\n)*.*)"
+    for below in re.findall(on_code_alone, plan):
         assert re.search(r"HashAggregate\(keys=\[prod_num#\d+L, _salt#\d+L\]|Scan ExistingRDD\[prod_num", below), below
 
 
@@ -91,9 +92,9 @@ def test_no_posting_is_shuffled_on_its_product_alone(spark, small_tables, explai
 
 def test_one_product_and_the_rows_without_a_code_spread_over_all_tasks(spark, nothing_is_small):
     code = F.when(F.col("id") % 3 > 0, F.col("id") % 3)
-    rows = spark.range(9_000).select(F.col("id").alias("source_row"), code.alias("prod_num"), F.lit("OWN").alias("own_name"))
+    rows = spark.range(9_000).withColumns({"prod_num": code, "own_name": F.lit("OWN")})
     names = Lookup.of(spark.createDataFrame([(1, "GIRO"), (None, "OTHER")], "prod_num bigint, product string"))
-    named = products.with_product(rows, names, spread_by=["source_row"])
+    named = products.with_product(rows, names, spread_by=["id"])
     shares = named.groupBy("product", F.spark_partition_id()).count().toPandas().groupby("product")["count"]
     assert shares.sum().to_dict() == {"GIRO": 3_000, "OWN": 6_000} and (shares.max() < shares.sum() / 4).all()
 
