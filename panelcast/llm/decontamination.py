@@ -292,13 +292,14 @@ def _crowds(item_seeds: DataFrame, matching: Matching) -> DataFrame:
 
 def _seeded(corpus: DataFrame, matching: Matching, sieve: _Sieve, as_items: bool = False) -> DataFrame:
     """The hashed ``words``, the ``seeds`` and the ``passages`` of each text that has any seed which is sought."""
-    shared = corpus.sparkSession.sparkContext.broadcast(sieve)
+    shared = corpus.sparkSession.sparkContext.broadcast(tuple(sieve))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sieve = _Sieve(*shared.value)
         for batch in small_batches(batches):
             words = _words(batch["text"])
             hashes = words.hashes()
-            (owners, places, seeds), spans = _seeds(hashes, words.offsets, matching, shared.value, as_items)
+            (owners, places, seeds), spans = _seeds(hashes, words.offsets, matching, sieve, as_items)
             order = np.argsort(owners, kind="stable")
             rows, counts = np.unique(owners, return_counts=True)
             pairs = pa.StructArray.from_arrays([seeds[order], places[order]], ["seed", "place"])
@@ -306,7 +307,7 @@ def _seeded(corpus: DataFrame, matching: Matching, sieve: _Sieve, as_items: bool
                 "doc_id": batch["doc_id"].take(rows),
                 "words": list_array(words.offsets, hashes.view(np.int64)).take(rows),
                 "seeds": list_array(offsets_of(counts), pairs),
-                "passages": _passages(words, spans, shared.value.reach).take(rows),
+                "passages": _passages(words, spans, sieve.reach).take(rows),
             }
             yield pa.record_batch(columns)
 

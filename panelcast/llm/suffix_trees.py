@@ -156,13 +156,13 @@ def phrase_counts(corpus: DataFrame, depth: int, min_count: int, budget: int) ->
 
 def suffix_parcels(corpus: DataFrame, depth: int, layout: Layout) -> DataFrame:
     """Each batch's distinct suffixes with their counts, packed for their groups."""
-    shared, post = corpus.sparkSession.sparkContext.broadcast(layout), layout.post()
+    shared, post = corpus.sparkSession.sparkContext.broadcast(vars(layout)), layout.post()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             suffixes = _Suffixes(batch, depth)
             chosen, counts = suffixes.distinct()
-            placed = shared.value.place(suffixes.prefix_hashes(chosen), len(chosen))
+            placed = Layout(**shared.value).place(suffixes.prefix_hashes(chosen), len(chosen))
             langs = suffixes.langs.dictionary.take(suffixes.lang_codes[chosen])
             records = pa.record_batch([*placed, counts, langs, suffixes.texts(chosen)], names=_SUFFIX.names)
             yield from post.pack(records, TaskContext.get().partitionId()).to_batches()

@@ -96,12 +96,12 @@ class UrlFilter:
     def _decision(self, spark: SparkSession, host: Column, path: Column) -> Column:
         # The last row is the one that NO_MATCH, -1, picks.
         outcomes = [*((rule.name, rule.verdict, rule.glob) for rule in self.rules), (None, self.otherwise, None)]
-        compiled = GlobAutomaton.of([rule.glob for rule in self.rules])
-        shared = spark.sparkContext.broadcast((compiled, pd.DataFrame(outcomes, columns=["rule", "verdict", "glob"])))
+        masks = vars(GlobAutomaton.of([rule.glob for rule in self.rules]))
+        shared = spark.sparkContext.broadcast((masks, pd.DataFrame(outcomes, columns=["rule", "verdict", "glob"])))
 
         @F.pandas_udf("rule string, verdict string, glob string")
         def decide(canonical: pd.Series) -> pd.DataFrame:
-            automaton, by_rule = shared.value
-            return by_rule.take(automaton.first_matches(canonical.tolist())).reset_index(drop=True)
+            fields, by_rule = shared.value
+            return by_rule.take(GlobAutomaton(**fields).first_matches(canonical.tolist())).reset_index(drop=True)
 
         return decide(F.concat(F.lit("."), host, path))
