@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,16 +30,17 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if not context.master.startswith("local"):
             raise PanelcastError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        path = _temporary_folder().name
+        path = _temporary_folder()
     if not in_use:
         context.setCheckpointDir(path)
     return Folder(spark, path)
 
 
-@cache
-def _temporary_folder() -> tempfile.TemporaryDirectory:
+def _temporary_folder() -> str:
     """A folder of this process's own, which goes when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="panelcast-", ignore_cleanup_errors=True)
+    folder = tempfile.TemporaryDirectory(prefix="panelcast-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
