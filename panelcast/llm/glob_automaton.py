@@ -9,6 +9,9 @@ step per character advances them all, with no backtracking:
 
 ``kept`` holds the bits that a star follows. No character enters a start bit, so nothing shifts into the next pattern.
 
+Most patterns fail within the *head* of a text, its part up to the first ``/``, which for a URL is the host. So each
+distinct head is read once, and the rest of its texts only with the words in which some bit can still be set.
+
 In a pattern, ``?`` is one character and ``*`` any number, except ``/``; ``**`` is anything; ``[a-z]`` and ``[!a-z]``
 are classes; and a backslash makes the next character literal. A pattern must fit the whole text.
 """
@@ -22,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from panelcast.llm.batches import code_points
+from panelcast.llm.batches import code_points, offsets_of, places_in
 
 NO_MATCH = -1
 # The automaton travels to every executor, so its masks are bounded. This allows about a million rules.
@@ -119,28 +122,58 @@ class GlobAutomaton:
 
     def first_matches(self, texts: Sequence[str]) -> np.ndarray:
         """For each text, the number of the first pattern that fits it, or ``NO_MATCH``."""
-        offsets, points = code_points(texts)
-        symbols, lengths = np.searchsorted(self.symbol_starts, points, side="right") - 1, np.diff(offsets)
-        longest_first, matches = np.argsort(-lengths), np.empty(len(texts), np.int64)
-        n_together = max(1, WORDS_PER_STEP // len(self.start))
-        for rows in np.split(longest_first, range(n_together, len(texts), n_together)):
-            matches[rows] = self._first_accepted(self._final_states(symbols, offsets[rows], lengths[rows]))
+        heads, head_numbers, tails = _heads_and_tails(texts)
+        by_head, bounds = np.argsort(head_numbers, kind="stable"), offsets_of(np.bincount(head_numbers))
+        matches = np.empty(len(texts), np.int64)
+        for numbers in _teams(np.arange(len(heads)), len(self.start)):
+            after_heads = self._read(np.tile(self.start, (len(numbers), 1)), heads[numbers], slice(None))
+            words = self._reachable_words(after_heads)
+            for rows in _teams(by_head[bounds[numbers[0]] : bounds[numbers[-1] + 1]], len(words)):
+                states = after_heads[np.ix_(head_numbers[rows] - numbers[0], words)]
+                matches[rows] = self._first_accepted(self._read(states, tails[rows], words), words)
         return matches
 
-    def _final_states(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Run texts side by side. The longest come first, so those that have not ended are always a prefix."""
-        states = np.tile(self.start, (len(starts), 1))
-        for place, n_running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
+    def _read(self, states: np.ndarray, texts: Sequence[str], words: np.ndarray | slice) -> np.ndarray:
+        """Some ``words`` of each text's state after it. The longest go first, so those still running are a prefix."""
+        offsets, points = code_points(texts)
+        symbols, lengths = np.searchsorted(self.symbol_starts, points, side="right") - 1, np.diff(offsets)
+        entered, kept = (np.ascontiguousarray(masks[:, words]) for masks in (self.entered, self.kept))
+        longest_first = np.argsort(-lengths)
+        states, starts = states[longest_first], offsets[longest_first]
+        for place, n_running in enumerate(np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))):
             running, read = states[:n_running], symbols[starts[:n_running] + place]
             shifted = running << 1
             shifted[:, 1:] |= running[:, :-1] >> 63
-            running &= self.kept[read]
-            running |= shifted & self.entered[read]
-        return states
-
-    def _first_accepted(self, states: np.ndarray) -> np.ndarray:
-        accepted = states & self.accepting
+            running &= kept[read]
+            running |= shifted & entered[read]
+        return states[np.argsort(longest_first)]
+
+    def _reachable_words(self, states: np.ndarray) -> np.ndarray:
+        """The first word and those with a set bit, each with the words after it up to the next start bit.
+
+        A run of these words thus ends with a bit that stays clear, so that nothing shifts across a gap.
+        """
+        alive = np.union1d(0, np.flatnonzero(states.any(axis=0)))
+        next_starts = np.r_[self.last_bits + 1, 64 * len(self.start) - 1]
+        lengths = next_starts[np.searchsorted(self.last_bits, 64 * alive + 63)] // 64 - alive + 1
+        return np.unique(np.repeat(alive, lengths) + places_in(lengths))
+
+    def _first_accepted(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        accepted = states & self.accepting[words]
         places = (accepted != 0).argmax(axis=1)
-        words = accepted[np.arange(len(states)), places]
-        lowest_bits = 64 * places + np.bitwise_count(~words & (words - 1))
-        return np.where(words != 0, np.searchsorted(self.last_bits, lowest_bits), NO_MATCH)
+        bits = accepted[np.arange(len(states)), places]
+        lowest_bits = 64 * words[places] + np.bitwise_count(~bits & (bits - 1))
+        return np.where(bits != 0, np.searchsorted(self.last_bits, lowest_bits), NO_MATCH)
+
+
+def _heads_and_tails(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct heads, and for each text the number of its head and what follows that."""
+    parts, heads = [text.partition("/") for text in texts], {}
+    numbers = np.array([heads.setdefault(head + slash, len(heads)) for head, slash, _ in parts], np.int64)
+    return np.array(list(heads), object), numbers, np.array([tail for *_, tail in parts], object)
+
+
+def _teams(rows: np.ndarray, n_words: int) -> list[np.ndarray]:
+    """Rows in the groups that advance together, if the state of each has ``n_words``."""
+    size = max(1, WORDS_PER_STEP // n_words)
+    return [rows[start : start + size] for start in range(0, len(rows), size)]

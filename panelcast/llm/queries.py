@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.errors import InputError
 from panelcast.llm import (
     byte_bpe,
+    canonical_urls,
     capture_index,
     chat,
     collocations,
@@ -139,9 +140,13 @@ def digest_columns() -> list[Column]:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed: by the longest site rule that fits it, else by the list of unwanted pages."""
-    rules = [*url_filter.site_rules(ALLOWED_SITES, BLOCKED_SITES), *url_filter.unwanted_pages()]
-    return url_filter.UrlFilter(rules).judge(read_table(spark, data_dir, "pages"))
+    """Whether each page's URL is allowed: by the longest site rule that fits it, else by the list of unwanted pages.
+
+    Site rules meet the URL as it is written. Unwanted pages are recognised under any spelling of their address.
+    """
+    unwanted = url_filter.UrlFilter(url_filter.unwanted_pages(), canonical=canonical_urls.resolved)
+    policy = url_filter.UrlFilter(url_filter.site_rules(ALLOWED_SITES, BLOCKED_SITES), otherwise=unwanted)
+    return policy.judge(read_table(spark, data_dir, "pages"))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

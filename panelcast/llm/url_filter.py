@@ -1,25 +1,27 @@
 """Allowing and blocking pages by their URL, with all rules run at once as one automaton. Nothing is shuffled.
 
-Rules are globs over the *canonical* URL: a dot, the host in lower case, and the path, without scheme, query or
-fragment. The dot lets ``*.example.org/**`` stand for that host and all its subdomains.
+Rules are globs over one of the forms of :mod:`canonical_urls`, such as ``*.example.org/**`` for a whole site.
 """
 
 from __future__ import annotations
 
-import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.glob_automaton import GlobAutomaton, escaped
+from panelcast.errors import InputError
+from panelcast.llm.canonical_urls import as_written, host_and_path
+from panelcast.llm.glob_automaton import NO_MATCH, GlobAutomaton, escaped
 from panelcast.llm.tables import whole_text
 
 ALLOW, BLOCK = "allow", "block"
 
-_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# A table of rules is fetched only up to this size, which is about what one automaton can hold.
+MAX_RULE_BYTES = 64 << 20
 
 # Words in host names, folders and file types that mark advertising, gambling, adult sites, forms and downloads.
 _UNWANTED_HOST_WORDS = ("ads", "adserver", "casino", "porn", "spam", "tracker", "xxx")
@@ -62,22 +64,39 @@ def unwanted_pages() -> list[Rule]:
     return [Rule(BLOCK, glob) for glob in (*globs, *(f"**/*.{file_type}" for file_type in _UNWANTED_FILE_TYPES))]
 
 
-def host_and_path(url: Column) -> tuple[Column, Column]:
-    """What follows the first ``://`` up to ``/``, with A-Z in lower case, and the rest up to ``?`` or ``#``."""
-    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
+def table_rules(table: DataFrame) -> list[Rule]:
+    """The rules of a maintained table of ``priority``, ``verdict``, ``glob`` and ``name``, the highest priority first.
+
+    Among equals a block comes first, then the smaller glob and name; a null priority is the lowest. Repeated rows count
+    once and further columns are ignored. A table with a row that is no rule, or too large to compile, is refused.
+    """
+    rules = table.select("priority", "verdict", "glob", "name").distinct()
+    is_rule = F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False)) & F.col("glob").isNotNull()
+    size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "verdict", "glob", "name"))))
+    n_faulty, n_bytes = rules.agg(F.count_if(~is_rule), size).first()
+    if n_faulty:
+        raise InputError(f"{n_faulty} URL rules lack a glob, or a verdict of {ALLOW} or {BLOCK}")
+    if n_bytes > MAX_RULE_BYTES:
+        raise InputError(f"the URL rules take {n_bytes} bytes; apply them in several filters")
+    in_order = rules.orderBy(F.desc("priority"), F.desc("verdict"), "glob", "name")
+    return [Rule(row.verdict, row.glob, row.name) for row in in_order.collect()]
 
 
 @dataclass(frozen=True)
 class UrlFilter:
-    """Rules of which the first that fits decides, and the verdict ``otherwise``.
+    """Rules of which the first that fits decides.
 
     Every row is judged by itself, whatever its id and however often it is repeated. A URL that is null or has no
     ``://`` has an empty host and path. The work is linear in the length of a URL, which must fit in a task.
+
+    Attributes:
+        otherwise: The verdict if no rule fits, or the filter that decides then.
+        canonical: The form of a URL that these rules are written for.
     """
 
     rules: Sequence[Rule]
-    otherwise: str = ALLOW
+    otherwise: str | UrlFilter = ALLOW
+    canonical: Callable[[str, str], str] = as_written
 
     def judge(self, pages: DataFrame) -> DataFrame:
         """Per row: ``page_id``, ``host``, ``path``, and the ``rule``, ``verdict`` and ``glob``; further columns go.
@@ -93,15 +112,27 @@ class UrlFilter:
         """The rows whose ``url`` is allowed, with their columns unchanged."""
         return pages.where(self._decision(pages.sparkSession, *host_and_path(whole_text("url")))["verdict"] == ALLOW)
 
+    def _chain(self) -> list[UrlFilter]:
+        return [self, *self.otherwise._chain()] if isinstance(self.otherwise, UrlFilter) else [self]
+
     def _decision(self, spark: SparkSession, host: Column, path: Column) -> Column:
+        chain = self._chain()
+        outcomes = [(rule.name, rule.verdict, rule.glob) for link in chain for rule in link.rules]
         # The last row is the one that NO_MATCH, -1, picks.
-        outcomes = [*((rule.name, rule.verdict, rule.glob) for rule in self.rules), (None, self.otherwise, None)]
-        masks = vars(GlobAutomaton.of([rule.glob for rule in self.rules]))
+        outcomes.append((None, chain[-1].otherwise, None))
+        masks = [vars(GlobAutomaton.of([rule.glob for rule in link.rules])) for link in chain]
         shared = spark.sparkContext.broadcast((masks, pd.DataFrame(outcomes, columns=["rule", "verdict", "glob"])))
+        forms = [link.canonical for link in chain]
 
         @F.pandas_udf("rule string, verdict string, glob string")
-        def decide(canonical: pd.Series) -> pd.DataFrame:
-            fields, by_rule = shared.value
-            return by_rule.take(GlobAutomaton(**fields).first_matches(canonical.tolist())).reset_index(drop=True)
-
-        return decide(F.concat(F.lit("."), host, path))
+        def decide(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
+            automata, by_rule = shared.value
+            deciding, n_earlier = np.full(len(hosts), NO_MATCH), 0
+            for fields, form in zip(automata, forms):
+                automaton, undecided = GlobAutomaton(**fields), np.flatnonzero(deciding == NO_MATCH)
+                matches = automaton.first_matches(list(map(form, hosts.take(undecided), paths.take(undecided))))
+                deciding[undecided] = np.where(matches == NO_MATCH, NO_MATCH, n_earlier + matches)
+                n_earlier += len(automaton.last_bits)
+            return by_rule.take(deciding).reset_index(drop=True)
+
+        return decide(host, path)

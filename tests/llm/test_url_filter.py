@@ -8,9 +8,11 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from panelcast.errors import InputError
 from panelcast.llm import glob_automaton, queries
+from panelcast.llm.canonical_urls import resolved
 from panelcast.llm.glob_automaton import NO_MATCH, GlobAutomaton, escaped
-from panelcast.llm.url_filter import BLOCK, Rule, UrlFilter, site_rules, unwanted_pages
+from panelcast.llm.url_filter import BLOCK, Rule, UrlFilter, site_rules, table_rules, unwanted_pages
 from tests.llm.corpora import with_clashing_columns
 
 # Pieces of globs, each with the regular expression that means the same.
@@ -65,6 +67,27 @@ def test_patterns_longer_than_a_word_and_many_stars_take_linear_time():
     assert automaton.first_matches([]).tolist() == []
 
 
+@pytest.mark.parametrize("words_per_step", [1, 1000], ids=["each head alone", "heads together"])
+def test_leaving_out_the_words_of_failed_patterns_changes_no_match(monkeypatch, words_per_step):
+    monkeypatch.setattr(glob_automaton, "WORDS_PER_STEP", words_per_step)
+    draw = random.Random(0)
+    # Runs of one letter, so that a bit which crossed a gap between words would go on to be accepted.
+    patterns = [f"{draw.randrange(100)}/{'a' * draw.randrange(140)}{draw.choice(['', '', '*'])}" for _ in range(400)]
+    texts = [pattern.rstrip("*") + "a" * draw.choice([0, draw.randrange(70)]) for pattern in patterns * 2]
+    expressions = [re.compile(pattern.replace("*", "a*")) for pattern in patterns]
+    expected = [next((at for at, each in enumerate(expressions) if each.fullmatch(text)), NO_MATCH) for text in texts]
+    assert GlobAutomaton.of(patterns).first_matches(texts).tolist() == expected
+
+
+def test_a_host_is_read_once_and_its_paths_meet_few_of_many_rules(monkeypatch):
+    rules = site_rules(block=[f"site{number}.example/" for number in range(1000, 3000)])
+    automaton, shapes, read = GlobAutomaton.of([rule.glob for rule in rules]), [], GlobAutomaton._read
+    monkeypatch.setattr(GlobAutomaton, "_read", lambda *given: shapes.append(given[1].shape) or read(*given))
+    assert set(automaton.first_matches([f".www.site2345.example/{page}" for page in range(500)])) == {1345}
+    (n_hosts, all_words), (n_paths, live_words) = shapes
+    assert (n_hosts, n_paths) == (1, 500) and live_words <= 5 and all_words > 500
+
+
 def test_masks_too_large_to_broadcast_are_refused(monkeypatch):
     monkeypatch.setattr(glob_automaton, "MAX_MASK_BYTES", 100)
     with pytest.raises(ValueError, match="several filters"):
@@ -98,6 +121,49 @@ def test_unwanted_pages_are_blocked_and_lookalikes_stay(spark):
         Rule("deny", "**")
 
 
+@pytest.mark.parametrize(
+    ("host", "path", "expected"),
+    [
+        ("", "", "./"),
+        ("name:word@a..example.:8080", "", ".a.example/"),
+        ("[::1]:80", "/A//b/./c/../%44;id=1", ".[::1]/a/b/d"),
+        ("%61.exam\tple", "/../x/%2e%2E/y/..", ".a.example/"),
+        ("a.example\\@b.example", "/c\\d/.", ".a.example/@b.example/c/d/"),
+        ("ＡＢ。example", "/%2541/%ff%", ".ab.example/%41/\ufffd%"),
+        ("BÜCHER.example", "/%C3%89", ".xn--bcher-kva.example/é"),
+        ("a.example%2F.b.example", "/", ".a.example%2f.b.example/"),
+        ("é" * 100, "/", f".{'é' * 100}/"),
+    ],
+)
+def test_spellings_of_an_address_resolve_to_one_form(host, path, expected):
+    assert resolved(host, path) == expected
+
+
+def test_disguised_pages_are_blocked_unless_a_site_rule_decides(spark, tmp_path):
+    disguised = ["x://me@casino.example:80", "x://c%61sino.example/", "x://a.example/%6Cogin", "x://:80/a"]
+    disguised += ["x://a.example/b.ZIP", "x://a.example/cart;id=7", "x://a.example\\login", "x://ａｄｓ。example"]
+    harmless = ["x://a.example/login/../news", "x://my.casino.name@a.example/", "x://a.example/" + "../" * 50_000]
+    urls = [*disguised, *harmless, "x://casino.org/login", "x://example.org/es/"]
+    pages(spark, urls).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = queries.url_verdicts(spark, str(tmp_path)).orderBy("page_id").select("rule", "verdict").collect()
+    unnamed = [(None, "block")] * len(disguised) + [(None, "allow")] * len(harmless)
+    assert list(map(tuple, judged)) == [*unnamed, ("org/", "allow"), ("example.org/es/", "block")]
+
+
+def test_a_table_of_rules_is_ordered_by_priority_and_checked_before_it_is_fetched(spark, monkeypatch):
+    def rules_of(*rows):
+        table = spark.createDataFrame(list(rows), "priority int, verdict string, glob string, name string")
+        return table_rules(with_clashing_columns(table))
+
+    rows = [(2, "allow", "**/a", "top"), (1, "block", "**/b", None), (1, "allow", "**", "x"), (None, "block", "", None)]
+    assert rules_of(*rows[::-1], *rows) == [Rule(*row[1:]) for row in rows] and rules_of() == []
+    with pytest.raises(InputError, match="3 URL rules lack"):
+        rules_of(*rows, (1, "deny", "**", None), (1, None, "**", None), (1, "block", None, None))
+    monkeypatch.setattr("panelcast.llm.url_filter.MAX_RULE_BYTES", 20)
+    with pytest.raises(InputError, match="several filters"):
+        rules_of(*rows)
+
+
 def test_the_given_pages_equal_string_comparisons_without_a_shuffle(spark, medium_tables):
     verdicts = queries.url_verdicts(spark, medium_tables)
     found = {row.page_id: row for row in verdicts.collect()}
