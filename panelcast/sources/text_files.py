@@ -15,6 +15,7 @@ import csv
 import gzip
 import io
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import FractionalType, StructField, StructType
 
 from panelcast.errors import InputError
 from panelcast.functions.months import file_name
@@ -32,6 +33,9 @@ from panelcast.sources.folders import COMMIT_MARKER, Folder
 from panelcast.workspace import checkpointed
 
 PIECE_BYTES = 8 << 20
+# After a stray quote, the whole rest of a file would pass for one record. The file is refused at this length instead.
+MAX_RECORD_BYTES = 64 << 20
+DELIMITERS = ",;\t|"
 
 _SCAN_BYTES = 1 << 16
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -45,7 +49,7 @@ class TextFiles:
     """One UTF-8 file, or all files below a folder. They are only read.
 
     A ``file_path`` is relative to the folder; a single file has just its name. Hadoop's markers and checksums are no
-    data. Gzip files are recognised by their content; they cannot be cut, so each must fit in a task.
+    data. Gzip files are recognised by their content; they cannot be cut, so one task streams through each.
     """
 
     root: str
@@ -74,8 +78,9 @@ class TextFiles:
     def lines(self) -> DataFrame:
         """The ``file_path`` and ``line_text`` of every line that is not empty. Quotes have no meaning here."""
 
-        def split(piece: _Piece, _: dict) -> dict:
-            return {"line": pa.array(list(filter(None, piece.records().splitlines())), pa.binary())}
+        def split(piece: _Piece | _GzipFile, _: dict) -> Iterator[dict]:
+            for data in piece.records():
+                yield {"line": pa.array(list(filter(None, data.splitlines())), pa.binary())}
 
         lines = self._map(self.pieces, split, "line binary")
         return lines.select("file_path", F.make_valid_utf8(F.col("line").cast("string")).alias("line_text"))
@@ -83,6 +88,9 @@ class TextFiles:
     def table(self, schema: str) -> DataFrame:
         """The ``file_path`` and the declared columns of every CSV record, found by each file's own header.
 
+        A file's delimiter is the one of ``DELIMITERS`` that reveals those columns. With a semicolon, as spreadsheets
+        write it in much of the world, numbers may have a decimal comma.
+
         Further columns are ignored. An unquoted empty field is null, a quoted one the empty text. A file that lacks a
         column is refused at once; a value of the wrong type or a broken record fails the job that reads it. All
         these errors name the file.
@@ -90,26 +98,33 @@ class TextFiles:
         fields = StructType.fromDDL(schema)
         names = fields.names
 
-        def survey(piece: _Piece, row: dict) -> dict:
-            header = pa.array([piece.header()], pa.list_(pa.string()))
-            return {"start": [row["start"]], "stop": [row["stop"]], "n_quotes": [piece.n_quotes()], "header": header}
-
-        def parse(piece: _Piece, row: dict) -> dict:
-            data = piece.records((row["n_before"], row["n_before"] + row["n_quotes"]))
-            records = _parse(data, row["header"], names).slice(0 if row["start"] else 1)
-            return dict(zip(names, records.columns))
-
-        surveyed = self._map(self.pieces, survey, "start long, stop long, n_quotes long, header array<string>")
+        def survey(piece: _Piece | _GzipFile, row: dict) -> Iterator[dict]:
+            delimiter, header = (None, None) if row["start"] else _header(piece.first_record(), names)
+            yield {
+                "start": [row["start"]],
+                "stop": [row["stop"]],
+                "n_quotes": [piece.n_quotes()],
+                "delimiter": pa.array([delimiter], pa.string()),
+                "header": pa.array([header], pa.list_(pa.string())),
+            }
+
+        def parse(piece: _Piece | _GzipFile, row: dict) -> Iterator[dict]:
+            for number, data in enumerate(piece.records((row["n_before"], row["n_before"] + row["n_quotes"]))):
+                records = _parse(data, row["header"], row["delimiter"], names).slice(0 if row["start"] or number else 1)
+                yield {"_delimiter": pa.repeat(row["delimiter"], len(records)), **dict(zip(names, records.columns))}
+
+        found = "start long, stop long, n_quotes long, delimiter string, header array<string>"
         so_far = Window.partitionBy("file_path").orderBy("start")
+        inherited = {name: F.first(name).over(so_far) for name in ("delimiter", "header")}
         n_before = F.sum("n_quotes").over(so_far) - F.col("n_quotes")
-        placed = checkpointed(surveyed.withColumns({"header": F.first("header").over(so_far), "n_before": n_before}))
+        placed = checkpointed(self._map(self.pieces, survey, found).withColumns({**inherited, "n_before": n_before}))
         lacking = placed.select("file_path", F.array_except(F.lit(names), "header").alias("absent"))
         if first := lacking.where(F.size("absent") > 0).orderBy("file_path").first():
             raise InputError(f"{self.root}/{first.file_path} lacks the columns {', '.join(first.absent)}")
-        texts = self._map(placed, parse, ", ".join(f"{name} string" for name in names))
+        texts = self._map(placed, parse, ", ".join(f"{name} string" for name in ("_delimiter", *names)))
         return texts.select("file_path", *map(_typed, fields))
 
-    def _map(self, pieces: DataFrame, read: Callable[[_Piece, dict], dict], columns: str) -> DataFrame:
+    def _map(self, pieces: DataFrame, read: Callable[..., Iterator[dict]], columns: str) -> DataFrame:
         """The ``file_path`` and the ``columns`` that ``read`` makes of each piece and its row of ``pieces``."""
         root = self.root
 
@@ -117,17 +132,25 @@ class TextFiles:
             file_system, folder = locate(f"{root}/")
             for row in (row for batch in batches for row in batch.to_pylist()):
                 with file_system.open_input_file(f"{folder}/{row['file_path']}") as source:
-                    if piece := _Piece.of(source, row["start"], row["stop"]):
-                        try:
-                            table = pa.table(read(piece, row))
-                        except (ValueError, csv.Error) as error:
-                            raise InputError(f"{root}/{row['file_path']} cannot be read: {error}") from None
-                        paths = pa.repeat(row["file_path"], len(table))
-                        yield from table.add_column(0, "file_path", paths).to_batches()
+                    piece = _piece_of(source, row["start"], row["stop"])
+                    try:
+                        for table in map(pa.table, read(piece, row) if piece else ()):
+                            paths = pa.repeat(row["file_path"], len(table))
+                            yield from table.add_column(0, "file_path", paths).to_batches()
+                    except (ValueError, EOFError, csv.Error, gzip.BadGzipFile, zlib.error) as error:
+                        raise InputError(f"{root}/{row['file_path']} cannot be read: {error}") from None
 
         return pieces.repartition(self.n_tasks, "file_path", "start").mapInArrow(run, f"file_path string, {columns}")
 
 
+def _piece_of(source: pa.NativeFile, start: int, stop: int) -> _Piece | _GzipFile | None:
+    """A piece of an open file, if it holds data. The first piece of a gzip file stands for all of its content."""
+    magic = source.read_at(len(_CHECKSUM_MAGIC), 0)
+    if magic.startswith(_GZIP_MAGIC):
+        return None if start else _GzipFile(source)
+    return None if magic == _CHECKSUM_MAGIC else _Piece(source, start, min(stop, source.size()))
+
+
 @dataclass(frozen=True)
 class _Piece:
     """The bytes of an open file from ``start`` up to ``stop``."""
@@ -136,47 +159,77 @@ class _Piece:
     start: int
     stop: int
 
-    @classmethod
-    def of(cls, source: pa.NativeFile, start: int, stop: int) -> _Piece | None:
-        """The piece, if it holds data. The first piece of a gzip file stands for all of its content."""
-        magic = source.read_at(len(_CHECKSUM_MAGIC), 0)
-        if not magic.startswith(_GZIP_MAGIC):
-            return None if magic == _CHECKSUM_MAGIC else cls(source, start, min(stop, source.size()))
-        if start:
-            return None
-        content = gzip.decompress(source.read_at(source.size(), 0))
-        return cls(pa.BufferReader(content), 0, len(content))
-
     def n_quotes(self) -> int:
         return self._between(self.start, self.stop).count(b'"')
 
-    def header(self) -> list[str] | None:
-        """The fields of the file's first record, if this is its first piece."""
-        if self.start:
-            return None
-        record = self._between(0, self._next_record(0, 0)).decode(errors="replace")
-        return next(csv.reader(io.StringIO(record, newline="")), [])
+    def first_record(self) -> bytes:
+        """The record with which the file begins."""
+        return self._between(0, self._next_record(0, 0))
 
-    def records(self, n_quotes: tuple[int | None, int | None] = (None, None)) -> bytes:
+    def records(self, n_quotes: tuple[int | None, int | None] = (None, None)) -> Iterator[bytes]:
         """The whole records that the piece owns, given the quotes before its start and its stop if quotes count."""
         first = self._next_record(self.start, n_quotes[0]) if self.start else 0
-        return self._between(first, self._next_record(self.stop, n_quotes[1]))
+        yield self._between(first, self._next_record(self.stop, n_quotes[1]))
 
     def _between(self, start: int, stop: int) -> bytes:
         data = self.source.read_at(stop - start, start)
         return data if start else data.removeprefix(codecs.BOM_UTF8)
 
-    def _next_record(self, position: int, n_quotes: int | None) -> int:
-        """The place after the first line break from ``position`` on that ends a record, or the end of the file."""
+    def _next_record(self, start: int, n_quotes: int | None) -> int:
+        """The place after the first line break from ``start`` on that ends a record, or the end of the file."""
+        position = start
         while data := self.source.read_at(_SCAN_BYTES, position):
             ends = _record_ends(data, n_quotes)
             if len(ends):
                 return position + int(ends[0]) + 1
             position += len(data)
-            n_quotes = None if n_quotes is None else n_quotes + data.count(b'"')
+            if n_quotes is not None:
+                _refuse_endless_record(position - start)
+                n_quotes += data.count(b'"')
         return position
 
 
+@dataclass(frozen=True)
+class _GzipFile:
+    """A gzip file as one piece, of which only about ``PIECE_BYTES`` are unpacked at a time."""
+
+    source: pa.NativeFile
+
+    def n_quotes(self) -> int:
+        """No other piece follows that would need their number."""
+        return 0
+
+    def first_record(self) -> bytes:
+        data = next(self.records((0, 0)))
+        return data[: min(_record_ends(data, 0)[:1], default=len(data))]
+
+    def records(self, n_quotes: tuple[int | None, int | None] = (None, None)) -> Iterator[bytes]:
+        """The content in stretches of whole records."""
+        self.source.seek(0)
+        with gzip.GzipFile(fileobj=self.source, mode="rb") as content:
+            waiting = content.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+            while data := content.read(PIECE_BYTES):
+                waiting += data
+                if len(ends := _record_ends(waiting, n_quotes[0])):
+                    yield waiting[: ends[-1] + 1]
+                    waiting = waiting[ends[-1] + 1 :]
+                elif n_quotes[0] is not None:
+                    _refuse_endless_record(len(waiting))
+            yield waiting
+
+
+def _refuse_endless_record(n_bytes: int) -> None:
+    if n_bytes > MAX_RECORD_BYTES:
+        raise ValueError(f"a record has not ended after {MAX_RECORD_BYTES} bytes; a quote may not be closed")
+
+
+def _header(record: bytes, wanted: list[str]) -> tuple[str, list[str]]:
+    """The first delimiter that finds the most ``wanted`` columns in a header, and the fields that it gives."""
+    text = record.decode(errors="replace")
+    readings = [(each, next(csv.reader(io.StringIO(text, newline=""), delimiter=each), [])) for each in DELIMITERS]
+    return max(readings, key=lambda reading: len(set(wanted).intersection(reading[1])))
+
+
 def _record_ends(data: bytes, n_quotes: int | None) -> np.ndarray:
     """The places of the line breaks; if ``n_quotes`` precede the data, only of those outside quotes."""
     codes = np.frombuffer(data, np.uint8)
@@ -186,18 +239,18 @@ def _record_ends(data: bytes, n_quotes: int | None) -> np.ndarray:
     return breaks[(n_quotes + np.searchsorted(np.flatnonzero(codes == ord('"')), breaks)) % 2 == 0]
 
 
-def _parse(data: bytes, header: list[str], wanted: list[str]) -> pa.Table:
+def _parse(data: bytes, header: list[str], delimiter: str, wanted: list[str]) -> pa.Table:
     """The ``wanted`` columns of whole CSV records, as text."""
     # The line break in front keeps the parser from taking a first field's U+FEFF for a byte order mark.
     data = b"\n" + data + b"\n"
     codes = np.frombuffer(data, np.uint8)
     quotes = np.flatnonzero(codes == ord('"'))
-    if len(quotes) % 2 or not np.isin(codes[quotes[::2] - 1], list(b',"\r\n')).all():
+    if len(quotes) % 2 or not np.isin(codes[quotes[::2] - 1], list(f'{delimiter}"\r\n'.encode())).all():
         raise ValueError("a quote is not closed, or stands inside a field that is not quoted")
     return arrow_csv.read_csv(
         pa.BufferReader(data),
         arrow_csv.ReadOptions(column_names=header, block_size=len(data), use_threads=False),
-        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
         arrow_csv.ConvertOptions(
             include_columns=wanted,
             column_types=dict.fromkeys(wanted, pa.string()),
@@ -209,6 +262,9 @@ def _parse(data: bytes, header: list[str], wanted: list[str]) -> pa.Table:
 
 
 def _typed(field: StructField) -> Column:
-    text, value = F.col(field.name), F.col(field.name).try_cast(field.dataType)
+    text = plain = F.col(field.name)
+    if isinstance(field.dataType, FractionalType):
+        plain = F.when(F.col("_delimiter") == ";", F.translate(text, ",", ".")).otherwise(text)
+    value = plain.try_cast(field.dataType)
     complaint = F.concat("file_path", F.lit(f" has a {field.name} that is no {field.dataType.simpleString()}: "), text)
     return F.when(value.isNull() & (text != ""), F.raise_error(complaint)).otherwise(value).alias(field.name)

@@ -7,6 +7,7 @@ import gzip
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -51,6 +52,38 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
     assert sum(count for _, count in shares) == 3_000 and max(count for _, count in shares) < 1_500
 
 
+def test_a_gzip_file_is_unpacked_a_stretch_at_a_time(monkeypatch):
+    monkeypatch.setattr(text_files, "PIECE_BYTES", 1000)
+    header, record = b"number,name\n", b'1,"two\nlines"\n'
+    two_members = gzip.compress("\ufeff".encode() + header + record * 3_000) + gzip.compress(record * 2_000)
+    packed = text_files._GzipFile(pa.BufferReader(two_members))
+    stretches = list(packed.records((0, 0)))
+    assert b"".join(stretches) == header + record * 5_000 and packed.first_record() == header.strip()
+    assert all(len(data) < 1000 + len(record) and data.count(b'"') % 2 == 0 for data in stretches)
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "gzip"])
+def test_a_stray_quote_does_not_pull_the_rest_of_a_file_into_one_task(monkeypatch, pack):
+    for name, size in {"PIECE_BYTES": 100, "_SCAN_BYTES": 100, "MAX_RECORD_BYTES": 1000}.items():
+        monkeypatch.setattr(text_files, name, size)
+    source = pa.BufferReader(pack(b'number,name\n1,5" disk\n' + b"2,tape\n" * 10_000))
+    with pytest.raises(ValueError, match="has not ended after 1000 bytes"):
+        list(text_files._piece_of(source, 0, 100).records((0, 1)))
+
+
+def test_each_file_has_its_own_delimiter_and_semicolons_allow_decimal_commas(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "PIECE_BYTES", 16)
+    files = {
+        "bars": b'name|amount\n"a,b;c"|1.5\nd|',
+        "commas": b'amount,x;y;z,name\n1.5,,"a,b;c"\n,,d',
+        "packed": gzip.compress(b'name;amount\n"a,b;c";1,5\nd;'),
+        "semicolons": b'"name";"amount"\r\n"a,b;c";1,5\r\nd;\r\n',
+        "tabs": b"amount\tname\n1.5\ta,b;c\n\td",
+    }
+    table = TextFiles.at(spark, write_files(tmp_path, files)).table("name string, amount double")
+    assert rows_of(table) == [(file, *row) for file in files for row in [("a,b;c", 1.5), ("d", None)]]
+
+
 def test_a_folder_that_spark_wrote_is_read_without_its_side_files(spark, tmp_path):
     rows = [(1, ""), (2, None), (None, " a ")]
     write_csv(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "table"))
@@ -65,6 +98,7 @@ def test_a_folder_that_spark_wrote_is_read_without_its_side_files(spark, tmp_pat
         (b"number,name\none,a", "has a number that is no int: one"),
         (b"number,name\n1,a,b", "cannot be read"),
         (b'number,name\n1,5" disk\n2,3" disk', "cannot be read: a quote"),
+        pytest.param(gzip.compress(b"number,name\n" + b"1,a\n" * 99)[:-9], "cannot be read", id="cut-off gzip"),
     ],
 )
 def test_a_faulty_file_is_named(spark, tmp_path, content, complaint):
