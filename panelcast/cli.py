@@ -15,7 +15,7 @@ from panelcast.config import DEFAULT_RULES, DEFAULT_TREES, HOLDOUT_START, HORIZO
 from panelcast.errors import PanelcastError
 from panelcast.models.boosted import INCLUSIVE_MEAN, TRAILING_MEAN
 from panelcast.operators.dashboard import filter_rows, monthly_totals, preview
-from panelcast.plans import csv_report, datasets, modes, published_audit
+from panelcast.plans import csv_report, datasets, model_versions, modes, published_audit
 from panelcast.plans.outputs import Outputs
 from panelcast.queries import analysis, audits, cleaning, corrections, dashboard, issued, methods, training
 from panelcast.session import build_session
@@ -59,6 +59,11 @@ def build_parser() -> argparse.ArgumentParser:
     audit.add_argument("--output", required=True, help="the findings are stored in its reports/outdated_figures")
     _add_input_options(audit)
 
+    models = commands.add_parser("models", help="list and check the saved versions of the model")
+    models.set_defaults(action=_models)
+    models.add_argument("--output", required=True, help="folder of the published tables and the model")
+    models.add_argument("--restore", type=int, metavar="VERSION", help="first put this version back in service")
+
     query = commands.add_parser("query", help="answer a ready-made query over a folder of input tables")
     query.set_defaults(action=_run_query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of %(choices)s")
@@ -129,6 +134,13 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     findings.groupBy("file_path", "status").count().orderBy("file_path", "status").show(MAX_CHART_POINTS, False)
 
 
+def _models(spark: SparkSession, options: argparse.Namespace) -> None:
+    outputs = Outputs(spark, options.output)
+    if options.restore is not None:
+        model_versions.restore(outputs, options.restore)
+    model_versions.history(outputs).orderBy("version", ascending=False).show(MAX_CHART_POINTS, False)
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = ready_made_queries()[options.name]
     stores = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}

@@ -13,5 +13,9 @@ class ValidationError(PanelcastError):
     """A table that a job produced breaks one of its rules."""
 
 
+class DamagedOutputError(PanelcastError):
+    """What an earlier run saved has since lost files or been changed."""
+
+
 class MissingOutputError(PanelcastError):
     """A job needs something that no earlier run has finished saving."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+import json
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 import numpy as np
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_TREES, HOLDOUT_START, HORIZON, PANEL_KEY, TreeSettings
-from panelcast.errors import InputError, MissingOutputError
+from panelcast.errors import DamagedOutputError, InputError, MissingOutputError
 from panelcast.models.boosting import Execution, boost
 from panelcast.models.codes import LabelCodes, is_encoded
 from panelcast.models.recursion import forecast_rows
@@ -33,6 +35,7 @@ TRAILING_MEAN = "trailing_mean_3"
 
 TREE_COLUMNS = "number bigint, feature array<bigint>, threshold array<double>, left array<bigint>, value array<double>"
 _FITTED_ON = {"n_rows": "bigint", "last_month": "date", "n_blocks": "bigint"}
+_MANIFEST = "_manifest.json"
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,11 @@ class BoostedTrees:
         """The prediction for each row of ``FEATURES``."""
         return sum((tree.predict(matrix) for tree in self.members), np.zeros(len(matrix)))
 
+    def digest(self) -> str:
+        """What identifies the trees and their order."""
+        columns = (np.asarray(column, "<f8").tobytes() for tree in self.members for column in tree)
+        return hashlib.sha256(b"".join(columns)).hexdigest()
+
     def save(self, spark: SparkSession, path: str) -> None:
         fitted_on = {name: getattr(self, name) for name in _FITTED_ON}
         rows = [{"number": number, **tree._asdict(), **fitted_on} for number, tree in enumerate(self.members)]
@@ -60,6 +68,8 @@ class BoostedTrees:
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         schema = ", ".join([TREE_COLUMNS, *map(" ".join, _FITTED_ON.items())])
         table = spark.read.schema(schema).parquet(path).toArrow().sort_by("number")
+        if not len(table):
+            raise DamagedOutputError(f"{path} holds no trees")
         members = map(Tree, *(table[name].to_numpy() for name in Tree._fields))
         return cls(tuple(members), *(table[name][0].as_py() for name in _FITTED_ON))
 
@@ -130,6 +140,29 @@ def require_forecastable(panel: Panel) -> None:
         raise InputError(f"a forecast needs {MIN_FORECAST_MONTHS} months, but the panel has {panel.months.length}")
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """What a saved version must hold. Spark reads a folder that has lost a file without complaint; this notices."""
+
+    n_trees: int
+    trees_digest: str
+    n_codes: int
+    codes_digest: str | None
+    restored_from: int | None = field(default=None, compare=False)
+
+    @classmethod
+    def of(cls, trees: BoostedTrees, codes: LabelCodes, restored_from: int | None = None) -> Manifest:
+        return cls(len(trees.members), trees.digest(), *codes.count_and_digest(), restored_from)
+
+    @classmethod
+    def read(cls, folder: Folder) -> Manifest | None:
+        text = folder.read_text(_MANIFEST)
+        return cls(**json.loads(text)) if text else None
+
+    def write(self, folder: Folder) -> None:
+        folder.write_text(_MANIFEST, json.dumps(asdict(self)))
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """Trees and the label codes that they were trained with, as loaded from one saved version."""
@@ -137,24 +170,41 @@ class SavedModel:
     trees: BoostedTrees
     codes: LabelCodes
     path: str
+    version: int
+    manifest: Manifest
 
     @classmethod
-    def save(cls, trees: BoostedTrees, codes: LabelCodes, folder: str) -> SavedModel:
+    def save(cls, trees: BoostedTrees, codes: LabelCodes, folder: str, restored_from: int | None = None) -> SavedModel:
         """Save both as a new version, which takes effect only once both are written, and load it back."""
         spark = codes.table.sparkSession
         versions = Versions(Folder(spark, folder))
         with versions.writing(versions.next_number(), full=True) as path:
-            concurrently(spark, lambda: trees.save(spark, f"{path}/trees"), lambda: codes.save(f"{path}/codes"))
+            concurrently(
+                spark,
+                lambda: trees.save(spark, f"{path}/trees"),
+                lambda: codes.save(f"{path}/codes"),
+                lambda: Manifest.of(trees, codes, restored_from).write(Folder(spark, path)),
+            )
         return cls.load(spark, folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> SavedModel:
-        """Load the newest complete version."""
-        live = Versions(Folder(spark, folder)).live()
-        if not live:
-            raise MissingOutputError(f"no model is saved in {folder}; train one first")
-        path = live[-1].path
-        return cls(BoostedTrees.load(spark, f"{path}/trees"), LabelCodes.load(spark, f"{path}/codes"), path)
+    def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> SavedModel:
+        """Load a complete version, by default the newest. Raises if it has a manifest and differs from that."""
+        saved = [each for each in Versions(Folder(spark, folder)).committed() if version in (None, each.number)]
+        if not saved:
+            advice = "; train one first" if version is None else f" as version {version}"
+            raise MissingOutputError(f"no model is saved in {folder}{advice}")
+        place = Folder(spark, saved[-1].path)
+        if lost := sorted({"trees", "codes"}.difference(place.child_names())):
+            raise DamagedOutputError(f"{place.path} has lost its {' and '.join(lost)}")
+        trees, codes = BoostedTrees.load(spark, f"{place.path}/trees"), LabelCodes.load(spark, f"{place.path}/codes")
+        found = Manifest.of(trees, codes)
+        if found != (recorded := Manifest.read(place) or found):
+            raise DamagedOutputError(
+                f"{place.path} is not as it was saved: it has {found.n_trees} trees and {found.n_codes} codes, "
+                f"and had {recorded.n_trees} and {recorded.n_codes}"
+            )
+        return cls(trees, codes, place.path, saved[-1].number, recorded)
 
     def forecast(self, panel: Panel, horizon: int = HORIZON) -> DataFrame:
         """Forecast the series whose branch and product both have a saved code."""

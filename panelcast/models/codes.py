@@ -40,6 +40,11 @@ class LabelCodes:
     def save(self, path: str) -> None:
         self.table.write.parquet(path, mode="overwrite")
 
+    def count_and_digest(self) -> tuple[int, str | None]:
+        """What identifies the codes, in whatever order and files they lie."""
+        digest = F.sum(F.xxhash64("dimension", "label", "code").cast("decimal(38, 0)"))
+        return tuple(self.table.agg(F.count("*"), digest.cast("string")).first())
+
     def encode(self, series: DataFrame) -> DataFrame:
         """Add ``branch_enc`` and ``product_enc``; null for a name that has no code."""
         with_product_code = self._product_codes.attach(series, ["product"], spread_by="branch")

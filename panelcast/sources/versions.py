@@ -41,6 +41,10 @@ class Versions:
                 break
         return live
 
+    def committed(self) -> list[Version]:
+        """All versions, oldest first."""
+        return list(self._newest_first())[::-1]
+
     def next_number(self) -> int:
         """The lowest number above all committed ones."""
         return next((version.number + 1 for version in self._newest_first()), 0)
