@@ -79,7 +79,7 @@ class BookingRules:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Settings of a squared-error boosted-tree model.
+    """Settings of a boosted-tree model, by default of squared error.
 
     Attributes:
         trees: Number of boosting steps.
@@ -92,6 +92,8 @@ class TreeSettings:
             equally many rows, and a series a thousand times the usual size shares its bin with merely good months.
         wave_weight: Trees grow in overlapping waves, each of as many as have this weight together, and at least one.
             With 0 every tree is finished before the next begins, at one pass over the rows for each of its levels.
+        error_cap: If given, the trees after the first take no row's error as larger than this amount. That is the
+            Huber loss, under which a rare spike pulls no harder than an ordinary miss.
     """
 
     trees: int = 1000
@@ -102,6 +104,7 @@ class TreeSettings:
     min_leaf_rows: int = 10
     tail_share: float = 0.2
     wave_weight: float = 0.4
+    error_cap: float | None = None
 
     @property
     def trees_per_wave(self) -> int:

@@ -95,24 +95,24 @@ class Block(NamedTuple):
             nodes[at] = fork.left.take(above) + (cells > fork.last_left_cell.take(above))
         return self._replace(residuals=residuals, nodes=nodes)
 
-    def sums(self, saplings: Sequence[Sapling], n_ripe: int) -> Sums:
-        """One table per sapling, of what the saplings before it leave: by leaf for the ripe ones, else by bud."""
+    def sums(self, saplings: Sequence[Sapling], n_ripe: int, cap: float) -> Sums:
+        """One table per sapling, of what those before it leave, up to ``cap`` a row: by leaf if ripe, else by bud."""
         counted = [each.tree.leaves() for each in saplings[:n_ripe]] + [each.buds for each in saplings[n_ripe:]]
         widths = [1 + sum(map(len, counted[:at])) if at < n_ripe else self.n_cells for at in range(len(saplings))]
         shapes = list(zip(map(len, counted), widths))
         size = sum(map(math.prod, shapes))
         # The count is the imaginary part, so that one scatter adds up both. Rows of other nodes land beyond the end.
         totals, weights = np.zeros(size + max(widths), complex), self.residuals + 1j
-        start, leaf_columns = 0, [0]
+        start, leaf_columns, residuals = 0, [0], self.residuals.copy()
         for at, (sapling, nodes, width) in enumerate(zip(saplings, self.nodes, widths)):
             nodes, lines = nodes.astype(np.intp), np.full(len(sapling.tree.left), size)
             lines[counted[at]] = start + width * np.arange(len(counted[at]))
-            line_starts = lines.take(nodes)
+            line_starts, weights.real = lines.take(nodes), residuals.clip(-cap, cap)
             for column in leaf_columns if at < n_ripe else self.cells:
                 np.add.at(totals, line_starts + column, weights)
             if at < n_ripe:
                 leaf_columns.append(width + (line_starts - start) // width)
-            weights.real -= sapling.tree.value.take(nodes)
+            residuals -= sapling.tree.value.take(nodes)
             start += width * len(counted[at])
         return Sums.of(shapes, totals.imag[:size], totals.real[:size])
 
@@ -129,7 +129,9 @@ class SpreadBlocks:
     def __exit__(self, *failure: object) -> None:
         self._blocks.unpersist()
 
-    def next_sums(self, finished: Sequence[Tree], saplings: Sequence[Sapling], n_ripe: int) -> list[np.ndarray]:
+    def next_sums(
+        self, finished: Sequence[Tree], saplings: Sequence[Sapling], n_ripe: int, cap: float
+    ) -> list[np.ndarray]:
         """In one job, apply what the pass before found and add up :meth:`Block.sums` over all blocks."""
         values, forks = [tree.value for tree in finished], [Fork.of(sapling.tree) for sapling in saplings]
         earlier = self._blocks
@@ -138,7 +140,7 @@ class SpreadBlocks:
             self._blocks.checkpoint()
         self._n_passes += 1
         try:
-            return Sums.tables(_few(self._blocks.map(lambda block: block.sums(saplings, n_ripe))).collect())
+            return Sums.tables(_few(self._blocks.map(lambda block: block.sums(saplings, n_ripe, cap))).collect())
         finally:
             earlier.unpersist()
 

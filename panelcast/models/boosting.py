@@ -11,6 +11,9 @@ before it, and the leaf values of the oldest, so 1000 trees of depth 8 take abou
 - A tree's *splits* are chosen on what the trees before it leave, counting unfinished ones as far as they have grown.
 - Its *leaf values* are fitted last, to exactly what the finished trees before it leave. As in plain boosting, no tree
   raises the training error, and the first n trees are the model that a fit of n trees gives.
+
+With an ``error_cap`` the residuals are capped before they are summed. Leaf values then allow for the other trees of
+their wave only to first order, and it is the Huber loss that falls, not the squared error.
 """
 
 from __future__ import annotations
@@ -69,12 +72,14 @@ class Execution:
         start: An earlier state to continue from. It must stem from the same rows and settings.
         pause_at: End early, with the wave that finishes this many trees.
         on_progress: Called after every pass that finishes trees.
+        has_enough: Asked after that; the fit ends early if it says so.
     """
 
     parallelism: int | None = None
     start: Fit | None = None
     pause_at: int | None = None
     on_progress: Callable[[Fit], None] | None = None
+    has_enough: Callable[[Fit], bool] | None = None
 
 
 def boost(rows: DataFrame, settings: TreeSettings, execution: Execution = Execution()) -> Fit:
@@ -92,6 +97,7 @@ def boost(rows: DataFrame, settings: TreeSettings, execution: Execution = Execut
         fit = _continued(execution.start, fit)
 
     unit = 2.0 ** (math.frexp(total or Decimal(1))[1] - _TOTAL_BITS)
+    cap = math.inf if settings.error_cap is None else float(round(settings.error_cap / unit))
     rule = SplitRule([len(each) + 1 for each in cuts], settings.depth, settings.min_leaf_rows)
     upper_ends = np.concatenate([np.r_[each, np.inf] for each in cuts])
 
@@ -103,10 +109,12 @@ def boost(rows: DataFrame, settings: TreeSettings, execution: Execution = Execut
     with SpreadBlocks(deal(rows, cuts, unit, fit.n_blocks, fit.finished, fit.saplings)) as blocks:
         harvest: list[Tree] = []
         while len(fit.finished) < min(settings.trees, execution.pause_at or settings.trees):
-            fit, harvest = _one_pass(_with_new_wave(fit), harvest, blocks, rule)
+            fit, harvest = _one_pass(_with_new_wave(fit), harvest, blocks, rule, cap)
             fit = replace(fit, finished=fit.finished + tuple(map(in_amounts, harvest)))
             if harvest and execution.on_progress:
                 execution.on_progress(fit)
+            if harvest and execution.has_enough and execution.has_enough(fit):
+                break
     return fit
 
 
@@ -127,12 +135,14 @@ def _with_new_wave(fit: Fit) -> Fit:
     return replace(fit, waves=(*fit.waves, (Sapling.seed(),) * min(size, settings.trees - n_started)))
 
 
-def _one_pass(fit: Fit, harvested: list[Tree], blocks: SpreadBlocks, rule: SplitRule) -> tuple[Fit, list[Tree]]:
+def _one_pass(
+    fit: Fit, harvested: list[Tree], blocks: SpreadBlocks, rule: SplitRule, cap: float
+) -> tuple[Fit, list[Tree]]:
     """Grow every wave by a level. If the oldest is ripe, take it out and return its trees, in cells and units."""
     weight = fit.settings.learning_rate if fit.finished else 1
     is_ripe = not any(len(sapling.buds) for sapling in fit.waves[0])
     ripe, growing = ([sapling.tree for sapling in fit.waves[0]], fit.waves[1:]) if is_ripe else ([], fit.waves)
-    tables = blocks.next_sums(harvested, fit.saplings, len(ripe))
+    tables = blocks.next_sums(harvested, fit.saplings, len(ripe), cap if fit.finished else math.inf)
     histograms = iter(tables[len(ripe) :])
     waves = tuple(
         tuple(sapling.grown(next(histograms), rule, weight, choice) for choice, sapling in enumerate(wave))

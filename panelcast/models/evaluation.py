@@ -60,6 +60,12 @@ def error_summary(
     )
 
 
+def usual_change(rows: DataFrame) -> float:
+    """The mean absolute change from the month before, of at least one featured row; the same in any order."""
+    total, n_rows = rows.agg(F.sum(F.abs(F.col("revenue") - F.col("lag_1"))), F.count("*")).first()
+    return float(total) / n_rows
+
+
 def baseline_errors(panel: Panel, cutoff: date = HOLDOUT_START) -> DataFrame:
     """The holdout errors of three forecasts that need no model, per product and overall."""
     methods = {

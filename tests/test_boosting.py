@@ -56,6 +56,26 @@ def test_boosting_equals_trying_every_split(spark):
         boosting.boost(examples(spark, features, target).limit(0), settings)
 
 
+def test_capped_errors_equal_trying_every_split_on_clipped_residuals(spark):
+    features, target = noisy_product()
+    settings = TreeSettings(trees=4, learning_rate=0.3, depth=2, min_leaf_rows=7, wave_weight=0, error_cap=1.5)
+    expected = plain_tree(features, target, settings.depth, settings.min_leaf_rows)
+    for _ in range(3):
+        clipped = (target - expected).clip(-settings.error_cap, settings.error_cap)
+        expected += settings.learning_rate * plain_tree(features, clipped, settings.depth, settings.min_leaf_rows)
+    trees = boosting.boost(examples(spark, features, target), settings).finished
+    np.testing.assert_allclose(sum(tree.predict(features) for tree in trees), expected, atol=1e-8)
+
+
+def test_capped_waves_lower_the_huber_loss_alike_in_any_blocks(spark):
+    features, target = noisy_product()
+    rows, settings = examples(spark, features, target), TreeSettings(trees=24, depth=2, error_cap=1)
+    trees, again = (boosting.boost(rows, settings, boosting.Execution(n_blocks)).finished for n_blocks in (1, 3))
+    errors = np.abs(target - np.cumsum([tree.predict(features) for tree in trees], axis=0))
+    assert (np.diff(np.where(errors < 1, errors**2 / 2, errors - 1 / 2).sum(axis=1)) < 0).all()
+    assert as_lists(trees) == as_lists(again)
+
+
 def plain_waves(features, target, settings):
     """The fitted values of each tree when the trees grow in waves, by trying every split on the rows themselves."""
     rate, least = settings.learning_rate, settings.min_leaf_rows
