@@ -15,7 +15,7 @@ A subtree holds every occurrence of its phrases, so rare ones end there. Only th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,15 +74,12 @@ class _Suffixes:
             yield hashes.view(np.int64)
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """One of each set of equal suffixes, and how many they are."""
-        numbers = self.lang_codes
-        for place in range(self.depth):
-            word = self.words.codes[self.starts + np.minimum(place, self.lengths)]
-            numbers = pa.array(numbers.astype(np.int64) << 32 | word).dictionary_encode().indices.to_numpy()
-        counts = np.bincount(numbers)
-        chosen = np.empty(len(counts), np.int64)
-        chosen[numbers] = np.arange(len(numbers))
-        return chosen, counts
+        """One of each set of equal suffixes, and how many they are. They come in order, so they compress better."""
+        words = (self.words.codes[self.starts + np.minimum(place, self.lengths)] for place in range(self.depth))
+        keys = _sort_keys([self.lang_codes, *words])
+        in_order = np.argsort(keys)
+        firsts = np.flatnonzero(np.diff(keys[in_order], prepend=-1))
+        return in_order[firsts], np.diff(firsts, append=len(keys))
 
     def texts(self, chosen: np.ndarray) -> pa.Array:
         """Some suffixes as their words, joined by spaces."""
@@ -202,9 +199,11 @@ def _subtree_counts(suffixes: pa.RecordBatch, depth: int, min_count: int) -> pa.
     paths = np.full((1 + depth, len(suffixes)), -1, np.int32)
     paths[0] = suffixes["lang"].dictionary_encode().indices.to_numpy()
     paths[1 + places_in(words.lengths), owners_of(words.lengths)] = words.codes
-    leaves = np.lexsort(paths[::-1])
-    agree = np.logical_and.accumulate(paths[:, leaves[1:]] == paths[:, leaves[:-1]], axis=0)
-    branching_depths = np.r_[-1, agree.sum(axis=0) - 1]
+    leaves = np.argsort(_sort_keys(paths + 1))
+    branching_depths, agree = np.full(len(leaves), -1, np.int8), True
+    for level in paths:
+        agree &= np.diff(level.take(leaves)) == 0
+        branching_depths[1:] += agree
 
     leaf_counts, n_shared, levels = suffixes["count"].to_numpy()[leaves], suffixes["n_shared"].to_numpy(), []
     for length in range(depth + 1):
@@ -217,6 +216,17 @@ def _subtree_counts(suffixes: pa.RecordBatch, depth: int, min_count: int) -> pa.
     return pa.concat_tables(levels)
 
 
+def _sort_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One number per row that orders the rows as their ``columns``, none negative, do from left to right."""
+    keys = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        width = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * width > np.iinfo(np.int64).max:
+            _, keys = np.unique(keys, return_inverse=True)
+        keys = keys * width + column
+    return keys
+
+
 def _joined(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     codes = words.codes[np.repeat(starts, lengths) + places_in(lengths)]
     return pc.binary_join(list_array(offsets_of(lengths), words.vocabulary.take(codes)), " ")
