@@ -18,6 +18,7 @@ from panelcast.errors import DamagedOutputError, InputError, MissingOutputError
 from panelcast.models.boosting import Execution, boost
 from panelcast.models.codes import LabelCodes, is_encoded
 from panelcast.models.recursion import forecast_rows
+from panelcast.models.scoring import Scorer
 from panelcast.models.trees import Tree
 from panelcast.operators.features import LAGS, MIN_FORECAST_MONTHS, lagged_months, latest_state
 from panelcast.operators.panel import Panel
@@ -51,7 +52,7 @@ class BoostedTrees:
     n_blocks: int
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        """The prediction for each row of ``FEATURES``."""
+        """The prediction for each of a few rows of ``FEATURES``. Tables are scored faster by :func:`predict`."""
         return sum((tree.predict(matrix) for tree in self.members), np.zeros(len(matrix)))
 
     def digest(self) -> str:
@@ -109,23 +110,25 @@ def fit_trees(
 
 def predict(trees: BoostedTrees, features: Column, rows: DataFrame) -> DataFrame:
     """Add the trees' ``prediction`` for an array of ``features``."""
+    scorer = Scorer.of(trees.members)
 
     @F.pandas_udf("double")
     def prediction(arrays: pd.Series) -> pd.Series:
-        return pd.Series(trees.predict(np.stack(arrays.to_numpy())))
+        return pd.Series(scorer.predict(np.stack(arrays.to_numpy())))
 
     return rows.withColumn("prediction", prediction(features))
 
 
 def forecast_with_trees(trees: BoostedTrees, state: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast encoded series from their latest state, feeding each prediction back as the newest lag."""
+    scorer = Scorer.of(trees.members)
 
     @F.pandas_udf("array<double>")
     def forecasts(first_features: pd.Series) -> pd.Series:
         branch, product, month, *lags, mean = np.stack(first_features.to_numpy()).T
         path = np.empty((len(first_features), max(horizon, 0)))
         for step in range(horizon):
-            path[:, step] = trees.predict(np.column_stack([branch, product, month, *lags, mean]))
+            path[:, step] = scorer.predict(np.column_stack([branch, product, month, *lags, mean]))
             month, lags = month % 12 + 1, [path[:, step], *lags[:-1]]
             mean = sum(lags) / len(lags)
         return pd.Series(list(path))

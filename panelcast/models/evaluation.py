@@ -27,6 +27,7 @@ from panelcast.models.boosted import (
     predict,
     split_by_time,
 )
+from panelcast.models.scoring import Scorer
 from panelcast.operators.features import MIN_FORECAST_MONTHS, earlier_revenue, lagged_months, latest_state
 from panelcast.operators.panel import Panel
 from panelcast.sources.tables import empty_table, use_all_cores
@@ -157,13 +158,14 @@ def learning_curve(trees: BoostedTrees, train: DataFrame, test: DataFrame, mean:
 
 def _losses_by_tree(trees: BoostedTrees, rows: DataFrame, mean: str, power: int) -> DataFrame:
     """Per batch of rows and ``n_trees``, the ``loss``: the sum of the absolute errors to a ``power``."""
+    scorer = Scorer.of(trees.members)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = batch["features"].flatten().to_numpy().reshape(-1, len(FEATURES))
-            errors, losses = batch["revenue"].to_numpy().copy(), np.empty(len(trees.members))
-            for at, tree in enumerate(trees.members):
-                errors -= tree.predict(matrix)
+            errors, losses = batch["revenue"].to_numpy().copy(), np.empty(len(scorer.trees))
+            for at, addend in enumerate(scorer.addends(matrix)):
+                errors -= addend
                 losses[at] = (np.abs(errors) ** power).sum()
             yield pa.record_batch({"n_trees": np.arange(len(losses), dtype=np.int32) + 1, "loss": losses})
 

@@ -7,8 +7,6 @@ add up to the prediction exactly.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.config import HORIZON
 from panelcast.models.boosted import FEATURES, TRAILING_MEAN, SavedModel, feature_array
 from panelcast.models.recursion import FORECAST_COLUMNS
+from panelcast.models.scoring import Scorer
 from panelcast.models.trees import Tree
 from panelcast.operators.panel import Panel
 
@@ -26,27 +25,29 @@ EFFECTS = {
     "season_effect": ("month",),
     "recent_months_effect": ("lag_1", "lag_2", "lag_3", "rolling_mean_3"),
 }
+_COUNTS_FOR = np.array([[feature in members for members in EFFECTS.values()] for feature in FEATURES])
 
 
 def explain_forecasts(model: SavedModel, panel: Panel, horizon: int = HORIZON) -> DataFrame:
     """The model's forecasts, each as a ``base_value`` common to all plus the four ``EFFECTS``."""
     trees = model.trees.members
-    members = {name: [FEATURES.index(feature) for feature in features] for name, features in EFFECTS.items()}
+    scorer, credits = Scorer.of(trees), [_credits_by_node(tree) for tree in trees]
 
     @F.pandas_udf(", ".join(f"{name} double" for name in EFFECTS))
     def effects(features: pd.Series) -> pd.DataFrame:
-        matrix = np.stack(features.to_numpy())
-        credits = sum(_path_credits(tree, matrix) for tree in trees)
-        return pd.DataFrame({name: credits[:, columns].sum(axis=1) for name, columns in members.items()})
+        reached = zip(credits, scorer.leaves(np.stack(features.to_numpy())))
+        return pd.DataFrame(sum(by_node.take(leaves, axis=0) for by_node, leaves in reached), columns=list(EFFECTS))
 
     base_value = F.lit(float(sum(tree.value[0] for tree in trees)))
     explained = model.forecast(panel, horizon).withColumn("effects", effects(feature_array(TRAILING_MEAN)))
     return explained.select(*FORECAST_COLUMNS, "step", base_value.alias("base_value"), "effects.*")
 
 
-def _path_credits(tree: Tree, matrix: np.ndarray) -> np.ndarray:
-    """What each feature of each row earns on the way down one tree."""
-    credits, rows = np.zeros_like(matrix), np.arange(len(matrix))
-    for nodes, children in pairwise(tree.descend(matrix)):
-        credits[rows, tree.feature[nodes]] += tree.value[children] - tree.value[nodes]
+def _credits_by_node(tree: Tree) -> np.ndarray:
+    """What each of the ``EFFECTS`` earns on the way from the root to each node."""
+    credits, nodes = np.zeros((len(tree.left), len(EFFECTS))), np.zeros(1, np.int64)
+    while len(splitting := nodes[tree.left[nodes] != nodes]):
+        parents, nodes = splitting.repeat(2), (tree.left[splitting, None] + [0, 1]).ravel()
+        moves = tree.value[nodes] - tree.value[parents]
+        credits[nodes] = credits[parents] + moves[:, None] * _COUNTS_FOR[tree.feature[parents]]
     return credits

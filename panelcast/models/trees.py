@@ -20,10 +20,10 @@ class Tree(NamedTuple):
     left: np.ndarray
     value: np.ndarray
 
-    def descend(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        """The node that each row of features stands on, level by level from the root to the leaves."""
+    def descend(self, matrix: np.ndarray, start: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """The node that each row of features stands on, level by level from its ``start`` or the root to its leaf."""
         flat, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-        nodes = np.zeros(len(matrix), np.int64)
+        nodes = np.zeros(len(matrix), np.int64) if start is None else start
         while True:
             yield nodes
             below = self.left[nodes] + (flat[row_starts + self.feature[nodes]] > self.threshold[nodes])
