@@ -6,6 +6,7 @@ from the tree settings, not from the rows.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -134,17 +135,32 @@ class SpreadBlocks:
     ) -> list[np.ndarray]:
         """In one job, apply what the pass before found and add up :meth:`Block.sums` over all blocks."""
         values, forks = [tree.value for tree in finished], [Fork.of(sapling.tree) for sapling in saplings]
+
+        def sums(block: Block) -> Sums:
+            _shorten_garbage_collections()
+            return block.sums(saplings, n_ripe, cap)
+
         earlier = self._blocks
         self._blocks = earlier.map(lambda block: block.moved(values, forks)).persist(StorageLevel.MEMORY_AND_DISK)
         if self._n_passes % PASSES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
         self._n_passes += 1
         try:
-            return Sums.tables(_few(self._blocks.map(lambda block: block.sums(saplings, n_ripe, cap))).collect())
+            return Sums.tables(_few(self._blocks.map(sums)).collect())
         finally:
             earlier.unpersist()
 
 
+def _shorten_garbage_collections() -> None:
+    """Exempt a worker's loaded modules from the full collection after each task, which outlasts a small block's pass.
+
+    This happens again only if the number of live objects doubles, so hardly any garbage is ever exempted.
+    """
+    if len(gc.get_objects()) > gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
+
+
 def _few(parts: RDD) -> RDD:
     """Add up the sums of neighbouring blocks on the executors, until at most ``BLOCKS_PER_SUM`` remain."""
     fan_in = BLOCKS_PER_SUM
