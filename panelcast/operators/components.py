@@ -7,11 +7,15 @@ only ever aggregated or joined, never listed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import salted_join
 from panelcast.workspace import checkpointed
 
+# A large component gathers around one node. Once a node has more links than this, they are spread over many tasks.
+MAX_UNSALTED_LINKS = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of a two-column edge table to its ``component``, the lowest node connected to it.
@@ -21,30 +25,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = checkpointed(links.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+    while not (shape := _shape(links)).are_stars:
+        salted = shape.most_links > MAX_UNSALTED_LINKS
+        links = checkpointed(_small_star(_large_star(links, salted), salted))
     return links.toDF("node", "component")
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(links: DataFrame, end: str, salted: bool) -> DataFrame:
+    """Add the ``lowest`` of the lower neighbours of one ``end``; null if it has none."""
+    lowest = links.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    if salted:
+        return salted_join(links, lowest, [end], F.struct("high", "low"), "left")
+    return links.join(lowest, end, "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, salted: bool) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
-    onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return _with_lowest_neighbour(links, "low", salted).select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, salted: bool) -> DataFrame:
     """Hand each node's lower neighbours over to its lowest one."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    handed = links.join(_lowest_neighbours(links), "high")
+    handed = _with_lowest_neighbour(links, "high", salted)
     return handed.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other link."""
+def _shape(links: DataFrame) -> Row:
+    """``are_stars``: whether every node with a lower neighbour has no other link; and the ``most_links`` of a node."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    n_unsettled = F.count_if((F.col("is_high") == 1) & (F.col("degree") > 1))
+    return degrees.agg((n_unsettled == 0).alias("are_stars"), F.max("degree").alias("most_links")).first()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -52,7 +53,9 @@ def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark, nothing_i
     assert max(sizes) < sum(sizes) / 3
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("most_unsalted", [1_000, 100], ids=["plain", "salted"])
+def test_components_of_a_long_chain_and_a_hub(spark, monkeypatch, most_unsalted):
+    monkeypatch.setattr("panelcast.operators.components.MAX_UNSALTED_LINKS", most_unsalted)
     chain = random.Random(0).sample(range(200), 200)
     edges = [*itertools.pairwise(chain), *((999, spoke) for spoke in range(500, 800)), (1_000, 1_000)]
     components = dict(connected_components(spark.createDataFrame(edges, "one long, other long")).collect())
