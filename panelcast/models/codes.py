@@ -16,7 +16,7 @@ from panelcast.config import SERIES_KEY
 from panelcast.operators.features import featured_series
 from panelcast.operators.joins import Lookup
 from panelcast.operators.panel import Panel
-from panelcast.operators.ranking import sorted_labels
+from panelcast.operators.ranking import sorted_labels, with_running_totals
 from panelcast.sources.tables import use_all_cores
 from panelcast.workspace import checkpointed
 
@@ -40,6 +40,15 @@ class LabelCodes:
     def save(self, path: str) -> None:
         self.table.write.parquet(path, mode="overwrite")
 
+    def extended(self, panel: Panel) -> LabelCodes:
+        """These codes unchanged, and after them the panel's other names in the order of their code points."""
+        next_codes = dict(self.table.groupBy("dimension").agg(F.max("code") + 1).collect())
+        first_free = F.create_map(*(F.lit(part) for name in SERIES_KEY for part in (name, next_codes.get(name, 0))))
+        unseen = LabelCodes.fit(panel).table.join(self.table, ["dimension", "label"], "left_anti")
+        ranked = with_running_totals(unseen, ["code"], {"position": F.lit(1)}, group=["dimension"])
+        code = (first_free[F.col("dimension")] + F.col("position") - 1).cast("int")
+        return LabelCodes(checkpointed(self.table.unionByName(ranked.select("dimension", "label", code.alias("code")))))
+
     def count_and_digest(self) -> tuple[int, str | None]:
         """What identifies the codes, in whatever order and files they lie."""
         digest = F.sum(F.xxhash64("dimension", "label", "code").cast("decimal(38, 0)"))
