@@ -10,7 +10,9 @@ step per character advances them all, with no backtracking:
 ``kept`` holds the bits that a star follows. No character enters a start bit, so nothing shifts into the next pattern.
 
 Most patterns fail within the *head* of a text, its part up to the first ``/``, which for a URL is the host. So each
-distinct head is read once, and the rest of its texts only with the words in which some bit can still be set.
+distinct head is read once, and the rest of its texts only with the words in which some bit can still be set. Even the
+head is read without the words whose patterns all spell out a *label*, a part between two dots, that it lacks. The time
+for a text thus hardly depends on how many other sites the patterns name.
 
 In a pattern, ``?`` is one character and ``*`` any number, except ``/``; ``**`` is anything; ``[a-z]`` and ``[!a-z]``
 are classes; and a backslash makes the next character literal. A pattern must fit the whole text.
@@ -19,22 +21,29 @@ are classes; and a backslash makes the next character literal. A pattern must fi
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from panelcast.llm.batches import code_points, offsets_of, places_in
+from panelcast.llm.batches import code_points, hashes_of, offsets_of, places_in
 
 NO_MATCH = -1
 # The automaton travels to every executor, so its masks are bounded. This allows about a million rules.
 MAX_MASK_BYTES = 256 << 20
 # The texts that advance together have this many state words in all, few enough to stay in the processor's cache.
 WORDS_PER_STEP = 1 << 15
+# Where the patterns fill many words, this many heads are read with one choice of them.
+HEADS_PER_CHOICE = 64
 
 _TOKEN = re.compile(r"(?P<stars>\*+)|(?P<one>\?)|\[(?P<negated>!?)(?P<members>.[^\]]*)\]|\\?(?P<literal>.)", re.DOTALL)
 _RANGE = re.compile(r"(.)(?:-(.))?", re.DOTALL)
+_LABEL_END = re.compile("[./]")
+# Every head counts as having this label.
+_ANY_LABEL = ""
 
 
 class _Class(NamedTuple):
@@ -73,6 +82,27 @@ def _bits_of(pattern: str) -> list[tuple[_Class, _Class]]:
     return bits
 
 
+def _required_labels(pattern: str) -> set[str]:
+    """The labels that a pattern spells out in full before anything that can consume a slash."""
+    runs = [""]
+    for token in _TOKEN.finditer(pattern):
+        if token["literal"]:
+            runs[-1] += token["literal"]
+        else:
+            runs.append("")
+        if token["literal"] == "/" or token["members"] or len(token["stars"] or "") > 1:
+            break
+    return {label for run in runs for label in _LABEL_END.split(run)[1:-1] if label}
+
+
+def _rarest_labels(patterns: Sequence[str]) -> np.ndarray:
+    """For each pattern, the hash of the label that it requires and the fewest others do."""
+    required = list(map(_required_labels, patterns))
+    counts = Counter(label for labels in required for label in labels)
+    rarest = [min(sorted(labels), key=counts.get, default=_ANY_LABEL) for labels in required]
+    return hashes_of(pa.array(rarest, pa.string()))
+
+
 @dataclass(frozen=True)
 class GlobAutomaton:
     """The masks of some patterns. Code points that no pattern tells apart share a *symbol*, which keeps them small.
@@ -82,6 +112,7 @@ class GlobAutomaton:
         entered, kept: The two masks of each symbol.
         start, accepting: The first and the last bit of every pattern.
         last_bits: Where each pattern's last bit lies.
+        labels, label_words: The sorted hashes of one required label per pattern, and the word of its first bit.
     """
 
     symbol_starts: np.ndarray
@@ -90,6 +121,8 @@ class GlobAutomaton:
     start: np.ndarray
     accepting: np.ndarray
     last_bits: np.ndarray
+    labels: np.ndarray
+    label_words: np.ndarray
 
     @classmethod
     def of(cls, patterns: Sequence[str]) -> GlobAutomaton:
@@ -118,22 +151,44 @@ class GlobAutomaton:
             return table
 
         last_bits = np.array(first_bits[1:], np.int64) - 1
-        return cls(symbol_starts, masks(entering), masks(keeping), mask(first_bits[:-1]), mask(last_bits), last_bits)
+        ends = mask(first_bits[:-1]), mask(last_bits), last_bits
+        labels = _rarest_labels(patterns)
+        by_label = np.argsort(labels)
+        index = labels[by_label], np.array(first_bits)[by_label] // 64
+        return cls(symbol_starts, masks(entering), masks(keeping), *ends, *index)
 
     def first_matches(self, texts: Sequence[str]) -> np.ndarray:
         """For each text, the number of the first pattern that fits it, or ``NO_MATCH``."""
         heads, head_numbers, tails = _heads_and_tails(texts)
         by_head, bounds = np.argsort(head_numbers, kind="stable"), offsets_of(np.bincount(head_numbers))
-        matches = np.empty(len(texts), np.int64)
-        for numbers in _teams(np.arange(len(heads)), len(self.start)):
-            after_heads = self._read(np.tile(self.start, (len(numbers), 1)), heads[numbers], slice(None))
-            words = self._reachable_words(after_heads)
+        matches = np.full(len(texts), NO_MATCH)
+        for numbers, words, after_heads in self._after_heads(heads):
             for rows in _teams(by_head[bounds[numbers[0]] : bounds[numbers[-1] + 1]], len(words)):
-                states = after_heads[np.ix_(head_numbers[rows] - numbers[0], words)]
+                states = after_heads[head_numbers[rows] - numbers[0]]
                 matches[rows] = self._first_accepted(self._read(states, tails[rows], words), words)
         return matches
 
-    def _read(self, states: np.ndarray, texts: Sequence[str], words: np.ndarray | slice) -> np.ndarray:
+    def _after_heads(self, heads: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each team of heads that some pattern survives: their numbers, the words still needed and their states."""
+        size = max(HEADS_PER_CHOICE, WORDS_PER_STEP // len(self.start))
+        for first in range(0, len(heads), size):
+            together = heads[first : first + size]
+            started = self._words_to_start(together)
+            words = self._reachable_words(started)
+            start = self.start[words] * np.isin(words, started)
+            for numbers in _teams(first + np.arange(len(together)), len(words)) if len(words) else ():
+                states = self._read(np.tile(start, (len(numbers), 1)), heads[numbers], words)
+                needed = np.isin(words, self._reachable_words(words[states.any(axis=0)]))
+                if needed.any():
+                    yield numbers, words[needed], states[:, needed]
+
+    def _words_to_start(self, heads: np.ndarray) -> np.ndarray:
+        """The words with the first bit of a pattern whose label some of the heads has."""
+        present = hashes_of(pa.array({_ANY_LABEL, *_LABEL_END.split(".".join(heads))}, pa.string()))
+        first, stop = (np.searchsorted(self.labels, present, side) for side in ("left", "right"))
+        return np.unique(self.label_words[np.repeat(first, stop - first) + places_in(stop - first)])
+
+    def _read(self, states: np.ndarray, texts: Sequence[str], words: np.ndarray) -> np.ndarray:
         """Some ``words`` of each text's state after it. The longest go first, so those still running are a prefix."""
         offsets, points = code_points(texts)
         symbols, lengths = np.searchsorted(self.symbol_starts, points, side="right") - 1, np.diff(offsets)
@@ -148,14 +203,13 @@ class GlobAutomaton:
             running |= shifted & entered[read]
         return states[np.argsort(longest_first)]
 
-    def _reachable_words(self, states: np.ndarray) -> np.ndarray:
-        """The first word and those with a set bit, each with the words after it up to the next start bit.
+    def _reachable_words(self, alive: np.ndarray) -> np.ndarray:
+        """The words that are ``alive``, each with those after it up to the next start bit.
 
         A run of these words thus ends with a bit that stays clear, so that nothing shifts across a gap.
         """
-        alive = np.union1d(0, np.flatnonzero(states.any(axis=0)))
-        next_starts = np.r_[self.last_bits + 1, 64 * len(self.start) - 1]
-        lengths = next_starts[np.searchsorted(self.last_bits, 64 * alive + 63)] // 64 - alive + 1
+        next_starts = self.last_bits.take(np.searchsorted(self.last_bits, 64 * alive + 63), mode="clip") + 1
+        lengths = next_starts // 64 - alive + 1
         return np.unique(np.repeat(alive, lengths) + places_in(lengths))
 
     def _first_accepted(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:

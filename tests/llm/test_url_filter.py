@@ -84,8 +84,33 @@ def test_a_host_is_read_once_and_its_paths_meet_few_of_many_rules(monkeypatch):
     automaton, shapes, read = GlobAutomaton.of([rule.glob for rule in rules]), [], GlobAutomaton._read
     monkeypatch.setattr(GlobAutomaton, "_read", lambda *given: shapes.append(given[1].shape) or read(*given))
     assert set(automaton.first_matches([f".www.site2345.example/{page}" for page in range(500)])) == {1345}
-    (n_hosts, all_words), (n_paths, live_words) = shapes
-    assert (n_hosts, n_paths) == (1, 500) and live_words <= 5 and all_words > 500
+    (n_hosts, host_words), (n_paths, path_words) = shapes
+    assert (n_hosts, n_paths) == (1, 500) and path_words <= host_words <= 5 and len(automaton.start) > 500
+
+
+@pytest.mark.parametrize("heads_per_choice", [1, 7])
+def test_starting_only_the_words_of_a_hosts_labels_changes_no_match(monkeypatch, heads_per_choice):
+    monkeypatch.setattr(glob_automaton, "WORDS_PER_STEP", 100)
+    monkeypatch.setattr(glob_automaton, "HEADS_PER_CHOICE", heads_per_choice)
+    draw = random.Random(heads_per_choice)
+    # What can stand between two labels: as a glob, as a regular expression, and in texts that do or do not fit.
+    joints = [(".", r"\.", ["."])] * 5 + [
+        (r"\.", r"\.", [".", "a"]),
+        ("/", "/", ["/", "."]),
+        ("?", "[^/]", [".", "a", "/"]),
+        ("*.", r"[^/]*\.", [".", "a.", ".a."]),
+        ("**", ".*", ["", "/", ".a/a."]),
+        ("[./]", "[./]", [".", "/"]),
+    ]
+    patterns, expressions, texts = [], [], []
+    for _ in range(400):
+        form = "{}".join(["", *("a" * draw.randrange(20) + str(draw.randrange(9)) for _ in range(3)), ""])
+        globs, meanings, spellings = zip(*draw.choices(joints, k=4))
+        patterns.append(form.format(*globs))
+        expressions.append(re.compile(form.format(*meanings)))
+        texts.append(form.format(*map(draw.choice, spellings)))
+    expected = [next((at for at, each in enumerate(expressions) if each.fullmatch(text)), NO_MATCH) for text in texts]
+    assert GlobAutomaton.of(patterns).first_matches(texts).tolist() == expected and 30 < expected.count(NO_MATCH) < 200
 
 
 def test_masks_too_large_to_broadcast_are_refused(monkeypatch):
