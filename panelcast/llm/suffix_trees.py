@@ -10,6 +10,7 @@ text. The tree is partitioned *vertically*:
    order, and the depth at which each branches off the one before. A node's count is the total of its leaves.
 
 A subtree holds every occurrence of its phrases, so rare ones end there. Only the trunk's counts are summed later.
+A whole suffix can be in the trunk too. It needs no subtree, so each sender leaves it with another group.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ from panelcast.llm.tables import stored
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]+"
 # The layout names at most this many prefixes of each length, which bounds what is fetched and broadcast.
 MAX_NAMED_PREFIXES = 1 << 20
+# Further large prefixes are only marked, in a bitmap of at most this many 64-bit words.
+MAX_MARK_WORDS = 1 << 22
 # A prefix is named if it fills this share of a group. Smaller ones are many, and even out when dealt by their hash.
 NAMED_SHARE = 1 / 8
 # Prefixes are sized from about this many draws per group. That decides only where a suffix goes, never a count.
@@ -94,11 +97,14 @@ class Layout:
         prefixes: The sorted hashes of the named prefixes.
         groups: The group of each, or ``_TRUNK``.
         n_mixed: The number of groups, the first ones, among which all other prefixes are dealt.
+        marks: A bit, chosen by its hash, for each large prefix that there was no room to name. These belong to the
+            trunk, and so does a small one that shares their bit, which costs a few rows and changes no count.
     """
 
     prefixes: np.ndarray
     groups: np.ndarray
     n_mixed: int
+    marks: np.ndarray
 
     @classmethod
     def of(cls, corpus: DataFrame, depth: int, budget: int) -> Layout:
@@ -107,31 +113,39 @@ class Layout:
         total = sizes.where(F.col("length") == 1).agg(F.zeroifnull(F.sum("size"))).first()[0]
         # A small corpus still gives every core its groups.
         budget = max(1, min(budget, total // (2 * corpus.sparkSession.sparkContext.defaultParallelism)))
-        named = sizes.where(F.col("size") > max(NAMED_SHARE * budget, total / MAX_NAMED_PREFIXES)).toArrow()
+        large, nameable = NAMED_SHARE * budget, total / MAX_NAMED_PREFIXES
+        named = sizes.where(F.col("size") > max(large, nameable)).toArrow()
+        unnamed = sizes.where((F.col("size") > large) & (F.col("size") <= nameable))
+        marks = _bitmap(unnamed) if nameable > large else np.zeros(0, np.int64)
         prefixes, parents, lengths, size = (column.to_numpy() for column in named.sort_by("prefix").columns)
 
-        in_trunk = (size > budget) & (lengths < depth)
+        in_trunk = size > budget
         is_root = ~in_trunk & ((lengths == 1) | np.isin(parents, prefixes[in_trunk]))
         n_mixed = max(1, math.ceil((total - size[is_root].sum()) / (budget * (1 - 3 * NAMED_SHARE))))
         groups = np.full(len(prefixes), _TRUNK, np.int32)
         groups[is_root] = n_mixed + _packed(size[is_root], budget)
-        return cls(prefixes[in_trunk | is_root], groups[in_trunk | is_root], n_mixed)
+        return cls(prefixes[in_trunk | is_root], groups[in_trunk | is_root], n_mixed, marks)
 
     def post(self) -> Post:
         """The delivery of suffixes to the groups."""
         return Post(_SUFFIX, "group", max(self.n_mixed, int(self.groups.max(initial=0)) + 1))
 
-    def place(self, prefix_hashes: Iterator[np.ndarray], n_suffixes: int) -> tuple[np.ndarray, np.ndarray]:
+    def place(self, prefix_hashes: Iterator[np.ndarray], n_suffixes: int, sender: int) -> tuple[np.ndarray, np.ndarray]:
         """The group of each suffix, and how many of its words lie in the trunk."""
         groups, n_shared = np.full(n_suffixes, _TRUNK, np.int32), np.zeros(n_suffixes, np.int8)
         for hashes in prefix_hashes:
             (descending,) = np.nonzero(groups == _TRUNK)
             groups[descending] = hashes[descending] % self.n_mixed
+            if len(self.marks):
+                words = self.marks[(hashes[descending] >> 6) % len(self.marks)]
+                groups[descending[(words >> (hashes[descending] & 63)) & 1 == 1]] = _TRUNK
             if len(self.prefixes):
                 places = np.searchsorted(self.prefixes, hashes[descending]) % len(self.prefixes)
                 is_named = self.prefixes[places] == hashes[descending]
                 groups[descending[is_named]] = self.groups[places[is_named]]
             n_shared += groups == _TRUNK
+        in_trunk = groups == _TRUNK
+        groups[in_trunk] = (hashes[in_trunk] % self.n_mixed + sender) % self.n_mixed
         return groups, n_shared
 
 
@@ -156,13 +170,14 @@ def suffix_parcels(corpus: DataFrame, depth: int, layout: Layout) -> DataFrame:
     shared, post = corpus.sparkSession.sparkContext.broadcast(vars(layout)), layout.post()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = TaskContext.get().partitionId()
         for batch in small_batches(batches):
             suffixes = _Suffixes(batch, depth)
             chosen, counts = suffixes.distinct()
-            placed = Layout(**shared.value).place(suffixes.prefix_hashes(chosen), len(chosen))
+            placed = Layout(**shared.value).place(suffixes.prefix_hashes(chosen), len(chosen), sender)
             langs = suffixes.langs.dictionary.take(suffixes.lang_codes[chosen])
             records = pa.record_batch([*placed, counts, langs, suffixes.texts(chosen)], names=_SUFFIX.names)
-            yield from post.pack(records, TaskContext.get().partitionId()).to_batches()
+            yield from post.pack(records, sender).to_batches()
 
     return corpus.mapInArrow(deal, PARCELS)
 
@@ -183,6 +198,16 @@ def _prefix_sizes(corpus: DataFrame, depth: int, weight: int) -> DataFrame:
     return stored(drawn.groupBy(*drawn.columns).agg((F.count("*") * weight).alias("size")), "prefix-sizes")
 
 
+def _bitmap(prefixes: DataFrame) -> np.ndarray:
+    """The ``marks`` of a table of ``prefix`` hashes: the low six bits choose a bit, and the others its word."""
+    marks = np.zeros(min(prefixes.count() + 1, MAX_MARK_WORDS), np.int64)
+    word = F.pmod(F.shiftright("prefix", 6), F.lit(len(marks)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("prefix", F.lit(64)).cast("int"))
+    filled = prefixes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return marks
+
+
 def _packed(sizes: np.ndarray, budget: int) -> np.ndarray:
     """A group for each size: the largest first, each in the latest group while that has room."""
     groups, group, room = np.empty(len(sizes), np.int32), -1, 0
