@@ -46,7 +46,7 @@ def explain(spark, capsys):
 def test_work_per_series_needs_only_the_panels_two_shuffles(spark, small_tables, explain, query):
     plan = explain(query(spark, small_tables))
     shuffle_keys = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange \w+partitioning\((.*?)\)", plan)]
-    assert [keys for keys in shuffle_keys if keys != ["source_row"]] == [["branch"], ["date", "branch", "product"]]
+    assert [keys for keys in shuffle_keys if keys != ["source_row"]] == [["branch"]]
     assert "partial_sum(revenue" in plan
     assert not re.search("Cartesian|NestedLoop|SortMergeJoin|SinglePartition|Python", plan)
 
