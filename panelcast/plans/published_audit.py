@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.config import PANEL_KEY
+from panelcast.config import PANEL_KEY, SERIES_KEY
 from panelcast.operators.joins import Lookup
+from panelcast.operators.layout import task_count
 from panelcast.operators.panel import Panel
 from panelcast.sources.text_files import TextFiles
+from panelcast.workspace import checkpointed
 
 # Half of the smallest amount that is booked.
 TOLERANCE = 5e-7
@@ -29,15 +31,19 @@ def outdated_figures(path: str, panel: Panel) -> DataFrame:
     """
     published = TextFiles.at(panel.series.sparkSession, path).table(_PUBLISHED_SCHEMA)
     months = F.lit([panel.months.month(index) for index in range(panel.months.length)]).cast("array<date>")
-    ranges = published.groupBy("file_path").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    extent = F.min("date").alias("first"), F.max("date").alias("last"), F.count("*").alias("n_rows")
+    ranges = checkpointed(published.groupBy("file_path").agg(*extent))
+    n_tasks = task_count(ranges.sparkSession, ranges.agg(F.zeroifnull(F.sum("n_rows"))).first()[0])
     covered = ranges.withColumn("date", F.explode(months)).where(F.col("date").between(F.col("first"), F.col("last")))
     due = Lookup.of(covered.select("date", "file_path")).attach(panel.rows(), ["date"], spread_by="branch")
 
     key, revenue = ["file_path", *PANEL_KEY], F.col("revenue")
     stated = published.select(*key, revenue.alias("stated"), F.lit(True).alias("in_file"))
     current = due.dropna(subset="file_path").select(*key, revenue.cast("double"))
+    # A series' rows travel together, which compresses them several times better than a shuffle by the whole key.
     paired = (
         stated.unionByName(current, allowMissingColumns=True)
+        .repartition(n_tasks, *SERIES_KEY)
         .groupBy(*key)
         .agg(
             F.max("in_file").alias("in_file"),

@@ -26,9 +26,10 @@ _DIALECT = {
 _NULL_SPELLING = "\0null\0"
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV parts, each with a header. The parts keep the table's order."""
-    table.write.options(**_DIALECT, lineSep="\n").csv(path, mode="overwrite")
+def write_csv(table: DataFrame, path: str, compressed: bool = False) -> None:
+    """Overwrite a folder of CSV parts, each with a header and if asked gzipped. The parts keep the table's order."""
+    compression = "gzip" if compressed else None
+    table.write.options(**_DIALECT, lineSep="\n").csv(path, mode="overwrite", compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
