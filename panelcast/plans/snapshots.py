@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT_RULES, PANEL_KEY, BookingRules
 from panelcast.functions.months import file_month
 from panelcast.operators.features import FEATURE_TABLE_COLUMNS, feature_table
+from panelcast.operators.layout import task_count
 from panelcast.operators.revenue import book, panel_of, product_spans, standardize
 from panelcast.operators.screening import screen
 from panelcast.operators.validation import Expectations, raise_if_broken, table_audit
@@ -43,10 +44,14 @@ def audit_stages(exports: DataFrame, rules: BookingRules = DEFAULT_RULES) -> Dat
 
 
 def snapshot(outputs: Outputs, stage: str, table: DataFrame, expected: Expectations) -> DataFrame:
-    """Overwrite a stage's CSV snapshot and return the audit of it as read back. Raises if it is broken."""
+    """Overwrite a stage's gzipped CSV snapshot and return the audit of it as read back. Raises if it is broken."""
     path = outputs.path(f"snapshots/{stage}")
-    write_csv(table, path)
-    audit = checkpointed(table_audit(read_csv(outputs.spark, path, table.schema), stage, expected))
+    write_csv(table, path, compressed=True)
+    stored = read_csv(outputs.spark, path, table.schema)
+    if expected.key:
+        # Counting keys that ought to be unique saves nothing before the shuffle, and neighbours compress well.
+        stored = stored.repartition(task_count(outputs.spark, table.count()), *(expected.key[:-1] or expected.key))
+    audit = checkpointed(table_audit(stored, stage, expected))
     raise_if_broken(audit.first(), expected)
     return audit
 
