@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from panelcast.config import ALL, PANEL_KEY, SERIES_KEY
 from panelcast.operators.joins import Lookup, salted_join
+from panelcast.operators.layout import task_count
 from panelcast.operators.ranking import first_rows, sorted_labels
 from panelcast.workspace import concurrently
 
 PREVIEW_ROWS = 50
 
+# About how many rows of a timeline a scope within one branch has. It only sizes tasks.
+_ROWS_PER_SCOPE = 500
+
 # The columns by which a request can filter.
 _SCOPES = (("branch", "product"), ("branch",), ("product",), ())
 
@@ -75,8 +79,8 @@ def _choices(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", scope.alias("scope"), period.alias("period"))
 
 
-def _in_period() -> Column:
-    return F.coalesce(F.col("date").between(F.col("period.first"), F.col("period.last")), F.lit(True))
+def _in_period(month: Column) -> Column:
+    return F.coalesce(month.between(F.col("period.first"), F.col("period.last")), F.lit(True))
 
 
 def _in_scopes(rows: DataFrame, scopes: Sequence[Sequence[str]]) -> DataFrame:
@@ -102,33 +106,53 @@ def request_totals(rows: DataFrame, requests: DataFrame) -> DataFrame:
         totals = _in_requested_scopes(summed.agg(*measures), [SERIES_KEY], requested)
     charts = totals.groupBy("scope").agg(F.collect_list(F.struct("kind", "date", "n_rows", "value")).alias("points"))
     answered = salted_join(choices, charts, ["scope"], spread_by="request_id")
-    return answered.select("request_id", "period", F.inline("points")).where(_in_period()).drop("period")
+    return answered.select("request_id", "period", F.inline("points")).where(_in_period(F.col("date"))).drop("period")
 
 
 def request_previews(rows: DataFrame, requests: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``count`` rows of each kind that every request matches, by branch, product and date.
 
     Whatever the period, only the first ``count`` rows of a scope's month can show. Those candidates
-    are found once per requested scope, and ranked once per distinct filter choice.
+    are found and sorted once per requested scope, and cut to a page once per distinct filter choice.
     """
     valued = rows.select("kind", *PANEL_KEY, F.coalesce(F.col("revenue").cast("double"), "forecast").alias("value"))
     choices = _choices(requests)
     distinct_choices = choices.drop("request_id").distinct()
-    requested = Lookup.of(choices.select("scope").distinct())
-    by_month = ["scope", "kind", "date"]
-    if requested.local is not None:
-        candidates = first_rows(_in_requested_scopes(valued, _SCOPES, requested), by_month, SERIES_KEY, count)
-    else:
-        # Trimming first keeps the wide scopes from becoming hot keys of the join.
-        candidates = first_rows(_in_scopes(valued, _SCOPES), by_month, SERIES_KEY, count)
-    matches = salted_join(distinct_choices, candidates.drop("position"), ["scope"], "period").where(_in_period())
-    pages = (
-        first_rows(matches, ["scope", "period", "kind"], PANEL_KEY, count)
-        .groupBy("scope", "period", "kind")
-        .agg(F.collect_list(F.struct("position", *PANEL_KEY, "value")).alias("page"))
-    )
+    requested = choices.select("scope.*").distinct()
+    candidates = _branch_candidates(valued, requested, count).unionByName(_network_candidates(valued, count))
+    page = F.slice(F.filter("candidates", lambda row: _in_period(row["date"])), 1, max(count, 0))
+    pages = salted_join(distinct_choices, candidates, ["scope"], "period").withColumn("page", page).drop("candidates")
     answered = salted_join(choices, pages, ["scope", "period"], spread_by="request_id")
-    return answered.select("request_id", "kind", F.inline("page"))
+    listed = answered.select("request_id", "kind", F.posexplode("page").alias("index", "row"))
+    return listed.select("request_id", "kind", (F.col("index") + 1).alias("position"), "row.*")
+
+
+def _candidates(scoped: DataFrame, count: int, *within: str) -> DataFrame:
+    """Per scope and kind, the first ``count`` rows of every month as one sorted array of ``candidates``."""
+    trimmed = first_rows(scoped, [*within, "scope", "kind", "date"], SERIES_KEY, count)
+    in_order = F.sort_array(F.collect_list(F.struct(*PANEL_KEY, "value")))
+    return trimmed.groupBy(*within, "scope", "kind").agg(in_order.alias("candidates")).drop(*within)
+
+
+def _branch_candidates(rows: DataFrame, requested: DataFrame, count: int) -> DataFrame:
+    """The :func:`_candidates` of the ``requested`` scopes that name a branch, from one shuffle of the rows."""
+    n_tasks = task_count(rows.sparkSession, requested.count() * _ROWS_PER_SCOPE)
+    asked = requested.groupBy("branch").agg(
+        F.bool_or(F.isnull("product")).alias("is_whole"), F.collect_set("product").alias("products")
+    )
+    met = rows.repartition(n_tasks, "branch").join(asked.hint("shuffle_hash"), "branch")
+    scopes = F.array(
+        F.when(F.col("is_whole"), _scope(["branch"])),
+        F.when(F.array_contains("products", F.col("product")), _scope(SERIES_KEY)),
+    )
+    return _candidates(met.withColumn("scope", F.explode(scopes)).where(F.isnotnull("scope")), count, "branch")
+
+
+def _network_candidates(rows: DataFrame, count: int) -> DataFrame:
+    """The :func:`_candidates` of each product and of the whole network, whose first rows are among the products'."""
+    leading = first_rows(rows, ["product", "kind", "date"], ["branch"], count).drop("position")
+    scopes = F.array_distinct(F.array(_scope(["product"]), _scope([])))
+    return _candidates(leading.withColumn("scope", F.explode(scopes)), count)
 
 
 def filter_options(history: DataFrame, forecasts: DataFrame) -> DataFrame:
