@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from panelcast.config import TreeSettings
 from panelcast.errors import InputError
 from panelcast.models.blocks import SpreadBlocks, block_count, deal
-from panelcast.models.trees import Sapling, SplitRule, Tree, with_fitted_leaves
+from panelcast.models.trees import Sapling, SplitRule, Tree, fitted_values, with_fitted_leaves
 from panelcast.workspace import concurrently, shared_folder
 
 # Values are counted in cells of this many to each doubling, which bounds the counts that are fetched.
@@ -142,13 +142,17 @@ def _one_pass(
     weight = fit.settings.learning_rate if fit.finished else 1
     is_ripe = not any(len(sapling.buds) for sapling in fit.waves[0])
     ripe, growing = ([sapling.tree for sapling in fit.waves[0]], fit.waves[1:]) if is_ripe else ([], fit.waves)
-    tables = blocks.next_sums(harvested, fit.saplings, len(ripe), cap if fit.finished else math.inf)
-    histograms = iter(tables[len(ripe) :])
-    waves = tuple(
-        tuple(sapling.grown(next(histograms), rule, weight, choice) for choice, sapling in enumerate(wave))
-        for wave in growing
-    )
-    return replace(fit, waves=waves), with_fitted_leaves(ripe, tables, weight)
+    saplings, choices = fit.saplings, [choice for wave in fit.waves for choice in range(len(wave))]
+
+    def conclude(at: int, tables: list[np.ndarray]) -> list[np.ndarray] | Sapling:
+        if at < len(ripe):
+            return fitted_values(ripe, tables, weight)
+        return saplings[at].grown(tables[0], rule, weight, choices[at])
+
+    found = blocks.next_sums(harvested, saplings, len(ripe), cap if fit.finished else math.inf, conclude)
+    grown = (found[at] for at in range(len(ripe), len(saplings)))
+    waves = tuple(tuple(next(grown) for _ in wave) for wave in growing)
+    return replace(fit, waves=waves), with_fitted_leaves(ripe, found[0] if ripe else [])
 
 
 def split_points(rows: DataFrame, settings: TreeSettings) -> list[np.ndarray]:

@@ -97,8 +97,13 @@ class SplitRule:
         return np.argsort(-best, kind="stable")[rank % max(1, np.count_nonzero(best))]
 
 
-def with_fitted_leaves(ripe: Sequence[Tree], tables: Sequence[np.ndarray], weight: float) -> list[Tree]:
-    """Give each tree in turn the weighted mean, per node, of what all trees before it leave of the targets.
+def with_fitted_leaves(ripe: Sequence[Tree], values: Sequence[np.ndarray]) -> list[Tree]:
+    """The trees with their :func:`fitted_values` in place of the provisional ones."""
+    return [tree._replace(value=own) for tree, own in zip(ripe, values, strict=True)]
+
+
+def fitted_values(ripe: Sequence[Tree], tables: Sequence[np.ndarray], weight: float) -> list[np.ndarray]:
+    """For each tree in turn the weighted mean, per node, of what all trees before it leave of the targets.
 
     Args:
         tables: For each tree, row counts and residual sums by leaf: first of the whole leaf, then of the rows that
@@ -111,8 +116,8 @@ def with_fitted_leaves(ripe: Sequence[Tree], tables: Sequence[np.ndarray], weigh
         (parents,) = np.nonzero(np.isfinite(tree.threshold))
         while totals[0, 0] < n_shared[:, 0].sum():
             totals[parents] = totals[tree.left[parents]] + totals[tree.left[parents] + 1]
-        fitted.append(tree._replace(value=np.rint(weight * (totals[:, 1] / totals[:, 0]))))
-        corrections = np.r_[corrections, (fitted[-1].value - tree.value)[leaves]]
+        fitted.append(np.rint(weight * (totals[:, 1] / totals[:, 0])))
+        corrections = np.r_[corrections, (fitted[-1] - tree.value)[leaves]]
     return fitted
 
 
