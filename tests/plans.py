@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 import re
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(table: DataFrame) -> str:
@@ -19,3 +21,18 @@ def shuffle_keys(table: DataFrame) -> list[list[str]]:
     """The columns of each shuffle by hash, the last shuffle first."""
     keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(table))
     return [re.findall(r"(\w+)#", key) for key in keys]
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The records and the bytes that an action writes to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    stages = [status.statusStore().lastStageAttempt(stage) for stage in {each for job in jobs for each in job.stageIds}]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
