@@ -28,3 +28,13 @@ def test_more_blocks_send_no_more_sums_and_give_the_same_trees(spark, monkeypatc
     in_small_blocks = boosting.boost(rows, settings)
     assert in_small_blocks.n_blocks == spark.sparkContext.defaultParallelism
     assert as_lists(in_small_blocks.finished) == as_lists(in_large_blocks.finished)
+
+
+def test_rows_with_equal_bins_and_targets_are_held_once_and_count_in_full(spark):
+    values = np.arange(1_000.0)
+    rows = examples(spark, values[:, None], np.where(values < 990, 2.0, 9.0))
+    dealt = blocks.deal(rows, [np.array([599.5])], unit=1.0, n_blocks=3).collect()
+    assert sum(len(block.residuals) for block in dealt) == 3
+    for cap, expected in ((np.inf, [1_200, 870]), (5, [1_200, 830])):
+        sums = blocks.block_sums(dealt, [Sapling.seed()], 0, cap)
+        assert blocks.Sums.total(sums).tolist() == [[[600, 400]], [expected]]
