@@ -33,6 +33,8 @@ ROWS_PER_MERGE = 1 << 20
 PASSES_PER_CHECKPOINT = 25
 # One task adds up the sums of about this many blocks at most, holding one of them at a time.
 BLOCKS_PER_SUM = 256
+# Two features are counted in one step if their bins make at most this many pairs.
+MAX_PAIRED_CELLS = 512
 
 
 class Sums(NamedTuple):
@@ -82,7 +84,7 @@ class Block(NamedTuple):
     """
 
     cells: np.ndarray
-    n_cells: int
+    n_bins: tuple[int, ...]
     residuals: np.ndarray
     copies: np.ndarray
     nodes: list[np.ndarray]
@@ -107,29 +109,62 @@ def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, mode="clip")
 
 
+class Pairing:
+    """Counts the two features of fewest bins as one, in spare cells after all others, if their pairs are few."""
+
+    def __init__(self, n_bins: Sequence[int]) -> None:
+        fewest = np.argsort(n_bins)[:2].tolist()
+        is_worthwhile = len(fewest) == 2 and math.prod(n_bins[at] for at in fewest) <= MAX_PAIRED_CELLS
+        self._features, self._n_cells = fewest if is_worthwhile else [], sum(n_bins)
+        self._cells = [range(sum(n_bins[:at]), sum(n_bins[: at + 1])) for at in self._features]
+        self.width = self._n_cells + (math.prod(map(len, self._cells)) if is_worthwhile else 0)
+
+    def columns(self, cells: np.ndarray) -> list[np.ndarray]:
+        """The rows' cells by feature, with one column for the pair."""
+        columns = [column for at, column in enumerate(cells) if at not in self._features]
+        if self._features:
+            (outer, inner), (first, second) = self._cells, cells[self._features].astype(np.intp)
+            columns.append(self._n_cells + (first - outer.start) * len(inner) + (second - inner.start))
+        return columns
+
+    def parted(self, table: np.ndarray) -> np.ndarray:
+        """The table with the pair's sums in the two features' own cells."""
+        if self._features:
+            outer, inner = self._cells
+            pairs = table[:, self._n_cells :].reshape(len(table), len(outer), len(inner))
+            table[:, outer], table[:, inner] = pairs.sum(axis=2), pairs.sum(axis=1)
+        return table[:, : self._n_cells]
+
+
 def block_sums(blocks: Iterable[Block], saplings: Sequence[Sapling], n_ripe: int, cap: float) -> list[Sums]:
     """One table per sapling, of what those before it leave, up to ``cap`` a row: by leaf if ripe, else by bud."""
+    # Seeds explain nothing yet, so those at the end all have the table of the first.
+    if len(saplings) > n_ripe + 1 and not (saplings[-2].level or saplings[-1].level):
+        sums = block_sums(blocks, saplings[:-1], n_ripe, cap)
+        return sums + sums[-1:]
     counted = [each.tree.leaves() for each in saplings[:n_ripe]] + [each.buds for each in saplings[n_ripe:]]
     # The count is the imaginary part, so that one scatter adds up both. Rows of other nodes land on a spare line.
     tables, lines = [], [np.full(len(each.tree.left), len(own)) for each, own in zip(saplings, counted)]
     for line_of_node, own in zip(lines, counted):
         line_of_node[own] = np.arange(len(own))
     for block in blocks:
+        pairing = Pairing(block.n_bins)
         for at in range(len(tables), len(saplings)):
-            width = 1 + sum(map(len, counted[:at])) if at < n_ripe else block.n_cells
+            width = 1 + sum(map(len, counted[:at])) if at < n_ripe else pairing.width
             tables.append(np.zeros((len(counted[at]) + 1, width), complex))
-        residuals, copies, leaf_columns = block.residuals.copy(), block.copies.astype(float), [0]
+        residuals, copies = block.residuals.copy(), block.copies.astype(float)
+        leaf_columns, cell_columns = [0], pairing.columns(block.cells)
         weights, places = copies * 1j, np.empty(len(residuals), np.intp)
         for at, (sapling, nodes, table) in enumerate(zip(saplings, block.nodes, tables)):
             nodes, width, totals = nodes.astype(np.intp), table.shape[1], table.ravel()
             line_starts = _at(lines[at] * width, nodes)
             np.multiply(residuals if cap == math.inf else residuals.clip(-cap, cap), copies, out=weights.real)
-            for column in leaf_columns if at < n_ripe else block.cells:
+            for column in leaf_columns if at < n_ripe else cell_columns:
                 np.add.at(totals, np.add(line_starts, column, out=places), weights)
             if at < n_ripe:
                 leaf_columns.append(_at(lines[at] + width, nodes))
             residuals -= _at(sapling.tree.value, nodes)
-    return [Sums.of(table[:-1]) for table in tables]
+    return [Sums.of(table[:-1] if at < n_ripe else pairing.parted(table[:-1])) for at, table in enumerate(tables)]
 
 
 class SpreadBlocks:
@@ -210,7 +245,8 @@ def deal(
     saplings: Sequence[Sapling] = (),
 ) -> RDD:
     """``n_blocks`` partitions of one block or more, net of the ``finished`` trees and placed in the ``saplings``."""
-    *first_cells, n_cells = np.cumsum([0, *(len(each) + 1 for each in cuts)]).tolist()
+    n_bins = tuple(len(each) + 1 for each in cuts)
+    *first_cells, n_cells = np.cumsum([0, *n_bins]).tolist()
     if n_cells > np.iinfo(np.uint16).max:
         raise ValueError(f"the features have {n_cells} bins in all; lower the number of bins")
     record = np.dtype([("cells", np.uint16, (len(cuts),)), ("residual", np.float64)])
@@ -233,7 +269,7 @@ def deal(
 
     def block_of(packed: np.ndarray, copies: np.ndarray) -> Block:
         nodes = [list(sapling.tree.descend(packed["cells"]))[-1] for sapling in saplings]
-        return Block(packed["cells"].T.copy(), n_cells, packed["residual"].copy(), copies, nodes)
+        return Block(packed["cells"].T.copy(), n_bins, packed["residual"].copy(), copies, nodes)
 
     def unpack(parts: Iterator[tuple[int, bytes]]) -> Iterator[Block]:
         for packed in _gathered((np.frombuffer(part, record) for _, part in parts), record, merged_rows):

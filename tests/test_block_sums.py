@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 from pyspark import TaskContext
 
@@ -38,3 +40,16 @@ def test_rows_with_equal_bins_and_targets_are_held_once_and_count_in_full(spark)
     for cap, expected in ((np.inf, [1_200, 870]), (5, [1_200, 830])):
         sums = blocks.block_sums(dealt, [Sapling.seed()], 0, cap)
         assert blocks.Sums.total(sums).tolist() == [[[600, 400]], [expected]]
+
+
+def test_a_new_wave_is_counted_once_and_two_small_features_in_one_step(spark, monkeypatch):
+    features, target = noisy_product()
+    cuts, target = [np.array([-1.0, 1.0]), np.linspace(-2, 2, 9), np.array([0.0])], np.rint(target)
+    dealt = blocks.deal(examples(spark, features, target), cuts, unit=1.0, n_blocks=1).collect()
+    with monkeypatch.context() as patched:
+        patched.setattr(np, "add", add := Mock(wraps=np.add))
+        sums = blocks.block_sums(dealt, [Sapling.seed()] * 8, 0, np.inf)
+    assert add.at.call_count == 2
+    bins = [np.searchsorted(*pair) for pair in zip(cuts, features.T)]
+    expected = [[np.hstack([np.bincount(own, weights) for own in bins]).tolist()] for weights in (None, target)]
+    assert [blocks.Sums.total([each]).tolist() for each in sums] == [expected] * 8
