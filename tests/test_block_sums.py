@@ -9,7 +9,7 @@ from pyspark import TaskContext
 
 from panelcast.config import TreeSettings
 from panelcast.models import blocks, boosting
-from panelcast.models.trees import Sapling
+from panelcast.models.trees import Sapling, Tree
 from tests.test_boosting import as_lists, examples, noisy_product
 
 
@@ -53,3 +53,13 @@ def test_a_new_wave_is_counted_once_and_two_small_features_in_one_step(spark, mo
     bins = [np.searchsorted(*pair) for pair in zip(cuts, features.T)]
     expected = [[np.hstack([np.bincount(own, weights) for own in bins]).tolist()] for weights in (None, target)]
     assert [blocks.Sums.total([each]).tolist() for each in sums] == [expected] * 8
+
+
+def test_a_resumed_fit_does_not_walk_the_rows_down_each_saved_tree(spark):
+    class Unwalkable(Tree):
+        descend = None
+
+    features, target = noisy_product()
+    stump = Tree(np.zeros(3, int), np.array([0.1, np.inf, np.inf]), np.array([1, 1, 2]), np.array([0.0, -2.0, 3.0]))
+    (block,) = blocks.deal(examples(spark, features, target), [np.zeros(1)] * 3, 1.0, 1, [Unwalkable(*stump)]).collect()
+    assert sorted(block.residuals.repeat(block.copies)) == sorted(np.rint(target) - stump.predict(features))
