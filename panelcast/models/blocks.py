@@ -29,6 +29,8 @@ from panelcast.models.trees import Sapling, Tree
 
 # Few enough for the arrays of one step to stay in the processor's cache.
 ROWS_PER_BLOCK = 32_768
+# Rows are sent about this many at a time, so that each block's share is large enough to compress.
+ROWS_PER_DEAL = 1 << 18
 # A task looks for equal rows among about this many at a time.
 ROWS_PER_MERGE = 1 << 20
 PASSES_PER_CHECKPOINT = 25
@@ -43,16 +45,17 @@ class Sums(NamedTuple):
 
     shape: tuple[int, int]
     filled: np.ndarray
-    n_rows: np.ndarray
-    residuals: np.ndarray
+    n_rows: bytes
+    count_type: np.dtype
+    residuals: bytes
 
     @classmethod
     def of(cls, table: np.ndarray) -> Sums:
         """Pack a table whose real parts are the residuals and whose imaginary parts are the counts."""
-        filled = table.imag.ravel() > 0
+        filled = (table.imag > 0).ravel()
         totals = table.take(np.flatnonzero(filled))
         counts = totals.imag.astype(np.min_scalar_type(int(totals.imag.max(initial=0))))
-        return cls(table.shape, np.packbits(filled), counts, totals.real.copy())
+        return cls(table.shape, np.packbits(filled), _compressed(counts), counts.dtype, _compressed(totals.real))
 
     @staticmethod
     def total(parts: Sequence[Sums]) -> np.ndarray:
@@ -60,11 +63,22 @@ class Sums(NamedTuple):
         totals = np.zeros((2, math.prod(parts[0].shape)))
         for part in parts:
             cells = np.flatnonzero(np.unpackbits(part.filled).view(bool))
-            np.add.at(totals[0], cells, part.n_rows.astype(float))
-            np.add.at(totals[1], cells, part.residuals.astype(float))
+            np.add.at(totals[0], cells, _expanded(part.n_rows, part.count_type).astype(float))
+            np.add.at(totals[1], cells, _expanded(part.residuals, totals.dtype))
         return totals.reshape(2, *parts[0].shape)
 
 
+def _compressed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on, compressed; most of those hardly vary."""
+    by_place = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.copy().tobytes()
+    return len(by_place).to_bytes(8, "little") + pa.compress(by_place, "zstd", asbytes=True)
+
+
+def _expanded(data: bytes, dtype: np.dtype) -> np.ndarray:
+    by_place = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(by_place, np.uint8).reshape(dtype.itemsize, -1).T.ravel().view(dtype)
+
+
 class Fork(NamedTuple):
     """All of a tree that it takes to move rows one level down, in small types because it stays in the lineage."""
 
@@ -263,10 +277,10 @@ def deal(
         return packed
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packed in map(binned, batches):
+        for packed in _gathered(map(binned, batches), record, ROWS_PER_DEAL):
             order = np.argsort(lots := _lots(packed, n_blocks), kind="stable")
             drawn, starts = np.unique(lots[order], return_index=True)
-            parts = [part.tobytes() for part in np.split(packed.take(order), starts)[1:]]
+            parts = [_compressed(part) for part in np.split(packed.take(order), starts)[1:]]
             yield pa.record_batch({"lot": drawn, "packed": pa.array(parts, pa.binary())})
 
     def block_of(packed: np.ndarray, copies: np.ndarray) -> Block:
@@ -274,7 +288,7 @@ def deal(
         return Block(packed["cells"].T.copy(), n_bins, packed["residual"].copy(), copies, nodes)
 
     def unpack(parts: Iterator[tuple[int, bytes]]) -> Iterator[Block]:
-        for packed in _gathered((np.frombuffer(part, record) for _, part in parts), record, merged_rows):
+        for packed in _gathered((_expanded(part, record) for _, part in parts), record, merged_rows):
             distinct, copies = _merged(packed)
             ends = range(block_rows, len(distinct), block_rows)
             yield from map(block_of, np.split(distinct, ends), np.split(copies, ends))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from unittest.mock import Mock
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark import TaskContext
 from panelcast.config import TreeSettings
 from panelcast.models import blocks, boosting
 from panelcast.models.trees import Sapling, Tree
+from tests.plans import shuffled_by
 from tests.test_boosting import as_lists, examples, noisy_product
 
 
@@ -63,3 +65,16 @@ def test_a_resumed_fit_does_not_walk_the_rows_down_each_saved_tree(spark):
     stump = Tree(np.zeros(3, int), np.array([0.1, np.inf, np.inf]), np.array([1, 1, 2]), np.array([0.0, -2.0, 3.0]))
     (block,) = blocks.deal(examples(spark, features, target), [np.zeros(1)] * 3, 1.0, 1, [Unwalkable(*stump)]).collect()
     assert sorted(block.residuals.repeat(block.copies)) == sorted(np.rint(target) - stump.predict(features))
+
+
+def test_rows_and_sums_travel_in_few_bytes_and_arrive_unchanged(spark):
+    random = np.random.default_rng(0)
+    features, target = random.random((20_000, 7)), random.integers(0, 1 << 16, 20_000).astype(float)
+    dealt = blocks.deal(examples(spark, features, target), [np.linspace(0, 1, 31)] * 7, unit=1.0, n_blocks=2)
+    _, n_bytes = shuffled_by(spark, dealt.count)
+    assert 0 < n_bytes < 9 * len(target)
+    assert sorted(np.hstack([block.residuals for block in dealt.collect()])) == sorted(target)
+
+    table = (target + 1j * random.integers(1, 300, len(target))).reshape(100, -1)
+    assert len(pickle.dumps(sums := blocks.Sums.of(table))) < 5 * table.size
+    assert np.array_equal(blocks.Sums.total([sums, blocks.Sums.of(0 * table)]), [table.imag, table.real])
