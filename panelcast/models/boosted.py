@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_TREES, HOLDOUT_START, HORIZON, PANEL_KEY, TreeSettings
 from panelcast.errors import DamagedOutputError, InputError, MissingOutputError
-from panelcast.models.boosting import Execution, boost
+from panelcast.models.boosting import Execution, boost, boost_each
 from panelcast.models.codes import LabelCodes, is_encoded
 from panelcast.models.recursion import forecast_rows
 from panelcast.models.scoring import Scorer
@@ -101,13 +102,24 @@ def fit_trees(
     rows: DataFrame, mean: str, settings: TreeSettings = DEFAULT_TREES, execution: Execution = Execution()
 ) -> BoostedTrees:
     """Fit squared-error boosted trees that predict ``revenue``. The same rows always give the same trees."""
-    examples = rows.select(feature_array(mean).alias("features"), F.col("revenue").cast("double").alias("target"))
     fit, (last_month,) = concurrently(
-        rows.sparkSession, lambda: boost(examples, settings, execution), rows.agg(F.max("date")).first
+        rows.sparkSession, lambda: boost(_examples(rows, mean), settings, execution), rows.agg(F.max("date")).first
     )
     return BoostedTrees(fit.finished, fit.n_rows, last_month, fit.n_blocks)
 
 
+def fit_candidates(rows: DataFrame, mean: str, candidates: Sequence[TreeSettings]) -> list[BoostedTrees]:
+    """:func:`fit_trees` under each of some settings that agree in their bins, preparing the rows only once."""
+    fits, (last_month,) = concurrently(
+        rows.sparkSession, lambda: boost_each(_examples(rows, mean), candidates), rows.agg(F.max("date")).first
+    )
+    return [BoostedTrees(fit.finished, fit.n_rows, last_month, fit.n_blocks) for fit in fits]
+
+
+def _examples(rows: DataFrame, mean: str) -> DataFrame:
+    return rows.select(feature_array(mean).alias("features"), F.col("revenue").cast("double").alias("target"))
+
+
 def predict(trees: BoostedTrees, features: Column, rows: DataFrame) -> DataFrame:
     """Add the trees' ``prediction`` for an array of ``features``."""
     scorer = Scorer.of(trees.members)

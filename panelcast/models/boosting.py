@@ -19,12 +19,15 @@ their wave only to first order, and it is the Huber loss that falls, not the squ
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,21 +85,50 @@ class Execution:
     has_enough: Callable[[Fit], bool] | None = None
 
 
+class _Profile(NamedTuple):
+    """What must be known of the training rows before they are dealt."""
+
+    n_rows: int
+    digest: str
+    unit: float
+    cuts: list[np.ndarray]
+
+    @classmethod
+    def of(cls, rows: DataFrame, settings: TreeSettings) -> _Profile:
+        size = F.sum(F.abs(F.col("target").cast("decimal(38, 6)")))
+        digest = F.sum(F.xxhash64("features", "target").cast("decimal(38, 0)")).cast("string")
+        (n_rows, total, rows_digest), cuts = concurrently(
+            rows.sparkSession, rows.agg(F.count("*"), size, digest).first, lambda: split_points(rows, settings)
+        )
+        if not n_rows:
+            raise InputError("there are no rows to train on")
+        return cls(n_rows, rows_digest, 2.0 ** (math.frexp(total or Decimal(1))[1] - _TOTAL_BITS), cuts)
+
+
 def boost(rows: DataFrame, settings: TreeSettings, execution: Execution = Execution()) -> Fit:
     """Fit trees to all ``rows``, an array of ``features`` and a ``target``."""
-    spark = rows.sparkSession
-    size = F.sum(F.abs(F.col("target").cast("decimal(38, 6)")))
-    digest = F.sum(F.xxhash64("features", "target").cast("decimal(38, 0)")).cast("string")
-    (n_rows, total, rows_digest), cuts = concurrently(
-        spark, rows.agg(F.count("*"), size, digest).first, lambda: split_points(rows, settings)
-    )
-    if not n_rows:
-        raise InputError("there are no rows to train on")
-    fit = Fit(settings, n_rows, rows_digest, block_count(spark, n_rows, execution.parallelism))
+    profile = _Profile.of(rows, settings)
+    n_blocks = block_count(rows.sparkSession, profile.n_rows, execution.parallelism)
+    fit = Fit(settings, profile.n_rows, profile.digest, n_blocks)
     if execution.start is not None:
         fit = _continued(execution.start, fit)
+    shared_folder(rows.sparkSession)
+    return _grown(fit, profile, deal(rows, profile.cuts, profile.unit, n_blocks, fit.finished, fit.saplings), execution)
 
-    unit = 2.0 ** (math.frexp(total or Decimal(1))[1] - _TOTAL_BITS)
+
+def boost_each(rows: DataFrame, candidates: Sequence[TreeSettings]) -> list[Fit]:
+    """What :func:`boost` gives under each of some settings that agree in their bins. The rows are dealt only once."""
+    if len({(each.bins, each.tail_share) for each in candidates}) != 1:
+        raise ValueError("give one or more settings with the same bins and tail_share")
+    spark, profile = rows.sparkSession, _Profile.of(rows, candidates[0])
+    shared_folder(spark)
+    dealt = deal(rows, profile.cuts, profile.unit, n_blocks := block_count(spark, profile.n_rows))
+    fits = [Fit(each, profile.n_rows, profile.digest, n_blocks) for each in candidates]
+    return concurrently(spark, *(partial(_grown, fit, profile, dealt, Execution()) for fit in fits))
+
+
+def _grown(fit: Fit, profile: _Profile, dealt: RDD, execution: Execution) -> Fit:
+    settings, unit, cuts = fit.settings, profile.unit, profile.cuts
     cap = math.inf if settings.error_cap is None else float(round(settings.error_cap / unit))
     rule = SplitRule([len(each) + 1 for each in cuts], settings.depth, settings.min_leaf_rows)
     upper_ends = np.concatenate([np.r_[each, np.inf] for each in cuts])
@@ -105,8 +137,7 @@ def boost(rows: DataFrame, settings: TreeSettings, execution: Execution = Execut
         cells = np.minimum(tree.threshold, len(upper_ends) - 1).astype(int)
         return tree._replace(threshold=upper_ends[cells], value=tree.value * unit)
 
-    shared_folder(spark)
-    with SpreadBlocks(deal(rows, cuts, unit, fit.n_blocks, fit.finished, fit.saplings)) as blocks:
+    with SpreadBlocks(dealt) as blocks:
         harvest: list[Tree] = []
         while len(fit.finished) < min(settings.trees, execution.pause_at or settings.trees):
             fit, harvest = _one_pass(_with_new_wave(fit), harvest, blocks, rule, cap)

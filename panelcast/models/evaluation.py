@@ -22,6 +22,7 @@ from panelcast.models.boosted import (
     TRAILING_MEAN,
     BoostedTrees,
     feature_array,
+    fit_candidates,
     fit_trees,
     forecast_with_trees,
     predict,
@@ -214,9 +215,7 @@ def tune(
     """Validate each depth and learning rate on the last training months, and mark the best as ``chosen``."""
     fit, validation = split_by_time(encoded.up_to(shift_month(cutoff, -1)), validation_start)
     candidates = [replace(settings, depth=depth, learning_rate=rate) for depth in depths for rate in learning_rates]
-    n_fit, *models = concurrently(
-        fit.sparkSession, fit.count, *(partial(fit_trees, fit, TRAILING_MEAN, candidate) for candidate in candidates)
-    )
+    models = fit_candidates(fit, TRAILING_MEAN, candidates)
     results = []
     for number, (candidate, trees) in enumerate(zip(candidates, models)):
         name = f"candidate_{number}"
@@ -234,7 +233,7 @@ def tune(
     return scores.select("*", F.posexplode(F.sort_array("results")).alias("rank", "result")).select(
         "result.max_depth",
         "result.learning_rate",
-        F.lit(n_fit).cast("bigint").alias("n_fit"),
+        F.lit(models[0].n_rows).cast("bigint").alias("n_fit"),
         "n_validation",
         "result.mae",
         "baseline_mae",

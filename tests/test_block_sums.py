@@ -6,6 +6,7 @@ import pickle
 from unittest.mock import Mock
 
 import numpy as np
+import pytest
 from pyspark import TaskContext
 
 from panelcast.config import TreeSettings
@@ -78,3 +79,14 @@ def test_rows_and_sums_travel_in_few_bytes_and_arrive_unchanged(spark):
     table = (target + 1j * random.integers(1, 300, len(target))).reshape(100, -1)
     assert len(pickle.dumps(sums := blocks.Sums.of(table))) < 5 * table.size
     assert np.array_equal(blocks.Sums.total([sums, blocks.Sums.of(0 * table)]), [table.imag, table.real])
+
+
+def test_candidates_share_one_deal_and_get_the_trees_of_their_own_fits(spark, monkeypatch):
+    rows = examples(spark, *noisy_product())
+    candidates = [TreeSettings(trees=3, depth=1), TreeSettings(trees=3, depth=2, learning_rate=0.1)]
+    alone = [as_lists(boosting.boost(rows, each).finished) for each in candidates]
+    monkeypatch.setattr(boosting, "deal", deal := Mock(wraps=boosting.deal))
+    assert [as_lists(fit.finished) for fit in boosting.boost_each(rows, candidates)] == alone
+    assert deal.call_count == 1
+    with pytest.raises(ValueError, match="same bins"):
+        boosting.boost_each(rows, [TreeSettings(), TreeSettings(bins=16)])
