@@ -69,9 +69,10 @@ class Sums(NamedTuple):
 
 
 def _compressed(values: np.ndarray) -> bytes:
-    """The values' first bytes, then their second ones and so on, compressed; most of those hardly vary."""
-    by_place = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.copy().tobytes()
-    return len(by_place).to_bytes(8, "little") + pa.compress(by_place, "zstd", asbytes=True)
+    """The values' first bytes, their second ones and so on, each compressed apart; most of those hardly vary."""
+    by_place = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.copy()
+    frames = (pa.compress(place.tobytes(), "zstd", asbytes=True) for place in by_place)
+    return b"".join([values.nbytes.to_bytes(8, "little"), *frames])
 
 
 def _expanded(data: bytes, dtype: np.dtype) -> np.ndarray:

@@ -38,7 +38,7 @@ def test_more_blocks_send_no_more_sums_and_give_the_same_trees(spark, monkeypatc
 def test_rows_with_equal_bins_and_targets_are_held_once_and_count_in_full(spark):
     values = np.arange(1_000.0)
     rows = examples(spark, values[:, None], np.where(values < 990, 2.0, 9.0))
-    dealt = blocks.deal(rows, [np.array([599.5])], unit=1.0, n_blocks=3).collect()
+    dealt = blocks.deal(rows, [np.array([599.5])], unit=1.0, n_blocks=3, saplings=[Sapling.seed()]).collect()
     assert sum(len(block.residuals) for block in dealt) == 3
     for cap, expected in ((np.inf, [1_200, 870]), (5, [1_200, 830])):
         sums = blocks.block_sums(dealt, [Sapling.seed()], 0, cap)
@@ -48,10 +48,11 @@ def test_rows_with_equal_bins_and_targets_are_held_once_and_count_in_full(spark)
 def test_a_new_wave_is_counted_once_and_two_small_features_in_one_step(spark, monkeypatch):
     features, target = noisy_product()
     cuts, target = [np.array([-1.0, 1.0]), np.linspace(-2, 2, 9), np.array([0.0])], np.rint(target)
-    dealt = blocks.deal(examples(spark, features, target), cuts, unit=1.0, n_blocks=1).collect()
+    wave = [Sapling.seed()] * 8
+    dealt = blocks.deal(examples(spark, features, target), cuts, unit=1.0, n_blocks=1, saplings=wave).collect()
     with monkeypatch.context() as patched:
         patched.setattr(np, "add", add := Mock(wraps=np.add))
-        sums = blocks.block_sums(dealt, [Sapling.seed()] * 8, 0, np.inf)
+        sums = blocks.block_sums(dealt, wave, 0, np.inf)
     assert add.at.call_count == 2
     bins = [np.searchsorted(*pair) for pair in zip(cuts, features.T)]
     expected = [[np.hstack([np.bincount(own, weights) for own in bins]).tolist()] for weights in (None, target)]
