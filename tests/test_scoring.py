@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -58,3 +59,11 @@ def test_a_leaf_holds_the_credits_of_the_splits_above_it(depth):
         moves = [(FEATURES[tree.feature[up]], tree.value[down] - tree.value[up]) for up, down in pairwise(nodes)]
         expected = [sum(move for feature, move in moves if feature in members) for members in explain.EFFECTS.values()]
         assert credits[nodes[-1]] == pytest.approx(expected)
+
+
+def test_the_turns_of_all_levels_become_paths_in_one_step(monkeypatch):
+    random = np.random.default_rng(0)
+    trees, matrix = [random_tree(random, 8) for _ in range(5)], random_rows(random, 500)
+    monkeypatch.setattr(np, "unpackbits", unpack := Mock(wraps=np.unpackbits))
+    assert Scorer.of(trees).predict(matrix).tolist() == sum(tree.predict(matrix) for tree in trees).tolist()
+    assert unpack.call_count == 1
