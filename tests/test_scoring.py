@@ -67,3 +67,14 @@ def test_the_turns_of_all_levels_become_paths_in_one_step(monkeypatch):
     monkeypatch.setattr(np, "unpackbits", unpack := Mock(wraps=np.unpackbits))
     assert Scorer.of(trees).predict(matrix).tolist() == sum(tree.predict(matrix) for tree in trees).tolist()
     assert unpack.call_count == 1
+
+
+@pytest.mark.parametrize("n_rows", [0, 200])
+def test_a_large_model_scores_rows_with_the_same_answers_once(monkeypatch, n_rows):
+    random = np.random.default_rng(0)
+    trees, rows = [random_tree(random, 3) for _ in range(500)], random_rows(random, n_rows)
+    unlike = np.where(np.isnan(rows), np.inf, rows)
+    matrix, scored, answers = np.vstack([rows, rows - 0.01, rows, unlike]), [], Scorer._answers
+    monkeypatch.setattr(Scorer, "_answers", lambda self, given: scored.append(len(given)) or answers(self, given))
+    assert Scorer.of(trees).predict(matrix).tolist() == sum(tree.predict(matrix) for tree in trees).tolist()
+    assert sum(scored) <= 2 * n_rows
