@@ -35,8 +35,7 @@ def explain_forecasts(model: SavedModel, panel: Panel, horizon: int = HORIZON) -
 
     @F.pandas_udf(", ".join(f"{name} double" for name in EFFECTS))
     def effects(features: pd.Series) -> pd.DataFrame:
-        reached = zip(credits, scorer.leaves(np.stack(features.to_numpy())))
-        return pd.DataFrame(sum(by_node.take(leaves, axis=0) for by_node, leaves in reached), columns=list(EFFECTS))
+        return pd.DataFrame(scorer.total(np.stack(features.to_numpy()), credits), columns=list(EFFECTS))
 
     base_value = F.lit(float(sum(tree.value[0] for tree in trees)))
     explained = model.forecast(panel, horizon).withColumn("effects", effects(feature_array(TRAILING_MEAN)))

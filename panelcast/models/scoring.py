@@ -58,9 +58,13 @@ class Scorer(NamedTuple):
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The sum of the trees' predictions for each row of features, added up in their order."""
+        return self.total(matrix, [tree.value for tree in self.trees])
+
+    def total(self, matrix: np.ndarray, by_node: Sequence[np.ndarray]) -> np.ndarray:
+        """For each row, the sum over the trees of the number or the vector that ``by_node`` holds for its leaf."""
         distinct, places = self._merged(matrix)
-        totals = np.zeros(len(distinct))
-        for addend in self.addends(distinct):
+        totals = np.zeros((len(distinct), *by_node[0].shape[1:]))
+        for addend in self._at_leaves(distinct, by_node):
             totals += addend
         return totals[places]
 

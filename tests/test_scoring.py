@@ -78,3 +78,12 @@ def test_a_large_model_scores_rows_with_the_same_answers_once(monkeypatch, n_row
     monkeypatch.setattr(Scorer, "_answers", lambda self, given: scored.append(len(given)) or answers(self, given))
     assert Scorer.of(trees).predict(matrix).tolist() == sum(tree.predict(matrix) for tree in trees).tolist()
     assert sum(scored) <= 2 * n_rows
+
+
+@pytest.mark.parametrize("depths", [[0, 8, 3], [10, 2], [2] * 500], ids=["shallow", "deep", "many"])
+def test_credits_add_up_as_if_each_row_walked_down_each_tree(depths):
+    random = np.random.default_rng(0)
+    trees, matrix = [random_tree(random, depth) for depth in depths], random_rows(random, 20).repeat(2, axis=0)
+    credits = [explain._credits_by_node(tree) for tree in trees]
+    expected = sum(own[[way_down(tree, row)[-1] for row in matrix]] for tree, own in zip(trees, credits))
+    assert Scorer.of(trees).total(matrix, credits).tolist() == expected.tolist()
