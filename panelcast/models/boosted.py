@@ -133,6 +133,11 @@ def predict(trees: BoostedTrees, features: Column, rows: DataFrame) -> DataFrame
 
 def forecast_with_trees(trees: BoostedTrees, state: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast encoded series from their latest state, feeding each prediction back as the newest lag."""
+    return forecast_rows(forecast_paths(trees, state, horizon))
+
+
+def forecast_paths(trees: BoostedTrees, state: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """:func:`forecast_with_trees` with one row per series: its state and the array of its ``forecasts``."""
     scorer = Scorer.of(trees.members)
 
     @F.pandas_udf("array<double>")
@@ -145,8 +150,7 @@ def forecast_with_trees(trees: BoostedTrees, state: DataFrame, horizon: int = HO
             mean = sum(lags) / len(lags)
         return pd.Series(list(path))
 
-    spread = use_all_cores(state, "branch")
-    return forecast_rows(spread.withColumn("forecasts", forecasts(feature_array(TRAILING_MEAN))))
+    return use_all_cores(state, "branch").withColumn("forecasts", forecasts(feature_array(TRAILING_MEAN)))
 
 
 def require_forecastable(panel: Panel) -> None:
@@ -223,5 +227,9 @@ class SavedModel:
 
     def forecast(self, panel: Panel, horizon: int = HORIZON) -> DataFrame:
         """Forecast the series whose branch and product both have a saved code."""
+        return forecast_rows(self.forecast_paths(panel, horizon))
+
+    def forecast_paths(self, panel: Panel, horizon: int = HORIZON) -> DataFrame:
+        """:meth:`forecast` with one row per series: its state and the array of its ``forecasts``."""
         require_forecastable(panel)
-        return forecast_with_trees(self.trees, self.codes.encode(latest_state(panel)).where(is_encoded()), horizon)
+        return forecast_paths(self.trees, self.codes.encode(latest_state(panel)).where(is_encoded()), horizon)

@@ -12,10 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.config import HORIZON
+from panelcast.config import HORIZON, SERIES_KEY
 from panelcast.errors import DamagedOutputError
 from panelcast.models.boosted import SavedModel, require_forecastable
-from panelcast.models.recursion import FORECAST_COLUMNS
 from panelcast.operators.panel import Panel
 from panelcast.plans.modes import publish_forecasts
 from panelcast.plans.outputs import MODEL, Outputs
@@ -64,11 +63,19 @@ def compare(panel: Panel, outputs: Outputs, version: int, other: int, horizon: i
 
     A version gives null for the series that it has no codes for; series that neither knows are left out.
     """
-    *key, value = FORECAST_COLUMNS
-    panel = panel.checkpointed()
-    own, others = (_load(outputs, number).forecast(panel, horizon).select(*key, value) for number in (version, other))
-    paired = own.join(others.withColumnRenamed(value, "other_forecast"), key, "full")
-    return paired.withColumn("difference", F.col(value) - F.col("other_forecast"))
+    panel, key = panel.checkpointed(), [*SERIES_KEY, "last_date"]
+    own, others = (
+        _load(outputs, number).forecast_paths(panel, horizon).select(*key, F.col("forecasts").alias(name))
+        for number, name in ((version, "forecast"), (other, "other_forecast"))
+    )
+    # The versions meet by series, so that a series' months travel as one row.
+    months = own.join(others, key, "full").select("*", F.posexplode_outer(F.coalesce("forecast", "other_forecast")))
+    paired = months.where(F.col("pos").isNotNull()).select(
+        F.add_months("last_date", F.col("pos") + 1).alias("date"),
+        *SERIES_KEY,
+        *(F.get(name, "pos").alias(name) for name in ("forecast", "other_forecast")),
+    )
+    return paired.withColumn("difference", F.col("forecast") - F.col("other_forecast"))
 
 
 def _load(outputs: Outputs, version: int | None = None) -> SavedModel:

@@ -7,8 +7,8 @@ import pytest
 
 from panelcast.config import PANEL_KEY, TreeSettings
 from panelcast.operators.panel import Panel
-from panelcast.plans import forecasting
-from tests.plans import plan_of
+from panelcast.plans import forecasting, model_versions
+from tests.plans import plan_of, shuffled_by
 from tests.samples import panel_from
 
 ONE_TREE = TreeSettings(trees=1, depth=2)
@@ -25,3 +25,14 @@ def test_a_kept_holdout_is_not_scored_again(panel, outputs):
     _, lazy = forecasting.train(panel, outputs, ONE_TREE, panel.months.last)
     assert "EvalPython" not in plan_of(kept)
     assert kept.count() == 40 and sorted(kept.collect()) == sorted(lazy.select(kept.columns).collect())
+
+
+def test_versions_are_compared_by_series_whatever_the_horizon(spark, panel, outputs):
+    fewer = panel.with_series(panel.series.where("branch != 'KC 0'"))
+    own, other = (forecasting.train(each, outputs, ONE_TREE, panel.months.last)[0] for each in (fewer, panel))
+    compared = [model_versions.compare(panel, outputs, own.version, other.version, horizon) for horizon in (0, 1, 10)]
+    assert shuffled_by(spark, compared[1].collect)[0] == shuffled_by(spark, compared[2].collect)[0]
+    assert compared[0].isEmpty() and compared[2].count() == 400
+    for model, name in ((own, "forecast"), (other, "other_forecast")):
+        expected = model.forecast(panel).select(*PANEL_KEY, "forecast").collect()
+        assert sorted(compared[2].select(*PANEL_KEY, name).dropna().collect()) == sorted(expected)
