@@ -98,6 +98,11 @@ def feature_array(mean: str) -> Column:
     return F.array(*(F.col(name).cast("double") for name in (*FEATURES[:-1], mean)))
 
 
+def feature_columns(features: Column) -> list[Column]:
+    """An array of features as plain columns, which reach a pandas function without an object for each row."""
+    return [features[at] for at in range(len(FEATURES))]
+
+
 def fit_trees(
     rows: DataFrame, mean: str, settings: TreeSettings = DEFAULT_TREES, execution: Execution = Execution()
 ) -> BoostedTrees:
@@ -125,10 +130,10 @@ def predict(trees: BoostedTrees, features: Column, rows: DataFrame) -> DataFrame
     scorer = Scorer.of(trees.members)
 
     @F.pandas_udf("double")
-    def prediction(arrays: pd.Series) -> pd.Series:
-        return pd.Series(scorer.predict(np.stack(arrays.to_numpy())))
+    def prediction(*columns: pd.Series) -> pd.Series:
+        return pd.Series(scorer.predict(np.column_stack(columns)))
 
-    return rows.withColumn("prediction", prediction(features))
+    return rows.withColumn("prediction", prediction(*feature_columns(features)))
 
 
 def forecast_with_trees(trees: BoostedTrees, state: DataFrame, horizon: int = HORIZON) -> DataFrame:

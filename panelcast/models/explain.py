@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import HORIZON
-from panelcast.models.boosted import FEATURES, TRAILING_MEAN, SavedModel, feature_array
+from panelcast.models.boosted import FEATURES, TRAILING_MEAN, SavedModel, feature_array, feature_columns
 from panelcast.models.recursion import FORECAST_COLUMNS
 from panelcast.models.scoring import Scorer
 from panelcast.models.trees import Tree
@@ -34,11 +34,12 @@ def explain_forecasts(model: SavedModel, panel: Panel, horizon: int = HORIZON) -
     scorer, credits = Scorer.of(trees), [_credits_by_node(tree) for tree in trees]
 
     @F.pandas_udf(", ".join(f"{name} double" for name in EFFECTS))
-    def effects(features: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(scorer.total(np.stack(features.to_numpy()), credits), columns=list(EFFECTS))
+    def effects(*columns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(scorer.total(np.column_stack(columns), credits), columns=list(EFFECTS))
 
     base_value = F.lit(float(sum(tree.value[0] for tree in trees)))
-    explained = model.forecast(panel, horizon).withColumn("effects", effects(feature_array(TRAILING_MEAN)))
+    features = feature_columns(feature_array(TRAILING_MEAN))
+    explained = model.forecast(panel, horizon).withColumn("effects", effects(*features))
     return explained.select(*FORECAST_COLUMNS, "step", base_value.alias("base_value"), "effects.*")
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pytest
 
 from panelcast.config import PANEL_KEY, TreeSettings
+from panelcast.models import boosted
+from panelcast.models.trees import Tree
 from panelcast.operators.panel import Panel
 from panelcast.plans import forecasting, model_versions
 from tests.plans import plan_of, shuffled_by
@@ -36,3 +40,12 @@ def test_versions_are_compared_by_series_whatever_the_horizon(spark, panel, outp
     for model, name in ((own, "forecast"), (other, "other_forecast")):
         expected = model.forecast(panel).select(*PANEL_KEY, "forecast").collect()
         assert sorted(compared[2].select(*PANEL_KEY, name).dropna().collect()) == sorted(expected)
+
+
+def test_features_reach_the_model_as_plain_columns(spark):
+    stump = Tree(np.array([6, 0, 0]), np.array([7.5, np.inf, np.inf]), np.array([1, 1, 2]), np.array([0.0, -2.0, 3.0]))
+    rows = spark.range(4).selectExpr(*(f"id + {at} AS {name}" for at, name in enumerate(boosted.FEATURES)))
+    trees = boosted.BoostedTrees((stump,), 4, date(2025, 1, 1), 1)
+    scored = boosted.predict(trees, boosted.feature_array(boosted.INCLUSIVE_MEAN), rows)
+    assert "array(" not in plan_of(scored)
+    assert [row.prediction for row in scored.collect()] == [-2, -2, 3, 3]
