@@ -5,13 +5,15 @@ their number follows from the tree settings, not from the rows. Each tree's sums
 just the grown tree.
 
 Rows with the same bins and the same target fare alike in every tree, so a block holds them once, with their number.
-In a gap-filled panel that spares most of the work on the months without revenue.
+In a gap-filled panel that spares most of the work on the months without revenue. For a long fit, the distinct rows are
+then dealt once more, so that each block holds one region of rows that are alike.
 """
 
 from __future__ import annotations
 
 import gc
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
@@ -24,7 +26,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models.cohorts import Cohorts, Fork, Tally, lines_for, moved_down
+from panelcast.models.cohorts import Cohorts, Fork, Tally, moved_down
+from panelcast.models.regions import Regions
 from panelcast.models.scoring import Scorer
 from panelcast.models.trees import Sapling, Tree
 
@@ -40,12 +43,19 @@ BLOCKS_PER_SUM = 256
 ROWS_PER_SUM = 1 << 23
 # Two features are counted in one step if their bins make at most this many pairs.
 MAX_PAIRED_CELLS = 512
+# The borders of regions are drawn through at most this many rows.
+SAMPLED_ROWS = 1 << 18
+
+# Binned rows, and the number of training rows that each stands for.
+Counted = tuple[np.ndarray, np.ndarray]
+_COPIES = np.dtype(np.uint32)
 
 
 class Sums(NamedTuple):
     """A table of row counts and residual sums, of which only the filled cells travel."""
 
     shape: tuple[int, int]
+    lines: np.ndarray
     filled: np.ndarray
     n_rows: bytes
     count_type: np.dtype
@@ -57,14 +67,21 @@ class Sums(NamedTuple):
         filled = (table.imag > 0).ravel()
         totals = table.take(np.flatnonzero(filled))
         counts = totals.imag.astype(np.min_scalar_type(int(totals.imag.max(initial=0))))
-        return cls(table.shape, np.packbits(filled), _compressed(counts), counts.dtype, _compressed(totals.real))
+        lines, marks = np.arange(len(table)), np.packbits(filled)
+        return cls(table.shape, lines, marks, _compressed(counts), counts.dtype, _compressed(totals.real))
+
+    def placed(self, lines: np.ndarray, n_lines: int) -> Sums:
+        """The same sums on some ``lines`` of a longer table."""
+        return self._replace(shape=(n_lines, self.shape[1]), lines=lines)
 
     @staticmethod
     def total(parts: Sequence[Sums]) -> np.ndarray:
         """The table summed over the parts, as its counts and its residuals."""
         totals = np.zeros((2, math.prod(parts[0].shape)))
         for part in parts:
-            cells = np.flatnonzero(np.unpackbits(part.filled).view(bool))
+            filled, own = np.zeros(part.shape, bool), (len(part.lines), part.shape[1])
+            filled[part.lines] = np.unpackbits(part.filled, count=math.prod(own)).view(bool).reshape(own)
+            cells = np.flatnonzero(filled)
             np.add.at(totals[0], cells, _expanded(part.n_rows, part.count_type).astype(float))
             np.add.at(totals[1], cells, _expanded(part.residuals, totals.dtype))
         return totals.reshape(2, *parts[0].shape)
@@ -79,7 +96,7 @@ def _compressed(values: np.ndarray) -> bytes:
 
 def _expanded(data: bytes, dtype: np.dtype) -> np.ndarray:
     by_place = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    return np.frombuffer(by_place, np.uint8).reshape(dtype.itemsize, -1).T.ravel().view(dtype)
+    return np.column_stack(np.frombuffer(by_place, np.uint8).reshape(dtype.itemsize, -1)).ravel().view(dtype)
 
 
 class Block(NamedTuple):
@@ -147,8 +164,9 @@ def block_sums(blocks: Iterable[Block], saplings: Sequence[Sapling], n_ripe: int
         pairing = Pairing(block.n_bins)
         for at in range(len(tallies), len(saplings)):
             width, values = 1 + sum(map(len, counted[:at])) if at < n_ripe else pairing.width, saplings[at].tree.value
-            table = np.zeros((len(counted[at]) + 1, width), complex)
-            tallies.append(Tally(table, lines_for(counted[at], len(values)), values))
+            tallies.append(Tally.empty(counted[at] if at < n_ripe else counted[at][:0], width, values))
+        reached = [nodes for wave in block.waves for nodes in wave.nodes]
+        tallies[n_ripe:] = map(Tally.extended, tallies[n_ripe:], counted[n_ripe:], reached[n_ripe:])
         columns, weights = pairing.columns(block.bins), (block.residuals + 1j) * block.copies
         waiting = iter(tallies)
         for at, wave in enumerate(block.waves):
@@ -159,8 +177,10 @@ def block_sums(blocks: Iterable[Block], saplings: Sequence[Sapling], n_ripe: int
             else:
                 wave.add_by_cell(own, columns, weights, cap)
             weights.real -= wave.explained([tally.values for tally in own]) * block.copies
-    tables = [tally.table[:-1] for tally in tallies]
-    return [Sums.of(table if at < n_ripe else pairing.parted(table)) for at, table in enumerate(tables)]
+    return [Sums.of(tally.table[:-1]) for tally in tallies[:n_ripe]] + [
+        Sums.of(pairing.parted(tally.table[:-1])).placed(np.flatnonzero(tally.has_line()[buds]), len(buds))
+        for tally, buds in zip(tallies[n_ripe:], counted[n_ripe:])
+    ]
 
 
 class SpreadBlocks:
@@ -240,10 +260,12 @@ def deal(
     finished: Sequence[Tree] = (),
     saplings: Sequence[Sapling] = (),
     wave_sizes: Sequence[int] = (),
+    by_region: bool = False,
 ) -> RDD:
     """``n_blocks`` partitions of one block or more, net of the ``finished`` trees and placed in the ``saplings``.
 
-    Those are one wave, unless ``wave_sizes`` divides them into several.
+    Those are one wave, unless ``wave_sizes`` divides them into several. Dealing ``by_region`` takes a second shuffle,
+    and makes every pass cheaper.
     """
     n_bins = tuple(len(each) + 1 for each in cuts)
     *first_cells, n_cells = np.cumsum([0, *n_bins]).tolist()
@@ -265,9 +287,8 @@ def deal(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packed in _gathered(map(binned, batches), record, ROWS_PER_DEAL):
-            order = np.argsort(lots := _lots(packed, n_blocks), kind="stable")
-            drawn, starts = np.unique(lots[order], return_index=True)
-            parts = [_compressed(part) for part in np.split(packed.take(order), starts)[1:]]
+            drawn, members = _grouped(_lots(packed, n_blocks))
+            parts = [_compressed(packed.take(own)) for own in members]
             yield pa.record_batch({"lot": drawn, "packed": pa.array(parts, pa.binary())})
 
     def block_of(packed: np.ndarray, copies: np.ndarray) -> Block:
@@ -279,13 +300,48 @@ def deal(
             block = block.moved([], forks)
         return block
 
-    def unpack(parts: Iterator[tuple[int, bytes]]) -> Iterator[Block]:
-        for packed in _gathered((_expanded(part, record) for _, part in parts), record, merged_rows):
-            distinct, copies = _merged(packed)
-            ends = range(block_rows, len(distinct), block_rows)
-            yield from map(block_of, np.split(distinct, ends), np.split(copies, ends))
+    def unpack(parts: Iterator[tuple[int, bytes]]) -> Iterator[Counted]:
+        return map(_merged, _gathered((_expanded(part, record) for _, part in parts), record, merged_rows))
+
+    def blocks_of(counted: Counted) -> Iterator[Block]:
+        ends = range(block_rows, len(counted[0]), block_rows)
+        return map(block_of, *(np.split(column, ends) for column in counted))
+
+    merged = rows.mapInArrow(pack, "lot int, packed binary").rdd.partitionBy(n_blocks, int).mapPartitions(unpack)
+    return (_in_regions(merged, record) if by_region else merged).flatMap(blocks_of)
+
+
+def _in_regions(merged: RDD, record: np.dtype) -> RDD:
+    """The same counted rows with one element per region. Each partition gets equally many, about a block each."""
+    n_lots, block_rows = merged.getNumPartitions(), ROWS_PER_BLOCK
+
+    def thinned(packed: np.ndarray) -> np.ndarray:
+        return packed.take(np.random.default_rng(0).permutation(len(packed))[: math.ceil(SAMPLED_ROWS / n_lots)])
+
+    def sample(parts: Iterator[Counted]) -> Iterator[tuple[int, np.ndarray]]:
+        sizes, samples = zip(*((len(packed), thinned(packed)) for packed, _ in parts))
+        yield sum(sizes), thinned(np.concatenate(samples))
+
+    sizes, samples = zip(*merged.mapPartitions(sample).collect())
+    sampled, n_regions = np.concatenate(samples), n_lots * max(1, math.ceil(max(sizes) / block_rows))
+    regions = Regions.of(sampled["cells"], _fractions(sampled), sampled["residual"], n_regions)
 
-    return rows.mapInArrow(pack, "lot int, packed binary").rdd.partitionBy(n_blocks, int).mapPartitions(unpack)
+    def pack(counted: Counted) -> Iterator[tuple[int, tuple[bytes, bytes]]]:
+        packed, copies = counted
+        for region, own in zip(*_grouped(regions.numbers(packed["cells"], _fractions(packed)))):
+            yield int(region), (_compressed(packed.take(own)), _compressed(copies.take(own)))
+
+    def unpack(parts: Iterator[tuple[int, tuple[bytes, bytes]]]) -> Iterator[Counted]:
+        by_region = defaultdict(list)
+        for region, part in parts:
+            by_region[region].append(part)
+        for own in by_region.values():
+            packed = np.concatenate([_expanded(part, record) for part, _ in own])
+            copies = np.concatenate([_expanded(part, _COPIES) for _, part in own])
+            order = np.lexsort(packed["cells"].T)
+            yield packed.take(order), copies.take(order)
+
+    return merged.flatMap(pack).partitionBy(n_lots, int).mapPartitions(unpack)
 
 
 def _lots(packed: np.ndarray, n_lots: int) -> np.ndarray:
@@ -294,8 +350,24 @@ def _lots(packed: np.ndarray, n_lots: int) -> np.ndarray:
     A task that is repeated after a loss may read them in another order, and dealing by position would then give some
     to two blocks and others to none.
     """
+    return (_hashes(packed) % np.uint64(n_lots)).astype(np.int32)
+
+
+def _fractions(packed: np.ndarray) -> np.ndarray:
+    """An evenly spread number from 0 to 1 for each binned row. Like its lot, it follows from the content alone."""
+    return _hashes(packed) / 2.0**64
+
+
+def _hashes(packed: np.ndarray) -> np.ndarray:
     content = pd.DataFrame(packed["cells"]).assign(residual=packed["residual"])
-    return (pd.util.hash_pandas_object(content, index=False).to_numpy() % np.uint64(n_lots)).astype(np.int32)
+    return pd.util.hash_pandas_object(content, index=False).to_numpy()
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys, and the positions of each."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return distinct, np.split(order, starts)[1:]
 
 
 def _gathered(parts: Iterable[np.ndarray], record: np.dtype, n_rows: int) -> Iterator[np.ndarray]:
@@ -309,10 +381,10 @@ def _gathered(parts: Iterable[np.ndarray], record: np.dtype, n_rows: int) -> Ite
     yield np.frombuffer(waiting, record)
 
 
-def _merged(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merged(packed: np.ndarray) -> Counted:
     """The distinct binned rows and the number of each. They come sorted, so that neighbours fill nearby cells."""
     packed = packed.take(np.lexsort([packed["residual"], *packed["cells"].T]))
     is_first = np.ones(len(packed), bool)
     is_first[1:] = packed[1:] != packed[:-1]
     firsts = np.flatnonzero(is_first)
-    return packed.take(firsts), np.diff(firsts, append=len(packed)).astype(np.uint32)
+    return packed.take(firsts), np.diff(firsts, append=len(packed)).astype(_COPIES)

@@ -41,6 +41,9 @@ from panelcast.workspace import concurrently, shared_folder
 _CELLS_PER_DOUBLING = 512
 # The absolute targets add up to about two to this power of units, so that any sum of residuals is exact in a double.
 _TOTAL_BITS = 47
+# A fit of this many trees and rows saves more in its passes than it takes to deal the rows by region.
+MIN_TREES_FOR_REGIONS = 200
+MIN_ROWS_FOR_REGIONS = 10_000
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,8 @@ def boost(rows: DataFrame, settings: TreeSettings, execution: Execution = Execut
     if execution.start is not None:
         fit = _continued(execution.start, fit)
     shared_folder(rows.sparkSession)
-    dealt = deal(rows, profile.cuts, profile.unit, n_blocks, fit.finished, fit.saplings, list(map(len, fit.waves)))
+    wave_sizes, by_region = list(map(len, fit.waves)), _is_long(settings.trees - len(fit.finished), profile.n_rows)
+    dealt = deal(rows, profile.cuts, profile.unit, n_blocks, fit.finished, fit.saplings, wave_sizes, by_region)
     return _grown(fit, profile, dealt, execution)
 
 
@@ -123,11 +127,16 @@ def boost_each(rows: DataFrame, candidates: Sequence[TreeSettings]) -> list[Fit]
         raise ValueError("give one or more settings with the same bins and tail_share")
     spark, profile = rows.sparkSession, _Profile.of(rows, candidates[0])
     shared_folder(spark)
-    dealt = deal(rows, profile.cuts, profile.unit, n_blocks := block_count(spark, profile.n_rows))
+    by_region = _is_long(sum(each.trees for each in candidates), profile.n_rows)
+    dealt = deal(rows, profile.cuts, profile.unit, n_blocks := block_count(spark, profile.n_rows), by_region=by_region)
     fits = [Fit(each, profile.n_rows, profile.digest, n_blocks) for each in candidates]
     return concurrently(spark, *(partial(_grown, fit, profile, dealt, Execution()) for fit in fits))
 
 
+def _is_long(n_trees: int, n_rows: int) -> bool:
+    return n_trees >= MIN_TREES_FOR_REGIONS and n_rows >= MIN_ROWS_FOR_REGIONS
+
+
 def _grown(fit: Fit, profile: _Profile, dealt: RDD, execution: Execution) -> Fit:
     settings, unit, cuts = fit.settings, profile.unit, profile.cuts
     cap = math.inf if settings.error_cap is None else float(round(settings.error_cap / unit))

@@ -46,6 +46,22 @@ class Tally(NamedTuple):
     lines: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def empty(cls, nodes: np.ndarray, width: int, values: np.ndarray) -> Tally:
+        return cls(np.zeros((len(nodes) + 1, width), complex), lines_for(nodes, len(values)), values)
+
+    def has_line(self) -> np.ndarray:
+        """Whether each node has a line of its own."""
+        return self.lines < len(self.table) - 1
+
+    def extended(self, wanted: np.ndarray, reached: np.ndarray) -> Tally:
+        """The tally with lines for those ``wanted`` nodes too that some rows have ``reached``."""
+        is_needed = self.has_line()
+        is_needed[reached] = True
+        longer = Tally.empty(wanted[is_needed[wanted]], self.table.shape[1], self.values)
+        longer.table[longer.lines[wanted[self.has_line()[wanted]]]] = self.table[:-1]
+        return longer
+
 
 class Cohorts(NamedTuple):
     """The cohort ``of_row``, each cohort's ``nodes`` by tree, and their ``sizes`` in rows."""
