@@ -46,3 +46,18 @@ def test_large_and_small_cohorts_give_each_tree_the_sums_of_its_own_rows(spark,
             np.add.at(expected[1], (leaves[:, None] - 1, cells), residuals.clip(-cap, cap)[:, None])
             assert np.array_equal(blocks.Sums.total([sums]), expected)
             residuals -= sapling.tree.value[leaves]
+
+
+def test_young_waves_are_added_up_together_and_each_tree_gets_its_own_sums(spark, monkeypatch):
+    saplings = [stump(at % 3, at % 3 * 64 + 5 * at) for at in range(8)]
+    cells, residuals, dealt = dealt_rows(spark, 64, saplings, [2, 2, 2, 2])
+    with monkeypatch.context() as patched:
+        patched.setattr(np, "add", add := Mock(wraps=np.add))
+        found = blocks.block_sums(dealt, saplings, 0, np.inf)
+    assert 0 < sum(len(call.args[1]) for call in add.at.call_args_list) < 2 * cells.size
+    for sapling, sums in zip(saplings, found, strict=True):
+        expected, leaves = np.zeros((2, 2, 3 * 64)), list(sapling.tree.descend(cells))[-1]
+        np.add.at(expected[0], (leaves[:, None] - 1, cells), 1)
+        np.add.at(expected[1], (leaves[:, None] - 1, cells), residuals[:, None])
+        assert np.array_equal(blocks.Sums.total([sums]), expected)
+        residuals -= sapling.tree.value[leaves]
