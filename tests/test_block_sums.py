@@ -91,3 +91,15 @@ def test_candidates_share_one_deal_and_get_the_trees_of_their_own_fits(spark, mo
     assert deal.call_count == 1
     with pytest.raises(ValueError, match="same bins"):
         boosting.boost_each(rows, [TreeSettings(), TreeSettings(bins=16)])
+
+
+def test_blocks_are_cached_as_they_are_and_may_spill(spark):
+    context, levels = spark.sparkContext._jsc, []
+    others = set(context.getPersistentRDDs())
+
+    def note_levels(_):
+        levels.extend(rdd.getStorageLevel() for key, rdd in context.getPersistentRDDs().items() if key not in others)
+
+    rows = examples(spark, *noisy_product())
+    boosting.boost(rows, TreeSettings(trees=1, depth=1), boosting.Execution(on_progress=note_levels))
+    assert [(level.deserialized(), level.useDisk()) for level in levels] == [(True, True)]
