@@ -9,7 +9,9 @@ import pytest
 
 from panelcast.config import PANEL_KEY, TreeSettings
 from panelcast.models import boosted
+from panelcast.models.codes import encode_panel
 from panelcast.models.trees import Tree
+from panelcast.operators.features import latest_state
 from panelcast.operators.panel import Panel
 from panelcast.plans import forecasting, model_versions
 from tests.plans import plan_of, shuffled_by
@@ -49,3 +51,11 @@ def test_features_reach_the_model_as_plain_columns(spark):
     scored = boosted.predict(trees, boosted.feature_array(boosted.INCLUSIVE_MEAN), rows)
     assert "array(" not in plan_of(scored)
     assert [row.prediction for row in scored.collect()] == [-2, -2, 3, 3]
+
+
+def test_no_core_waits_for_a_last_task_of_forecasts(spark, panel):
+    cores, leaf = spark.sparkContext.defaultParallelism, Tree(*map(np.array, ([0], [np.inf], [0], [2.0])))
+    state = latest_state(encode_panel(panel)[0]).repartition(cores + 1)
+    paths = boosted.forecast_paths(boosted.BoostedTrees((leaf,), 4, date(2025, 1, 1), 1), state, 2)
+    assert paths.rdd.getNumPartitions() == 2 * cores
+    assert [row.forecasts for row in paths.collect()] == [[2, 2]] * 40
